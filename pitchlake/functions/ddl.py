@@ -1,0 +1,58 @@
+"""Spark type strings to ``DataType`` objects without a running session.
+
+Covers the types the library declares: string, int, bigint, double,
+boolean, timestamp, date, and nested array, map and struct types, written
+as in Spark DDL (``name type, ...`` at the top level).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import types as T
+
+_ATOMS = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+    "double": T.DoubleType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType(),
+    "date": T.DateType(), "long": T.LongType(), "integer": T.IntegerType(),
+}
+
+
+def _split_top(text: str, sep: str) -> list[str]:
+    parts, depth, start = [], 0, 0
+    for i, ch in enumerate(text):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == sep and depth == 0:
+            parts.append(text[start:i])
+            start = i + 1
+    parts.append(text[start:])
+    return [p.strip() for p in parts if p.strip()]
+
+
+def data_type(text: str) -> T.DataType:
+    text = text.strip()
+    low = text.lower()
+    if low in _ATOMS:
+        return _ATOMS[low]
+    if low.startswith("array<"):
+        return T.ArrayType(data_type(text[6:-1]))
+    if low.startswith("map<"):
+        k, v = _split_top(text[4:-1], ",")
+        return T.MapType(data_type(k), data_type(v))
+    if low.startswith("struct<"):
+        fields = []
+        for part in _split_top(text[7:-1], ","):
+            name, typ = part.split(":", 1)
+            fields.append(T.StructField(name.strip(), data_type(typ)))
+        return T.StructType(fields)
+    raise ValueError(f"unsupported type: {text}")
+
+
+def schema(ddl: str) -> T.StructType:
+    """``'a string, b array<int>'`` to a ``StructType`` of nullable fields."""
+    fields = []
+    for part in _split_top(ddl, ","):
+        name, typ = part.split(None, 1)
+        fields.append(T.StructField(name, data_type(typ)))
+    return T.StructType(fields)

@@ -1,0 +1,272 @@
+"""Per-page-kind extractors over a parsed tree.
+
+Each function takes the HTML text of one page and returns plain Python
+values shaped like the Spark schema registered for it in
+``pitchlake.sources.pages``. Selectors follow the site's markup:
+``[x]`` below stands for an element with ``data-testid="x"``.
+
+Like ``html``, this module depends only on the standard library and on
+functions of ``html``, so both can be shipped to Python workers by value.
+"""
+
+from __future__ import annotations
+
+from pitchlake.functions.html import parse, split_last_space
+
+
+def _tid(value: str) -> dict:
+    return {"data-testid": value}
+
+
+def _first_text(node, **sel):
+    el = node.find(**sel) if node is not None else None
+    return None if el is None else el.text()
+
+
+# -- fixture lists ----------------------------------------------------------
+
+SHORT_NAME_CLASS = "match-card__team-name match-card__team-name--short"
+
+
+def fixture_cards(page: str | None) -> dict:
+    """Every ``a[matchCard]`` with its day label, badges, score and short names."""
+    root = parse(page)
+    cards = []
+    for card in root.find_all("a", attrs=_tid("matchCard")):
+        day = card.closest("div", cls="match-list__day-matches")
+        date = _first_text(day, tag="span", cls="match-list__day-date")
+        badges = card.find_all("span", attrs=_tid("matchCardTeamBadge"))
+        srcs = []
+        for badge in badges[:2]:
+            img = badge.find("img")
+            srcs.append(None if img is None else img.get("src"))
+        if len(srcs) < 2:
+            srcs = [None, None]
+        score_el = card.find("span", cls="match-card__score-label")
+        shorts = card.find_all("span", class_exact=SHORT_NAME_CLASS)
+        cards.append(
+            {
+                "href": card.get("href"),
+                "date": date,
+                "home_src": srcs[0],
+                "away_src": srcs[1],
+                "score": None if score_el is None else score_el.text(),
+                "home_short": shorts[0].text() if len(shorts) > 0 else None,
+                "away_short": shorts[1].text() if len(shorts) > 1 else None,
+            }
+        )
+    return {"cards": cards, "usable": bool(cards)}
+
+
+# -- stats tab ----------------------------------------------------------------
+
+def _lists(root, testid):
+    return root.find_all("ul", attrs=_tid(testid))
+
+
+def stats_events(page: str | None) -> dict:
+    """Goal, assist and card lists in page order, plus skipped-item count."""
+    root = parse(page)
+    goals, assists, yellow, red = [], [], [], []
+    goals_text = {"home": [], "away": []}
+    assists_text = {"home": [], "away": []}
+    yellow_text = {"home": [], "away": []}
+    skipped = 0
+    for side in ("home", "away"):
+        for ul in _lists(root, f"{side}TeamGoals"):
+            for sp in ul.find_all("span", attrs=_tid("scoreboardEventScorer")):
+                goals_text[side].append(sp.text())
+                first = sp.children[0] if sp.children else None
+                inner = sp.find("span")
+                if not isinstance(first, str) or inner is None:
+                    skipped += 1
+                    continue
+                goals.append({"minute": inner.text(), "name": first.strip()})
+            for sp in ul.find_all("span", attrs=_tid("scoreboardEventAssists")):
+                label = sp.text()
+                assists_text[side].append(label)
+                parts = split_last_space(label.replace("(Assist)", "").strip())
+                if parts is None:
+                    skipped += 1
+                    continue
+                assists.append({"minute": parts[1], "name": parts[0]})
+    for colour, out in (("Yellow", yellow), ("Red", red)):
+        for side in ("home", "away"):
+            for ul in _lists(root, f"{side}Team{colour}Cards"):
+                for li in ul.find_all("li", attrs=_tid("scoreboardCardEvent")):
+                    label = li.text().strip()
+                    if colour == "Yellow":
+                        yellow_text[side].append(label)
+                    parts = split_last_space(label)
+                    if parts is None:
+                        skipped += 1
+                        continue
+                    out.append({"minute": parts[1], "name": parts[0]})
+    return {
+        "goals": goals,
+        "assists": assists,
+        "yellow_cards": yellow,
+        "red_cards": red,
+        "skipped": skipped,
+        "home_goal_texts": goals_text["home"],
+        "away_goal_texts": goals_text["away"],
+        "home_assist_texts": assists_text["home"],
+        "away_assist_texts": assists_text["away"],
+        "home_yellow_texts": yellow_text["home"],
+        "away_yellow_texts": yellow_text["away"],
+        "team_stats": _team_stats(root),
+        "usable": root.find("ul", attrs=_tid("homeTeamGoals")) is not None,
+    }
+
+
+NAME_CELL_CLASS = "match-stats__table-cell match-stats__stat-name"
+HOME_CELL_PATTERN = r"match-stats__table-cell.*--home.*stat-value"
+AWAY_CELL_PATTERN = r"match-stats__table-cell.*--away.*stat-value"
+
+
+def _team_stats(root) -> list:
+    names = root.find_all("div", class_exact=NAME_CELL_CLASS)
+    homes = root.find_all("div", class_regex=HOME_CELL_PATTERN)
+    aways = root.find_all("div", class_regex=AWAY_CELL_PATTERN)
+    pairs: dict = {}
+    for name, home, away in zip(names, homes, aways):
+        stat = name.text()
+        pairs.pop(stat, None)  # a repeated stat keeps its last pair
+        pairs[stat] = (home.text(), away.text())
+    return [{"stat": k, "home_value": v[0], "away_value": v[1]} for k, v in pairs.items()]
+
+
+# -- lineups tab --------------------------------------------------------------
+
+def lineup_players(page: str | None) -> dict:
+    """Starters per formation block and used substitutes per squad list."""
+    root = parse(page)
+    blocks = []
+    for formation in root.find_all("div", attrs=_tid("lineupsTeamFormation")):
+        players = []
+        for shot in formation.find_all("div", cls="lineups-player__headshot"):
+            img = shot.find("img")
+            if img is not None and img.get("src") is not None:
+                players.append(img.get("src"))
+        blocks.append(players)
+    squads = []
+    for squad in root.find_all("ul", attrs=_tid("squadList")):
+        players = []
+        for link in squad.find_all("a", cls="squad-list__item-link"):
+            if link.find("div", attrs=_tid("lineupsPlayerSubOnBadge")) is None:
+                continue
+            img = link.find("img")
+            if img is not None and img.get("src") is not None:
+                players.append(img.get("src"))
+        squads.append(players)
+    return {
+        "starting_blocks": blocks,
+        "sub_blocks": squads,
+        "usable": root.find("div", attrs=_tid("lineupsTeamFormation")) is not None,
+    }
+
+
+# -- recap tab ----------------------------------------------------------------
+
+def recap_motm(page: str | None) -> dict:
+    root = parse(page)
+    shot = root.find("div", attrs=_tid("playerHeadshot"))
+    img = None if shot is None else shot.find("img")
+    return {
+        "motm_src": None if img is None else img.get("src"),
+        "usable": shot is not None,
+    }
+
+
+# -- match information tab ----------------------------------------------------
+
+def match_details(page: str | None) -> dict:
+    root = parse(page)
+    pairs: dict = {}
+    entries = root.find_all("div", attrs=_tid("matchDetailsEntry"))
+    for entry in entries:
+        key = entry.find("span", cls="match-details__key")
+        value = entry.find("span", cls="match-details__value")
+        if key is None or value is None:
+            continue
+        k = key.text()
+        pairs.pop(k, None)  # a repeated detail keeps its last value
+        pairs[k] = value.text()
+    return {
+        "details": [{"detail": k, "value": v} for k, v in pairs.items()],
+        "usable": bool(entries),
+    }
+
+
+# -- squad list ---------------------------------------------------------------
+
+def squad_rows(page: str | None) -> dict:
+    root = parse(page)
+    rows = []
+    for tr in root.find_all("tr", cls="player-listings-row"):
+        img = tr.find("img")
+        link = tr.find("a", cls="player-listings-row__player")
+        rows.append(
+            {
+                "name": _first_text(tr, tag="p", cls="player-listings-row__player-name"),
+                "club": _first_text(tr, tag="td", cls="player-listings-row__data--club"),
+                "position": _first_text(tr, tag="td", cls="player-listings-row__data--position"),
+                "nation": _first_text(tr, tag="td", cls="player-listings-row__data--nationality"),
+                "img_src": None if img is None else img.get("src"),
+                "profile_href": None if link is None else link.get("href"),
+            }
+        )
+    return {"rows": rows, "usable": bool(rows)}
+
+
+# -- club profile ---------------------------------------------------------------
+
+def club_profile(page: str | None) -> dict:
+    root = parse(page)
+    title = root.find("h1", cls="club-profile-header__title")
+    box = root.find("div", cls="analytics-link")
+    anchor = None if box is None else box.find("a")
+    values = root.find_all("p", cls="club-profile-bio__metadata-value")
+    return {
+        "name": None if title is None else title.text(),
+        "link": None if anchor is None else anchor.get("href"),
+        "est": values[0].text() if len(values) > 0 else None,
+        "stadium": values[1].text() if len(values) > 1 else None,
+        "usable": title is not None and anchor is not None,
+    }
+
+
+# -- player profile -------------------------------------------------------------
+
+def player_profile(page: str | None) -> dict:
+    root = parse(page)
+    number = root.find("p", cls="player-profile-header__shirt-number")
+    values = root.find_all("p", cls="player-profile-bio__item-value")
+    two = len(values) >= 2
+    return {
+        "number": None if number is None else number.text(),
+        "preferred_foot": values[0].text() if two else None,
+        "dob": values[1].text() if two else None,
+        "usable": number is not None,
+    }
+
+
+# -- any page -------------------------------------------------------------------
+
+def page_outline(page: str | None) -> dict:
+    """Title, first heading and navigation link texts of any page."""
+    root = parse(page)
+    title = root.find("title")
+    h1 = root.find("h1")
+    links = []
+    seen = set()
+    for nav in root.find_all("nav"):
+        for a in nav.find_all("a"):
+            if id(a) not in seen:  # nested navs list a link once
+                seen.add(id(a))
+                links.append(a.text())
+    return {
+        "title": None if title is None else title.text(),
+        "h1": None if h1 is None else h1.text(),
+        "nav_links": links,
+    }

@@ -1,0 +1,156 @@
+"""The bronze to gold refresh: chosen weeks, a whole-season backfill, or a resumed run.
+
+Every table is written once per run and read back from the lake by the next
+layer, which cuts the plan lineage at each layer edge (a lost executor only
+recomputes from the last written layer) and keeps each Spark job small.
+Dimension tables are rebuilt once per run; weekly tables replace only the
+requested week partitions and clear requested weeks that have no rows.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pitchlake import schemas
+from pitchlake.plans import bronze, gold, silver
+from pitchlake.sources.lake import Lake
+from pitchlake.sources.tables import Sources
+
+log = logging.getLogger(__name__)
+
+ALL_WEEKS = list(range(1, 39))
+
+# Weekly tables in build order: (result name, layer, table, schema).
+WEEKLY_TABLES = [
+    ("bronze_matches", "bronze", "matches", schemas.MATCH_RECORDS),
+    ("silver_goals_assists", "silver", "goals_assists", schemas.SILVER_GOALS_ASSISTS),
+    ("silver_cards", "silver", "cards", schemas.SILVER_CARDS),
+    ("silver_appearance", "silver", "appearance", schemas.APPEARANCE),
+    ("silver_match_score", "silver", "match_score", schemas.MATCH_SCORE),
+    ("gold_goals_assists", "gold", "goals_assists", schemas.GOLD_GOALS_ASSISTS),
+    ("gold_cards", "gold", "cards", schemas.GOLD_CARDS),
+    ("gold_appearance", "gold", "appearance", schemas.APPEARANCE),
+    ("gold_match_score", "gold", "match_score", schemas.MATCH_SCORE),
+]
+
+RESULT_SCHEMA = "table_name string, week int, rows bigint"
+
+
+def build_dimensions(lake: Lake, src: Sources) -> dict[str, int]:
+    """Bronze, silver and gold snapshots of players, clubs and stadiums."""
+    counts = {}
+    counts["bronze_teams"] = lake.write_table(src.team_profiles, "bronze", "teams")
+    counts["bronze_stadiums"] = lake.write_table(src.stadium_rows, "bronze", "stadiums")
+    counts["bronze_players"] = lake.write_table(src.player_listings, "bronze", "players")
+    players = lake.read("bronze", "players", schemas.PLAYER_LISTINGS)
+    teams = lake.read("bronze", "teams", schemas.TEAM_PROFILES)
+    stadiums = lake.read("bronze", "stadiums", schemas.STADIUM_ROWS)
+    counts["silver_player_info"] = lake.write_table(silver.player_info(players), "silver", "player_info")
+    counts["silver_team_info"] = lake.write_table(silver.team_info(stadiums, teams), "silver", "team_info")
+    counts["gold_player_info"] = lake.write_table(
+        lake.read("silver", "player_info", schemas.PLAYER_INFO), "gold", "player_info"
+    )
+    counts["gold_team_info"] = lake.write_table(
+        lake.read("silver", "team_info", schemas.TEAM_INFO), "gold", "team_info"
+    )
+    return counts
+
+
+def weekly_frames(lake: Lake, src: Sources, weeks: list[int]) -> dict[str, Callable[[], DataFrame]]:
+    """How each weekly table is computed from the layer below it in the lake."""
+    def read(layer, table, schema):
+        return lake.read(layer, table, schema, weeks)
+
+    def players():
+        return lake.read("bronze", "players", schemas.PLAYER_LISTINGS)
+
+    def teams():
+        return lake.read("bronze", "teams", schemas.TEAM_PROFILES)
+
+    def matches():
+        return read("bronze", "matches", schemas.MATCH_RECORDS)
+
+    def player_info():
+        return lake.read("silver", "player_info", schemas.PLAYER_INFO)
+
+    return {
+        "bronze_matches": lambda: bronze.merge_match_scrapes(src.match_records),
+        "silver_goals_assists": lambda: silver.goals_assists(matches()),
+        "silver_cards": lambda: silver.cards(matches()),
+        "silver_appearance": lambda: silver.appearance(matches(), players()),
+        "silver_match_score": lambda: silver.match_score(matches(), teams(), players()),
+        "gold_goals_assists": lambda: gold.goals_assists(
+            read("silver", "goals_assists", schemas.SILVER_GOALS_ASSISTS), player_info()
+        ),
+        "gold_cards": lambda: gold.cards(read("silver", "cards", schemas.SILVER_CARDS), player_info()),
+        "gold_appearance": lambda: read("silver", "appearance", schemas.APPEARANCE),
+        "gold_match_score": lambda: read("silver", "match_score", schemas.MATCH_SCORE),
+    }
+
+
+def weekly_refresh(
+    spark: SparkSession,
+    src: Sources,
+    lake: Lake,
+    weeks: list[int] | None = None,
+    run_id: str | None = None,
+    tables: list[str] | None = None,
+    after_commit: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Rebuild the requested weeks (default 1 to 38) of the weekly tables.
+
+    With a ``run_id`` the run is resumable: each table's weeks are recorded
+    in the lake's commit log once written, and a rerun with the same id
+    skips tables already committed for every requested week and redoes the
+    rest. Returns (table_name, week, rows) for every table and week.
+    """
+    weeks = sorted(set(weeks or ALL_WEEKS))
+    wanted = [t for t in WEEKLY_TABLES if tables is None or t[0] in tables]
+    done: dict[str, dict[int, int]] = {}
+    if run_id is not None:
+        for r in lake.committed(run_id).collect():  # one row per committed (table, week)
+            done.setdefault(r["table_name"], {})[r["week"]] = r["rows"]
+    if run_id is None or "dimensions" not in done:
+        build_dimensions(lake, src)
+        if run_id is not None:
+            lake.commit(run_id, "dimensions", {0: 0})
+    frames = weekly_frames(lake, src, weeks)
+    results: dict[str, dict[int, int]] = {}
+    for name, layer, table, _schema in wanted:
+        if set(weeks) <= set(done.get(name, {})):
+            results[name] = {w: done[name][w] for w in weeks}
+            continue
+        counts = lake.write_weekly(frames[name](), layer, table, weeks)
+        results[name] = {w: counts.get(w, 0) for w in weeks}
+        if run_id is not None:
+            lake.commit(run_id, name, results[name])
+        if after_commit is not None:
+            after_commit(name)
+    rows = [(name, w, n) for name, per_week in results.items() for w, n in sorted(per_week.items())]
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
+
+
+def gold_tables(lake: Lake, weeks: list[int] | None = None) -> dict[str, DataFrame]:
+    """The gold tables as stored in the lake."""
+    return {
+        "goals_assists": lake.read("gold", "goals_assists", schemas.GOLD_GOALS_ASSISTS, weeks),
+        "cards": lake.read("gold", "cards", schemas.GOLD_CARDS, weeks),
+        "appearance": lake.read("gold", "appearance", schemas.APPEARANCE, weeks),
+        "match_score": lake.read("gold", "match_score", schemas.MATCH_SCORE, weeks),
+        "player_info": lake.read("gold", "player_info", schemas.PLAYER_INFO),
+        "team_info": lake.read("gold", "team_info", schemas.TEAM_INFO),
+    }
+
+
+def week_rows(lake: Lake, weeks: list[int]) -> DataFrame:
+    """(table_name, week, rows) of every weekly table as stored now."""
+    spark = lake.spark
+    parts = []
+    for name, layer, table, schema in WEEKLY_TABLES:
+        counts = lake.week_counts(layer, table, schema, weeks)
+        parts.extend((name, w, counts.get(w, 0)) for w in weeks)
+    return spark.createDataFrame(parts, RESULT_SCHEMA).orderBy("table_name", "week")
+
