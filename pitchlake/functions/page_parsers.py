@@ -270,3 +270,20 @@ def page_outline(page: str | None) -> dict:
         "h1": None if h1 is None else h1.text(),
         "nav_links": links,
     }
+
+
+# -- usability of a page of a known kind -----------------------------------------
+
+def page_check(page: str | None, kind: str | None) -> dict:
+    """Whether a non-blank page of ``kind`` holds the element its extraction needs."""
+    check = {
+        "fixture_list": fixture_cards,
+        "stats": stats_events,
+        "lineups": lineup_players,
+        "recap": recap_motm,
+        "match_info": match_details,
+        "squad": squad_rows,
+        "club": club_profile,
+        "profile": player_profile,
+    }.get(kind)
+    return {"usable": True if check is None else bool(check(page)["usable"])}

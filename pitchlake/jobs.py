@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake import schemas
-from pitchlake.plans import bronze, gold, marts, pipeline, reports, silver
+from pitchlake.plans import bronze, chat, extract, gold, marts, pipeline, quality, reports, silver
 from pitchlake.sources.lake import Lake, default_work_dir
 from pitchlake.sources.tables import Sources
 
@@ -259,3 +259,83 @@ def league_table_by_competition(spark: SparkSession, source_dir: str) -> DataFra
         current, src.team_profiles, reports.competition_components(current)
     )
 
+
+
+# -- extraction from fetched pages -------------------------------------------------
+
+def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Sources(spark, source_dir).web_pages
+
+
+def stats_tab_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.stats_tab_events(_pages(spark, source_dir))
+
+
+def lineup_tab_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.lineup_tab_players(_pages(spark, source_dir))
+
+
+def recap_motm(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.recap_motm(_pages(spark, source_dir))
+
+
+def extract_team_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.extract_team_stats(_pages(spark, source_dir))
+
+
+def extract_match_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.extract_match_details(_pages(spark, source_dir))
+
+
+def html_select(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.html_select(_pages(spark, source_dir))
+
+
+def page_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.page_reject_counts(_pages(spark, source_dir))
+
+
+def crawl_frontier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.crawl_frontier(_pages(spark, source_dir))
+
+
+def bronze_match_records(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Bronze match rows built from fetched pages, written by week."""
+    lake = job_lake(spark, source_dir, "bronze_match_records", lake_root)
+    lake.write_weekly(extract.bronze_match_records(_pages(spark, source_dir)), "bronze", "matches")
+    return lake.read("bronze", "matches", schemas.MATCH_RECORDS)
+
+
+def bronze_player_info(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Bronze player table built from fetched squad pages."""
+    lake = job_lake(spark, source_dir, "bronze_player_info", lake_root)
+    lake.write_table(extract.bronze_player_info(_pages(spark, source_dir)), "bronze", "players")
+    return lake.read("bronze", "players", schemas.PLAYER_LISTINGS)
+
+
+def bronze_teams(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Bronze club table built from fetched club pages."""
+    lake = job_lake(spark, source_dir, "bronze_teams", lake_root)
+    lake.write_table(extract.bronze_teams(_pages(spark, source_dir)), "bronze", "teams")
+    return lake.read("bronze", "teams", schemas.TEAM_PROFILES)
+
+
+# -- quality and chat -------------------------------------------------------------
+
+def _source_tables(spark: SparkSession, source_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    src = Sources(spark, source_dir)
+    return {n: getattr(src, n) for n in names}
+
+
+def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = sorted({t for t, _ in quality.KEY_COLUMNS})
+    return quality.check_unique_keys(_source_tables(spark, source_dir, names))
+
+
+def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = ["match_records", "player_listings", "team_profiles", "stadium_rows", "web_pages", "chat_turns"]
+    return quality.check_required_columns(_source_tables(spark, source_dir, names))
+
+
+def chat_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return chat.chat_prompts(Sources(spark, source_dir).chat_turns)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,21 @@ COMMIT_SCHEMA = ddl_schema("run_id string, table_name string, week int, rows big
 
 
 def default_work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; required on a cluster."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass a lake root or set it to a shared folder"
-        )
-    return path
+    """The shared folder named by ``spark.checkpoint.dir``; required on a cluster.
+
+    Falls back to the context's checkpoint folder when one was set through
+    ``SparkContext.setCheckpointDir``. Only a local-mode session with neither
+    gets a fresh scratch folder (as in tests); a cluster session without a
+    shared folder is an error, since executors cannot share a local one.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if path:
+        return path
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return sc.getCheckpointDir()
 
 
 class Lake:
@@ -59,7 +68,7 @@ class Lake:
         """A stored table with its declared schema; missing tables read as empty."""
         if not self.exists(layer, table):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.path(layer, table))
+        df = self.spark.read.schema(schema).parquet(self.path(layer, table)).select(*schema.fieldNames())
         if weeks is not None:
             df = df.where(F.col("week").isin(list(weeks)))
         return df

@@ -53,6 +53,7 @@ PARSER_SCHEMAS = {
     "club_profile": "name string, link string, est string, stadium string, usable boolean",
     "player_profile": "number string, preferred_foot string, dob string, usable boolean",
     "page_outline": "title string, h1 string, nav_links array<string>",
+    "page_check": "usable boolean",
 }
 
 # Which extractor reads which page kind.
@@ -118,9 +119,11 @@ def _ship_parsers() -> None:
     cloudpickle.register_pickle_by_value(page_parsers)
 
 
-def parse_pages(pages: DataFrame, parser: str, keep: list[str]) -> DataFrame:
+def parse_pages(pages: DataFrame, parser: str, keep: list[str], arg: str | None = None) -> DataFrame:
     """Run one extractor over every row: ``keep`` columns plus its output fields.
 
+    With ``arg``, that column's value is passed to the extractor after the page.
+
     A page whose extraction raises yields NULL outputs instead of failing
     the task, so one bad page never fails the job.
     """
@@ -139,10 +142,14 @@ def parse_pages(pages: DataFrame, parser: str, keep: list[str]) -> DataFrame:
 
         for batch in batches:
             pages_html = batch.column(batch.schema.get_field_index("html")).to_pylist()
+            if arg is None:
+                args = [()] * len(pages_html)
+            else:
+                args = [(a,) for a in batch.column(batch.schema.get_field_index("_arg")).to_pylist()]
             results = []
-            for page in pages_html:
+            for page, extra in zip(pages_html, args):
                 try:
-                    results.append(extract(page))
+                    results.append(extract(page, *extra))
                 except Exception:
                     results.append({})
             columns = []
@@ -155,5 +162,6 @@ def parse_pages(pages: DataFrame, parser: str, keep: list[str]) -> DataFrame:
                 )
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
-    return pages.select(*keep, "html").mapInArrow(run, out_schema)
+    inputs = [*keep, "html"] + ([] if arg is None else [F.col(arg).alias("_arg")])
+    return pages.select(*inputs).mapInArrow(run, out_schema)
 
