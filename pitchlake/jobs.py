@@ -50,9 +50,9 @@ def bronze_stadiums(spark: SparkSession, source_dir: str, lake_root: str | None
 
 # -- silver -------------------------------------------------------------------
 
-def _weekly(spark, source_dir, lake_root, job, names):
+def _weekly(spark, source_dir, lake_root, job, names, dimensions=None):
     lake = job_lake(spark, source_dir, job, lake_root)
-    pipeline.weekly_refresh(spark, Sources(spark, source_dir), lake, tables=names)
+    pipeline.weekly_refresh(spark, Sources(spark, source_dir), lake, tables=names, dimensions=dimensions)
     return lake
 
 
@@ -122,20 +122,20 @@ def gold_match_score(spark: SparkSession, source_dir: str, lake_root: str | None
 
 def gold_player_info(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     lake = job_lake(spark, source_dir, "gold_player_info", lake_root)
-    pipeline.build_dimensions(lake, Sources(spark, source_dir))
+    pipeline.build_dimensions(lake, Sources(spark, source_dir), ["gold_player_info"])
     return lake.read("gold", "player_info", schemas.PLAYER_INFO)
 
 
 def gold_team_info(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     lake = job_lake(spark, source_dir, "gold_team_info", lake_root)
-    pipeline.build_dimensions(lake, Sources(spark, source_dir))
+    pipeline.build_dimensions(lake, Sources(spark, source_dir), ["gold_team_info"])
     return lake.read("gold", "team_info", schemas.TEAM_INFO)
 
 
 # -- marts --------------------------------------------------------------------
 
 def _league_mart(spark, source_dir, lake_root, job, completed_only, mart_name):
-    lake = _weekly(spark, source_dir, lake_root, job, GOLD_CHAIN["match_score"])
+    lake = _weekly(spark, source_dir, lake_root, job, GOLD_CHAIN["match_score"], ["gold_team_info"])
     g = pipeline.gold_tables(lake)
     table = marts.league_table(g["match_score"], g["team_info"], completed_only=completed_only)
     lake.write_table(table, "marts", mart_name)

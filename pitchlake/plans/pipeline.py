@@ -39,23 +39,56 @@ WEEKLY_TABLES = [
 RESULT_SCHEMA = "table_name string, week int, rows bigint"
 
 
-def build_dimensions(lake: Lake, src: Sources) -> dict[str, int]:
-    """Bronze, silver and gold snapshots of players, clubs and stadiums."""
+# Dimension snapshots and the ones each is built from, in build order.
+DIMENSIONS = {
+    "bronze_players": [],
+    "bronze_teams": [],
+    "bronze_stadiums": [],
+    "silver_player_info": ["bronze_players"],
+    "silver_team_info": ["bronze_teams", "bronze_stadiums"],
+    "gold_player_info": ["silver_player_info"],
+    "gold_team_info": ["silver_team_info"],
+}
+
+# Dimensions each weekly table reads.
+WEEKLY_NEEDS = {
+    "silver_appearance": ["bronze_players"],
+    "silver_match_score": ["bronze_teams", "bronze_players"],
+    "gold_goals_assists": ["silver_player_info"],
+    "gold_cards": ["silver_player_info"],
+}
+
+
+def dimension_closure(names: list[str]) -> list[str]:
+    """The named dimensions and everything they are built from, in build order."""
+    wanted: set[str] = set()
+    stack = list(names)
+    while stack:
+        n = stack.pop()
+        if n not in wanted:
+            wanted.add(n)
+            stack.extend(DIMENSIONS[n])
+    return [d for d in DIMENSIONS if d in wanted]
+
+
+def build_dimensions(lake: Lake, src: Sources, names: list[str] | None = None) -> dict[str, int]:
+    """Bronze, silver and gold snapshots of players, clubs and stadiums (all by default)."""
+    build = {
+        "bronze_players": lambda: src.player_listings,
+        "bronze_teams": lambda: src.team_profiles,
+        "bronze_stadiums": lambda: src.stadium_rows,
+        "silver_player_info": lambda: silver.player_info(lake.read("bronze", "players", schemas.PLAYER_LISTINGS)),
+        "silver_team_info": lambda: silver.team_info(
+            lake.read("bronze", "stadiums", schemas.STADIUM_ROWS),
+            lake.read("bronze", "teams", schemas.TEAM_PROFILES),
+        ),
+        "gold_player_info": lambda: lake.read("silver", "player_info", schemas.PLAYER_INFO),
+        "gold_team_info": lambda: lake.read("silver", "team_info", schemas.TEAM_INFO),
+    }
     counts = {}
-    counts["bronze_teams"] = lake.write_table(src.team_profiles, "bronze", "teams")
-    counts["bronze_stadiums"] = lake.write_table(src.stadium_rows, "bronze", "stadiums")
-    counts["bronze_players"] = lake.write_table(src.player_listings, "bronze", "players")
-    players = lake.read("bronze", "players", schemas.PLAYER_LISTINGS)
-    teams = lake.read("bronze", "teams", schemas.TEAM_PROFILES)
-    stadiums = lake.read("bronze", "stadiums", schemas.STADIUM_ROWS)
-    counts["silver_player_info"] = lake.write_table(silver.player_info(players), "silver", "player_info")
-    counts["silver_team_info"] = lake.write_table(silver.team_info(stadiums, teams), "silver", "team_info")
-    counts["gold_player_info"] = lake.write_table(
-        lake.read("silver", "player_info", schemas.PLAYER_INFO), "gold", "player_info"
-    )
-    counts["gold_team_info"] = lake.write_table(
-        lake.read("silver", "team_info", schemas.TEAM_INFO), "gold", "team_info"
-    )
+    for name in dimension_closure(list(DIMENSIONS) if names is None else names):
+        layer, table = name.split("_", 1)
+        counts[name] = lake.write_table(build[name](), layer, table)
     return counts
 
 
@@ -99,6 +132,7 @@ def weekly_refresh(
     run_id: str | None = None,
     tables: list[str] | None = None,
     after_commit: Callable[[str], None] | None = None,
+    dimensions: list[str] | None = None,
 ) -> DataFrame:
     """Rebuild the requested weeks (default 1 to 38) of the weekly tables.
 
@@ -106,6 +140,10 @@ def weekly_refresh(
     in the lake's commit log once written, and a rerun with the same id
     skips tables already committed for every requested week and redoes the
     rest. Returns (table_name, week, rows) for every table and week.
+
+    All dimensions are rebuilt once per run when every weekly table is
+    refreshed; a partial refresh (``tables``) rebuilds only the dimensions
+    those tables read, plus any named in ``dimensions``.
     """
     weeks = sorted(set(weeks or ALL_WEEKS))
     wanted = [t for t in WEEKLY_TABLES if tables is None or t[0] in tables]
@@ -113,8 +151,12 @@ def weekly_refresh(
     if run_id is not None:
         for r in lake.committed(run_id).collect():  # one row per committed (table, week)
             done.setdefault(r["table_name"], {})[r["week"]] = r["rows"]
-    if run_id is None or "dimensions" not in done:
-        build_dimensions(lake, src)
+    if tables is None:
+        dims = list(DIMENSIONS)
+    else:
+        dims = [d for t in tables for d in WEEKLY_NEEDS.get(t, [])] + list(dimensions or [])
+    if dims and (run_id is None or "dimensions" not in done):
+        build_dimensions(lake, src, dims)
         if run_id is not None:
             lake.commit(run_id, "dimensions", {0: 0})
     frames = weekly_frames(lake, src, weeks)

@@ -92,24 +92,29 @@ class Lake:
         """
         path = self.path(layer, table)
         if weeks is not None:
-            df = df.where(F.col("week").isin(list(weeks)))
+            weeks = sorted(set(weeks))
+            df = df.where(F.col("week").isin(weeks))
         obs = Observation(f"{layer}.{table}")
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if weeks is not None:
+            metrics += [F.count_if(F.col("week") == F.lit(w)).alias(f"w{w}") for w in weeks]
         (
-            df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            df.observe(obs, *metrics)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("week")
             .parquet(path)
         )
-        total = int(obs.get["rows"])
-        counts = self.week_counts(layer, table, df.schema, weeks)
-        if weeks is not None:
+        got = obs.get
+        if weeks is None:
+            counts = self.week_counts(layer, table, df.schema)
+        else:
+            counts = {w: int(got[f"w{w}"]) for w in weeks}
             data_cols = [c for c in df.columns if c != "week"]
             empty = self.spark.createDataFrame([], df.select(*data_cols).schema)
-            for w in sorted(set(weeks) - {w for w, n in counts.items() if n > 0}):
+            for w in [w for w, n in counts.items() if n == 0]:
                 empty.write.mode("overwrite").parquet(f"{path}/week={w}")
-                counts[w] = 0
-        log.info("wrote %s.%s: %d rows in %d weeks", layer, table, total, len(counts))
+        log.info("wrote %s.%s: %d rows in %d weeks", layer, table, int(got["rows"]), len(counts))
         return counts
 
     def week_counts(self, layer: str, table: str, schema: StructType, weeks: list[int] | None = None) -> dict[int, int]:

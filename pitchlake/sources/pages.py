@@ -162,6 +162,19 @@ def parse_pages(pages: DataFrame, parser: str, keep: list[str], arg: str | None
                 )
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
-    inputs = [*keep, "html"] + ([] if arg is None else [F.col(arg).alias("_arg")])
-    return pages.select(*inputs).mapInArrow(run, out_schema)
+    inputs = pages.select(*keep, "html", *([] if arg is None else [F.col(arg).alias("_arg")]))
+    return spread(inputs).mapInArrow(run, out_schema)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy step at least one partition per core.
+
+    Large inputs already arrive in many splits and pass through untouched;
+    only an input with fewer partitions than the cluster has cores (one
+    small file) is redistributed round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
