@@ -63,3 +63,19 @@ CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
 FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"""
     for t, c in KEY_COLUMNS
 )
+
+
+def _required_columns_sql() -> str:
+    from pitchlake import schemas
+
+    parts = []
+    for table in ["match_records", "player_listings", "team_profiles", "stadium_rows", "web_pages", "chat_turns"]:
+        for col in schemas.SOURCES[table].fieldNames():
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE \"{col}\" IS NULL) AS nulls FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_REQUIRED_COLUMNS_SQL = _required_columns_sql()

@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.columns import date_label_to_text, score_parts, season_week
+from pitchlake.functions.columns import MONTH_YEARS, SEASON_START, date_label_to_text, score_parts, season_week
 from pitchlake.operators.dedupe import latest
 from pitchlake.operators.graph import connected_components
 from pitchlake.plans import marts
+from pitchlake.plans.marts import MEASURES_SQL, SIDE_ROWS_CTE
+from pitchlake.plans.silver import (
+    CURRENT_MATCHES_CTE, PARSE_INT_SQL, PLAYER_INFO_CTE, SILVER_MATCH_SCORE_CTE, SILVER_TEAM_INFO_CTE,
+)
 
 EVENT_LISTS = ["goals", "assists", "yellow_cards", "red_cards"]
 
@@ -220,7 +224,11 @@ def standings_by_week(match_score: DataFrame) -> DataFrame:
     grid = first.select(
         "team", F.explode(F.sequence("first_week", F.lit(last_week))).alias("week")
     )
-    filled = grid.join(per_week, ["team", "week"], "left")
+    filled = grid.join(
+        per_week.withColumnRenamed("team", "_team").withColumnRenamed("week", "_week"),
+        F.col("team").eqNullSafe(F.col("_team")) & (F.col("week") == F.col("_week")),
+        "left",
+    )
     running = Window.partitionBy("team").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = filled.select(
         "team", "week",
@@ -232,3 +240,170 @@ def standings_by_week(match_score: DataFrame) -> DataFrame:
         F.col("week").cast("int"), "team", *marts.TABLE_MEASURES,
         F.row_number().over(pos).cast("bigint").alias("position"),
     )
+
+
+# -- DuckDB statements of the reports (references for tests) ------------------------
+
+SCORED_MATCHES_CTE = f"""scored AS (
+  SELECT *, {PARSE_INT_SQL.format(x="list_extract(string_split(score, ' - '), 1)")} AS hs,
+            {PARSE_INT_SQL.format(x="list_extract(string_split(score, ' - '), 2)")} AS as_
+  FROM current_matches
+)"""
+
+MATCH_REPORT_SQL = f"""WITH {CURRENT_MATCHES_CTE}, {SCORED_MATCHES_CTE}
+SELECT m.id AS match_id, m.week, m.home AS home_id, m.away AS away_id,
+       h.name AS home_name, a.name AS away_name, m.hs AS home_score, m.as_ AS away_score,
+       CASE WHEN m.hs > m.as_ THEN 'H' WHEN m.hs = m.as_ THEN 'D' WHEN m.hs < m.as_ THEN 'A' END AS result,
+       CAST(coalesce(len(m.goals), 0) AS BIGINT) AS goals,
+       CAST(coalesce(len(m.yellow_cards), 0) + coalesce(len(m.red_cards), 0) AS BIGINT) AS cards
+FROM scored m
+LEFT JOIN team_profiles h ON m.home = h.team_id
+LEFT JOIN team_profiles a ON m.away = a.team_id"""
+
+HEAD_TO_HEAD_SQL = f"""WITH {CURRENT_MATCHES_CTE}, {SCORED_MATCHES_CTE},
+pairs AS (
+  SELECT least(home, away) AS team_a, greatest(home, away) AS team_b,
+         CASE WHEN home < away THEN hs ELSE as_ END AS ag,
+         CASE WHEN home < away THEN as_ ELSE hs END AS bg
+  FROM scored
+  WHERE home IS NOT NULL AND away IS NOT NULL AND home <> away AND hs IS NOT NULL AND as_ IS NOT NULL
+)
+SELECT team_a, team_b, count(*) AS matches,
+       count(*) FILTER (WHERE ag > bg) AS a_wins, count(*) FILTER (WHERE ag = bg) AS draws,
+       count(*) FILTER (WHERE ag < bg) AS b_wins,
+       CAST(sum(ag) AS BIGINT) AS a_goals, CAST(sum(bg) AS BIGINT) AS b_goals
+FROM pairs GROUP BY team_a, team_b"""
+
+MOTM_LEADERBOARD_SQL = f"""WITH {CURRENT_MATCHES_CTE},
+awards AS (SELECT motm AS player_id, count(*) AS awards FROM current_matches
+           WHERE motm IS NOT NULL GROUP BY motm)
+SELECT CAST(row_number() OVER (ORDER BY awards DESC, player_id) AS BIGINT) AS rank, player_id, awards
+FROM awards ORDER BY rank LIMIT 20"""
+
+PLAYER_APPEARANCES_SQL = f"""WITH {CURRENT_MATCHES_CTE},
+l AS (
+  SELECT UNNEST(startings) AS player_id, id AS match_id, 1 AS flag FROM current_matches
+  UNION ALL
+  SELECT UNNEST(subs), id, 0 FROM current_matches
+)
+SELECT player_id, count(*) FILTER (WHERE flag = 1) AS starts,
+       count(*) FILTER (WHERE flag = 0) AS sub_appearances, count(DISTINCT match_id) AS matches
+FROM l WHERE player_id IS NOT NULL GROUP BY player_id"""
+
+EVENT_NAMES_CTE = """event_names AS (
+  SELECT e.name FROM (
+    SELECT UNNEST(goals) AS e FROM current_matches
+    UNION ALL SELECT UNNEST(assists) FROM current_matches
+    UNION ALL SELECT UNNEST(yellow_cards) FROM current_matches
+    UNION ALL SELECT UNNEST(red_cards) FROM current_matches
+  ) WHERE e.name IS NOT NULL
+)"""
+
+UNMATCHED_EVENT_NAMES_SQL = f"""WITH {CURRENT_MATCHES_CTE}, {PLAYER_INFO_CTE}, {EVENT_NAMES_CTE}
+SELECT name, count(*) AS events FROM event_names
+WHERE name NOT IN (SELECT last_name FROM player_info WHERE last_name IS NOT NULL)
+GROUP BY name"""
+
+AMBIGUOUS_SURNAMES_SQL = f"""WITH {CURRENT_MATCHES_CTE}, {PLAYER_INFO_CTE}, {EVENT_NAMES_CTE},
+shared AS (
+  SELECT last_name, count(DISTINCT player_id) AS players FROM player_info
+  WHERE last_name IS NOT NULL GROUP BY last_name HAVING count(DISTINCT player_id) > 1
+),
+counts AS (SELECT name, count(*) AS events FROM event_names GROUP BY name)
+SELECT s.last_name, s.players, CAST(coalesce(c.events, 0) AS BIGINT) AS events
+FROM shared s LEFT JOIN counts c ON c.name = s.last_name"""
+
+MULTI_CLUB_PLAYERS_SQL = """SELECT player_id, count(DISTINCT team_id) AS clubs,
+       list_sort(list(DISTINCT team_id)) AS team_ids
+FROM player_listings
+WHERE player_id IS NOT NULL AND team_id IS NOT NULL
+GROUP BY player_id HAVING count(DISTINCT team_id) > 1"""
+
+CURRENT_PLAYER_CLUB_SQL = """SELECT player_id, team_id, club, name, scraped_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY scraped_at DESC,
+         team_id DESC NULLS LAST, club DESC NULLS LAST, name DESC NULLS LAST) AS rn
+  FROM player_listings WHERE player_id IS NOT NULL
+) WHERE rn = 1"""
+
+TEAM_INFO_SEATS_SQL = f"""WITH {SILVER_TEAM_INFO_CTE}
+SELECT team_id, stadium,
+       CAST(round(CAST(CAST(capacity AS VARCHAR) AS DECIMAL(30, 10)) * 1000) AS BIGINT) AS capacity_seats,
+       location, name
+FROM silver_team_info"""
+
+_MONTHS_SQL = " ".join(
+    f"WHEN '{abbr}' THEN '{mm}-{yy}'" for abbr, (mm, yy) in MONTH_YEARS.items()
+)
+
+SEASON_WEEK_SQL = f"""WITH {CURRENT_MATCHES_CTE},
+parsed AS (
+  SELECT id AS match_id, week,
+         lpad(regexp_extract(date, '^\\S+ ([0-9]{{1,2}}) ([A-Z][a-z]{{2}})$', 1), 2, '0') || '-' ||
+         CASE regexp_extract(date, '^\\S+ ([0-9]{{1,2}}) ([A-Z][a-z]{{2}})$', 2) {_MONTHS_SQL} END AS t
+  FROM current_matches
+),
+dated AS (
+  SELECT match_id, week, CASE WHEN try_strptime(t, '%d-%m-%Y') IS NOT NULL THEN t END AS date_text,
+         date_diff('day', DATE '{SEASON_START}', CAST(try_strptime(t, '%d-%m-%Y') AS DATE)) AS days
+  FROM parsed
+)
+SELECT match_id, week, date_text,
+       CAST(floor(days / 7) + 1 AS INTEGER) AS week_no,
+       CAST(days - 7 * floor(days / 7) AS INTEGER) AS day_no
+FROM dated"""
+
+STANDINGS_BY_WEEK_SQL = f"""WITH {CURRENT_MATCHES_CTE}, {SILVER_MATCH_SCORE_CTE},
+{SIDE_ROWS_CTE.format(extra=", week", src="silver_match_score")},
+per AS (SELECT team, week, {MEASURES_SQL} FROM sides GROUP BY team, week),
+firsts AS (SELECT team, min(week) AS fw FROM per GROUP BY team),
+weeks AS (SELECT UNNEST(generate_series(1, (SELECT max(week) FROM silver_match_score))) AS week),
+grid AS (SELECT f.team, w.week FROM firsts f JOIN weeks w ON w.week >= f.fw),
+cum AS (
+  SELECT g.week, g.team, CAST(sum(p.played) AS BIGINT) AS played, CAST(sum(p.won) AS BIGINT) AS won,
+         CAST(sum(p.drawn) AS BIGINT) AS drawn, CAST(sum(p.lost) AS BIGINT) AS lost,
+         CAST(sum(p.gs) AS BIGINT) AS gs, CAST(sum(p.ga) AS BIGINT) AS ga
+  FROM grid g JOIN per p ON p.team IS NOT DISTINCT FROM g.team AND p.week <= g.week
+  GROUP BY g.week, g.team
+)
+SELECT CAST(week AS INTEGER) AS week, team, played, won, drawn, lost, gs, ga, gs - ga AS gd,
+       3 * won + drawn AS points,
+       CAST(row_number() OVER (PARTITION BY week ORDER BY 3 * won + drawn DESC NULLS FIRST,
+            gs - ga DESC NULLS FIRST, gs DESC NULLS FIRST, team ASC NULLS FIRST) AS BIGINT) AS position
+FROM cum"""
+
+COMPONENTS_CTE = """edges AS (
+  SELECT home AS a, away AS b FROM current_matches WHERE home IS NOT NULL AND away IS NOT NULL
+  UNION SELECT away, home FROM current_matches WHERE home IS NOT NULL AND away IS NOT NULL
+),
+nodes AS (
+  SELECT home AS v FROM current_matches WHERE home IS NOT NULL
+  UNION SELECT away FROM current_matches WHERE away IS NOT NULL
+),
+reach(v, r) AS (
+  SELECT v, v FROM nodes
+  UNION SELECT reach.v, edges.b FROM reach JOIN edges ON reach.r = edges.a
+),
+labels AS (SELECT v, min(r) AS competition FROM reach GROUP BY v),
+components AS (
+  SELECT v AS team_id, competition, count(*) OVER (PARTITION BY competition) AS n_clubs FROM labels
+)"""
+
+COMPETITION_COMPONENTS_SQL = f"""WITH RECURSIVE {CURRENT_MATCHES_CTE}, {COMPONENTS_CTE}
+SELECT team_id, competition, n_clubs FROM components"""
+
+LEAGUE_TABLE_BY_COMPETITION_SQL = f"""WITH RECURSIVE {CURRENT_MATCHES_CTE}, {COMPONENTS_CTE},
+{SCORED_MATCHES_CTE},
+ms AS (
+  SELECT c.competition, h.name AS home_name, a.name AS away_name, m.hs AS home_score, m.as_ AS away_score
+  FROM scored m
+  LEFT JOIN components c ON c.team_id = coalesce(m.home, m.away)
+  LEFT JOIN team_profiles h ON m.home = h.team_id
+  LEFT JOIN team_profiles a ON m.away = a.team_id
+  WHERE m.home IS NOT NULL OR m.away IS NOT NULL
+),
+{SIDE_ROWS_CTE.format(extra=", competition", src="ms")},
+t AS (SELECT competition, team, {MEASURES_SQL} FROM sides GROUP BY competition, team)
+SELECT competition, team, played, won, drawn, lost, gs, ga, gs - ga AS gd, 3 * won + drawn AS points,
+       CAST(row_number() OVER (PARTITION BY competition ORDER BY 3 * won + drawn DESC NULLS FIRST,
+            gs - ga DESC NULLS FIRST, gs DESC NULLS FIRST, team ASC NULLS FIRST) AS BIGINT) AS position
+FROM t"""
