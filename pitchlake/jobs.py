@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake import schemas
 from pitchlake.plans import bronze, chat, extract, gold, marts, pipeline, quality, reports, silver
+from pitchlake.sources import files
 from pitchlake.sources.lake import Lake, default_work_dir
 from pitchlake.sources.tables import Sources
 
@@ -339,3 +340,40 @@ def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def chat_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
     return chat.chat_prompts(Sources(spark, source_dir).chat_turns)
+
+
+# -- refresh runs ---------------------------------------------------------------------
+
+def weekly_refresh(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                   weeks: list[int] | None = None) -> DataFrame:
+    """Rebuild the chosen weeks (default 1 to 38) from bronze to gold; other weeks stay."""
+    lake = job_lake(spark, source_dir, "weekly_refresh", lake_root)
+    return pipeline.weekly_refresh(spark, Sources(spark, source_dir), lake, weeks)
+
+
+def season_backfill(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Every week of the season in one run: each weekly table written once, by week."""
+    lake = job_lake(spark, source_dir, "season_backfill", lake_root)
+    return pipeline.weekly_refresh(spark, Sources(spark, source_dir), lake, pipeline.ALL_WEEKS)
+
+
+def resumable_refresh(spark: SparkSession, source_dir: str, run_id: str, lake_root: str | None = None,
+                      weeks: list[int] | None = None, after_commit=None) -> DataFrame:
+    """A weekly refresh that records its progress under ``run_id`` and resumes from it."""
+    lake = job_lake(spark, source_dir, "resume_refresh", lake_root)
+    return pipeline.weekly_refresh(
+        spark, Sources(spark, source_dir), lake, weeks, run_id=run_id, after_commit=after_commit
+    )
+
+
+# -- files --------------------------------------------------------------------
+
+def load_stadium_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The stadium seed CSV read with its declared schema (malformed lines are counted)."""
+    rows, _malformed = files.read_csv(spark, path, schemas.STADIUM_ROWS)
+    return rows
+
+
+def load_match_json(spark: SparkSession, path: str) -> DataFrame:
+    """Nested match records saved as one JSON array, read with the declared schema."""
+    return files.read_json_array(spark, path, schemas.MATCH_RECORDS)

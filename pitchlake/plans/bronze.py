@@ -63,3 +63,28 @@ SELECT id, date, home, away, score, goals, assists, yellow_cards, red_cards,
 FROM current_matches"""
 
 BRONZE_STADIUMS_SQL = "SELECT team_id, stadium, capacity, image_link, location FROM stadium_rows"
+
+
+def upsert_match_table(lake, batch: DataFrame, layer: str = "bronze", table: str = "matches") -> dict[str, int]:
+    """Upsert a batch of scrapes into a stored current match table, by id.
+
+    Only weeks holding an inserted or replaced row (old or new week) are
+    rewritten; the rows of those weeks are checkpointed first, so the
+    rewrite never reads the partitions it replaces. Returns how many ids
+    were inserted, replaced or left unchanged. A rerun of the same batch
+    changes no week and writes nothing.
+    """
+    stored = lake.read(layer, table, schemas.MATCH_RECORDS)
+    changes = upsert_changes(stored, batch)
+    batch_weeks = latest(batch, ["id"], "scraped_at").select("id", F.col("week").alias("new_week"))
+    summary = {r["change"]: int(r["n"]) for r in changes.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
+    moved = changes.where(F.col("change") != F.lit("unchanged")).join(batch_weeks, "id", "left")
+    week_rows = (
+        moved.select(F.explode(F.array_compact(F.array("old_week", "new_week"))).alias("w"))
+        .distinct().collect()
+    )  # at most one row per week reaches the driver
+    weeks = sorted(int(r["w"]) for r in week_rows)
+    if weeks:
+        merged = upsert_matches(stored, batch).where(F.col("week").isin(weeks)).checkpoint()
+        lake.write_weekly(merged, layer, table, weeks)
+    return {k: summary.get(k, 0) for k in ["inserted", "replaced", "unchanged"]}

@@ -196,3 +196,44 @@ def week_rows(lake: Lake, weeks: list[int]) -> DataFrame:
         parts.extend((name, w, counts.get(w, 0)) for w in weeks)
     return spark.createDataFrame(parts, RESULT_SCHEMA).orderBy("table_name", "week")
 
+
+
+# DuckDB statement of the rows per weekly table and week 1..38 after a full
+# refresh: a reference for tests of the refresh, backfill and resumed runs.
+def _weekly_counts_sql() -> str:
+    from pitchlake.plans.gold import (
+        CURRENT_MATCHES_CTE, GOLD_CARDS_CTE, GOLD_GOALS_ASSISTS_CTE, PLAYER_INFO_CTE,
+        SILVER_APPEARANCE_CTE, SILVER_CARDS_CTE, SILVER_GOALS_ASSISTS_CTE, SILVER_MATCH_SCORE_CTE,
+    )
+
+    sources = {
+        "bronze_matches": "current_matches",
+        "silver_goals_assists": "silver_goals_assists",
+        "silver_cards": "silver_cards",
+        "silver_appearance": "silver_appearance",
+        "silver_match_score": "silver_match_score",
+        "gold_goals_assists": "gold_goals_assists",
+        "gold_cards": "gold_cards",
+        "gold_appearance": "silver_appearance",
+        "gold_match_score": "silver_match_score",
+    }
+    per_table = "\n  UNION ALL\n  ".join(
+        f"SELECT '{name}' AS table_name, week FROM {src}" for name, src in sources.items()
+    )
+    names = ", ".join(f"('{n}')" for n in sources)
+    return f"""WITH {CURRENT_MATCHES_CTE}, {PLAYER_INFO_CTE}, {SILVER_GOALS_ASSISTS_CTE},
+{SILVER_CARDS_CTE}, {SILVER_APPEARANCE_CTE}, {SILVER_MATCH_SCORE_CTE}, {GOLD_GOALS_ASSISTS_CTE},
+{GOLD_CARDS_CTE},
+all_rows AS (
+  {per_table}
+),
+grid AS (
+  SELECT t.table_name, CAST(w.week AS INTEGER) AS week
+  FROM (VALUES {names}) t(table_name), (SELECT UNNEST(generate_series(1, 38)) AS week) w
+)
+SELECT g.table_name, g.week, count(a.week) AS rows
+FROM grid g LEFT JOIN all_rows a ON a.table_name = g.table_name AND a.week = g.week
+GROUP BY g.table_name, g.week"""
+
+
+WEEKLY_COUNTS_SQL = _weekly_counts_sql()
