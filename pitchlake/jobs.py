@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake import schemas
-from pitchlake.plans import bronze, chat, extract, gold, marts, pipeline, quality, reports, silver
+from pitchlake.plans import bronze, chat, extract, gold, marts, notebook, pipeline, quality, reports, silver
 from pitchlake.sources import files
 from pitchlake.sources.lake import Lake, default_work_dir
 from pitchlake.sources.tables import Sources
@@ -377,3 +377,40 @@ def load_stadium_csv(spark: SparkSession, path: str) -> DataFrame:
 def load_match_json(spark: SparkSession, path: str) -> DataFrame:
     """Nested match records saved as one JSON array, read with the declared schema."""
     return files.read_json_array(spark, path, schemas.MATCH_RECORDS)
+
+
+# -- notebook exports ---------------------------------------------------------------
+
+def notebook_fixture_list(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Fixture cards with short club names, saved as a UTF-8 CSV file with a header."""
+    lake = job_lake(spark, source_dir, "notebook_fixture_list", lake_root)
+    path = lake.path("exports", "fixture_list_csv")
+    files.write_csv_file(notebook.fixture_list(_pages(spark, source_dir)), path, header=True, order=["id"])
+    rows, _ = files.read_csv(spark, path, schemas.FIXTURE_LIST)
+    return rows
+
+
+def notebook_player_bios(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Squad rows with profile details, saved as a UTF-8 CSV file without a header."""
+    lake = job_lake(spark, source_dir, "notebook_player_bios", lake_root)
+    path = lake.path("exports", "player_bios_csv")
+    files.write_csv_file(notebook.player_bios(_pages(spark, source_dir)), path, header=False,
+                         order=["player_id", "club", "name"])
+    rows, _ = files.read_csv(spark, path, schemas.PLAYER_BIOS, header=False)
+    return rows
+
+
+def notebook_team_stadiums(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return notebook.team_stadiums(src.web_pages, src.stadium_rows)
+
+
+def notebook_match_json(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Nested match records saved as one JSON array, plus a flattened Parquet copy."""
+    lake = job_lake(spark, source_dir, "notebook_match_json", lake_root)
+    records = notebook.match_json(_pages(spark, source_dir))
+    path = lake.path("exports", "match_records_json")
+    files.write_json_array(records, path, order=["match_id"])
+    saved = files.read_json_array(spark, path, schemas.NOTEBOOK_MATCH)
+    files.flatten_columns(saved).write.mode("overwrite").parquet(lake.path("exports", "match_records_flat"))
+    return saved

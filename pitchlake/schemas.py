@@ -90,3 +90,22 @@ PLAYER_STATISTICS = ddl_schema(
     "position string, nation string, link_img_player string, goals bigint, assists bigint, "
     "yellow_cards bigint, red_cards bigint"
 )
+
+# -- notebook exports ----------------------------------------------------------------
+
+FIXTURE_LIST = ddl_schema(
+    "id string, date string, home string, away string, score string, link string, week int"
+)
+PLAYER_BIOS = ddl_schema(
+    "player_id string, name string, club string, position string, nation string, img_url string, "
+    "dob string, preferred_foot string, number string"
+)
+_PLAYER = "struct<id:string,img:string>"
+_SIDE = (
+    "struct<name:string,goals:array<string>,assists:array<string>,yellow_cards:array<string>,"
+    f"starting:array<{_PLAYER}>,subs:array<{_PLAYER}>>"
+)
+NOTEBOOK_MATCH = ddl_schema(
+    f"match_id string, home {_SIDE}, away {_SIDE}, home_stats map<string,string>, "
+    "away_stats map<string,string>, details map<string,string>, motm string"
+)
