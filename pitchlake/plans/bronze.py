@@ -65,14 +65,15 @@ FROM current_matches"""
 BRONZE_STADIUMS_SQL = "SELECT team_id, stadium, capacity, image_link, location FROM stadium_rows"
 
 
-def upsert_match_table(lake, batch: DataFrame, layer: str = "bronze", table: str = "matches") -> dict[str, int]:
+def upsert_match_table(lake, batch: DataFrame, layer: str = "bronze", table: str = "matches") -> dict:
     """Upsert a batch of scrapes into a stored current match table, by id.
 
     Only weeks holding an inserted or replaced row (old or new week) are
     rewritten; the rows of those weeks are checkpointed first, so the
     rewrite never reads the partitions it replaces. Returns how many ids
-    were inserted, replaced or left unchanged. A rerun of the same batch
-    changes no week and writes nothing.
+    were inserted, replaced or left unchanged, and under ``weeks`` the
+    weeks rewritten. A rerun of the same batch changes no week and writes
+    nothing.
     """
     stored = lake.read(layer, table, schemas.MATCH_RECORDS)
     changes = upsert_changes(stored, batch)
@@ -87,4 +88,6 @@ def upsert_match_table(lake, batch: DataFrame, layer: str = "bronze", table: str
     if weeks:
         merged = upsert_matches(stored, batch).where(F.col("week").isin(weeks)).checkpoint()
         lake.write_weekly(merged, layer, table, weeks)
-    return {k: summary.get(k, 0) for k in ["inserted", "replaced", "unchanged"]}
+    out = {k: summary.get(k, 0) for k in ["inserted", "replaced", "unchanged"]}
+    out["weeks"] = weeks
+    return out

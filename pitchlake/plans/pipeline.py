@@ -133,6 +133,7 @@ def weekly_refresh(
     tables: list[str] | None = None,
     after_commit: Callable[[str], None] | None = None,
     dimensions: list[str] | None = None,
+    build_dims: bool = True,
 ) -> DataFrame:
     """Rebuild the requested weeks (default 1 to 38) of the weekly tables.
 
@@ -155,7 +156,7 @@ def weekly_refresh(
         dims = list(DIMENSIONS)
     else:
         dims = [d for t in tables for d in WEEKLY_NEEDS.get(t, [])] + list(dimensions or [])
-    if dims and (run_id is None or "dimensions" not in done):
+    if build_dims and dims and (run_id is None or "dimensions" not in done):
         build_dimensions(lake, src, dims)
         if run_id is not None:
             lake.commit(run_id, "dimensions", {0: 0})
