@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake import schemas
 from pitchlake.plans import bronze, chat, extract, gold, marts, notebook, pipeline, quality, reports, silver
-from pitchlake.sources import files
+from pitchlake.sources import files, warehouse
 from pitchlake.sources.lake import Lake, default_work_dir
 from pitchlake.sources.tables import Sources
 
@@ -414,3 +414,66 @@ def notebook_match_json(spark: SparkSession, source_dir: str, lake_root: str | N
     saved = files.read_json_array(spark, path, schemas.NOTEBOOK_MATCH)
     files.flatten_columns(saved).write.mode("overwrite").parquet(lake.path("exports", "match_records_flat"))
     return saved
+
+
+# -- warehouse and ad hoc queries ----------------------------------------------------------
+
+WAREHOUSE_WEEKLY = ["goals_assists", "cards", "appearance", "match_score"]
+
+
+def warehouse_weekly_append(spark: SparkSession, source_dir: str, url: str, properties: dict,
+                            lake_root: str | None = None, schema: str = "gold") -> DataFrame:
+    """Append the four weekly gold tables to ``<schema>.<table>``, one load per table and week."""
+    lake = _weekly(spark, source_dir, lake_root, "warehouse_weekly_append", list(pipeline.WEEKLY_NAMES))
+    g = pipeline.gold_tables(lake)
+    rows = []
+    for table in WAREHOUSE_WEEKLY:
+        appended = warehouse.append_weeks(g[table], url, f"{schema}.{table}", properties, pipeline.ALL_WEEKS)
+        rows.extend((table, w, n) for w, n in sorted(appended.items()))
+    return spark.createDataFrame(rows, "table_name string, week int, rows bigint")
+
+
+def warehouse_dimension_load(spark: SparkSession, source_dir: str, url: str, properties: dict,
+                             lake_root: str | None = None, schema: str = "gold") -> DataFrame:
+    """Replace ``<schema>.player_info`` and ``<schema>.team_info`` with the gold dimensions."""
+    lake = job_lake(spark, source_dir, "warehouse_dimension_load", lake_root)
+    pipeline.build_dimensions(lake, Sources(spark, source_dir), ["gold_player_info", "gold_team_info"])
+    g = pipeline.gold_tables(lake)
+    rows = [
+        (t, warehouse.replace_table(g[t], url, f"{schema}.{t}", properties)) for t in ["player_info", "team_info"]
+    ]
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+def load_stadiums_from_database(spark: SparkSession, url: str, properties: dict, lake: Lake,
+                                table: str = "stadium") -> DataFrame:
+    """Copy the whole stadium table from the relational database into the bronze lake."""
+    df = warehouse.read_table(spark, url, table, schemas.STADIUM_ROWS, properties)
+    lake.write_table(df, "bronze", "stadiums")
+    return lake.read("bronze", "stadiums", schemas.STADIUM_ROWS)
+
+
+# Example lookup over both marts: scorers with their club's points and website.
+SCORERS_WITH_CLUB_SQL = """
+SELECT s.player_id, s.first_name, s.player_last_name, s.club, s.goals, s.assists,
+       t.points AS club_points, t.link AS club_link
+FROM statistic_player s LEFT JOIN league_table t ON t.team = s.club
+WHERE s.goals >= :min_goals
+"""
+
+
+def query_marts(spark: SparkSession, source_dir: str, sql: str = SCORERS_WITH_CLUB_SQL,
+                args: dict | None = None, lake_root: str | None = None) -> DataFrame:
+    """Caller-written SQL over the two marts, registered as ``league_table`` and ``statistic_player``."""
+    lake = _weekly(spark, source_dir, lake_root, "query_marts", list(pipeline.WEEKLY_NAMES), ["gold_team_info"])
+    g = pipeline.gold_tables(lake)
+    lake.write_table(marts.league_table(g["match_score"], g["team_info"]), "marts", "league_table")
+    lake.write_table(marts.player_statistics(g["goals_assists"], g["cards"]), "marts", "statistic_player")
+    return marts.query_marts(
+        spark, sql,
+        {
+            "league_table": lake.read("marts", "league_table", schemas.LEAGUE_TABLE),
+            "statistic_player": lake.read("marts", "statistic_player", schemas.PLAYER_STATISTICS),
+        },
+        {"min_goals": 1} if args is None and sql is SCORERS_WITH_CLUB_SQL else args,
+    )

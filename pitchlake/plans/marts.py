@@ -243,3 +243,14 @@ SELECT club, count(*) AS players, CAST(sum(goals) AS BIGINT) AS goals,
        CAST(sum(assists) AS BIGINT) AS assists, CAST(sum(yellow_cards) AS BIGINT) AS yellow_cards,
        CAST(sum(red_cards) AS BIGINT) AS red_cards
 FROM player_statistics GROUP BY club"""
+
+
+def query_marts(spark, sql: str, tables: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
+    """Run caller-written SQL with the given marts as temporary views.
+
+    Values go through named parameters (``:name`` in the SQL, ``args``),
+    never through string formatting.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or None)

@@ -238,3 +238,5 @@ GROUP BY g.table_name, g.week"""
 
 
 WEEKLY_COUNTS_SQL = _weekly_counts_sql()
+
+WEEKLY_NAMES = tuple(name for name, _layer, _table, _schema in WEEKLY_TABLES)
