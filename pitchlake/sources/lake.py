@@ -5,7 +5,10 @@ and ``<root>/<layer>/<table>/`` for snapshots and marts. ``root`` can be any
 Hadoop URI, such as a shared file system or an object store.
 
 Weekly writes use dynamic partition overwrite, so only the weeks present in
-the written rows are replaced. A requested week that now has no rows is
+the written rows are replaced. Rows are rebalanced by week before the write
+(AQE splits a large week over several tasks and merges small ones), so each
+week gets a few files of the advisory size instead of one file per task and
+week, and no single task writes a whole week. A requested week that now has no rows is
 cleared by overwriting its partition with an empty file, which Spark does
 itself; the library never deletes paths. After each table is written, a
 row per (table, week) is appended to the commit log ``<root>/_commits``,
@@ -59,10 +62,7 @@ class Lake:
 
     # -- reading ----------------------------------------------------------
     def exists(self, layer: str, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        return p.getFileSystem(conf).exists(p)
+        return self._path_exists(self.path(layer, table))
 
     def read(self, layer: str, table: str, schema: StructType, weeks: list[int] | None = None) -> DataFrame:
         """A stored table with its declared schema; missing tables read as empty."""
@@ -77,10 +77,11 @@ class Lake:
     def write_table(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a whole unpartitioned table; returns rows written."""
         obs = Observation(f"{layer}.{table}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance").write.mode("overwrite").parquet(
             self.path(layer, table)
         )
-        rows = int(obs.get["rows"])
+        got = _metrics(obs)
+        rows = int(got["rows"]) if got is not None else self.read(layer, table, df.schema).count()
         log.info("wrote %s.%s: %d rows, columns %s", layer, table, rows, df.columns)
         return rows
 
@@ -100,20 +101,27 @@ class Lake:
             metrics += [F.count_if(F.col("week") == F.lit(w)).alias(f"w{w}") for w in weeks]
         (
             df.observe(obs, *metrics)
+            .hint("rebalance", "week")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("week")
             .parquet(path)
         )
-        got = obs.get
+        got = _metrics(obs)
         if weeks is None:
             counts = self.week_counts(layer, table, df.schema)
+        elif got is None:  # recount the input itself; the stored weeks may still be stale
+            written = {r["week"]: int(r["count"]) for r in df.groupBy("week").count().collect()}
+            counts = {w: written.get(w, 0) for w in weeks}
         else:
             counts = {w: int(got[f"w{w}"]) for w in weeks}
+        if got is None:
+            got = {"rows": sum(counts.values())}
             data_cols = [c for c in df.columns if c != "week"]
             empty = self.spark.createDataFrame([], df.select(*data_cols).schema)
             for w in [w for w, n in counts.items() if n == 0]:
-                empty.write.mode("overwrite").parquet(f"{path}/week={w}")
+                if self._path_exists(f"{path}/week={w}"):  # a week that had rows before
+                    empty.write.mode("overwrite").parquet(f"{path}/week={w}")
         log.info("wrote %s.%s: %d rows in %d weeks", layer, table, int(got["rows"]), len(counts))
         return counts
 
@@ -137,12 +145,25 @@ class Lake:
         )
 
     def _commits_exist(self) -> bool:
+        return self._path_exists(f"{self.root}/_commits")
+
+    def _path_exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf).exists(p)
 
 
+def _metrics(obs: Observation) -> dict | None:
+    """Metrics observed on a write, or None when the optimizer removed the observed
+    plan (an input known to be empty), in which case callers count what was stored."""
+    try:
+        got = obs.get
+    except Exception:
+        return None
+    return got or None
+
+
 def lake_for(spark: SparkSession, name: str, root: str | None = None) -> Lake:
     """A lake under ``root``, or under a ``name`` folder of the shared work folder."""
     return Lake(spark, root or os.path.join(default_work_dir(spark), name))
