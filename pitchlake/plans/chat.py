@@ -14,24 +14,39 @@ CONTEXT_LABEL = "Ngữ cảnh trước đó:"
 QUESTION_LABEL = "Câu hỏi hiện tại: "
 
 
-def chat_prompts(turns: DataFrame) -> DataFrame:
+def chat_prompts(turns: DataFrame, chunk: int = 64) -> DataFrame:
     """(conv_id, turn, prompt) for every user turn; exact copies of turns count once.
 
-    A running window per conversation collects the lines of all turns up to
-    the current one; the prompt text of a conversation of n turns is
-    inherently quadratic in n, so only these prompt strings are built, and
-    no pairs of turns are formed.
+    The prompt text of a conversation of n turns is inherently quadratic in
+    n, so a very long conversation must not be built by one task. Turns are
+    cut into chunks of ``chunk`` consecutive turn numbers: each chunk's lines
+    are joined once, a running window over the (n / chunk) chunk blocks of a
+    conversation gives the text before each chunk, and the prompts are then
+    assembled per (conversation, chunk), spreading a long conversation over
+    many tasks. No pairs of turns are ever formed.
     """
     t = turns.distinct().select(
-        "conv_id", "turn", "role", F.coalesce(F.col("text"), F.lit("")).alias("text")
+        "conv_id", "turn", "role", F.coalesce(F.col("text"), F.lit("")).alias("text"),
+        F.floor(F.col("turn") / F.lit(chunk)).alias("chunk"),
+    ).withColumn("line", F.concat(F.col("role"), F.lit(": "), F.col("text")))
+    blocks = t.groupBy("conv_id", "chunk").agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("turn", "line"))).getField("line"), "\n").alias("block")
     )
-    upto = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    lines = F.collect_list(F.concat(F.col("role"), F.lit(": "), F.col("text"))).over(upto)
-    with_context = t.select("conv_id", "turn", "role", "text", lines.alias("lines"))
-    return with_context.where(F.col("role") == F.lit("user")).select(
+    earlier = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.collect_list("block").over(earlier)
+    prefixes = blocks.select(
+        "conv_id", "chunk", F.when(F.size(before) > 0, F.array_join(before, "\n")).alias("before")
+    )
+    upto = Window.partitionBy("conv_id", "chunk").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
+    within = t.select(
+        "conv_id", "chunk", "turn", "role", "text",
+        F.array_join(F.collect_list("line").over(upto), "\n").alias("running"),
+    ).where(F.col("role") == F.lit("user"))
+    return within.join(prefixes, ["conv_id", "chunk"], "left").select(
         "conv_id", "turn",
         F.concat(
-            F.lit(CONTEXT_LABEL + "\n"), F.array_join("lines", "\n"), F.lit("\n" + QUESTION_LABEL), F.col("text")
+            F.lit(CONTEXT_LABEL + "\n"), F.concat_ws("\n", F.col("before"), F.col("running")),
+            F.lit("\n" + QUESTION_LABEL), F.col("text"),
         ).alias("prompt"),
     )
 

@@ -77,3 +77,20 @@ def test_whole_pipeline_through_the_lake(spark):
     assert [tuple(r)[:9] for r in rows] == golden.LEAGUE_TABLE
     stats = jobs.player_statistics(spark, folder, lake_root=lake_root).collect()
     assert {(r.player_id, r.goals, r.assists, r.yellow_cards, r.red_cards) for r in stats} == golden.PLAYER_STATISTICS
+
+
+def test_chat_prompts_over_chunk_borders(spark):
+    from pitchlake.plans import chat
+
+    # Made-up chat log; turn 2 is logged twice and one text is missing.
+    rows = [(1, 1, "user", "a"), (1, 2, "assistant", "b"), (1, 2, "assistant", "b"), (1, 3, "user", None),
+            (1, 4, "assistant", "d"), (1, 5, "user", "e"), (2, 1, "user", "x")]
+    df = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    for size in (1, 2, 64):
+        got = {(r.conv_id, r.turn): r.prompt for r in chat.chat_prompts(df, chunk=size).collect()}
+        assert got == {
+            (1, 1): "Ngữ cảnh trước đó:\nuser: a\nCâu hỏi hiện tại: a",
+            (1, 3): "Ngữ cảnh trước đó:\nuser: a\nassistant: b\nuser: \nCâu hỏi hiện tại: ",
+            (1, 5): "Ngữ cảnh trước đó:\nuser: a\nassistant: b\nuser: \nassistant: d\nuser: e\nCâu hỏi hiện tại: e",
+            (2, 1): "Ngữ cảnh trước đó:\nuser: x\nCâu hỏi hiện tại: x",
+        }
