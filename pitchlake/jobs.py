@@ -28,8 +28,8 @@ def job_lake(spark: SparkSession, source_dir: str, job: str, lake_root: str | No
     return Lake(spark, os.path.join(default_work_dir(spark), "pitchlake", tag, job))
 
 
-def _current(src: Sources) -> DataFrame:
-    return bronze.merge_match_scrapes(src.match_records)
+def _current(src: Sources, columns: list[str] | None = None) -> DataFrame:
+    return bronze.merge_match_scrapes(src.match_records, columns)
 
 
 # -- bronze -------------------------------------------------------------------
@@ -199,29 +199,33 @@ def standings_by_week(spark: SparkSession, source_dir: str, lake_root: str | Non
 
 def match_report(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return reports.match_report(_current(src), src.team_profiles)
+    return reports.match_report(
+        _current(src, ["week", "home", "away", "score", "goals", "yellow_cards", "red_cards"]), src.team_profiles
+    )
 
 
 def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.head_to_head(_current(Sources(spark, source_dir)))
+    return reports.head_to_head(_current(Sources(spark, source_dir), ["home", "away", "score"]))
 
 
 def motm_leaderboard(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    return reports.motm_leaderboard(_current(Sources(spark, source_dir)), k)
+    return reports.motm_leaderboard(_current(Sources(spark, source_dir), ["motm"]), k)
 
 
 def player_appearances(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.player_appearances(_current(Sources(spark, source_dir)))
+    return reports.player_appearances(_current(Sources(spark, source_dir), ["startings", "subs"]))
 
 
 def unmatched_event_names(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return reports.unmatched_event_names(_current(src), silver.player_info(src.player_listings))
+    events = _current(src, reports.EVENT_LISTS)
+    return reports.unmatched_event_names(events, silver.player_info(src.player_listings))
 
 
 def ambiguous_surnames(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return reports.ambiguous_surnames(_current(src), silver.player_info(src.player_listings))
+    events = _current(src, reports.EVENT_LISTS)
+    return reports.ambiguous_surnames(events, silver.player_info(src.player_listings))
 
 
 def multi_club_players(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -234,7 +238,7 @@ def current_player_club(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def club_limited_goals(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    current = _current(src)
+    current = _current(src, ["home", "away", "goals", "assists", "week"])
     return gold.club_limited_goals(
         current, silver.goals_assists(current, keep_pos=True), silver.player_info(src.player_listings)
     )
@@ -246,16 +250,16 @@ def team_info_seats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def season_week(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.season_weeks(_current(Sources(spark, source_dir)))
+    return reports.season_weeks(_current(Sources(spark, source_dir), ["date", "week"]))
 
 
 def competition_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.competition_components(_current(Sources(spark, source_dir)))
+    return reports.competition_components(_current(Sources(spark, source_dir), ["home", "away"]))
 
 
 def league_table_by_competition(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    current = _current(src)
+    current = _current(src, ["home", "away", "score"])
     return reports.league_table_by_competition(
         current, src.team_profiles, reports.competition_components(current)
     )

@@ -9,14 +9,20 @@ from pitchlake import schemas
 from pitchlake.operators.dedupe import latest
 
 
-def merge_match_scrapes(match_records: DataFrame) -> DataFrame:
+def merge_match_scrapes(match_records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The current match records: per id, the scrape with the latest ``scraped_at``.
 
     Exact copies count once; all columns are kept as scraped, so a
-    postponed match keeps the week of its original round.
+    postponed match keeps the week of its original round. A job that needs
+    only some columns names them in ``columns``: the choice of row is made
+    on those columns alone, so the scan skips the others (the nested event
+    lists are the bulk of a match row). Rows sharing an id and a scrape
+    time are copies, so the kept row is the same either way.
     """
     cols = [f.name for f in schemas.MATCH_RECORDS.fields]
-    return latest(match_records, ["id"], "scraped_at").select(*cols)
+    if columns is not None:
+        cols = [c for c in cols if c in set(columns) | {"id", "scraped_at"}]
+    return latest(match_records.select(*cols), ["id"], "scraped_at").select(*cols)
 
 
 def upsert_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -75,21 +75,32 @@ def _path(url: Column) -> Column:
     return F.try_parse_url(url, F.lit("PATH"))
 
 
-def page_kind(url: Column, site: str = SITE) -> Column:
-    """Page kind from the address alone (see ``KIND_PARSER``)."""
+def _kind_conditions(url: Column, site: str) -> dict[str, Column]:
+    """One predicate per page kind; the kinds are disjoint by address."""
     path = _path(url)
     tab = F.try_parse_url(url, F.lit("QUERY"), F.lit("tab"))
     team = F.try_parse_url(url, F.lit("QUERY"), F.lit("team"))
     is_match = path.rlike("^/en/match/[^/]+/[^/]+$")
-    kind = F.when(url == F.lit(f"{site}/en/matches"), F.lit("fixture_list"))
+    conds = {"fixture_list": url == F.lit(f"{site}/en/matches")}
     for tab_value, name in MATCH_TABS.items():
-        kind = kind.when(is_match & (tab == F.lit(tab_value)), F.lit(name))
-    return (
-        kind.when((path == F.lit("/en/players")) & team.isNotNull(), F.lit("squad"))
-        .when(path.rlike("^/en/clubs/[^/]+/overview$"), F.lit("club"))
-        .when(path.rlike("^/en/players/[^/]+/[^/]+/overview$"), F.lit("profile"))
-        .otherwise(F.lit("other"))
-    )
+        conds[name] = is_match & (tab == F.lit(tab_value))
+    conds["squad"] = (path == F.lit("/en/players")) & team.isNotNull()
+    conds["club"] = path.rlike("^/en/clubs/[^/]+/overview$")
+    conds["profile"] = path.rlike("^/en/players/[^/]+/[^/]+/overview$")
+    return conds
+
+
+def page_kind(url: Column, site: str = SITE) -> Column:
+    """Page kind from the address alone (see ``KIND_PARSER``); ``other`` otherwise."""
+    kind = None
+    for name, cond in _kind_conditions(url, site).items():
+        kind = F.when(cond, F.lit(name)) if kind is None else kind.when(cond, F.lit(name))
+    return kind.otherwise(F.lit("other"))
+
+
+def is_kind(url: Column, kind: str, site: str = SITE) -> Column:
+    """Whether an address is of one page kind, as a single direct predicate."""
+    return F.coalesce(_kind_conditions(url, site)[kind], F.lit(False))
 
 
 def path_segment_from_end(url: Column, n: int) -> Column:
@@ -99,7 +110,8 @@ def path_segment_from_end(url: Column, n: int) -> Column:
 
 
 def is_blank(html: Column) -> Column:
-    return html.isNull() | (F.regexp_replace(html, r"(?U)^\s+|\s+$", "") == F.lit(""))
+    """NULL, empty or only white space; stops at the first visible character."""
+    return html.isNull() | ~html.rlike(r"(?U)\S")
 
 
 def with_kind(pages: DataFrame, site: str = SITE) -> DataFrame:
@@ -108,7 +120,7 @@ def with_kind(pages: DataFrame, site: str = SITE) -> DataFrame:
 
 def pages_of_kind(pages: DataFrame, kind: str, site: str = SITE, non_blank: bool = True) -> DataFrame:
     """Rows of one page kind; blank fetches dropped unless asked for."""
-    out = with_kind(pages, site).where(F.col("kind") == F.lit(kind))
+    out = pages.where(is_kind(F.col("url"), kind, site)).withColumn("kind", F.lit(kind))
     if non_blank:
         out = out.where(~is_blank(F.col("html")))
     return out
