@@ -1,12 +1,11 @@
 """Gold layer: events credited to players by surname, and published tables.
 
-The surname join keeps the reference behaviour: an event is credited to
-every player row with exactly that last name, whatever the club, and an
-unmatched event keeps one row with NULL player columns. A very common
-surname makes one hot join key; AQE's skew-join handling splits that
-partition of the event side at runtime, and the club-limited variant
-(``club_limited_goals``) joins on (surname, club) instead, which spreads
-the hot surname over all clubs.
+The surname join credits an event to every player row with exactly that
+last name, whatever the club, and an unmatched event keeps one row with
+NULL player columns. A very common surname makes one hot join key, so the
+join salts the most frequent surnames (``operators.skew``), spreading their
+events over many tasks; the club-limited variant (``club_limited_goals``)
+joins on (surname, club) instead, which has no hot key.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.operators.skew import salted_left_join
+
 from pitchlake.plans.silver import (
     CURRENT_MATCHES_CTE, PLAYER_INFO_CTE, SILVER_APPEARANCE_CTE, SILVER_CARDS_CTE,
     SILVER_GOALS_ASSISTS_CTE, SILVER_MATCH_SCORE_CTE, SILVER_TEAM_INFO_CTE,
@@ -31,21 +32,15 @@ def _players(silver_players: DataFrame) -> DataFrame:
 
 def goals_assists(silver_events: DataFrame, silver_players: DataFrame) -> DataFrame:
     """Goal and assist rows left-joined to players on exact last name."""
-    p = _players(silver_players)
-    e = silver_events
-    return e.join(p, e["last_name"] == p["player_last_name"], "left").select(
-        *[p[c] for c in PLAYER_COLS], e["match_id"], e["goal_minute"],
-        e["cate"].alias("category"), e["week"],
-    )
+    joined = salted_left_join(silver_events, _players(silver_players), "last_name", "player_last_name")
+    return joined.select(*PLAYER_COLS, "match_id", "goal_minute", F.col("cate").alias("category"), "week")
 
 
 def cards(silver_cards: DataFrame, silver_players: DataFrame) -> DataFrame:
     """Card rows left-joined to players on exact last name; ``card_minute`` becomes ``minute``."""
-    p = _players(silver_players)
-    e = silver_cards
-    return e.join(p, e["last_name"] == p["player_last_name"], "left").select(
-        *[p[c] for c in PLAYER_COLS], e["match_id"], e["card_minute"].alias("minute"),
-        e["cate"].alias("category"), e["week"],
+    joined = salted_left_join(silver_cards, _players(silver_players), "last_name", "player_last_name")
+    return joined.select(
+        *PLAYER_COLS, "match_id", F.col("card_minute").alias("minute"), F.col("cate").alias("category"), "week"
     )
 
 

@@ -94,3 +94,16 @@ def test_chat_prompts_over_chunk_borders(spark):
             (1, 5): "Ngữ cảnh trước đó:\nuser: a\nassistant: b\nuser: \nassistant: d\nuser: e\nCâu hỏi hiện tại: e",
             (2, 1): "Ngữ cảnh trước đó:\nuser: x\nCâu hỏi hiện tại: x",
         }
+
+
+def test_salted_join_equals_plain_left_join(spark):
+    from pitchlake.operators.skew import salted_left_join
+
+    # Made-up rows: surname "Hot" is shared by many players and carried by many events.
+    players = [(f"p{i}", "Hot" if i < 12 else f"S{i}") for i in range(20)] + [("px", None)]
+    events = [(f"e{i}", "Hot" if i % 3 else f"S{i % 25}") for i in range(60)] + [("en", None), ("ez", "Zed")]
+    right = spark.createDataFrame(players, "player_id string, surname string")
+    left = spark.createDataFrame(events, "event_id string, last_name string")
+    salted = salted_left_join(left, right, "last_name", "surname", salts=4, min_rows=2)
+    plain = left.join(right, left["last_name"] == right["surname"], "left")
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
