@@ -40,10 +40,6 @@ def resize_image_url(url: Column, size: str = HEADSHOT_SIZE) -> Column:
     return F.regexp_replace(url, r"[^/]*(/[^/]*)$", f"{size}$1")
 
 
-def absolute_url(base: str, href: Column) -> Column:
-    return F.concat(F.lit(base), href)
-
-
 def parse_int(text: Column, kind: str = "int") -> Column:
     """Optional sign and decimal digits, surrounding white space ignored.
 
@@ -78,21 +74,16 @@ def first_last_name(name: Column) -> tuple[Column, Column]:
     return first, last
 
 
+DAY_LABEL = r"^\S+ ([0-9]{1,2}) ([A-Z][a-z]{2})$"
+
+
 def date_label_to_text(label: Column) -> Column:
-    """``'Sat 16 Aug'`` to ``'16-08-2025'``; NULL when it is not such a label."""
-    m = F.regexp_extract(label, r"^\S+ ([0-9]{1,2}) ([A-Z][a-z]{2})$", 2)
-    d = F.regexp_extract(label, r"^\S+ ([0-9]{1,2}) ([A-Z][a-z]{2})$", 1)
-    month = F.lit(None).cast("string")
-    year = F.lit(None).cast("string")
-    cases_m = None
-    cases_y = None
-    for abbr, (mm, yy) in MONTH_YEARS.items():
-        cases_m = (F.when(m == abbr, F.lit(mm)) if cases_m is None else cases_m.when(m == abbr, F.lit(mm)))
-        cases_y = (F.when(m == abbr, F.lit(str(yy))) if cases_y is None else cases_y.when(m == abbr, F.lit(str(yy))))
-    month, year = cases_m, cases_y
-    text = F.concat(F.lpad(d, 2, "0"), F.lit("-"), month, F.lit("-"), year)
-    valid = F.try_to_date(text, "dd-MM-yyyy")
-    return F.when(valid.isNotNull(), text)
+    """``'Sat 16 Aug'`` to ``'16-08-2025'``; NULL when it is not such a label or no such day."""
+    day = F.regexp_extract(label, DAY_LABEL, 1)
+    abbr = F.regexp_extract(label, DAY_LABEL, 2)
+    month_year = F.create_map(*[x for a, (mm, yy) in MONTH_YEARS.items() for x in (F.lit(a), F.lit(f"{mm}-{yy}"))])
+    text = F.concat(F.lpad(day, 2, "0"), F.lit("-"), F.try_element_at(month_year, abbr))
+    return F.when(F.try_to_date(text, "dd-MM-yyyy").isNotNull(), text)
 
 
 def season_week(date_text: Column, start: str = SEASON_START) -> tuple[Column, Column]:
@@ -106,6 +97,13 @@ def season_week(date_text: Column, start: str = SEASON_START) -> tuple[Column, C
     return week_no, day_no
 
 
-def strip_unicode(text: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+def page_url(base: str, href: Column, tab: str | None = None) -> Column:
+    """Absolute address of a site link, optionally with a ``?tab=`` choice."""
+    url = F.concat(F.lit(base), href)
+    return F.concat(url, F.lit(f"?tab={tab}")) if tab else url
+
+
+def fill_url(template: str, value: Column) -> Column:
+    """A template such as ``'/en/clubs/{}/overview'`` with its gap filled by ``value``."""
+    before, after = template.split("{}", 1)
+    return F.concat(F.lit(before), value, F.lit(after))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.columns import image_id, link_id, resize_image_url
+from pitchlake.functions.columns import fill_url, image_id, link_id, page_url, resize_image_url
 from pitchlake.operators.dedupe import latest
 from pitchlake.sources.pages import (
     SITE, is_blank, pages_of_kind, parse_pages, path_segment_from_end, with_kind,
@@ -176,20 +176,19 @@ def page_reject_counts(pages: DataFrame, site: str = SITE) -> DataFrame:
     )
 
 
-def crawl_frontier(pages: DataFrame, site: str = SITE) -> DataFrame:
+def crawl_frontier(pages: DataFrame, site: str = SITE, season: int = 2025) -> DataFrame:
     """Match tab, club and squad addresses the fixture lists call for, and whether fetched."""
     cards = fixture_cards(pages, site)
     match_urls = cards.where(F.col("href").isNotNull()).select(
         F.explode(F.array(*[
-            F.struct(F.concat(F.lit(site), F.col("href"), F.lit(f"?tab={t}")).alias("url"), F.lit(t).alias("kind"))
+            F.struct(page_url(site, F.col("href"), t).alias("url"), F.lit(t).alias("kind"))
             for t in ["stats", "lineups", "recap"]
         ])).alias("u")
     ).select("u.*")
     clubs = cards.select(F.explode(F.array_compact(F.array("home", "away"))).alias("club"))
     club_urls = clubs.select(F.explode(F.array(
-        F.struct(F.concat(F.lit(f"{site}/en/clubs/"), F.col("club"), F.lit("/overview")).alias("url"),
-                 F.lit("club").alias("kind")),
-        F.struct(F.concat(F.lit(f"{site}/en/players?team="), F.col("club"), F.lit("&season=2025")).alias("url"),
+        F.struct(fill_url(f"{site}/en/clubs/{{}}/overview", F.col("club")).alias("url"), F.lit("club").alias("kind")),
+        F.struct(fill_url(f"{site}/en/players?team={{}}&season={season}", F.col("club")).alias("url"),
                  F.lit("squad").alias("kind")),
     )).alias("u")).select("u.*")
     wanted = match_urls.unionByName(club_urls).distinct()
