@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake import schemas
-from pitchlake.plans import bronze, chat, extract, gold, marts, notebook, pipeline, quality, reports, silver
+from pitchlake.plans import bronze, chat, extract, gold, marts, notebook, quality, refresh, reports, silver
 from pitchlake.sources import files, warehouse
 from pitchlake.sources.lake import Lake, default_work_dir
 from pitchlake.sources.tables import Sources
@@ -53,7 +53,7 @@ def bronze_stadiums(spark: SparkSession, source_dir: str, lake_root: str | None
 
 def _weekly(spark, source_dir, lake_root, job, names, dimensions=None):
     lake = job_lake(spark, source_dir, job, lake_root)
-    pipeline.weekly_refresh(spark, Sources(spark, source_dir), lake, tables=names, dimensions=dimensions)
+    refresh.weekly_refresh(spark, Sources(spark, source_dir), lake, tables=names, dimensions=dimensions)
     return lake
 
 
@@ -123,13 +123,13 @@ def gold_match_score(spark: SparkSession, source_dir: str, lake_root: str | None
 
 def gold_player_info(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     lake = job_lake(spark, source_dir, "gold_player_info", lake_root)
-    pipeline.build_dimensions(lake, Sources(spark, source_dir), ["gold_player_info"])
+    refresh.build_dimensions(lake, Sources(spark, source_dir), ["gold_player_info"])
     return lake.read("gold", "player_info", schemas.PLAYER_INFO)
 
 
 def gold_team_info(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     lake = job_lake(spark, source_dir, "gold_team_info", lake_root)
-    pipeline.build_dimensions(lake, Sources(spark, source_dir), ["gold_team_info"])
+    refresh.build_dimensions(lake, Sources(spark, source_dir), ["gold_team_info"])
     return lake.read("gold", "team_info", schemas.TEAM_INFO)
 
 
@@ -137,7 +137,7 @@ def gold_team_info(spark: SparkSession, source_dir: str, lake_root: str | None =
 
 def _league_mart(spark, source_dir, lake_root, job, completed_only, mart_name):
     lake = _weekly(spark, source_dir, lake_root, job, GOLD_CHAIN["match_score"], ["gold_team_info"])
-    g = pipeline.gold_tables(lake)
+    g = refresh.gold_tables(lake)
     table = marts.league_table(g["match_score"], g["team_info"], completed_only=completed_only)
     lake.write_table(table, "marts", mart_name)
     return lake.read("marts", mart_name, schemas.LEAGUE_TABLE).orderBy(*marts.table_order())
@@ -158,7 +158,7 @@ def league_table_completed_only(spark: SparkSession, source_dir: str, lake_root:
 def _statistics_lake(spark, source_dir, lake_root, job):
     names = GOLD_CHAIN["goals_assists"] + GOLD_CHAIN["cards"][1:]
     lake = _weekly(spark, source_dir, lake_root, job, names)
-    g = pipeline.gold_tables(lake)
+    g = refresh.gold_tables(lake)
     stats = marts.player_statistics(g["goals_assists"], g["cards"])
     lake.write_table(stats, "marts", "statistic_player")
     return lake
@@ -186,13 +186,13 @@ def club_totals(spark: SparkSession, source_dir: str, lake_root: str | None = No
 def home_away_table(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Each club's record at home and away, from the gold match scores."""
     lake = _weekly(spark, source_dir, lake_root, "home_away_table", GOLD_CHAIN["match_score"])
-    return marts.home_away_table(pipeline.gold_tables(lake)["match_score"])
+    return marts.home_away_table(refresh.gold_tables(lake)["match_score"])
 
 
 def standings_by_week(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """The table as it stood after each week, with positions."""
     lake = _weekly(spark, source_dir, lake_root, "standings_by_week", GOLD_CHAIN["match_score"])
-    return reports.standings_by_week(pipeline.gold_tables(lake)["match_score"])
+    return reports.standings_by_week(refresh.gold_tables(lake)["match_score"])
 
 
 # -- reports over the current match records -----------------------------------------
@@ -352,20 +352,20 @@ def weekly_refresh(spark: SparkSession, source_dir: str, lake_root: str | None =
                    weeks: list[int] | None = None) -> DataFrame:
     """Rebuild the chosen weeks (default 1 to 38) from bronze to gold; other weeks stay."""
     lake = job_lake(spark, source_dir, "weekly_refresh", lake_root)
-    return pipeline.weekly_refresh(spark, Sources(spark, source_dir), lake, weeks)
+    return refresh.weekly_refresh(spark, Sources(spark, source_dir), lake, weeks)
 
 
 def season_backfill(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Every week of the season in one run: each weekly table written once, by week."""
     lake = job_lake(spark, source_dir, "season_backfill", lake_root)
-    return pipeline.weekly_refresh(spark, Sources(spark, source_dir), lake, pipeline.ALL_WEEKS)
+    return refresh.weekly_refresh(spark, Sources(spark, source_dir), lake, refresh.ALL_WEEKS)
 
 
 def resumable_refresh(spark: SparkSession, source_dir: str, run_id: str, lake_root: str | None = None,
                       weeks: list[int] | None = None, after_commit=None) -> DataFrame:
     """A weekly refresh that records its progress under ``run_id`` and resumes from it."""
     lake = job_lake(spark, source_dir, "resume_refresh", lake_root)
-    return pipeline.weekly_refresh(
+    return refresh.weekly_refresh(
         spark, Sources(spark, source_dir), lake, weeks, run_id=run_id, after_commit=after_commit
     )
 
@@ -428,11 +428,11 @@ WAREHOUSE_WEEKLY = ["goals_assists", "cards", "appearance", "match_score"]
 def warehouse_weekly_append(spark: SparkSession, source_dir: str, url: str, properties: dict,
                             lake_root: str | None = None, schema: str = "gold") -> DataFrame:
     """Append the four weekly gold tables to ``<schema>.<table>``, one load per table and week."""
-    lake = _weekly(spark, source_dir, lake_root, "warehouse_weekly_append", list(pipeline.WEEKLY_NAMES))
-    g = pipeline.gold_tables(lake)
+    lake = _weekly(spark, source_dir, lake_root, "warehouse_weekly_append", list(refresh.WEEKLY_NAMES))
+    g = refresh.gold_tables(lake)
     rows = []
     for table in WAREHOUSE_WEEKLY:
-        appended = warehouse.append_weeks(g[table], url, f"{schema}.{table}", properties, pipeline.ALL_WEEKS)
+        appended = warehouse.append_weeks(g[table], url, f"{schema}.{table}", properties, refresh.ALL_WEEKS)
         rows.extend((table, w, n) for w, n in sorted(appended.items()))
     return spark.createDataFrame(rows, "table_name string, week int, rows bigint")
 
@@ -441,8 +441,8 @@ def warehouse_dimension_load(spark: SparkSession, source_dir: str, url: str, pro
                              lake_root: str | None = None, schema: str = "gold") -> DataFrame:
     """Replace ``<schema>.player_info`` and ``<schema>.team_info`` with the gold dimensions."""
     lake = job_lake(spark, source_dir, "warehouse_dimension_load", lake_root)
-    pipeline.build_dimensions(lake, Sources(spark, source_dir), ["gold_player_info", "gold_team_info"])
-    g = pipeline.gold_tables(lake)
+    refresh.build_dimensions(lake, Sources(spark, source_dir), ["gold_player_info", "gold_team_info"])
+    g = refresh.gold_tables(lake)
     rows = [
         (t, warehouse.replace_table(g[t], url, f"{schema}.{t}", properties)) for t in ["player_info", "team_info"]
     ]
@@ -469,8 +469,8 @@ WHERE s.goals >= :min_goals
 def query_marts(spark: SparkSession, source_dir: str, sql: str = SCORERS_WITH_CLUB_SQL,
                 args: dict | None = None, lake_root: str | None = None) -> DataFrame:
     """Caller-written SQL over the two marts, registered as ``league_table`` and ``statistic_player``."""
-    lake = _weekly(spark, source_dir, lake_root, "query_marts", list(pipeline.WEEKLY_NAMES), ["gold_team_info"])
-    g = pipeline.gold_tables(lake)
+    lake = _weekly(spark, source_dir, lake_root, "query_marts", list(refresh.WEEKLY_NAMES), ["gold_team_info"])
+    g = refresh.gold_tables(lake)
     lake.write_table(marts.league_table(g["match_score"], g["team_info"]), "marts", "league_table")
     lake.write_table(marts.player_statistics(g["goals_assists"], g["cards"]), "marts", "statistic_player")
     return marts.query_marts(

@@ -35,7 +35,7 @@ REQUIRED_ELEMENT = {
 }
 
 
-def _match_tab(pages: DataFrame, kind: str, parser: str, site: str = SITE) -> DataFrame:
+def match_tab(pages: DataFrame, kind: str, parser: str, site: str = SITE) -> DataFrame:
     """Parsed non-blank fetches of one match tab, keyed by match id."""
     tabs = pages_of_kind(pages, kind, site).withColumn("match_id", path_segment_from_end(F.col("url"), 2))
     return parse_pages(tabs, parser, ["match_id", "fetched_at"])
@@ -43,7 +43,7 @@ def _match_tab(pages: DataFrame, kind: str, parser: str, site: str = SITE) -> Da
 
 def stats_tab_events(pages: DataFrame, site: str = SITE, with_skipped: bool = False) -> DataFrame:
     """Goal, assist and card lists from the latest stats tab of every match."""
-    parsed = _match_tab(pages, "stats", "stats_events", site).select(
+    parsed = match_tab(pages, "stats", "stats_events", site).select(
         "match_id", "fetched_at", "goals", "assists", "yellow_cards", "red_cards", "skipped"
     )
     cur = latest(parsed, ["match_id"], "fetched_at")
@@ -57,7 +57,7 @@ def _ids(blocks: str) -> F.Column:
 
 def lineup_tab_players(pages: DataFrame, site: str = SITE) -> DataFrame:
     """Starters and used substitutes from the latest lineups tab of every match."""
-    parsed = _match_tab(pages, "lineups", "lineup_players", site).select(
+    parsed = match_tab(pages, "lineups", "lineup_players", site).select(
         "match_id", "fetched_at", "starting_blocks", "sub_blocks"
     )
     cur = latest(parsed, ["match_id"], "fetched_at")
@@ -66,21 +66,21 @@ def lineup_tab_players(pages: DataFrame, site: str = SITE) -> DataFrame:
 
 def recap_motm(pages: DataFrame, site: str = SITE) -> DataFrame:
     """Player of the match id from the latest recap tab of every match."""
-    parsed = _match_tab(pages, "recap", "recap_motm", site).select("match_id", "fetched_at", "motm_src")
+    parsed = match_tab(pages, "recap", "recap_motm", site).select("match_id", "fetched_at", "motm_src")
     cur = latest(parsed, ["match_id"], "fetched_at")
     return cur.select("match_id", image_id(F.col("motm_src")).alias("motm"))
 
 
 def extract_team_stats(pages: DataFrame, site: str = SITE) -> DataFrame:
     """Home and away team statistics of every match's latest stats tab, long form."""
-    parsed = _match_tab(pages, "stats", "stats_events", site).select("match_id", "fetched_at", "team_stats")
+    parsed = match_tab(pages, "stats", "stats_events", site).select("match_id", "fetched_at", "team_stats")
     cur = latest(parsed, ["match_id"], "fetched_at")
     return cur.select("match_id", F.inline("team_stats")).select("match_id", "stat", "home_value", "away_value")
 
 
 def extract_match_details(pages: DataFrame, site: str = SITE) -> DataFrame:
     """Key and value pairs of every match's latest match information tab."""
-    parsed = _match_tab(pages, "match_info", "match_details", site).select("match_id", "fetched_at", "details")
+    parsed = match_tab(pages, "match_info", "match_details", site).select("match_id", "fetched_at", "details")
     cur = latest(parsed, ["match_id"], "fetched_at")
     return cur.select("match_id", F.inline("details")).select("match_id", "detail", "value")
 

@@ -161,7 +161,7 @@ def current_player_club(listings: DataFrame) -> DataFrame:
 
 def team_info_seats(team_info: DataFrame) -> DataFrame:
     """Team rows with capacity in whole seats (thousands times 1000, half up)."""
-    seats = F.round(F.col("capacity").cast("decimal(30,10)") * F.lit(1000), 0).cast("bigint")
+    seats = F.round(F.col("capacity").try_cast("decimal(30,10)") * F.lit(1000), 0).try_cast("bigint")
     return team_info.select("team_id", "stadium", seats.alias("capacity_seats"), "location", "name")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from pitchlake import schemas
 from pitchlake.operators.dedupe import latest
-from pitchlake.plans import bronze, chat, extract, marts, pipeline
+from pitchlake.plans import bronze, chat, extract, marts, refresh
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import Sources
 
@@ -85,12 +85,12 @@ def current_matches_stream(spark: SparkSession, lake: Lake, source: str, checkpo
 
 def league_table_stream(spark: SparkSession, src: Sources, lake: Lake, source: str, checkpoint: str) -> DataFrame:
     """Keep the league table mart current as scrapes arrive; returns the published mart."""
-    pipeline.build_dimensions(lake, src, ["bronze_teams", "bronze_players", "gold_team_info"])
+    refresh.build_dimensions(lake, src, ["bronze_teams", "bronze_players", "gold_team_info"])
     chain = ["silver_match_score", "gold_match_score"]
 
     def publish(weeks: list[int]) -> None:
-        pipeline.weekly_refresh(spark, src, lake, weeks, tables=chain, build_dims=False)
-        g = pipeline.gold_tables(lake)
+        refresh.weekly_refresh(spark, src, lake, weeks, tables=chain, build_dims=False)
+        g = refresh.gold_tables(lake)
         lake.write_table(marts.league_table(g["match_score"], g["team_info"]), "marts", "league_table")
 
     current_matches_stream(spark, lake, source, checkpoint, publish)
@@ -100,12 +100,12 @@ def league_table_stream(spark: SparkSession, src: Sources, lake: Lake, source: s
 def player_statistics_stream(spark: SparkSession, src: Sources, lake: Lake, source: str,
                              checkpoint: str) -> DataFrame:
     """Keep the player statistics mart current as scrapes arrive; returns the published mart."""
-    pipeline.build_dimensions(lake, src, ["silver_player_info"])
+    refresh.build_dimensions(lake, src, ["silver_player_info"])
     chain = ["silver_goals_assists", "silver_cards", "gold_goals_assists", "gold_cards"]
 
     def publish(weeks: list[int]) -> None:
-        pipeline.weekly_refresh(spark, src, lake, weeks, tables=chain, build_dims=False)
-        g = pipeline.gold_tables(lake)
+        refresh.weekly_refresh(spark, src, lake, weeks, tables=chain, build_dims=False)
+        g = refresh.gold_tables(lake)
         lake.write_table(marts.player_statistics(g["goals_assists"], g["cards"]), "marts", "statistic_player")
 
     current_matches_stream(spark, lake, source, checkpoint, publish)
@@ -126,7 +126,7 @@ RECAP_STATE = schemas.ddl_schema("match_id string, fetched_at timestamp, motm st
 
 
 def _latest_tab(pages: DataFrame, kind: str, parser: str, cols: list[F.Column]) -> DataFrame:
-    parsed = extract._match_tab(pages, kind, parser)
+    parsed = extract.match_tab(pages, kind, parser)
     return latest(parsed.select("match_id", "fetched_at", *cols), ["match_id"], "fetched_at")
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import first_last_name, score_parts
-from pitchlake.plans import bronze, marts, pipeline, silver
+from pitchlake.plans import bronze, marts, refresh, silver
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import Sources
 from tests import golden
@@ -46,11 +46,11 @@ def test_flattened_rows_equal_list_sizes(src):
 def test_week_by_week_equals_one_backfill(spark):
     sources = Sources(spark, golden.write_sources(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")))
     one = Lake(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    pipeline.weekly_refresh(spark, sources, one, [1, 2])
+    refresh.weekly_refresh(spark, sources, one, [1, 2])
     stepwise = Lake(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    pipeline.weekly_refresh(spark, sources, stepwise, [2])
-    pipeline.weekly_refresh(spark, sources, stepwise, [1])
-    for _name, layer, table, schema in pipeline.WEEKLY_TABLES:
+    refresh.weekly_refresh(spark, sources, stepwise, [2])
+    refresh.weekly_refresh(spark, sources, stepwise, [1])
+    for _name, layer, table, schema in refresh.WEEKLY_TABLES:
         a = sorted(map(repr, one.read(layer, table, schema).collect()))
         b = sorted(map(repr, stepwise.read(layer, table, schema).collect()))
         assert a == b, table
