@@ -481,3 +481,17 @@ def query_marts(spark: SparkSession, source_dir: str, sql: str = SCORERS_WITH_CL
         },
         {"min_goals": 1} if args is None and sql is SCORERS_WITH_CLUB_SQL else args,
     )
+
+
+# -- discipline and form ---------------------------------------------------------------
+
+def suspension_watch(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Cards per player and week with running totals and the weeks that earn a ban."""
+    lake = _weekly(spark, source_dir, lake_root, "suspension_watch", GOLD_CHAIN["cards"])
+    return reports.suspension_watch(refresh.gold_tables(lake)["cards"])
+
+
+def scorer_streaks(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Each scorer's longest run of consecutive rounds with a goal."""
+    lake = _weekly(spark, source_dir, lake_root, "scorer_streaks", GOLD_CHAIN["goals_assists"])
+    return reports.scorer_streaks(refresh.gold_tables(lake)["goals_assists"])
