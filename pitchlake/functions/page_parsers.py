@@ -287,3 +287,23 @@ def page_check(page: str | None, kind: str | None) -> dict:
         "profile": player_profile,
     }.get(kind)
     return {"usable": True if check is None else bool(check(page)["usable"])}
+
+
+# -- every page a bronze match row is built from, in one pass ---------------------------
+
+def match_rows(page: str | None, kind: str | None) -> list:
+    """Rows of a fixture list (one per card) or of a match tab (one), for one scan of all pages.
+
+    Each row carries only the fields of its own kind; the others are NULL.
+    """
+    if kind == "fixture_list":
+        return [{"part": "card", **card} for card in fixture_cards(page)["cards"]]
+    if kind == "stats":
+        ev = stats_events(page)
+        return [{"part": "stats", **{k: ev[k] for k in ("goals", "assists", "yellow_cards", "red_cards")}}]
+    if kind == "lineups":
+        lu = lineup_players(page)
+        return [{"part": "lineups", "starting_blocks": lu["starting_blocks"], "sub_blocks": lu["sub_blocks"]}]
+    if kind == "recap":
+        return [{"part": "recap", "motm_src": recap_motm(page)["motm_src"]}]
+    return []

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.columns import fill_url, image_id, link_id, page_url, resize_image_url
 from pitchlake.operators.dedupe import latest
 from pitchlake.sources.pages import (
-    SITE, is_blank, pages_of_kind, parse_pages, path_segment_from_end, with_kind,
+    SITE, is_blank, is_kind, page_kind, pages_of_kind, parse_pages, path_segment_from_end, with_kind,
 )
 
 EVENTS_TYPE = "array<struct<minute:string,name:string>>"
@@ -102,20 +102,46 @@ def latest_fixtures(pages: DataFrame, site: str = SITE) -> DataFrame:
 
 
 def bronze_match_records(pages: DataFrame, site: str = SITE) -> DataFrame:
-    """The nested bronze match rows: latest fixture card plus its three tabs."""
-    fx = latest_fixtures(pages, site).where(F.col("id").isNotNull()).select(
-        "id", "date", "home", "away", "score", "week", F.col("fetched_at").alias("scraped_at")
+    """The nested bronze match rows: latest fixture card plus its three tabs.
+
+    One scan of the pages and one parse per page: fixture lists give a row
+    per card, match tabs a row each, all keyed by match id. A single
+    aggregation by id then keeps, for each part (card, stats, lineups,
+    recap), the latest fetch, so the whole build costs one shuffle.
+    """
+    kinds = ["fixture_list", "stats", "lineups", "recap"]
+    conds = None
+    for k in kinds:
+        cond = is_kind(F.col("url"), k, site)
+        conds = cond if conds is None else conds | cond
+    wanted = pages.where(conds & ~is_blank(F.col("html"))).select(
+        "url", "html", "week", "fetched_at", page_kind(F.col("url"), site).alias("kind"),
     )
-    stats = stats_tab_events(pages, site).withColumnRenamed("match_id", "id")
-    lineups = lineup_tab_players(pages, site).withColumnRenamed("match_id", "id")
-    motm = recap_motm(pages, site).withColumnRenamed("match_id", "id")
-    joined = fx.join(stats, "id", "left").join(lineups, "id", "left").join(motm, "id", "left")
-    return joined.select(
-        "id", "date", "home", "away", "score",
-        *[F.coalesce(F.col(c), F.array().cast(EVENTS_TYPE)).alias(c)
+    parsed = parse_pages(wanted, "match_rows", ["url", "week", "fetched_at"], arg="kind", many=True)
+    keyed = parsed.withColumn(
+        "id", F.when(F.col("part") == F.lit("card"), link_id(F.col("href"))).otherwise(path_segment_from_end(F.col("url"), 2))
+    ).where(F.col("id").isNotNull())
+
+    def newest(part: str, *cols: str):
+        return F.max(F.when(F.col("part") == F.lit(part), F.struct("fetched_at", *cols))).alias(part)
+
+    per_match = keyed.groupBy("id").agg(
+        newest("card", "href", "date", "home_src", "away_src", "score", "week"),
+        newest("stats", "goals", "assists", "yellow_cards", "red_cards"),
+        newest("lineups", "starting_blocks", "sub_blocks"),
+        newest("recap", "motm_src"),
+    ).where(F.col("card").isNotNull())
+    return per_match.select(
+        "id", F.col("card.date").alias("date"),
+        image_id(F.col("card.home_src")).alias("home"), image_id(F.col("card.away_src")).alias("away"),
+        F.col("card.score").alias("score"),
+        *[F.coalesce(F.col(f"stats.{c}"), F.array().cast(EVENTS_TYPE)).alias(c)
           for c in ["goals", "assists", "yellow_cards", "red_cards"]],
-        *[F.coalesce(F.col(c), F.array().cast("array<string>")).alias(c) for c in ["startings", "subs"]],
-        "motm", "week", "scraped_at",
+        *[F.coalesce(F.transform(F.flatten(F.col(f"lineups.{b}")), lambda s: image_id(s)),
+                     F.array().cast("array<string>")).alias(c)
+          for b, c in [("starting_blocks", "startings"), ("sub_blocks", "subs")]],
+        image_id(F.col("recap.motm_src")).alias("motm"),
+        F.col("card.week").alias("week"), F.col("card.fetched_at").alias("scraped_at"),
     )
 
 

@@ -54,6 +54,11 @@ PARSER_SCHEMAS = {
     "player_profile": "number string, preferred_foot string, dob string, usable boolean",
     "page_outline": "title string, h1 string, nav_links array<string>",
     "page_check": "usable boolean",
+    "match_rows": (
+        "part string, href string, date string, home_src string, away_src string, score string, "
+        f"goals array<{EVENT}>, assists array<{EVENT}>, yellow_cards array<{EVENT}>, "
+        f"red_cards array<{EVENT}>, starting_blocks {SRC_ARRAYS}, sub_blocks {SRC_ARRAYS}, motm_src string"
+    ),
 }
 
 # Which extractor reads which page kind.
@@ -131,10 +136,13 @@ def _ship_parsers() -> None:
     cloudpickle.register_pickle_by_value(page_parsers)
 
 
-def parse_pages(pages: DataFrame, parser: str, keep: list[str], arg: str | None = None) -> DataFrame:
+def parse_pages(pages: DataFrame, parser: str, keep: list[str], arg: str | None = None,
+                many: bool = False) -> DataFrame:
     """Run one extractor over every row: ``keep`` columns plus its output fields.
 
     With ``arg``, that column's value is passed to the extractor after the page.
+    With ``many``, the extractor returns a list of rows per page (possibly
+    empty) and each comes out with the page's ``keep`` columns.
 
     A page whose extraction raises yields NULL outputs instead of failing
     the task, so one bad page never fails the job.
@@ -158,15 +166,19 @@ def parse_pages(pages: DataFrame, parser: str, keep: list[str], arg: str | None
                 args = [()] * len(pages_html)
             else:
                 args = [(a,) for a in batch.column(batch.schema.get_field_index("_arg")).to_pylist()]
-            results = []
-            for page, extra in zip(pages_html, args):
+            results, source_rows = [], []
+            for i, (page, extra) in enumerate(zip(pages_html, args)):
                 try:
-                    results.append(extract(page, *extra))
+                    got = extract(page, *extra)
                 except Exception:
-                    results.append({})
+                    got = [] if many else {}
+                for r in (got if many else [got]):
+                    results.append(r)
+                    source_rows.append(i)
+            take = pa.array(source_rows, type=pa.int64())
             columns = []
             for name in keep:
-                col = batch.column(batch.schema.get_field_index(name))
+                col = batch.column(batch.schema.get_field_index(name)).take(take)
                 columns.append(col.cast(arrow_schema.field(name).type))
             for name in out_fields:
                 columns.append(
