@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,8 +72,11 @@ def dimension_closure(names: list[str]) -> list[str]:
     return [d for d in DIMENSIONS if d in wanted]
 
 
-def build_dimensions(lake: Lake, src: Sources, names: list[str] | None = None) -> dict[str, int]:
-    """Bronze, silver and gold snapshots of players, clubs and stadiums (all by default)."""
+LAYER_LEVEL = {"bronze": 0, "silver": 1, "gold": 2}
+
+
+def dimension_builds(lake: Lake, src: Sources, names: list[str] | None = None) -> dict[str, Callable[[], int]]:
+    """How to write each needed dimension snapshot (and those it is built from)."""
     build = {
         "bronze_players": lambda: src.player_listings,
         "bronze_teams": lambda: src.team_profiles,
@@ -85,13 +89,45 @@ def build_dimensions(lake: Lake, src: Sources, names: list[str] | None = None) -
         "gold_player_info": lambda: lake.read("silver", "player_info", schemas.PLAYER_INFO),
         "gold_team_info": lambda: lake.read("silver", "team_info", schemas.TEAM_INFO),
     }
-    counts = {}
+    out = {}
     for name in dimension_closure(list(DIMENSIONS) if names is None else names):
         layer, table = name.split("_", 1)
-        counts[name] = lake.write_table(build[name](), layer, table)
+        out[name] = (lambda f=build[name], la=layer, t=table: lake.write_table(f(), la, t))
+    return out
+
+
+def build_dimensions(lake: Lake, src: Sources, names: list[str] | None = None) -> dict[str, int]:
+    """Bronze, silver and gold snapshots of players, clubs and stadiums (all by default).
+
+    Snapshots of one layer are written concurrently, layer after layer.
+    """
+    builds = dimension_builds(lake, src, names)
+    counts = {}
+    for level in (0, 1, 2):
+        counts.update(run_concurrently(
+            {n: b for n, b in builds.items() if LAYER_LEVEL[n.split("_")[0]] == level}
+        ))
     return counts
 
 
+def run_concurrently(jobs: dict[str, Callable]) -> dict:
+    """Run independent Spark jobs from separate threads; results by name.
+
+    The scheduler interleaves their tasks, so small jobs stop waiting on
+    each other's stage barriers. The first failure is raised after all
+    jobs have finished.
+    """
+    if len(jobs) <= 1:
+        return {n: job() for n, job in jobs.items()}
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {n: pool.submit(job) for n, job in jobs.items()}
+        wait(list(futures.values()))
+    errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return {n: f.result() for n, f in futures.items()}
+
+
 def weekly_frames(lake: Lake, src: Sources, weeks: list[int]) -> dict[str, Callable[[], DataFrame]]:
     """How each weekly table is computed from the layer below it in the lake."""
     def read(layer, table, schema):
@@ -156,22 +192,33 @@ def weekly_refresh(
         dims = list(DIMENSIONS)
     else:
         dims = [d for t in tables for d in WEEKLY_NEEDS.get(t, [])] + list(dimensions or [])
+    dim_builds = {}
     if build_dims and dims and (run_id is None or "dimensions" not in done):
-        build_dimensions(lake, src, dims)
-        if run_id is not None:
-            lake.commit(run_id, "dimensions", {0: 0})
+        dim_builds = dimension_builds(lake, src, dims)
     frames = weekly_frames(lake, src, weeks)
     results: dict[str, dict[int, int]] = {}
-    for name, layer, table, _schema in wanted:
-        if set(weeks) <= set(done.get(name, {})):
-            results[name] = {w: done[name][w] for w in weeks}
-            continue
-        counts = lake.write_weekly(frames[name](), layer, table, weeks)
-        results[name] = {w: counts.get(w, 0) for w in weeks}
-        if run_id is not None:
-            lake.commit(run_id, name, results[name])
+    for level in (0, 1, 2):
+        # Tables of one layer read only layers below it, so they are written concurrently.
+        jobs = {name: build for name, build in dim_builds.items() if LAYER_LEVEL[name.split("_")[0]] == level}
+        for name, layer, table, _schema in wanted:
+            if LAYER_LEVEL[layer] != level:
+                continue
+            if set(weeks) <= set(done.get(name, {})):
+                results[name] = {w: done[name][w] for w in weeks}
+                continue
+            jobs[name] = (lambda f=frames[name], la=layer, t=table: lake.write_weekly(f(), la, t, weeks))
+        written = run_concurrently(jobs)
+        new = {}
+        for name in [t[0] for t in wanted if t[0] in written]:
+            results[name] = {w: written[name].get(w, 0) for w in weeks}
+            new[name] = results[name]
+        if run_id is not None and new:
+            lake.commit_many(run_id, new)
         if after_commit is not None:
-            after_commit(name)
+            for name in new:
+                after_commit(name)
+    if dim_builds and run_id is not None:
+        lake.commit(run_id, "dimensions", {0: 0})
     rows = [(name, w, n) for name, per_week in results.items() for w, n in sorted(per_week.items())]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 

@@ -132,7 +132,11 @@ class Lake:
 
     # -- commit log ---------------------------------------------------------
     def commit(self, run_id: str, table: str, counts: dict[int, int]) -> None:
-        rows = [(run_id, table, int(w), int(n)) for w, n in sorted(counts.items())]
+        self.commit_many(run_id, {table: counts})
+
+    def commit_many(self, run_id: str, tables: dict[str, dict[int, int]]) -> None:
+        """Record finished (table, week) pairs in one append to the commit log."""
+        rows = [(run_id, t, int(w), int(n)) for t, counts in tables.items() for w, n in sorted(counts.items())]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
