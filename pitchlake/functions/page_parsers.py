@@ -307,3 +307,22 @@ def match_rows(page: str | None, kind: str | None) -> list:
     if kind == "recap":
         return [{"part": "recap", "motm_src": recap_motm(page)["motm_src"]}]
     return []
+
+
+def notebook_rows(page: str | None, kind: str | None) -> list:
+    """Like ``match_rows``, with the fields of the nested notebook record (texts, stats, details)."""
+    if kind == "fixture_list":
+        return [{"part": "card", **card} for card in fixture_cards(page)["cards"]]
+    if kind == "stats":
+        ev = stats_events(page)
+        keep = ("home_goal_texts", "away_goal_texts", "home_assist_texts", "away_assist_texts",
+                "home_yellow_texts", "away_yellow_texts", "team_stats")
+        return [{"part": "stats", **{k: ev[k] for k in keep}}]
+    if kind == "lineups":
+        lu = lineup_players(page)
+        return [{"part": "lineups", "starting_blocks": lu["starting_blocks"], "sub_blocks": lu["sub_blocks"]}]
+    if kind == "recap":
+        return [{"part": "recap", "motm_src": recap_motm(page)["motm_src"]}]
+    if kind == "match_info":
+        return [{"part": "match_info", "details": match_details(page)["details"]}]
+    return []

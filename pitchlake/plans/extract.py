@@ -101,15 +101,12 @@ def latest_fixtures(pages: DataFrame, site: str = SITE) -> DataFrame:
     return latest(fixture_cards(pages, site), ["id"], "fetched_at")
 
 
-def bronze_match_records(pages: DataFrame, site: str = SITE) -> DataFrame:
-    """The nested bronze match rows: latest fixture card plus its three tabs.
+def match_parts(pages: DataFrame, kinds: list[str], parser: str = "match_rows", site: str = SITE) -> DataFrame:
+    """One scan and one parse of the pages of ``kinds``: a row per fixture card or match tab.
 
-    One scan of the pages and one parse per page: fixture lists give a row
-    per card, match tabs a row each, all keyed by match id. A single
-    aggregation by id then keeps, for each part (card, stats, lineups,
-    recap), the latest fetch, so the whole build costs one shuffle.
+    ``part`` names what a row holds (``card``, ``stats``, ``lineups``,
+    ``recap``, ``match_info``) and ``id`` is its match id.
     """
-    kinds = ["fixture_list", "stats", "lineups", "recap"]
     conds = None
     for k in kinds:
         cond = is_kind(F.col("url"), k, site)
@@ -117,14 +114,43 @@ def bronze_match_records(pages: DataFrame, site: str = SITE) -> DataFrame:
     wanted = pages.where(conds & ~is_blank(F.col("html"))).select(
         "url", "html", "week", "fetched_at", page_kind(F.col("url"), site).alias("kind"),
     )
-    parsed = parse_pages(wanted, "match_rows", ["url", "week", "fetched_at"], arg="kind", many=True)
-    keyed = parsed.withColumn(
-        "id", F.when(F.col("part") == F.lit("card"), link_id(F.col("href"))).otherwise(path_segment_from_end(F.col("url"), 2))
+    parsed = parse_pages(wanted, parser, ["url", "week", "fetched_at"], arg="kind", many=True)
+    card = F.col("part") == F.lit("card")
+    return parsed.withColumn(
+        "id", F.when(card, link_id(F.col("href"))).otherwise(path_segment_from_end(F.col("url"), 2))
     ).where(F.col("id").isNotNull())
 
-    def newest(part: str, *cols: str):
-        return F.max(F.when(F.col("part") == F.lit(part), F.struct("fetched_at", *cols))).alias(part)
 
+def newest(part: str, *cols: str) -> F.Column:
+    """Within a group by match id: the latest fetch of one part, as a struct."""
+    return F.max(F.when(F.col("part") == F.lit(part), F.struct("fetched_at", *cols))).alias(part)
+
+
+def bronze_match_records(pages: DataFrame, site: str = SITE) -> DataFrame:
+    """The nested bronze match rows: latest fixture card plus its three tabs.
+
+    One scan of the pages and one parse per page: fixture lists give a row
+    per card, match tabs a row each, all keyed by match id. A single
+    aggregation by id then keeps, for each part (card, stats, lineups,
+    recap), the latest fetch, so the whole build costs one shuffle.
+    """
+    return assemble_matches(match_parts(pages, ["fixture_list", "stats", "lineups", "recap"], "match_rows", site))
+
+
+PART_FIELDS = {
+    "card": ["href", "date", "home_src", "away_src", "score", "week"],
+    "stats": ["goals", "assists", "yellow_cards", "red_cards"],
+    "lineups": ["starting_blocks", "sub_blocks"],
+    "recap": ["motm_src"],
+}
+
+
+def assemble_matches(keyed: DataFrame) -> DataFrame:
+    """Bronze match rows from part rows (``match_parts``): latest fetch of each part per id.
+
+    Ids with no fixture card give no row; missing tabs give empty lists and
+    a NULL player of the match.
+    """
     per_match = keyed.groupBy("id").agg(
         newest("card", "href", "date", "home_src", "away_src", "score", "week"),
         newest("stats", "goals", "assists", "yellow_cards", "red_cards"),

@@ -54,6 +54,16 @@ PARSER_SCHEMAS = {
     "player_profile": "number string, preferred_foot string, dob string, usable boolean",
     "page_outline": "title string, h1 string, nav_links array<string>",
     "page_check": "usable boolean",
+    "notebook_rows": (
+        "part string, href string, date string, home_src string, away_src string, score string, "
+        "home_short string, away_short string, "
+        "home_goal_texts array<string>, away_goal_texts array<string>, "
+        "home_assist_texts array<string>, away_assist_texts array<string>, "
+        "home_yellow_texts array<string>, away_yellow_texts array<string>, "
+        "team_stats array<struct<stat:string,home_value:string,away_value:string>>, "
+        f"starting_blocks {SRC_ARRAYS}, sub_blocks {SRC_ARRAYS}, motm_src string, "
+        "details array<struct<detail:string,value:string>>"
+    ),
     "match_rows": (
         "part string, href string, date string, home_src string, away_src string, score string, "
         f"goals array<{EVENT}>, assists array<{EVENT}>, yellow_cards array<{EVENT}>, "

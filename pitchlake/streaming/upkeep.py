@@ -114,71 +114,51 @@ def player_statistics_stream(spark: SparkSession, src: Sources, lake: Lake, sour
 
 # -- match table from fetched pages ---------------------------------------------------
 
-CARD_STATE = schemas.ddl_schema(
-    "id string, fetched_at timestamp, date string, home string, away string, score string, week int"
+PART_STATE = schemas.ddl_schema(
+    "id string, part string, fetched_at timestamp, week int, href string, date string, home_src string, "
+    f"away_src string, score string, goals {schemas.EVENTS}, assists {schemas.EVENTS}, "
+    f"yellow_cards {schemas.EVENTS}, red_cards {schemas.EVENTS}, starting_blocks array<array<string>>, "
+    "sub_blocks array<array<string>>, motm_src string"
 )
-STATS_STATE = schemas.ddl_schema(
-    f"match_id string, fetched_at timestamp, goals {schemas.EVENTS}, assists {schemas.EVENTS}, "
-    f"yellow_cards {schemas.EVENTS}, red_cards {schemas.EVENTS}"
-)
-LINEUP_STATE = schemas.ddl_schema("match_id string, fetched_at timestamp, startings array<string>, subs array<string>")
-RECAP_STATE = schemas.ddl_schema("match_id string, fetched_at timestamp, motm string")
 
 
-def _latest_tab(pages: DataFrame, kind: str, parser: str, cols: list[F.Column]) -> DataFrame:
-    parsed = extract.match_tab(pages, kind, parser)
-    return latest(parsed.select("match_id", "fetched_at", *cols), ["match_id"], "fetched_at")
+def match_pages_stream(spark: SparkSession, lake: Lake, source: str, checkpoint: str) -> DataFrame:
+    """Keep the bronze match table equal to the extraction over all pages fetched so far.
 
+    Each batch is parsed once into part rows (a fixture card or a match tab
+    per row); the latest fetch per (match id, part) is kept in a bucketed
+    state table, and the weeks of the matches a batch touches are rebuilt
+    from that state with the same assembly as the batch job.
+    """
+    cols = PART_STATE.fieldNames()
 
-def match_pages_stream(spark: SparkSession, lake: Lake, source: str, checkpoint: str) -> DataFrame:
-    """Keep the bronze match table equal to the extraction over all pages fetched so far."""
     def apply(batch: DataFrame, epoch: int) -> None:
-        pages = batch.persist()
-        cards = extract.latest_fixtures(pages).where(F.col("id").isNotNull()).select(
-            "id", "fetched_at", "date", "home", "away", "score", "week"
-        )
-        tabs = [
-            ("cards", CARD_STATE, cards, ["id"]),
-            ("stats", STATS_STATE, _latest_tab(pages, "stats", "stats_events",
-                                               ["goals", "assists", "yellow_cards", "red_cards"]), ["match_id"]),
-            ("lineups", LINEUP_STATE, extract.lineup_tab_players(pages).join(
-                _latest_tab(pages, "lineups", "lineup_players", []), "match_id"), ["match_id"]),
-            ("recap", RECAP_STATE, extract.recap_motm(pages).join(
-                _latest_tab(pages, "recap", "recap_motm", []), "match_id"), ["match_id"]),
-        ]
-        for name, schema, rows, key in tabs:
-            merge_latest_in_buckets(lake, "stream_state", name, schema, rows.select(*schema.fieldNames()), key,
-                                    "fetched_at")
-        ids = cards.select("id")
-        for _name, _schema, rows, key in tabs[1:]:
-            ids = ids.unionByName(rows.select(F.col(key[0]).alias("id")))
-        state = {name: lake.read("stream_state", name, schema) for name, schema, _r, _k in tabs}
-        touched = state["cards"].join(ids.distinct(), "id", "left_semi").select("week").distinct()
-        weeks = sorted(r["week"] for r in touched.collect())  # at most one row per week
-        pages.unpersist()
+        parts = extract.match_parts(batch, ["fixture_list", "stats", "lineups", "recap"], "match_rows")
+        newest = latest(parts.select(*cols), ["id", "part"], "fetched_at").select(*cols).checkpoint()
+        touched_ids = newest.select("id").distinct()
+
+        def card_weeks():
+            cards = lake.read("stream_state", "match_parts", PART_STATE).where(F.col("part") == F.lit("card"))
+            return cards.select("id", "week")
+
+        # Weeks the touched matches are stored under now, before a later card may move them.
+        before = {r["week"] for r in card_weeks().join(touched_ids, "id", "left_semi").select("week").distinct().collect()}
+        if not merge_latest_in_buckets(lake, "stream_state", "match_parts", PART_STATE, newest,
+                                       ["id", "part"], "fetched_at"):
+            return
+        state = lake.read("stream_state", "match_parts", PART_STATE)
+        weeks_of = card_weeks()
+        after = {r["week"] for r in weeks_of.join(touched_ids, "id", "left_semi").select("week").distinct().collect()}
+        weeks = sorted(w for w in before | after if w is not None)  # at most one row per week
         if weeks:
-            lake.write_weekly(_assemble(state).where(F.col("week").isin(weeks)).checkpoint(),
-                              "bronze", "matches", weeks)
+            ids = weeks_of.where(F.col("week").isin(weeks)).select("id")
+            rebuilt = extract.assemble_matches(state.join(ids, "id", "left_semi")).where(F.col("week").isin(weeks))
+            lake.write_weekly(rebuilt.checkpoint(), "bronze", "matches", weeks)
 
     run_to_end(stream_folder(spark, source, schemas.WEB_PAGES), apply, checkpoint)
     return lake.read("bronze", "matches", schemas.MATCH_RECORDS)
 
 
-def _assemble(state: dict[str, DataFrame]) -> DataFrame:
-    fx = state["cards"].withColumnRenamed("fetched_at", "scraped_at")
-    stats = state["stats"].drop("fetched_at").withColumnRenamed("match_id", "id")
-    lineups = state["lineups"].drop("fetched_at").withColumnRenamed("match_id", "id")
-    recap = state["recap"].drop("fetched_at").withColumnRenamed("match_id", "id")
-    joined = fx.join(stats, "id", "left").join(lineups, "id", "left").join(recap, "id", "left")
-    return joined.select(
-        "id", "date", "home", "away", "score",
-        *[F.coalesce(F.col(c), F.array().cast(schemas.EVENTS)).alias(c)
-          for c in ["goals", "assists", "yellow_cards", "red_cards"]],
-        *[F.coalesce(F.col(c), F.array().cast("array<string>")).alias(c) for c in ["startings", "subs"]],
-        "motm", "week", "scraped_at",
-    )
-
-
 # -- chat prompts ---------------------------------------------------------------------
 
 TURN_STATE = schemas.CHAT_TURNS
