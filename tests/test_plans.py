@@ -53,3 +53,16 @@ def test_scans_read_only_needed_columns(src):
 def test_page_parsing_is_one_python_step_per_page_kind(src):
     p = plan(extract.stats_tab_events(src.web_pages))
     assert p.count("MapInArrow") == 1
+
+
+def test_bronze_rows_scan_and_parse_the_pages_once(src):
+    p = plan(extract.bronze_match_records(src.web_pages))
+    assert p.count("MapInArrow") == 1
+    assert p.count("web_pages.parquet") == 1
+
+
+def test_latest_fetch_is_chosen_after_parsing(src):
+    p = plan(extract.stats_tab_events(src.web_pages))
+    after_parse = p.split("MapInArrow")[0]
+    # The aggregation that keeps the latest fetch sits above the parse: HTML is never shuffled by key.
+    assert "hashpartitioning(match_id" in after_parse
