@@ -63,9 +63,10 @@ CURRENT_MATCHES_CTE = """current_matches AS (
   ) WHERE rn = 1
 )"""
 
+# Times come out as UTC wall-clock timestamps without zone, as Spark shows them in a UTC session.
 MERGE_MATCH_SCRAPES_SQL = f"""WITH {CURRENT_MATCHES_CTE}
 SELECT id, date, home, away, score, goals, assists, yellow_cards, red_cards,
-       startings, subs, motm, week, scraped_at
+       startings, subs, motm, week, timezone('UTC', scraped_at) AS scraped_at
 FROM current_matches"""
 
 BRONZE_STADIUMS_SQL = "SELECT team_id, stadium, capacity, image_link, location FROM stadium_rows"

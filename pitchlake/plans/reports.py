@@ -319,7 +319,7 @@ FROM player_listings
 WHERE player_id IS NOT NULL AND team_id IS NOT NULL
 GROUP BY player_id HAVING count(DISTINCT team_id) > 1"""
 
-CURRENT_PLAYER_CLUB_SQL = """SELECT player_id, team_id, club, name, scraped_at FROM (
+CURRENT_PLAYER_CLUB_SQL = """SELECT player_id, team_id, club, name, timezone('UTC', scraped_at) AS scraped_at FROM (
   SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY scraped_at DESC,
          team_id DESC NULLS LAST, club DESC NULLS LAST, name DESC NULLS LAST) AS rn
   FROM player_listings WHERE player_id IS NOT NULL

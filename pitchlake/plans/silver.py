@@ -191,6 +191,6 @@ SELECT * FROM silver_appearance"""
 SILVER_MATCH_SCORE_SQL = f"""WITH {CURRENT_MATCHES_CTE}, {SILVER_MATCH_SCORE_CTE}
 SELECT * FROM silver_match_score"""
 SILVER_PLAYER_INFO_SQL = f"""WITH {PLAYER_INFO_CTE}
-SELECT * FROM player_info"""
+SELECT * REPLACE (timezone('UTC', scraped_at) AS scraped_at) FROM player_info"""
 SILVER_TEAM_INFO_SQL = f"""WITH {SILVER_TEAM_INFO_CTE}
 SELECT * FROM silver_team_info"""
