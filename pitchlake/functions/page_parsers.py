@@ -169,11 +169,15 @@ def lineup_players(page: str | None) -> dict:
 # -- recap tab ----------------------------------------------------------------
 
 def recap_motm(page: str | None) -> dict:
+    """Player of the match: image of the first headshot, and the shown first and last name."""
     root = parse(page)
     shot = root.find("div", attrs=_tid("playerHeadshot"))
     img = None if shot is None else shot.find("img")
+    first = root.find("span", cls="motm__player-name--first-name")
+    last = root.find("span", cls="motm__player-name--last-name")
     return {
         "motm_src": None if img is None else img.get("src"),
+        "motm_name": f"{first.text()} {last.text()}" if first is not None and last is not None else None,
         "usable": shot is not None,
     }
 

@@ -71,6 +71,13 @@ def recap_motm(pages: DataFrame, site: str = SITE) -> DataFrame:
     return cur.select("match_id", image_id(F.col("motm_src")).alias("motm"))
 
 
+def recap_motm_names(pages: DataFrame, site: str = SITE) -> DataFrame:
+    """Player of the match of every match's latest recap tab, by id and by shown name."""
+    parsed = match_tab(pages, "recap", "recap_motm", site).select("match_id", "fetched_at", "motm_src", "motm_name")
+    cur = latest(parsed, ["match_id"], "fetched_at")
+    return cur.select("match_id", image_id(F.col("motm_src")).alias("motm"), "motm_name")
+
+
 def extract_team_stats(pages: DataFrame, site: str = SITE) -> DataFrame:
     """Home and away team statistics of every match's latest stats tab, long form."""
     parsed = match_tab(pages, "stats", "stats_events", site).select("match_id", "fetched_at", "team_stats")

@@ -44,7 +44,7 @@ PARSER_SCHEMAS = {
         "usable boolean"
     ),
     "lineup_players": f"starting_blocks {SRC_ARRAYS}, sub_blocks {SRC_ARRAYS}, usable boolean",
-    "recap_motm": "motm_src string, usable boolean",
+    "recap_motm": "motm_src string, motm_name string, usable boolean",
     "match_details": "details array<struct<detail:string,value:string>>, usable boolean",
     "squad_rows": (
         "rows array<struct<name:string,club:string,position:string,nation:string,"

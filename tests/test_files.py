@@ -55,3 +55,10 @@ def test_concat_batches_by_name(spark):
     assert out.columns == ["id", "name", "extra"]
     assert sorted(map(tuple, out.collect()), key=repr) == sorted([(1, "x", None), (None, "y", 2.0)], key=repr)
     assert concat_batches([empty]) is None
+
+
+def test_flattening_named_map_keys(spark):
+    df = spark.createDataFrame([("m", {"Shots": "5"})], "match_id string, home_stats map<string,string>")
+    flat = files.flatten_columns(df, map_keys={"home_stats": ["Shots", "Corners"]})
+    assert flat.columns == ["match_id", "home_stats.Shots", "home_stats.Corners"]
+    assert tuple(flat.first()) == ("m", "5", None)

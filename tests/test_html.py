@@ -90,7 +90,7 @@ def test_lineups_and_motm():
     assert out["starting_blocks"] == [["/p/40x40/10.png"], ["/p/40x40/30.png"]]
     assert out["sub_blocks"] == [["/p/40x40/21.png"]]
     assert pp.recap_motm('<div data-testid="playerHeadshot"><img src="/p/9.png"></div>')["motm_src"] == "/p/9.png"
-    assert pp.recap_motm("<div></div>") == {"motm_src": None, "usable": False}
+    assert pp.recap_motm("<div></div>") == {"motm_src": None, "motm_name": None, "usable": False}
 
 
 def test_club_and_profile_pages():
@@ -125,3 +125,12 @@ def test_spark_extraction_of_rendered_pages(spark):
     assert rows["102"].goals == [] and rows["102"].home is None
     counts = {r.kind: tuple(r)[1:] for r in extract.page_reject_counts(pages).collect()}
     assert counts["stats"] == (2, 1, 0)
+
+
+def test_player_of_the_match_name_needs_both_parts():
+    page = ('<div data-testid="playerHeadshot"><img src="/p/9.png"></div>'
+            '<span class="motm__player-name--first-name">Ana</span>'
+            '<span class="motm__player-name--last-name"> Silva </span>')
+    assert pp.recap_motm(page)["motm_name"] == "Ana Silva"
+    first_only = page.split('<span class="motm__player-name--last-name">')[0]
+    assert pp.recap_motm(first_only)["motm_name"] is None
