@@ -100,3 +100,72 @@ def test_rendered_match_pages_extract_to_the_source_rows(spark):
     n = expected.count()
     assert n > 100
     assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
+
+
+def html_safe(c):
+    return c.isNull() | (clean_text(c))
+
+
+def test_rendered_squad_pages_extract_to_the_listing_rows(spark):
+    src = Sources(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    rows = src.player_listings.where(
+        F.col("team_id").rlike("^[0-9A-Za-z-]+$") & F.col("player_id").rlike("^[0-9A-Za-z-]+$")
+        & html_safe(F.col("name")) & html_safe(F.col("club")) & html_safe(F.col("position"))
+        & html_safe(F.col("nation"))
+    ).select(
+        "team_id", "player_id", "name", "club", "position", "nation", "scraped_at",
+        F.concat(F.lit("https://img.test/players/40x40/"), F.col("player_id"), F.lit(".png")).alias("src"),
+    )
+
+    def cell(cls, col):
+        return F.when(F.col(col).isNull(), F.lit("")).otherwise(
+            F.concat(F.lit(f'<td class="player-listings-row__data--{cls}">'), F.col(col), F.lit("</td>")))
+
+    tr = F.concat(
+        F.lit('<tr class="player-listings-row"><td><a class="player-listings-row__player" href="/x">'
+              '<img src="'), F.col("src"), F.lit('">'),
+        F.when(F.col("name").isNull(), F.lit("")).otherwise(
+            F.concat(F.lit('<p class="player-listings-row__player-name">'), F.col("name"), F.lit("</p>"))),
+        F.lit("</a></td>"), cell("club", "club"), cell("position", "position"), cell("nationality", "nation"),
+        F.lit("</tr>"),
+    )
+    # One squad page per club holding its distinct listing rows, fetched at the club's last scrape time.
+    rows = rows.distinct()
+    pages = rows.groupBy("team_id").agg(
+        F.concat(F.lit('<table class="player-listings"><tbody>'),
+                 F.array_join(F.array_sort(F.collect_list(F.struct("player_id", tr.alias("tr")))).getField("tr"), ""),
+                 F.lit("</tbody></table>")).alias("html"),
+        F.max("scraped_at").alias("fetched_at"),
+    ).select(
+        F.concat(F.lit(f"{SITE}/en/players?team="), F.col("team_id"), F.lit("&season=2025")).alias("url"),
+        "html", F.lit(None).cast("int").alias("week"), "fetched_at",
+    )
+    fetched = pages.select(F.regexp_extract("url", "team=([^&]+)", 1).alias("team_id"), "fetched_at")
+    expected = rows.join(fetched, "team_id").select(
+        "team_id", "player_id", "name", "club", "position", "nation",
+        F.regexp_replace("src", "40x40", "110x140").alias("img_url"), F.col("fetched_at").alias("scraped_at"),
+    )
+    got = extract.bronze_player_info(pages)
+    assert expected.count() > 100
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_rendered_club_pages_extract_to_the_profiles(spark):
+    src = Sources(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    teams = src.team_profiles.where(
+        F.col("team_id").rlike("^[0-9A-Za-z-]+$") & clean_text(F.col("name")) & clean_text(F.col("link"))
+        & html_safe(F.col("est"))
+    )
+    html = F.concat(
+        F.lit('<h1 class="club-profile-header__title">'), F.col("name"),
+        F.lit('</h1><div class="analytics-link"><a href="'), F.col("link"), F.lit('">site</a></div>'),
+        F.when(F.col("est").isNull(), F.lit("")).otherwise(
+            F.concat(F.lit('<p class="club-profile-bio__metadata-value">'), F.col("est"), F.lit("</p>"))),
+    )
+    pages = teams.select(
+        F.concat(F.lit(f"{SITE}/en/clubs/"), F.col("team_id"), F.lit("/overview")).alias("url"), html.alias("html"),
+        F.lit(None).cast("int").alias("week"), F.current_timestamp().alias("fetched_at"),
+    )
+    got = extract.bronze_teams(pages)
+    assert teams.count() > 5
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, teams.collect()))
