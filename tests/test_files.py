@@ -62,3 +62,11 @@ def test_flattening_named_map_keys(spark):
     flat = files.flatten_columns(df, map_keys={"home_stats": ["Shots", "Corners"]})
     assert flat.columns == ["match_id", "home_stats.Shots", "home_stats.Corners"]
     assert tuple(flat.first()) == ("m", "5", None)
+
+
+def test_csv_keeps_empty_strings_apart_from_nulls(spark):
+    df = spark.createDataFrame([("", None, 1), ('x,"y"', "z", None)], "a string, b string, c int")
+    path = os.path.join(scratch(), "c")
+    files.write_csv_file(df, path)
+    back, malformed = files.read_csv(spark, path, df.schema)
+    assert malformed == 0 and sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
