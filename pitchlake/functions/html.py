@@ -147,18 +147,34 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def parse(html: str | None) -> Node:
-    """Parse a page into a tree; never raises on malformed markup."""
+def parse(html: str | None, done=None, chunk: int = 4096) -> Node:
+    """Parse a page into a tree; never raises on malformed markup.
+
+    With ``done``, the page is fed in chunks of ``chunk`` characters and
+    parsing stops as soon as ``done(root, open_elements)`` is true, so an
+    extraction that needs only the top of a long page skips the rest.
+    """
     builder = _TreeBuilder()
     if html:
         try:
-            builder.feed(html)
+            if done is None:
+                builder.feed(html)
+            else:
+                for start in range(0, len(html), chunk):
+                    builder.feed(html[start:start + chunk])
+                    if done(builder.root, builder.stack):
+                        return builder.root
             builder.close()
         except Exception:  # a broken tail keeps the tree built so far
             pass
     return builder.root
 
 
+def closed(node: "Node | None", open_elements: list) -> bool:
+    """Whether a found element has been closed (all its content is parsed)."""
+    return node is not None and not any(n is node for n in open_elements)
+
+
 def is_blank(html: str | None) -> bool:
     return html is None or not html.strip()
 

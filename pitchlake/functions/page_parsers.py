@@ -11,7 +11,7 @@ functions of ``html``, so both can be shipped to Python workers by value.
 
 from __future__ import annotations
 
-from pitchlake.functions.html import parse, split_last_space
+from pitchlake.functions.html import closed, parse, split_last_space
 
 
 def _tid(value: str) -> dict:
@@ -182,6 +182,18 @@ def recap_motm(page: str | None) -> dict:
     }
 
 
+def _headshot_done(root, open_elements) -> bool:
+    return closed(root.find("div", attrs=_tid("playerHeadshot")), open_elements)
+
+
+def recap_headshot(page: str | None) -> dict:
+    """Player of the match image only; parsing stops once the first headshot is complete."""
+    root = parse(page, done=_headshot_done)
+    shot = root.find("div", attrs=_tid("playerHeadshot"))
+    img = None if shot is None else shot.find("img")
+    return {"motm_src": None if img is None else img.get("src"), "usable": shot is not None}
+
+
 # -- match information tab ----------------------------------------------------
 
 def match_details(page: str | None) -> dict:
@@ -284,7 +296,7 @@ def page_check(page: str | None, kind: str | None) -> dict:
         "fixture_list": fixture_cards,
         "stats": stats_events,
         "lineups": lineup_players,
-        "recap": recap_motm,
+        "recap": recap_headshot,
         "match_info": match_details,
         "squad": squad_rows,
         "club": club_profile,
@@ -309,7 +321,7 @@ def match_rows(page: str | None, kind: str | None) -> list:
         lu = lineup_players(page)
         return [{"part": "lineups", "starting_blocks": lu["starting_blocks"], "sub_blocks": lu["sub_blocks"]}]
     if kind == "recap":
-        return [{"part": "recap", "motm_src": recap_motm(page)["motm_src"]}]
+        return [{"part": "recap", "motm_src": recap_headshot(page)["motm_src"]}]
     return []
 
 
@@ -326,7 +338,7 @@ def notebook_rows(page: str | None, kind: str | None) -> list:
         lu = lineup_players(page)
         return [{"part": "lineups", "starting_blocks": lu["starting_blocks"], "sub_blocks": lu["sub_blocks"]}]
     if kind == "recap":
-        return [{"part": "recap", "motm_src": recap_motm(page)["motm_src"]}]
+        return [{"part": "recap", "motm_src": recap_headshot(page)["motm_src"]}]
     if kind == "match_info":
         return [{"part": "match_info", "details": match_details(page)["details"]}]
     return []

@@ -66,7 +66,7 @@ def lineup_tab_players(pages: DataFrame, site: str = SITE) -> DataFrame:
 
 def recap_motm(pages: DataFrame, site: str = SITE) -> DataFrame:
     """Player of the match id from the latest recap tab of every match."""
-    parsed = match_tab(pages, "recap", "recap_motm", site).select("match_id", "fetched_at", "motm_src")
+    parsed = match_tab(pages, "recap", "recap_headshot", site).select("match_id", "fetched_at", "motm_src")
     cur = latest(parsed, ["match_id"], "fetched_at")
     return cur.select("match_id", image_id(F.col("motm_src")).alias("motm"))
 

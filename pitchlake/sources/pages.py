@@ -45,6 +45,7 @@ PARSER_SCHEMAS = {
     ),
     "lineup_players": f"starting_blocks {SRC_ARRAYS}, sub_blocks {SRC_ARRAYS}, usable boolean",
     "recap_motm": "motm_src string, motm_name string, usable boolean",
+    "recap_headshot": "motm_src string, usable boolean",
     "match_details": "details array<struct<detail:string,value:string>>, usable boolean",
     "squad_rows": (
         "rows array<struct<name:string,club:string,position:string,nation:string,"
@@ -76,7 +77,7 @@ KIND_PARSER = {
     "fixture_list": "fixture_cards",
     "stats": "stats_events",
     "lineups": "lineup_players",
-    "recap": "recap_motm",
+    "recap": "recap_headshot",
     "match_info": "match_details",
     "squad": "squad_rows",
     "club": "club_profile",
