@@ -89,6 +89,30 @@ def league_table(match_score: DataFrame, team_info: DataFrame, completed_only: b
     )
 
 
+def team_week_records(match_score: DataFrame) -> DataFrame:
+    """Played, won, drawn, lost, goals for and against per team and week.
+
+    Summing these over weeks gives the league table's measures (a sum of
+    NULL goals stays NULL), so a table can be kept current by rebuilding
+    only the weeks that changed.
+    """
+    return side_rows(match_score, ["week"]).groupBy("team", "week").agg(*record_measures())
+
+
+def league_table_from_records(records: DataFrame, team_info: DataFrame) -> DataFrame:
+    """The league table mart from per-(team, week) records (``team_week_records``)."""
+    totals = records.groupBy("team").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ["played", "won", "drawn", "lost", "gs", "ga"]]
+    )
+    venue = team_info.select(F.col("name").alias("_venue_name"), *VENUE)
+    table = with_points(totals)
+    return (
+        table.join(venue, table["team"] == venue["_venue_name"], "left")
+        .select("team", *TABLE_MEASURES, *VENUE)
+        .orderBy(*table_order())
+    )
+
+
 def home_away_table(match_score: DataFrame) -> DataFrame:
     """Each team's record separately at home and away."""
     return side_rows(match_score).groupBy("team", "side").agg(*record_measures())
@@ -102,6 +126,24 @@ def _event_totals(events: DataFrame, one: str, zero: str) -> DataFrame:
     )
 
 
+def player_week_totals(events: DataFrame, one: str, zero: str) -> DataFrame:
+    """Per player attribute set and week: counts of category 1 (``one``) and 0 (``zero``)."""
+    named = events.where(F.col("first_name").isNotNull() | F.col("player_last_name").isNotNull())
+    return named.groupBy(*ATTRS, "week").agg(
+        F.count_if(F.col("category") == 1).alias(one),
+        F.count_if(F.col("category") == 0).alias(zero),
+    )
+
+
+def player_statistics_from_weeks(goal_weeks: DataFrame, card_weeks: DataFrame) -> DataFrame:
+    """The player statistics mart from per-week totals (``player_week_totals``)."""
+    def summed(df: DataFrame, one: str, zero: str) -> DataFrame:
+        # Attribute sets group NULLs together, like the mart's grouping.
+        return df.groupBy(*ATTRS).agg(F.sum(one).cast("bigint").alias(one), F.sum(zero).cast("bigint").alias(zero))
+
+    return _join_totals(summed(goal_weeks, "goals", "assists"), summed(card_weeks, "yellow_cards", "red_cards"))
+
+
 def player_statistics(gold_goals_assists: DataFrame, gold_cards: DataFrame) -> DataFrame:
     """Goals, assists, yellow and red cards per player attribute set.
 
@@ -109,8 +151,14 @@ def player_statistics(gold_goals_assists: DataFrame, gold_cards: DataFrame) -> D
     player id and (equal first name or equal last name); attributes come
     from the goals side, else the cards side, and missing counts are 0.
     """
-    g = _event_totals(gold_goals_assists, "goals", "assists").alias("g")
-    c = _event_totals(gold_cards, "yellow_cards", "red_cards").alias("c")
+    return _join_totals(
+        _event_totals(gold_goals_assists, "goals", "assists"), _event_totals(gold_cards, "yellow_cards", "red_cards")
+    )
+
+
+def _join_totals(goals: DataFrame, cards: DataFrame) -> DataFrame:
+    g = goals.alias("g")
+    c = cards.alias("c")
     cond = (F.col("g.player_id") == F.col("c.player_id")) & (
         (F.col("g.first_name") == F.col("c.first_name"))
         | (F.col("g.player_last_name") == F.col("c.player_last_name"))

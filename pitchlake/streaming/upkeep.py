@@ -83,15 +83,34 @@ def current_matches_stream(spark: SparkSession, lake: Lake, source: str, checkpo
     run_to_end(stream_folder(spark, source, schemas.MATCH_RECORDS), apply, checkpoint)
 
 
+TEAM_WEEK = schemas.ddl_schema(
+    "team string, week int, played bigint, won bigint, drawn bigint, lost bigint, gs bigint, ga bigint"
+)
+_ATTRS = "player_id string, first_name string, player_last_name string, club string, position string, " \
+    "nation string, img_url string, week int"
+GOAL_WEEK = schemas.ddl_schema(_ATTRS + ", goals bigint, assists bigint")
+CARD_WEEK = schemas.ddl_schema(_ATTRS + ", yellow_cards bigint, red_cards bigint")
+
+
 def league_table_stream(spark: SparkSession, src: Sources, lake: Lake, source: str, checkpoint: str) -> DataFrame:
-    """Keep the league table mart current as scrapes arrive; returns the published mart."""
+    """Keep the league table mart current as scrapes arrive; returns the published mart.
+
+    Each batch rebuilds the silver and gold match scores of the weeks it
+    touches, then the per-(team, week) records of those weeks only; the mart
+    is the sum of the stored weekly records (teams x weeks rows), so a batch
+    never rescans the whole season. Every step replaces whole weeks, so a
+    retried batch gives the same tables.
+    """
     refresh.build_dimensions(lake, src, ["bronze_teams", "bronze_players", "gold_team_info"])
     chain = ["silver_match_score", "gold_match_score"]
 
     def publish(weeks: list[int]) -> None:
         refresh.weekly_refresh(spark, src, lake, weeks, tables=chain, build_dims=False)
-        g = refresh.gold_tables(lake)
-        lake.write_table(marts.league_table(g["match_score"], g["team_info"]), "marts", "league_table")
+        g = refresh.gold_tables(lake, weeks)
+        lake.write_weekly(marts.team_week_records(g["match_score"]), "marts", "team_week_records", weeks)
+        records = lake.read("marts", "team_week_records", TEAM_WEEK)
+        lake.write_table(marts.league_table_from_records(records, refresh.gold_tables(lake)["team_info"]),
+                         "marts", "league_table")
 
     current_matches_stream(spark, lake, source, checkpoint, publish)
     return lake.read("marts", "league_table", schemas.LEAGUE_TABLE).orderBy(*marts.table_order())
@@ -99,14 +118,27 @@ def league_table_stream(spark: SparkSession, src: Sources, lake: Lake, source: s
 
 def player_statistics_stream(spark: SparkSession, src: Sources, lake: Lake, source: str,
                              checkpoint: str) -> DataFrame:
-    """Keep the player statistics mart current as scrapes arrive; returns the published mart."""
+    """Keep the player statistics mart current as scrapes arrive; returns the published mart.
+
+    As for the league table, only the touched weeks' events and per-week
+    player totals are rebuilt; the mart sums the stored weekly totals.
+    """
     refresh.build_dimensions(lake, src, ["silver_player_info"])
     chain = ["silver_goals_assists", "silver_cards", "gold_goals_assists", "gold_cards"]
 
     def publish(weeks: list[int]) -> None:
         refresh.weekly_refresh(spark, src, lake, weeks, tables=chain, build_dims=False)
-        g = refresh.gold_tables(lake)
-        lake.write_table(marts.player_statistics(g["goals_assists"], g["cards"]), "marts", "statistic_player")
+        g = refresh.gold_tables(lake, weeks)
+        refresh.run_concurrently({
+            "goals": lambda: lake.write_weekly(
+                marts.player_week_totals(g["goals_assists"], "goals", "assists"), "marts", "goal_weeks", weeks),
+            "cards": lambda: lake.write_weekly(
+                marts.player_week_totals(g["cards"], "yellow_cards", "red_cards"), "marts", "card_weeks", weeks),
+        })
+        stats = marts.player_statistics_from_weeks(
+            lake.read("marts", "goal_weeks", GOAL_WEEK), lake.read("marts", "card_weeks", CARD_WEEK)
+        )
+        lake.write_table(stats, "marts", "statistic_player")
 
     current_matches_stream(spark, lake, source, checkpoint, publish)
     return lake.read("marts", "statistic_player", schemas.PLAYER_STATISTICS)
