@@ -58,32 +58,38 @@ def _weekly(spark, source_dir, lake_root, job, names, dimensions=None):
 
 
 def silver_goals_assists(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Goal and assist events of the current match records, written by week."""
     lake = _weekly(spark, source_dir, lake_root, "silver_goals_assists", ["bronze_matches", "silver_goals_assists"])
     return lake.read("silver", "goals_assists", schemas.SILVER_GOALS_ASSISTS)
 
 
 def silver_cards(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Yellow and red cards of the current match records, written by week."""
     lake = _weekly(spark, source_dir, lake_root, "silver_cards", ["bronze_matches", "silver_cards"])
     return lake.read("silver", "cards", schemas.SILVER_CARDS)
 
 
 def silver_appearance(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Starters and used substitutes with their listing attributes, written by week."""
     lake = _weekly(spark, source_dir, lake_root, "silver_appearance", ["bronze_matches", "silver_appearance"])
     return lake.read("silver", "appearance", schemas.APPEARANCE)
 
 
 def silver_match_score(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Club names, integer scores and the player of the match per match, written by week."""
     lake = _weekly(spark, source_dir, lake_root, "silver_match_score", ["bronze_matches", "silver_match_score"])
     return lake.read("silver", "match_score", schemas.MATCH_SCORE)
 
 
 def silver_player_info(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Distinct listing rows with first and last name, written as the silver player table."""
     lake = job_lake(spark, source_dir, "silver_player_info", lake_root)
     lake.write_table(silver.player_info(Sources(spark, source_dir).player_listings), "silver", "player_info")
     return lake.read("silver", "player_info", schemas.PLAYER_INFO)
 
 
 def silver_team_info(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Stadium rows joined to club profiles, written as the silver team table."""
     lake = job_lake(spark, source_dir, "silver_team_info", lake_root)
     src = Sources(spark, source_dir)
     lake.write_table(silver.team_info(src.stadium_rows, src.team_profiles), "silver", "team_info")
@@ -106,28 +112,34 @@ def _gold(spark, source_dir, lake_root, table, schema):
 
 
 def gold_goals_assists(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Goal and assist events credited to players by surname, written by week."""
     return _gold(spark, source_dir, lake_root, "goals_assists", schemas.GOLD_GOALS_ASSISTS)
 
 
 def gold_cards(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Cards credited to players by surname, written by week."""
     return _gold(spark, source_dir, lake_root, "cards", schemas.GOLD_CARDS)
 
 
 def gold_appearance(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The silver appearance table published unchanged as gold, by week."""
     return _gold(spark, source_dir, lake_root, "appearance", schemas.APPEARANCE)
 
 
 def gold_match_score(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The silver match score table published unchanged as gold, by week."""
     return _gold(spark, source_dir, lake_root, "match_score", schemas.MATCH_SCORE)
 
 
 def gold_player_info(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The silver player table published unchanged as gold."""
     lake = job_lake(spark, source_dir, "gold_player_info", lake_root)
     refresh.build_dimensions(lake, Sources(spark, source_dir), ["gold_player_info"])
     return lake.read("gold", "player_info", schemas.PLAYER_INFO)
 
 
 def gold_team_info(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The silver team table published unchanged as gold."""
     lake = job_lake(spark, source_dir, "gold_team_info", lake_root)
     refresh.build_dimensions(lake, Sources(spark, source_dir), ["gold_team_info"])
     return lake.read("gold", "team_info", schemas.TEAM_INFO)
@@ -198,6 +210,7 @@ def standings_by_week(spark: SparkSession, source_dir: str, lake_root: str | Non
 # -- reports over the current match records -----------------------------------------
 
 def match_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every current match with club names, parsed score, result and event counts."""
     src = Sources(spark, source_dir)
     return reports.match_report(
         _current(src, ["week", "home", "away", "score", "goals", "yellow_cards", "red_cards"]), src.team_profiles
@@ -205,38 +218,46 @@ def match_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results between every pair of clubs that met."""
     return reports.head_to_head(_current(Sources(spark, source_dir), ["home", "away", "score"]))
 
 
 def motm_leaderboard(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """Players most often named player of the match, top ``k``."""
     return reports.motm_leaderboard(_current(Sources(spark, source_dir), ["motm"]), k)
 
 
 def player_appearances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Starts, substitute appearances and matches per lineup player id."""
     return reports.player_appearances(_current(Sources(spark, source_dir), ["startings", "subs"]))
 
 
 def unmatched_event_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event names that credit no listed player, with their event counts."""
     src = Sources(spark, source_dir)
     events = _current(src, reports.EVENT_LISTS)
     return reports.unmatched_event_names(events, silver.player_info(src.player_listings))
 
 
 def ambiguous_surnames(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surnames shared by several players, with the events they would credit."""
     src = Sources(spark, source_dir)
     events = _current(src, reports.EVENT_LISTS)
     return reports.ambiguous_surnames(events, silver.player_info(src.player_listings))
 
 
 def multi_club_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players listed under more than one club."""
     return reports.multi_club_players(Sources(spark, source_dir).player_listings)
 
 
 def current_player_club(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each listed player's most recent club."""
     return reports.current_player_club(Sources(spark, source_dir).player_listings)
 
 
 def club_limited_goals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goal and assist events credited by surname to players of the match's clubs only."""
     src = Sources(spark, source_dir)
     current = _current(src, ["home", "away", "goals", "assists", "week"])
     return gold.club_limited_goals(
@@ -245,19 +266,23 @@ def club_limited_goals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def team_info_seats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The team table with stadium capacity in whole seats."""
     src = Sources(spark, source_dir)
     return reports.team_info_seats(silver.team_info(src.stadium_rows, src.team_profiles))
 
 
 def season_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar season week and weekday offset of every current match date."""
     return reports.season_weeks(_current(Sources(spark, source_dir), ["date", "week"]))
 
 
 def competition_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clubs grouped into competitions by the matches between them."""
     return reports.competition_components(_current(Sources(spark, source_dir), ["home", "away"]))
 
 
 def league_table_by_competition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A league table per competition, with positions."""
     src = Sources(spark, source_dir)
     current = _current(src, ["home", "away", "score"])
     return reports.league_table_by_competition(
@@ -273,34 +298,42 @@ def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stats_tab_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goal, assist and card lists of every match from its latest stats tab."""
     return extract.stats_tab_events(_pages(spark, source_dir))
 
 
 def lineup_tab_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Starters and used substitutes of every match from its latest lineups tab."""
     return extract.lineup_tab_players(_pages(spark, source_dir))
 
 
 def recap_motm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player of the match of every match from its latest recap tab."""
     return extract.recap_motm(_pages(spark, source_dir))
 
 
 def extract_team_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Home and away team statistics of every match, long form."""
     return extract.extract_team_stats(_pages(spark, source_dir))
 
 
 def extract_match_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key and value pairs of every match information tab."""
     return extract.extract_match_details(_pages(spark, source_dir))
 
 
 def html_select(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Title, first heading and navigation link texts of every fetched page."""
     return extract.html_select(_pages(spark, source_dir))
 
 
 def page_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fetched, blank and unusable pages per page kind."""
     return extract.page_reject_counts(_pages(spark, source_dir))
 
 
 def crawl_frontier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Addresses the fixture lists call for, and whether each was fetched."""
     return extract.crawl_frontier(_pages(spark, source_dir))
 
 
@@ -333,16 +366,19 @@ def _source_tables(spark: SparkSession, source_dir: str, names: list[str]) -> di
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values held by more than one row of the source tables."""
     names = sorted({t for t, _ in quality.KEY_COLUMNS})
     return quality.check_unique_keys(_source_tables(spark, source_dir, names))
 
 
 def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every top-level column of every source table."""
     names = ["match_records", "player_listings", "team_profiles", "stadium_rows", "web_pages", "chat_turns"]
     return quality.check_required_columns(_source_tables(spark, source_dir, names))
 
 
 def chat_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prompt text for every user turn of the chat log."""
     return chat.chat_prompts(Sources(spark, source_dir).chat_turns)
 
 
@@ -405,6 +441,7 @@ def notebook_player_bios(spark: SparkSession, source_dir: str, lake_root: str |
 
 
 def notebook_team_stadiums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clubs matched to stadium rows by stadium name."""
     src = Sources(spark, source_dir)
     return notebook.team_stadiums(src.web_pages, src.stadium_rows)
 
