@@ -168,10 +168,16 @@ def parse_pages(pages: DataFrame, parser: str, keep: list[str], arg: str | None
     _ship_parsers()
     extract = getattr(page_parsers, parser)
 
+    def slices(batches, rows=256):
+        # Parse trees and extracted rows live only for a slice of pages at a time.
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                yield batch.slice(start, rows)
+
     def run(batches):
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in slices(batches):
             pages_html = batch.column(batch.schema.get_field_index("html")).to_pylist()
             if arg is None:
                 args = [()] * len(pages_html)
