@@ -290,19 +290,44 @@ def page_outline(page: str | None) -> dict:
 
 # -- usability of a page of a known kind -----------------------------------------
 
+# Element each page kind's extraction needs, as (tag, class token, data-testid).
+REQUIRED = {
+    "fixture_list": [("a", None, "matchCard")],
+    "stats": [("ul", None, "homeTeamGoals")],
+    "lineups": [("div", None, "lineupsTeamFormation")],
+    "recap": [("div", None, "playerHeadshot")],
+    "match_info": [("div", None, "matchDetailsEntry")],
+    "squad": [("tr", "player-listings-row", None)],
+    "club": [("h1", "club-profile-header__title", None)],
+    "profile": [("p", "player-profile-header__shirt-number", None)],
+}
+
+
+def _has(root, tag, cls, testid) -> bool:
+    return root.find(tag, cls=cls, attrs=None if testid is None else _tid(testid)) is not None
+
+
+def _club_link(root) -> bool:
+    box = root.find("div", cls="analytics-link")
+    return box is not None and box.find("a") is not None
+
+
 def page_check(page: str | None, kind: str | None) -> dict:
-    """Whether a non-blank page of ``kind`` holds the element its extraction needs."""
-    check = {
-        "fixture_list": fixture_cards,
-        "stats": stats_events,
-        "lineups": lineup_players,
-        "recap": recap_headshot,
-        "match_info": match_details,
-        "squad": squad_rows,
-        "club": club_profile,
-        "profile": player_profile,
-    }.get(kind)
-    return {"usable": True if check is None else bool(check(page)["usable"])}
+    """Whether a non-blank page of ``kind`` holds the element its extraction needs.
+
+    Parsing stops as soon as the element is found, so usable pages are
+    checked from their first few kilobytes.
+    """
+    needs = REQUIRED.get(kind)
+    if needs is None:
+        return {"usable": True}
+
+    def found(root):
+        ok = all(_has(root, *n) for n in needs)
+        return ok and (kind != "club" or _club_link(root))
+
+    root = parse(page, done=lambda r, _open: found(r))
+    return {"usable": found(root)}
 
 
 # -- every page a bronze match row is built from, in one pass ---------------------------
