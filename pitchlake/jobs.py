@@ -532,3 +532,13 @@ def scorer_streaks(spark: SparkSession, source_dir: str, lake_root: str | None =
     """Each scorer's longest run of consecutive rounds with a goal."""
     lake = _weekly(spark, source_dir, lake_root, "scorer_streaks", GOLD_CHAIN["goals_assists"])
     return reports.scorer_streaks(refresh.gold_tables(lake)["goals_assists"])
+
+
+def referee_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches, cards and cards per match per referee, from match information and stats tabs."""
+    return extract.referee_report(_pages(spark, source_dir))
+
+
+def venue_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches and attendance figures per venue, from match information tabs."""
+    return extract.venue_attendance(_pages(spark, source_dir))

@@ -178,6 +178,52 @@ def assemble_matches(keyed: DataFrame) -> DataFrame:
     )
 
 
+def _detail(name: str) -> F.Column:
+    """Value of one named detail of a match information tab (NULL when absent)."""
+    hits = F.filter(F.coalesce(F.col("match_info.details"), F.array()), lambda d: d["detail"] == F.lit(name))
+    return F.get(hits, 0)["value"]
+
+
+def match_information(pages: DataFrame, site: str = SITE) -> DataFrame:
+    """Per match with an information tab: referee, venue, attendance and its card counts.
+
+    Attendance such as ``52,113`` is read as a whole number (NULL when it is
+    not one); cards come from the match's latest stats tab, 0 without one.
+    """
+    keyed = match_parts(pages, ["stats", "match_info"], "match_rows", site)
+    m = keyed.groupBy("id").agg(
+        newest("stats", "yellow_cards", "red_cards"), newest("match_info", "details")
+    ).where(F.col("match_info").isNotNull())
+    attendance = F.regexp_replace(_detail("Attendance"), ",", "")
+    return m.select(
+        F.col("id").alias("match_id"), _detail("Referee").alias("referee"), _detail("Venue").alias("venue"),
+        F.when(attendance.rlike("^[0-9]+$"), attendance.try_cast("bigint")).alias("attendance"),
+        F.coalesce(F.size("stats.yellow_cards"), F.lit(0)).cast("bigint").alias("yellow_cards"),
+        F.coalesce(F.size("stats.red_cards"), F.lit(0)).cast("bigint").alias("red_cards"),
+    )
+
+
+def referee_report(pages: DataFrame, site: str = SITE) -> DataFrame:
+    """Matches, cards and cards per match for every referee named on match information tabs."""
+    info = match_information(pages, site).where(F.col("referee").isNotNull())
+    return info.groupBy("referee").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("yellow_cards").cast("bigint").alias("yellow_cards"),
+        F.sum("red_cards").cast("bigint").alias("red_cards"),
+    ).withColumn("cards_per_match", (F.col("yellow_cards") + F.col("red_cards")) / F.col("matches"))
+
+
+def venue_attendance(pages: DataFrame, site: str = SITE) -> DataFrame:
+    """Matches and average, highest and lowest attendance per venue named on match information tabs."""
+    info = match_information(pages, site).where(F.col("venue").isNotNull())
+    return info.groupBy("venue").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.avg("attendance").alias("avg_attendance"),
+        F.max("attendance").alias("max_attendance"),
+        F.min("attendance").alias("min_attendance"),
+    )
+
+
 def squad_listing_rows(pages: DataFrame, site: str = SITE) -> DataFrame:
     """Player rows of the latest non-blank fetch of every squad page."""
     squads = pages_of_kind(pages, "squad", site)

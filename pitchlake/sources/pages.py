@@ -68,7 +68,8 @@ PARSER_SCHEMAS = {
     "match_rows": (
         "part string, href string, date string, home_src string, away_src string, score string, "
         f"goals array<{EVENT}>, assists array<{EVENT}>, yellow_cards array<{EVENT}>, "
-        f"red_cards array<{EVENT}>, starting_blocks {SRC_ARRAYS}, sub_blocks {SRC_ARRAYS}, motm_src string"
+        f"red_cards array<{EVENT}>, starting_blocks {SRC_ARRAYS}, sub_blocks {SRC_ARRAYS}, motm_src string, "
+        "details array<struct<detail:string,value:string>>"
     ),
 }
 

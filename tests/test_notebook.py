@@ -81,3 +81,27 @@ def test_fixture_csv_round_trip(spark):
     folder = write_sources(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), {"web_pages": pages(spark)})
     got = jobs.notebook_fixture_list(spark, folder, lake_root=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, notebook.fixture_list(pages(spark)).collect()))
+
+
+def test_referee_and_venue_reports(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up information tabs: two matches with one referee, one tab without a referee.
+    def info(ref, venue, att):
+        parts = [("Referee", ref), ("Venue", venue), ("Attendance", att)]
+        return "".join(
+            f'<div data-testid="matchDetailsEntry"><span class="match-details__key">{k}</span>'
+            f'<span class="match-details__value">{v}</span></div>' for k, v in parts if v is not None
+        )
+
+    rows = [
+        (f"{SITE}/en/match/1/a-vs-b?tab=match+info", info("Ref One", "Park", "1,000"), None, T),
+        (f"{SITE}/en/match/1/a-vs-b?tab=stats", STATS_PAGE, None, T),
+        (f"{SITE}/en/match/2/c-vs-d?tab=match+info", info("Ref One", "Park", "n/a"), None, T),
+        (f"{SITE}/en/match/3/e-vs-f?tab=match+info", info(None, "Lane", "3,000"), None, T),
+    ]
+    p = spark.createDataFrame(rows, schemas.WEB_PAGES)
+    refs = [tuple(r) for r in extract.referee_report(p).collect()]
+    assert refs == [("Ref One", 2, 1, 0, 0.5)]
+    venues = {r.venue: (r.matches, r.avg_attendance, r.max_attendance) for r in extract.venue_attendance(p).collect()}
+    assert venues == {"Park": (2, 1000.0, 1000), "Lane": (1, 3000.0, 3000)}
