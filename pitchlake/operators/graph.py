@@ -24,11 +24,13 @@ def _ensure_checkpoint_dir(df: DataFrame) -> None:
         sc.setCheckpointDir(configured)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """(v, label): label is the smallest node id of v's component.
 
     ``nodes`` has a column ``v``; ``edges`` has ``src`` and ``dst`` (either
-    direction). Isolated nodes form their own component.
+    direction). Isolated nodes form their own component. Rounds continue
+    until no label changes; ``max_rounds`` only guards against a runaway
+    job and raises rather than return unfinished labels.
     """
     _ensure_checkpoint_dir(nodes)
     e = (
@@ -54,5 +56,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         changed = new.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label"))
         labels = new
         if changed.isEmpty():
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")

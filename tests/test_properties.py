@@ -101,3 +101,15 @@ def test_score_parsing_matches_plain_python(spark, values):
     h, a = score_parts(F.col("score"))
     got = [(r.h, r.a) for r in df.select(h.alias("h"), a.alias("a")).collect()]
     assert got == [split_score(v) for v in values]
+
+
+def test_components_of_a_long_chain_and_isolated_nodes(spark):
+    from pitchlake.operators.graph import connected_components
+
+    # Made-up graph: a 40-node chain (long diameter), a separate pair, and a lone node.
+    chain = [(f"n{i:02d}", f"n{i + 1:02d}") for i in range(39)]
+    edges = spark.createDataFrame(chain + [("x", "y")], "src string, dst string")
+    nodes = spark.createDataFrame([(f"n{i:02d}",) for i in range(40)] + [("x",), ("y",), ("z",)], "v string")
+    got = {r.v: r.label for r in connected_components(nodes, edges).collect()}
+    assert all(got[f"n{i:02d}"] == "n00" for i in range(40))
+    assert got["x"] == got["y"] == "x" and got["z"] == "z"
