@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.columns import MONTH_YEARS, SEASON_START, date_label_to_text, score_parts, season_week
 from pitchlake.operators.dedupe import latest
 from pitchlake.operators.graph import connected_components
+from pitchlake.operators.ranking import group_row_number
 from pitchlake.plans import marts
 from pitchlake.plans.marts import MEASURES_SQL, SIDE_ROWS_CTE
 from pitchlake.plans.silver import (
@@ -203,12 +204,10 @@ def league_table_by_competition(current: DataFrame, teams: DataFrame, components
         .join(a, m["away"] == a["_away_id"], "left")
         .select("competition", "home_name", "away_name", "home_score", "away_score")
     )
-    table = marts.standings(scored, ["competition"])
-    w = Window.partitionBy("competition").orderBy(*marts.table_order())
-    return table.select(
-        "competition", "team", *marts.TABLE_MEASURES,
-        F.row_number().over(w).cast("bigint").alias("position"),
-    )
+    table = marts.standings(scored, ["competition"]).select("competition", "team", *marts.TABLE_MEASURES)
+    # One competition may hold most clubs (cups link leagues), so positions are numbered
+    # without putting a whole competition in one task.
+    return group_row_number(table, ["competition"], marts.table_order(), "position")
 
 
 def standings_by_week(match_score: DataFrame) -> DataFrame:
@@ -234,12 +233,9 @@ def standings_by_week(match_score: DataFrame) -> DataFrame:
         "team", "week",
         *[F.sum(c).over(running).cast("bigint").alias(c) for c in ["played", "won", "drawn", "lost", "gs", "ga"]],
     )
-    table = marts.with_points(cumulative)
-    pos = Window.partitionBy("week").orderBy(*marts.table_order())
-    return table.select(
-        F.col("week").cast("int"), "team", *marts.TABLE_MEASURES,
-        F.row_number().over(pos).cast("bigint").alias("position"),
-    )
+    table = marts.with_points(cumulative).select(F.col("week").cast("int"), "team", *marts.TABLE_MEASURES)
+    # Every club of a week is ranked together, so a week is numbered across many tasks.
+    return group_row_number(table, ["week"], marts.table_order(), "position")
 
 
 # -- DuckDB statements of the reports (references for tests) ------------------------

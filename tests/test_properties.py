@@ -113,3 +113,18 @@ def test_components_of_a_long_chain_and_isolated_nodes(spark):
     got = {r.v: r.label for r in connected_components(nodes, edges).collect()}
     assert all(got[f"n{i:02d}"] == "n00" for i in range(40))
     assert got["x"] == got["y"] == "x" and got["z"] == "z"
+
+
+def test_group_row_number_equals_a_window_over_each_group(spark):
+    from pyspark.sql import Window
+
+    from pitchlake.operators.ranking import group_row_number
+
+    # Made-up rows: one large group, a NULL group, NULL and tied scores broken by a unique id.
+    rows = [("big", (i * 7) % 13 if i % 5 else None, f"t{i:03d}") for i in range(200)]
+    rows += [(None, 3, "n1"), (None, None, "n2"), ("small", 1, "s1")]
+    df = spark.createDataFrame(rows, "g string, score int, team string")
+    order = [F.col("score").desc_nulls_first(), F.col("team").asc_nulls_first()]
+    got = group_row_number(df, ["g"], order, "pos", slices=5)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("bigint"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
