@@ -31,13 +31,15 @@ VOID_ELEMENTS = frozenset(
 class Node:
     """One element of the parsed tree; ``children`` mixes ``Node`` and ``str``."""
 
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "elements", "parent", "_by_tag")
 
     def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
+        self.elements: list = []  # the element children only, in order
         self.parent = parent
+        self._by_tag = None
 
     # -- attributes -----------------------------------------------------
     def get(self, name: str, default=None):
@@ -49,18 +51,29 @@ class Node:
     # -- traversal ------------------------------------------------------
     def iter(self):
         """Descendant elements in document order (self excluded)."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Node)]))
+        stack = self.elements[::-1]
         while stack:
             node = stack.pop()
             yield node
-            kids = [c for c in node.children if isinstance(c, Node)]
-            stack.extend(reversed(kids))
+            if node.elements:
+                stack.extend(node.elements[::-1])
+
+    def _candidates(self, tag):
+        """Descendants that may match: for the document root and a tag, from a per-tag index."""
+        if tag is None or self.parent is not None:
+            return self.iter()
+        if self._by_tag is None:
+            index: dict = {}
+            for n in self.iter():
+                index.setdefault(n.tag, []).append(n)
+            self._by_tag = index
+        return self._by_tag.get(tag, ())
 
     def find_all(self, tag=None, cls=None, attrs=None, class_exact=None, class_regex=None):
-        return [n for n in self.iter() if _matches(n, tag, cls, attrs, class_exact, class_regex)]
+        return [n for n in self._candidates(tag) if _matches(n, tag, cls, attrs, class_exact, class_regex)]
 
     def find(self, tag=None, cls=None, attrs=None, class_exact=None, class_regex=None):
-        for n in self.iter():
+        for n in self._candidates(tag):
             if _matches(n, tag, cls, attrs, class_exact, class_regex):
                 return n
         return None
@@ -130,12 +143,17 @@ class _TreeBuilder(HTMLParser):
         parent = self.stack[-1]
         node = Node(tag, self._attrs(attrs), parent)
         parent.children.append(node)
+        parent.elements.append(node)
+        self.root._by_tag = None  # a tag index built mid-parse is out of date now
         if tag not in VOID_ELEMENTS:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
         parent = self.stack[-1]
-        parent.children.append(Node(tag, self._attrs(attrs), parent))
+        node = Node(tag, self._attrs(attrs), parent)
+        parent.children.append(node)
+        parent.elements.append(node)
+        self.root._by_tag = None
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):

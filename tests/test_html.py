@@ -134,3 +134,12 @@ def test_player_of_the_match_name_needs_both_parts():
     assert pp.recap_motm(page)["motm_name"] == "Ana Silva"
     first_only = page.split('<span class="motm__player-name--last-name">')[0]
     assert pp.recap_motm(first_only)["motm_name"] is None
+
+
+def test_early_stop_and_lookups_see_elements_added_later():
+    # Made-up page whose needed element comes after the first parse chunk.
+    filler = "<p>" + "x" * 9000 + "</p>"
+    page = "<html><body>" + filler + '<div data-testid="playerHeadshot"><img src="/p/7.png"></div>' + filler
+    assert pp.page_check(page, "recap") == {"usable": True}
+    assert pp.recap_headshot(page)["motm_src"] == "/p/7.png"
+    assert pp.page_check(filler * 3, "recap") == {"usable": False}
