@@ -332,40 +332,66 @@ def page_check(page: str | None, kind: str | None) -> dict:
 
 # -- every page a bronze match row is built from, in one pass ---------------------------
 
+def _page_rows(page: str | None, kind: str | None, rows: list, usable: bool) -> list:
+    """Rows of one page, or one marker row for a blank page or a page with nothing to use."""
+    if page is None or not page.strip():
+        return [{"part": "blank", "usable": False}]
+    if not rows:
+        return [{"part": "none", "usable": False}]
+    for r in rows:
+        r["usable"] = usable
+    return rows
+
+
 def match_rows(page: str | None, kind: str | None) -> list:
     """Rows of a fixture list (one per card) or of a match tab (one), for one scan of all pages.
 
     Each row carries only the fields of its own kind; the others are NULL.
+    A blank page, or a fixture list without cards, gives one marker row
+    (``part`` ``blank`` or ``none``) so the caller can count them.
     """
+    if page is None or not page.strip():
+        return _page_rows(page, kind, [], False)
     if kind == "fixture_list":
-        return [{"part": "card", **card} for card in fixture_cards(page)["cards"]]
+        cards = fixture_cards(page)["cards"]
+        return _page_rows(page, kind, [{"part": "card", **card} for card in cards], True)
     if kind == "stats":
         ev = stats_events(page)
-        return [{"part": "stats", **{k: ev[k] for k in ("goals", "assists", "yellow_cards", "red_cards")}}]
+        keep = {k: ev[k] for k in ("goals", "assists", "yellow_cards", "red_cards")}
+        return _page_rows(page, kind, [{"part": "stats", **keep}], ev["usable"])
     if kind == "lineups":
         lu = lineup_players(page)
-        return [{"part": "lineups", "starting_blocks": lu["starting_blocks"], "sub_blocks": lu["sub_blocks"]}]
+        row = {"part": "lineups", "starting_blocks": lu["starting_blocks"], "sub_blocks": lu["sub_blocks"]}
+        return _page_rows(page, kind, [row], lu["usable"])
     if kind == "recap":
-        return [{"part": "recap", "motm_src": recap_headshot(page)["motm_src"]}]
+        rc = recap_headshot(page)
+        return _page_rows(page, kind, [{"part": "recap", "motm_src": rc["motm_src"]}], rc["usable"])
     if kind == "match_info":
-        return [{"part": "match_info", "details": match_details(page)["details"]}]
+        md = match_details(page)
+        return _page_rows(page, kind, [{"part": "match_info", "details": md["details"]}], md["usable"])
     return []
 
 
 def notebook_rows(page: str | None, kind: str | None) -> list:
     """Like ``match_rows``, with the fields of the nested notebook record (texts, stats, details)."""
+    if page is None or not page.strip():
+        return _page_rows(page, kind, [], False)
     if kind == "fixture_list":
-        return [{"part": "card", **card} for card in fixture_cards(page)["cards"]]
+        cards = fixture_cards(page)["cards"]
+        return _page_rows(page, kind, [{"part": "card", **card} for card in cards], True)
     if kind == "stats":
         ev = stats_events(page)
         keep = ("home_goal_texts", "away_goal_texts", "home_assist_texts", "away_assist_texts",
                 "home_yellow_texts", "away_yellow_texts", "team_stats")
-        return [{"part": "stats", **{k: ev[k] for k in keep}}]
+        return _page_rows(page, kind, [{"part": "stats", **{k: ev[k] for k in keep}}], ev["usable"])
     if kind == "lineups":
         lu = lineup_players(page)
-        return [{"part": "lineups", "starting_blocks": lu["starting_blocks"], "sub_blocks": lu["sub_blocks"]}]
+        row = {"part": "lineups", "starting_blocks": lu["starting_blocks"], "sub_blocks": lu["sub_blocks"]}
+        return _page_rows(page, kind, [row], lu["usable"])
     if kind == "recap":
-        return [{"part": "recap", "motm_src": recap_headshot(page)["motm_src"]}]
+        rc = recap_headshot(page)
+        return _page_rows(page, kind, [{"part": "recap", "motm_src": rc["motm_src"]}], rc["usable"])
     if kind == "match_info":
-        return [{"part": "match_info", "details": match_details(page)["details"]}]
+        md = match_details(page)
+        return _page_rows(page, kind, [{"part": "match_info", "details": md["details"]}], md["usable"])
     return []

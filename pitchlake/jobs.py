@@ -10,9 +10,10 @@ data set, so reruns replace their own output and jobs never collide.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pitchlake import schemas
 from pitchlake.plans import bronze, chat, extract, gold, marts, notebook, quality, refresh, reports, silver
@@ -20,6 +21,8 @@ from pitchlake.sources import files, warehouse
 from pitchlake.sources.lake import Lake, default_work_dir
 from pitchlake.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 
 def job_lake(spark: SparkSession, source_dir: str, job: str, lake_root: str | None = None) -> Lake:
     if lake_root:
@@ -340,7 +343,10 @@ def crawl_frontier(spark: SparkSession, source_dir: str) -> DataFrame:
 def bronze_match_records(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Bronze match rows built from fetched pages, written by week."""
     lake = job_lake(spark, source_dir, "bronze_match_records", lake_root)
-    lake.write_weekly(extract.bronze_match_records(_pages(spark, source_dir)), "bronze", "matches")
+    pages_seen = Observation("bronze_match_pages")
+    lake.write_weekly(extract.bronze_match_records(_pages(spark, source_dir), observation=pages_seen),
+                      "bronze", "matches")
+    log.info("bronze match pages: %s", pages_seen.get)
     return lake.read("bronze", "matches", schemas.MATCH_RECORDS)
 
 

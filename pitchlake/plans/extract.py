@@ -108,22 +108,35 @@ def latest_fixtures(pages: DataFrame, site: str = SITE) -> DataFrame:
     return latest(fixture_cards(pages, site), ["id"], "fetched_at")
 
 
-def match_parts(pages: DataFrame, kinds: list[str], parser: str = "match_rows", site: str = SITE) -> DataFrame:
+def match_parts(pages: DataFrame, kinds: list[str], parser: str = "match_rows", site: str = SITE,
+                observation=None) -> DataFrame:
     """One scan and one parse of the pages of ``kinds``: a row per fixture card or match tab.
 
     ``part`` names what a row holds (``card``, ``stats``, ``lineups``,
-    ``recap``, ``match_info``) and ``id`` is its match id.
+    ``recap``, ``match_info``) and ``id`` is its match id. With an
+    ``Observation``, the blank pages and the pages lacking the element their
+    extraction needs are counted per kind while the rows are produced
+    (``blank_<kind>``, ``unusable_<kind>``); such pages never fail the job.
     """
     conds = None
     for k in kinds:
         cond = is_kind(F.col("url"), k, site)
         conds = cond if conds is None else conds | cond
-    wanted = pages.where(conds & ~is_blank(F.col("html"))).select(
+    wanted = pages.where(conds).select(
         "url", "html", "week", "fetched_at", page_kind(F.col("url"), site).alias("kind"),
     )
-    parsed = parse_pages(wanted, parser, ["url", "week", "fetched_at"], arg="kind", many=True)
+    parsed = parse_pages(wanted, parser, ["url", "week", "fetched_at", "kind"], arg="kind", many=True)
+    if observation is not None:
+        metrics = []
+        for k in kinds:
+            of_kind = F.col("kind") == F.lit(k)
+            metrics.append(F.count_if(of_kind & (F.col("part") == F.lit("blank"))).alias(f"blank_{k}"))
+            unusable = (F.col("part") == F.lit("none")) | ((F.col("part") != F.lit("blank")) & ~F.col("usable"))
+            metrics.append(F.count_if(of_kind & unusable).alias(f"unusable_{k}"))
+        parsed = parsed.observe(observation, *metrics)
+    rows = parsed.where(~F.col("part").isin("blank", "none"))
     card = F.col("part") == F.lit("card")
-    return parsed.withColumn(
+    return rows.withColumn(
         "id", F.when(card, link_id(F.col("href"))).otherwise(path_segment_from_end(F.col("url"), 2))
     ).where(F.col("id").isNotNull())
 
@@ -133,15 +146,17 @@ def newest(part: str, *cols: str) -> F.Column:
     return F.max(F.when(F.col("part") == F.lit(part), F.struct("fetched_at", *cols))).alias(part)
 
 
-def bronze_match_records(pages: DataFrame, site: str = SITE) -> DataFrame:
+def bronze_match_records(pages: DataFrame, site: str = SITE, observation=None) -> DataFrame:
     """The nested bronze match rows: latest fixture card plus its three tabs.
 
     One scan of the pages and one parse per page: fixture lists give a row
     per card, match tabs a row each, all keyed by match id. A single
     aggregation by id then keeps, for each part (card, stats, lineups,
-    recap), the latest fetch, so the whole build costs one shuffle.
+    recap), the latest fetch, so the whole build costs one shuffle. With an
+    ``Observation``, blank and unusable pages are counted per kind.
     """
-    return assemble_matches(match_parts(pages, ["fixture_list", "stats", "lineups", "recap"], "match_rows", site))
+    kinds = ["fixture_list", "stats", "lineups", "recap"]
+    return assemble_matches(match_parts(pages, kinds, "match_rows", site, observation))
 
 
 PART_FIELDS = {

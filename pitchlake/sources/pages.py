@@ -63,13 +63,13 @@ PARSER_SCHEMAS = {
         "home_yellow_texts array<string>, away_yellow_texts array<string>, "
         "team_stats array<struct<stat:string,home_value:string,away_value:string>>, "
         f"starting_blocks {SRC_ARRAYS}, sub_blocks {SRC_ARRAYS}, motm_src string, "
-        "details array<struct<detail:string,value:string>>"
+        "details array<struct<detail:string,value:string>>, usable boolean"
     ),
     "match_rows": (
         "part string, href string, date string, home_src string, away_src string, score string, "
         f"goals array<{EVENT}>, assists array<{EVENT}>, yellow_cards array<{EVENT}>, "
         f"red_cards array<{EVENT}>, starting_blocks {SRC_ARRAYS}, sub_blocks {SRC_ARRAYS}, motm_src string, "
-        "details array<struct<detail:string,value:string>>"
+        "details array<struct<detail:string,value:string>>, usable boolean"
     ),
 }
 
