@@ -217,7 +217,7 @@ def standings_by_week(match_score: DataFrame) -> DataFrame:
     per week from its first week to the last, and running sums over that
     short per-team sequence give the cumulative table.
     """
-    per_week = marts.side_rows(match_score, ["week"]).groupBy("team", "week").agg(*marts.record_measures())
+    per_week = marts.team_week_records(match_score)
     last_week = match_score.agg(F.max("week")).first()[0] or 0  # one value to the driver
     first = per_week.groupBy("team").agg(F.min("week").alias("first_week"))
     grid = first.select(
