@@ -91,14 +91,6 @@ class Node:
                 stack.extend(reversed(item.children))
         return "".join(parts)
 
-    def has_ancestor(self, node: "Node") -> bool:
-        p = self.parent
-        while p is not None:
-            if p is node:
-                return True
-            p = p.parent
-        return False
-
     def closest(self, tag=None, cls=None, attrs=None):
         p = self.parent
         while p is not None:
@@ -193,17 +185,6 @@ def closed(node: "Node | None", open_elements: list) -> bool:
     return node is not None and not any(n is node for n in open_elements)
 
 
-def is_blank(html: str | None) -> bool:
-    return html is None or not html.strip()
-
-
-def image_id(src: str | None) -> str | None:
-    """Last path segment of an image address, up to its first dot."""
-    if src is None:
-        return None
-    return src.split("/")[-1].split(".")[0]
-
-
 def split_last_space(label: str) -> tuple[str, str] | None:
     """Split a ``name minute`` label at its last space; None without a space."""
     parts = label.rsplit(" ", 1)

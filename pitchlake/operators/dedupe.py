@@ -22,8 +22,3 @@ def latest(df: DataFrame, key: list[str], order: str) -> DataFrame:
         *[F.col(f"_latest.{c}").alias(c) for c in others],
         F.col(f"_latest.{order}").alias(order),
     )
-
-
-def latest_keep_order(df: DataFrame, key: list[str], order: str) -> DataFrame:
-    """``latest`` with the input's column order."""
-    return latest(df, key, order).select(*df.columns)

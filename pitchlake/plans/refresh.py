@@ -235,17 +235,6 @@ def gold_tables(lake: Lake, weeks: list[int] | None = None) -> dict[str, DataFra
     }
 
 
-def week_rows(lake: Lake, weeks: list[int]) -> DataFrame:
-    """(table_name, week, rows) of every weekly table as stored now."""
-    spark = lake.spark
-    parts = []
-    for name, layer, table, schema in WEEKLY_TABLES:
-        counts = lake.week_counts(layer, table, schema, weeks)
-        parts.extend((name, w, counts.get(w, 0)) for w in weeks)
-    return spark.createDataFrame(parts, RESULT_SCHEMA).orderBy("table_name", "week")
-
-
-
 # DuckDB statement of the rows per weekly table and week 1..38 after a full
 # refresh: a reference for tests of the refresh, backfill and resumed runs.
 def _weekly_counts_sql() -> str:

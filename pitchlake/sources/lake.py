@@ -18,7 +18,6 @@ which lets an interrupted refresh skip what it already finished.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -166,8 +165,3 @@ def _metrics(obs: Observation) -> dict | None:
     except Exception:
         return None
     return got or None
-
-
-def lake_for(spark: SparkSession, name: str, root: str | None = None) -> Lake:
-    """A lake under ``root``, or under a ``name`` folder of the shared work folder."""
-    return Lake(spark, root or os.path.join(default_work_dir(spark), name))

@@ -73,18 +73,6 @@ PARSER_SCHEMAS = {
     ),
 }
 
-# Which extractor reads which page kind.
-KIND_PARSER = {
-    "fixture_list": "fixture_cards",
-    "stats": "stats_events",
-    "lineups": "lineup_players",
-    "recap": "recap_headshot",
-    "match_info": "match_details",
-    "squad": "squad_rows",
-    "club": "club_profile",
-    "profile": "player_profile",
-}
-
 MATCH_TABS = {"stats": "stats", "lineups": "lineups", "recap": "recap", "match+info": "match_info"}
 
 
@@ -108,7 +96,7 @@ def _kind_conditions(url: Column, site: str) -> dict[str, Column]:
 
 
 def page_kind(url: Column, site: str = SITE) -> Column:
-    """Page kind from the address alone (see ``KIND_PARSER``); ``other`` otherwise."""
+    """Page kind from the address alone; ``other`` when it is none of the known kinds."""
     kind = None
     for name, cond in _kind_conditions(url, site).items():
         kind = F.when(cond, F.lit(name)) if kind is None else kind.when(cond, F.lit(name))
