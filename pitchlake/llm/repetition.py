@@ -18,7 +18,7 @@ from pitchlake.llm.common import col, slices
 from pitchlake.llm.words import range_hash, running_sums, sequence_hash, split_words
 
 #: Most of a text's word characters that repeated n-word sequences may cover, by n.
-NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+NGRAM_LIMITS = {5: 0.25, 6: 0.24, 7: 0.23, 8: 0.22, 9: 0.21, 10: 0.20}
 #: Most of a text's word characters that repeated lines may hold.
 LINE_LIMIT = 0.20
 SYMBOLS = b"#*$%&|<>"
