@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Text handled at once inside a task. Larger batches only cost memory.
 SLICE_BYTES = 4 << 20
+#: Most values (numbers or short strings) of a table that is sent to every executor.
+BROADCAST_VALUES = 4_000_000
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -38,9 +41,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read from there, so that lost executors lose none of it."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written as a Parquet table in the shared folder and read from there.
+
+    Lost executors lose none of it, and what follows starts from the table.
+    """
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(df: DataFrame, values: int) -> DataFrame:
+    """``df`` to be sent to every executor in a join if it holds few enough ``values``, else as it is."""
+    return F.broadcast(df) if values <= BROADCAST_VALUES else df
 
 
 def col(name: str) -> Column:

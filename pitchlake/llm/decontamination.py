@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.llm.common import checkpointed, col, lower_ascii
+from pitchlake.llm.common import checkpointed, col, lower_ascii, sent_if_small
 
 #: ASCII other than digits and letters, once A-Z are in lower case.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Most distinct benchmark words that are sent to every executor.
-BROADCAST_WORDS = 500_000
 
 
 def words(text: Column) -> Column:
@@ -34,12 +32,6 @@ def passages(items: DataFrame, window: int, item_id: str, text: str) -> DataFram
     return runs.groupBy("words").agg(F.collect_set("item").alias("items")).withColumn("passage", F.monotonically_increasing_id())
 
 
-def _with_words(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
-    """Join on ``word``; the wanted words go to every executor unless there are too many."""
-    few = wanted.count() <= BROADCAST_WORDS
-    return rows.join(F.broadcast(wanted) if few else wanted, "word", how)
-
-
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 0, text: str = "text",
                   item_id: str = "item_id", item_text: str = "text") -> tuple[DataFrame, DataFrame]:
     """The documents with a ``row`` number and ``n_words``, and the passages found in them.
@@ -52,7 +44,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     runs = checkpointed(passages(items, window, item_id, item_text))
     vocabulary = runs.select(F.explode("words").alias("word")).distinct()
     rows = docs.withColumn("_words", words(col(text)))
-    counts = _with_words(rows.select(F.explode("_words").alias("word")), vocabulary, "left_semi").groupBy("word").count()
+    size = vocabulary.count()
+    counts = rows.select(F.explode("_words").alias("word")).join(sent_if_small(vocabulary, size), "word", "left_semi").groupBy("word").count()
     by_word = runs.select("passage", F.posexplode("words").alias("offset", "word")).join(counts, "word", "left").fillna({"count": 0})
     rarest = Window.partitionBy("passage").orderBy("count", "word", "offset")
     anchors = checkpointed(by_word.withColumn("rank", F.row_number().over(rarest)).where("rank <= 2")
@@ -63,7 +56,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
         *[col(c) for c in docs.columns if c != text], "row", F.size("_words").alias("n_words"), "_words",
         F.posexplode_outer("_words").alias("position", "word"))
     near = F.slice("_words", F.greatest(F.col("position") - window + 2, F.lit(1)), 2 * window - 1)
-    index = checkpointed(_with_words(index, wanted, "left").where("around is not null or coalesce(position, 0) = 0").withColumn(
+    index = checkpointed(index.join(sent_if_small(wanted, size), "word", "left").where("around is not null or coalesce(position, 0) = 0").withColumn(
         "near", F.when(F.col("around"), near)).drop("_words"))
     postings = index.where("around is not null").select("row", "position", "word", "near").join(anchors, "word")
     starts = postings.withColumn("start", F.col("position") - F.col("offset"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.common import checkpointed, col, slices
+from pitchlake.llm.common import checkpointed, col, sent_if_small, slices
 from pitchlake.llm.words import mix, sequence_hash, split_words
 from pitchlake.operators.graph import connected_components
 
@@ -118,8 +118,8 @@ def similar_classes(docs: DataFrame, n: int = 5, percent: int = 75, id_column: s
              .agg(F.min("print").alias("print"), F.max("print").alias("last")).where("print = last")
              .groupBy("print").agg(F.count("*").alias("alone")))
     missing = F.expr(f"size - (size * {percent} + 99) div 100")
-    left = classes.join(alone, "print", "left").where(F.coalesce("alone", F.lit(0)) <= missing).select("id", "size")
-    texts = docs.select(col(id_column).alias("id"), col(text).alias("text")).join(left, "id")
+    left = checkpointed(classes.join(alone, "print", "left").where(F.coalesce("alone", F.lit(0)) <= missing).select("id", "size"))
+    texts = docs.select(col(id_column).alias("id"), col(text).alias("text")).join(sent_if_small(left, 2 * left.count()), "id")
     whole = checkpointed(texts.select("id", "size", shingles(F.col("text"), n).alias("tokens"))
                           .where(F.size("tokens") == F.col("size")).dropDuplicates(["id"]))
     tokens = whole.select("id", F.explode("tokens").alias("token"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm import (
-    decontamination, jaccard_join, line_dedup, mixing, repetition, sharding, token_counts, toxicity, url_filter)
+    decontamination, jaccard_join, line_dedup, mixing, repeated_text, repetition, sharding, token_counts, toxicity, url_filter)
 from pitchlake.llm.common import read_table
 
 #: Verdicts for addresses whose host and start of the path are known.
@@ -56,6 +56,11 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return repetition.repetition_rules(read_table(spark, source_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of the corpus before it, and a digest of the rest."""
+    return repeated_text.without_repeats(read_table(spark, source_dir, "documents"), size=100).drop("kept")
+
+
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of each document in a sequence that mixes its sources by the square roots of their sizes."""
     return mixing.mix_sources(read_table(spark, source_dir, "documents"))
