@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.llm.common import checkpointed, col, sent_if_small, slices
+from pitchlake.llm.common import checkpointed, col, slices
 from pitchlake.llm.words import P_INVERSE, mix, powers, range_hash, running_sums, text_bytes
 
 PIECE = 32
@@ -155,8 +155,7 @@ def repeated_spans(docs: DataFrame, size: int = 100, id_column: str = "doc_id",
     begin = F.greatest(F.col("at") - (size - PIECE), F.lit(0))
     whole = seen.where("again").select("id", begin.alias("start"), (F.col("at") + size).alias("end"))
     edges = checkpointed(seen.where("not again").groupBy("id").agg(F.collect_list(F.struct("anchor", "at")).alias("edges")))
-    values = edges.agg(F.sum(F.size("edges"))).first()[0] or 0
-    texts = rows.join(sent_if_small(edges, 2 * values), "id").withColumn("raw", F.encode("text", "UTF-8"))
+    texts = rows.join(edges, "id").withColumn("raw", F.encode("text", "UTF-8"))
     around = texts.select("id", "raw", F.inline("edges")).select(
         "id", "anchor", "at", begin.alias("start"), F.substring("raw", begin + 1, F.col("at") + size - begin).alias("around"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -207,6 +206,5 @@ def without_repeats(docs: DataFrame, size: int = 100, id_column: str = "doc_id",
     """
     spans = repeated_spans(docs, size, id_column, text)
     spans = checkpointed(spans.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
-    values = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
-    rows = docs.select(col(id_column).alias("id"), col(text).alias("text")).join(sent_if_small(spans, 2 * values), "id", "left")
+    rows = docs.select(col(id_column).alias("id"), col(text).alias("text")).join(spans, "id", "left")
     return rows.select(F.col("id").alias(id_column), cut_out(F.col("text"), F.col("spans")).alias("cut")).select(col(id_column), "cut.*")
