@@ -28,6 +28,8 @@ from pitchlake.llm.common import checkpointed, col, sent_if_small, slices
 from pitchlake.llm.words import mix, sequence_hash, split_words
 from pitchlake.operators.graph import connected_components
 
+#: Most partners that a document is compared with in each of the first rounds.
+PARTNERS = 4
 #: Part of the hash range in which shingles are counted first.
 FIRST_PART = 1 / 3
 
@@ -101,14 +103,14 @@ def _joined(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def similar_classes(docs: DataFrame, n: int = 5, percent: int = 75, id_column: str = "doc_id", text: str = "text",
-                    rounds: int = 3) -> DataFrame:
+                    rounds: int = 4) -> DataFrame:
     """Per row: its id, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Words are lower-cased (A-Z) and parted by ASCII white space. A text of
     fewer than ``n`` words is one shingle; one without words (or null) has none
     and links with nothing. Repeated rows are returned each. ``rounds`` is the
-    number of rounds with one partner for each shingle; the result doesn't
-    depend on it.
+    most rounds with one partner for each shingle; the result doesn't depend
+    on it.
     """
     rows = checkpointed(docs.select(col(id_column).alias("id"), profiles(col(text), n).alias("p")).select("id", "p.*"))
     key = ["size", "print"]
@@ -149,9 +151,15 @@ def _clustered(rows, key, classes, sets, prefix, percent, rounds, id_column) ->
         heads = owned.groupBy("group").agg(F.min(offered).alias("head"))
         leaders = postings.select("group", "token").join(heads, "group").groupBy("token").agg(F.min("head").alias("head"))
         offers = postings.select("group", "token").join(leaders, "token").select("group", "head").unionByName(heads).distinct()
+        # Of the partners offered to it, each document takes the few with the smallest hashes.
         pairs = owned.join(offers, "group").where((F.col("head.cluster") != F.col("cluster")) & fits(F.col("size"), F.col("head.size")))
+        pairs = pairs.groupBy("id").agg(F.collect_set("head").alias("heads")).select(
+            "id", F.explode(F.slice(F.sort_array("heads"), 1, PARTNERS)).alias("head"))
         links = _verified(pairs.select(F.col("id").alias("a"), F.col("head.id").alias("b")), sets, percent)
-        clusters = _joined(clusters, links)
+        joined = _joined(clusters, links)
+        if joined is clusters:
+            break
+        clusters = joined
     clusters = _joined(clusters, _verified(_pairs_left(members, postings, clusters, percent), sets, percent))
     found = classes.join(clusters, "id", "left").withColumn("cluster", F.coalesce("cluster", "id"))
     return rows.join(found.select(*key, "cluster"), key, "left").select(
