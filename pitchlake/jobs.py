@@ -394,13 +394,13 @@ def weekly_refresh(spark: SparkSession, source_dir: str, lake_root: str | None =
                    weeks: list[int] | None = None) -> DataFrame:
     """Rebuild the chosen weeks (default 1 to 38) from bronze to gold; other weeks stay."""
     lake = job_lake(spark, source_dir, "weekly_refresh", lake_root)
-    return refresh.weekly_refresh(spark, Sources(spark, source_dir), lake, weeks)
+    return refresh.weekly_refresh(spark, Sources(spark, source_dir), lake, refresh.SEASON_WEEKS if weeks is None else weeks)
 
 
 def season_backfill(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Every week of the season in one run: each weekly table written once, by week."""
     lake = job_lake(spark, source_dir, "season_backfill", lake_root)
-    return refresh.weekly_refresh(spark, Sources(spark, source_dir), lake, refresh.ALL_WEEKS)
+    return refresh.weekly_refresh(spark, Sources(spark, source_dir), lake, refresh.SEASON_WEEKS)
 
 
 def resumable_refresh(spark: SparkSession, source_dir: str, run_id: str, lake_root: str | None = None,
@@ -408,7 +408,8 @@ def resumable_refresh(spark: SparkSession, source_dir: str, run_id: str, lake_ro
     """A weekly refresh that records its progress under ``run_id`` and resumes from it."""
     lake = job_lake(spark, source_dir, "resume_refresh", lake_root)
     return refresh.weekly_refresh(
-        spark, Sources(spark, source_dir), lake, weeks, run_id=run_id, after_commit=after_commit
+        spark, Sources(spark, source_dir), lake, refresh.SEASON_WEEKS if weeks is None else weeks,
+        run_id=run_id, after_commit=after_commit
     )
 
 
@@ -475,7 +476,7 @@ def warehouse_weekly_append(spark: SparkSession, source_dir: str, url: str, prop
     g = refresh.gold_tables(lake)
     rows = []
     for table in WAREHOUSE_WEEKLY:
-        appended = warehouse.append_weeks(g[table], url, f"{schema}.{table}", properties, refresh.ALL_WEEKS)
+        appended = warehouse.append_weeks(g[table], url, f"{schema}.{table}", properties, list(lake.week_counts("gold", table, g[table].schema)))
         rows.extend((table, w, n) for w, n in sorted(appended.items()))
     return spark.createDataFrame(rows, "table_name string, week int, rows bigint")
 

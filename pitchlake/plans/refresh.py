@@ -22,7 +22,7 @@ from pitchlake.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
-ALL_WEEKS = list(range(1, 39))
+SEASON_WEEKS = list(range(1, 39))
 
 # Weekly tables in build order: (result name, layer, table, schema).
 WEEKLY_TABLES = [
@@ -128,7 +128,7 @@ def run_concurrently(jobs: dict[str, Callable]) -> dict:
     return {n: f.result() for n, f in futures.items()}
 
 
-def weekly_frames(lake: Lake, src: Sources, weeks: list[int]) -> dict[str, Callable[[], DataFrame]]:
+def weekly_frames(lake: Lake, src: Sources, weeks: list[int] | None) -> dict[str, Callable[[], DataFrame]]:
     """How each weekly table is computed from the layer below it in the lake."""
     def read(layer, table, schema):
         return lake.read(layer, table, schema, weeks)
@@ -171,7 +171,7 @@ def weekly_refresh(
     dimensions: list[str] | None = None,
     build_dims: bool = True,
 ) -> DataFrame:
-    """Rebuild the requested weeks (default 1 to 38) of the weekly tables.
+    """Rebuild the requested weeks of the weekly tables, or the whole tables when ``weeks`` is None.
 
     With a ``run_id`` the run is resumable: each table's weeks are recorded
     in the lake's commit log once written, and a rerun with the same id
@@ -182,7 +182,9 @@ def weekly_refresh(
     refreshed; a partial refresh (``tables``) rebuilds only the dimensions
     those tables read, plus any named in ``dimensions``.
     """
-    weeks = sorted(set(weeks or ALL_WEEKS))
+    if weeks is None and run_id is not None:
+        raise ValueError("a resumable run needs its weeks")
+    weeks = None if weeks is None else sorted(set(weeks))
     wanted = [t for t in WEEKLY_TABLES if tables is None or t[0] in tables]
     done: dict[str, dict[int, int]] = {}
     if run_id is not None:
@@ -203,14 +205,14 @@ def weekly_refresh(
         for name, layer, table, _schema in wanted:
             if LAYER_LEVEL[layer] != level:
                 continue
-            if set(weeks) <= set(done.get(name, {})):
+            if weeks and set(weeks) <= set(done.get(name, {})):
                 results[name] = {w: done[name][w] for w in weeks}
                 continue
             jobs[name] = (lambda f=frames[name], la=layer, t=table: lake.write_weekly(f(), la, t, weeks))
         written = run_concurrently(jobs)
         new = {}
         for name in [t[0] for t in wanted if t[0] in written]:
-            results[name] = {w: written[name].get(w, 0) for w in weeks}
+            results[name] = written[name] if weeks is None else {w: written[name].get(w, 0) for w in weeks}
             new[name] = results[name]
         if run_id is not None and new:
             lake.commit_many(run_id, new)

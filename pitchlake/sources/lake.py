@@ -85,7 +85,7 @@ class Lake:
         return rows
 
     def write_weekly(self, df: DataFrame, layer: str, table: str, weeks: list[int] | None = None) -> dict[int, int]:
-        """Replace the given weeks of a weekly table (all weeks present when None).
+        """Replace the given weeks of a weekly table, or the whole table when ``weeks`` is None.
 
         Returns the row count of every replaced week, 0 for a week cleared
         because it has no rows any more.
@@ -102,7 +102,7 @@ class Lake:
             df.observe(obs, *metrics)
             .hint("rebalance", "week")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static" if weeks is None else "dynamic")
             .partitionBy("week")
             .parquet(path)
         )
@@ -114,14 +114,13 @@ class Lake:
             counts = {w: written.get(w, 0) for w in weeks}
         else:
             counts = {w: int(got[f"w{w}"]) for w in weeks}
-        if got is None:
-            got = {"rows": sum(counts.values())}
+        if weeks is not None and 0 in counts.values():
             data_cols = [c for c in df.columns if c != "week"]
             empty = self.spark.createDataFrame([], df.select(*data_cols).schema)
             for w in [w for w, n in counts.items() if n == 0]:
                 if self._path_exists(f"{path}/week={w}"):  # a week that had rows before
                     empty.write.mode("overwrite").parquet(f"{path}/week={w}")
-        log.info("wrote %s.%s: %d rows in %d weeks", layer, table, int(got["rows"]), len(counts))
+        log.info("wrote %s.%s: %d rows; by week: %s", layer, table, sum(counts.values()), counts)
         return counts
 
     def week_counts(self, layer: str, table: str, schema: StructType, weeks: list[int] | None = None) -> dict[int, int]:
