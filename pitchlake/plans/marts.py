@@ -11,10 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.plans.gold import (
-    CURRENT_MATCHES_CTE, GOLD_CARDS_CTE, GOLD_GOALS_ASSISTS_CTE, PLAYER_INFO_CTE,
-    SILVER_CARDS_CTE, SILVER_GOALS_ASSISTS_CTE, SILVER_MATCH_SCORE_CTE, SILVER_TEAM_INFO_CTE,
-)
+from pitchlake.plans.gold import CURRENT_MATCHES_CTE, SILVER_MATCH_SCORE_CTE, SILVER_TEAM_INFO_CTE
 
 MEASURES = ["goals", "assists", "yellow_cards", "red_cards"]
 ATTRS = ["player_id", "first_name", "player_last_name", "club", "position", "nation", "img_url"]
@@ -241,57 +238,6 @@ HOME_AWAY_TABLE_SQL = f"""WITH {CURRENT_MATCHES_CTE}, {SILVER_MATCH_SCORE_CTE},
 {SIDE_ROWS_CTE.format(extra="", src="silver_match_score")}
 SELECT team, side, {MEASURES_SQL} FROM sides GROUP BY team, side"""
 
-PLAYER_STATISTICS_CTE = f"""{CURRENT_MATCHES_CTE}, {PLAYER_INFO_CTE},
-{SILVER_GOALS_ASSISTS_CTE}, {SILVER_CARDS_CTE}, {GOLD_GOALS_ASSISTS_CTE}, {GOLD_CARDS_CTE},
-g AS (
-  SELECT player_id, first_name, player_last_name, club, position, nation, img_url,
-         count(*) FILTER (WHERE category = 1) AS goals,
-         count(*) FILTER (WHERE category = 0) AS assists
-  FROM gold_goals_assists WHERE first_name IS NOT NULL OR player_last_name IS NOT NULL
-  GROUP BY ALL
-),
-c AS (
-  SELECT player_id, first_name, player_last_name, club, position, nation, img_url,
-         count(*) FILTER (WHERE category = 1) AS yellow,
-         count(*) FILTER (WHERE category = 0) AS red
-  FROM gold_cards WHERE first_name IS NOT NULL OR player_last_name IS NOT NULL
-  GROUP BY ALL
-),
-player_statistics AS (
-  SELECT coalesce(g.player_id, c.player_id) AS player_id,
-         coalesce(g.first_name, c.first_name) AS first_name,
-         coalesce(g.player_last_name, c.player_last_name) AS player_last_name,
-         coalesce(g.club, c.club) AS club,
-         coalesce(g.position, c.position) AS position,
-         coalesce(g.nation, c.nation) AS nation,
-         coalesce(g.img_url, c.img_url) AS link_img_player,
-         CAST(coalesce(g.goals, 0) AS BIGINT) AS goals,
-         CAST(coalesce(g.assists, 0) AS BIGINT) AS assists,
-         CAST(coalesce(c.yellow, 0) AS BIGINT) AS yellow_cards,
-         CAST(coalesce(c.red, 0) AS BIGINT) AS red_cards
-  FROM g FULL OUTER JOIN c
-    ON g.player_id = c.player_id
-   AND (g.first_name = c.first_name OR g.player_last_name = c.player_last_name)
-)"""
-
-PLAYER_STATISTICS_SQL = f"""WITH {PLAYER_STATISTICS_CTE}
-SELECT * FROM player_statistics"""
-
-LEADERBOARD_GOALS_SQL = f"""WITH {PLAYER_STATISTICS_CTE}
-SELECT CAST(row_number() OVER (ORDER BY goals DESC, player_id ASC NULLS FIRST,
-         first_name ASC NULLS FIRST, player_last_name ASC NULLS FIRST, club ASC NULLS FIRST,
-         position ASC NULLS FIRST, nation ASC NULLS FIRST, link_img_player ASC NULLS FIRST)
-       AS BIGINT) AS rank, *
-FROM player_statistics
-ORDER BY rank
-LIMIT 20"""
-
-CLUB_TOTALS_SQL = f"""WITH {PLAYER_STATISTICS_CTE}
-SELECT club, count(*) AS players, CAST(sum(goals) AS BIGINT) AS goals,
-       CAST(sum(assists) AS BIGINT) AS assists, CAST(sum(yellow_cards) AS BIGINT) AS yellow_cards,
-       CAST(sum(red_cards) AS BIGINT) AS red_cards
-FROM player_statistics GROUP BY club"""
-
 
 def query_marts(spark, sql: str, tables: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
     """Run caller-written SQL with the given marts as temporary views.

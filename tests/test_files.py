@@ -65,7 +65,7 @@ def test_flattening_named_map_keys(spark):
 
 
 def test_csv_keeps_empty_strings_apart_from_nulls(spark):
-    df = spark.createDataFrame([("", None, 1), ('x,"y"', "z", None)], "a string, b string, c int")
+    df = spark.createDataFrame([("", None, 1), ('x,"y"', "z", None), (" Park ", "\t", 2)], "a string, b string, c int")
     path = os.path.join(scratch(), "c")
     files.write_csv_file(df, path)
     back, malformed = files.read_csv(spark, path, df.schema)

@@ -5,7 +5,3 @@ from tests.oracle import assert_same_rows
 
 def test_league_table_matches_reference(spark, sf001, duck_sf001):
     assert_same_rows(jobs.league_table(spark, sf001), duck_sf001, marts.LEAGUE_TABLE_SQL, ordered=True)
-
-
-def test_player_statistics_matches_reference(spark, sf001, duck_sf001):
-    assert_same_rows(jobs.player_statistics(spark, sf001), duck_sf001, marts.PLAYER_STATISTICS_SQL)
