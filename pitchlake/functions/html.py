@@ -136,7 +136,6 @@ class _TreeBuilder(HTMLParser):
         node = Node(tag, self._attrs(attrs), parent)
         parent.children.append(node)
         parent.elements.append(node)
-        self.root._by_tag = None  # a tag index built mid-parse is out of date now
         if tag not in VOID_ELEMENTS:
             self.stack.append(node)
 
@@ -145,7 +144,6 @@ class _TreeBuilder(HTMLParser):
         node = Node(tag, self._attrs(attrs), parent)
         parent.children.append(node)
         parent.elements.append(node)
-        self.root._by_tag = None
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -157,34 +155,18 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def parse(html: str | None, done=None, chunk: int = 4096) -> Node:
-    """Parse a page into a tree; never raises on malformed markup.
-
-    With ``done``, the page is fed in chunks of ``chunk`` characters and
-    parsing stops as soon as ``done(root, open_elements)`` is true, so an
-    extraction that needs only the top of a long page skips the rest.
-    """
+def parse(html: str | None) -> Node:
+    """Parse a page into a tree; never raises on malformed markup."""
     builder = _TreeBuilder()
     if html:
         try:
-            if done is None:
-                builder.feed(html)
-            else:
-                for start in range(0, len(html), chunk):
-                    builder.feed(html[start:start + chunk])
-                    if done(builder.root, builder.stack):
-                        return builder.root
+            builder.feed(html)
             builder.close()
         except Exception:  # a broken tail keeps the tree built so far
             pass
     return builder.root
 
 
-def closed(node: "Node | None", open_elements: list) -> bool:
-    """Whether a found element has been closed (all its content is parsed)."""
-    return node is not None and not any(n is node for n in open_elements)
-
-
 def split_last_space(label: str) -> tuple[str, str] | None:
     """Split a ``name minute`` label at its last space; None without a space."""
     parts = label.rsplit(" ", 1)

@@ -11,7 +11,7 @@ functions of ``html``, so both can be shipped to Python workers by value.
 
 from __future__ import annotations
 
-from pitchlake.functions.html import closed, parse, split_last_space
+from pitchlake.functions.html import parse, split_last_space
 
 
 def _tid(value: str) -> dict:
@@ -182,13 +182,9 @@ def recap_motm(page: str | None) -> dict:
     }
 
 
-def _headshot_done(root, open_elements) -> bool:
-    return closed(root.find("div", attrs=_tid("playerHeadshot")), open_elements)
-
-
 def recap_headshot(page: str | None) -> dict:
-    """Player of the match image only; parsing stops once the first headshot is complete."""
-    root = parse(page, done=_headshot_done)
+    """Player of the match image only."""
+    root = parse(page)
     shot = root.find("div", attrs=_tid("playerHeadshot"))
     img = None if shot is None else shot.find("img")
     return {"motm_src": None if img is None else img.get("src"), "usable": shot is not None}
@@ -313,21 +309,12 @@ def _club_link(root) -> bool:
 
 
 def page_check(page: str | None, kind: str | None) -> dict:
-    """Whether a non-blank page of ``kind`` holds the element its extraction needs.
-
-    Parsing stops as soon as the element is found, so usable pages are
-    checked from their first few kilobytes.
-    """
+    """Whether a non-blank page of ``kind`` holds the element its extraction needs."""
     needs = REQUIRED.get(kind)
     if needs is None:
         return {"usable": True}
-
-    def found(root):
-        ok = all(_has(root, *n) for n in needs)
-        return ok and (kind != "club" or _club_link(root))
-
-    root = parse(page, done=lambda r, _open: found(r))
-    return {"usable": found(root)}
+    root = parse(page)
+    return {"usable": all(_has(root, *n) for n in needs) and (kind != "club" or _club_link(root))}
 
 
 # -- every page a bronze match row is built from, in one pass ---------------------------

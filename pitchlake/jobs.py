@@ -170,44 +170,49 @@ def league_table_completed_only(spark: SparkSession, source_dir: str, lake_root:
     )
 
 
-def _statistics_lake(spark, source_dir, lake_root, job):
-    names = GOLD_CHAIN["goals_assists"] + GOLD_CHAIN["cards"][1:]
-    lake = _weekly(spark, source_dir, lake_root, job, names)
-    g = refresh.gold_tables(lake)
-    stats = marts.player_statistics(g["goals_assists"], g["cards"])
-    lake.write_table(stats, "marts", "statistic_player")
-    return lake
-
-
 def player_statistics(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """The player statistics mart, built from the gold lake and stored as ``statistic_player``."""
-    lake = _statistics_lake(spark, source_dir, lake_root, "player_statistics")
+    lake = _weekly(spark, source_dir, lake_root, "player_statistics", GOLD_CHAIN["goals_assists"] + GOLD_CHAIN["cards"][1:])
+    g = refresh.gold_tables(lake)
+    lake.write_table(marts.player_statistics(g["goals_assists"], g["cards"]), "marts", "statistic_player")
     return lake.read("marts", "statistic_player", schemas.PLAYER_STATISTICS)
 
 
-def leaderboard(spark: SparkSession, source_dir: str, lake_root: str | None = None,
-                measure: str = "goals", k: int = 20) -> DataFrame:
-    """Top ``k`` players of the statistics mart by ``measure``."""
-    lake = _statistics_lake(spark, source_dir, lake_root, "leaderboard")
-    return marts.leaderboard(lake.read("marts", "statistic_player", schemas.PLAYER_STATISTICS), measure, k)
+# -- reports over the marts, computed straight from the source tables ----------------
+
+def _statistics(src: Sources) -> DataFrame:
+    """The player statistics, not stored."""
+    current = _current(src, ["week", "goals", "assists", "yellow_cards", "red_cards"])
+    players = silver.player_info(src.player_listings)
+    return marts.player_statistics(
+        gold.goals_assists(silver.goals_assists(current), players), gold.cards(silver.cards(current), players)
+    )
 
 
-def club_totals(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Player count and summed goals, assists and cards per club of the statistics mart."""
-    lake = _statistics_lake(spark, source_dir, lake_root, "club_totals")
-    return marts.club_totals(lake.read("marts", "statistic_player", schemas.PLAYER_STATISTICS))
+def _match_scores(src: Sources) -> DataFrame:
+    """Club names and scores of the current matches, not stored."""
+    current = _current(src, ["week", "home", "away", "score", "motm"])
+    return silver.match_score(current, src.team_profiles, src.player_listings)
 
 
-def home_away_table(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Each club's record at home and away, from the gold match scores."""
-    lake = _weekly(spark, source_dir, lake_root, "home_away_table", GOLD_CHAIN["match_score"])
-    return marts.home_away_table(refresh.gold_tables(lake)["match_score"])
+def leaderboard(spark: SparkSession, source_dir: str, measure: str = "goals", k: int = 20) -> DataFrame:
+    """Top ``k`` players of the player statistics by ``measure``."""
+    return marts.leaderboard(_statistics(Sources(spark, source_dir)), measure, k)
 
 
-def standings_by_week(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def club_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player count and summed goals, assists and cards per club of the player statistics."""
+    return marts.club_totals(_statistics(Sources(spark, source_dir)))
+
+
+def home_away_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each club's record at home and away."""
+    return marts.home_away_table(_match_scores(Sources(spark, source_dir)))
+
+
+def standings_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """The table as it stood after each week, with positions."""
-    lake = _weekly(spark, source_dir, lake_root, "standings_by_week", GOLD_CHAIN["match_score"])
-    return reports.standings_by_week(refresh.gold_tables(lake)["match_score"])
+    return reports.standings_by_week(_match_scores(Sources(spark, source_dir)))
 
 
 # -- reports over the current match records -----------------------------------------
@@ -529,16 +534,20 @@ def query_marts(spark: SparkSession, source_dir: str, sql: str = SCORERS_WITH_CL
 
 # -- discipline and form ---------------------------------------------------------------
 
-def suspension_watch(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def suspension_watch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cards per player and week with running totals and the weeks that earn a ban."""
-    lake = _weekly(spark, source_dir, lake_root, "suspension_watch", GOLD_CHAIN["cards"])
-    return reports.suspension_watch(refresh.gold_tables(lake)["cards"])
+    src = Sources(spark, source_dir)
+    current = _current(src, ["home", "away", "yellow_cards", "red_cards", "week"])
+    cards = silver.cards(current, keep_pos=True)
+    return reports.suspension_watch(gold.credited_players(current, cards, silver.player_info(src.player_listings)))
 
 
-def scorer_streaks(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def scorer_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each scorer's longest run of consecutive rounds with a goal."""
-    lake = _weekly(spark, source_dir, lake_root, "scorer_streaks", GOLD_CHAIN["goals_assists"])
-    return reports.scorer_streaks(refresh.gold_tables(lake)["goals_assists"])
+    src = Sources(spark, source_dir)
+    current = _current(src, ["home", "away", "goals", "assists", "week"])
+    goals = silver.goals_assists(current, keep_pos=True)
+    return reports.scorer_streaks(gold.credited_players(current, goals, silver.player_info(src.player_listings)))
 
 
 def referee_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,12 +2,9 @@
 
 A left join on such a key sends every row of a hot value to one task, and
 with several matches per value that task also produces all of their output.
-``salted_left_join`` spreads the hot values: the right side's most frequent
-keys (at most ``hot_keys`` of them, a proven bound, so the list is safe to
-broadcast) get ``salts`` copies of their right rows, and each left row of
-such a key picks one copy by a hash of its own columns. Every left row
-still meets exactly the right rows of its key, so the result equals the
-plain left join; keys outside the hot list join as usual.
+``salted_left_join`` splits each key by its share of the whole output, so that
+no task makes much more than any other. Every left row still meets exactly the
+right rows of its key, so the result equals the plain left join.
 """
 
 from __future__ import annotations
@@ -17,44 +14,34 @@ from pyspark.sql import functions as F
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                     salts: int = 16, hot_keys: int = 1000, min_rows: int = 8) -> DataFrame:
-    """``left`` left-joined to ``right`` on ``left_key == right_key``, hot keys salted.
+                     tasks: int | None = None) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``left_key == right_key``, with large keys split.
 
-    A key is hot when it is among the ``hot_keys`` most frequent right keys
-    and has at least ``min_rows`` right rows. Output columns are those of
+    The output is meant for ``tasks`` equal tasks (by default, as many as a
+    shuffle has). A key that makes more than one task's share is split into
+    as many pieces as it holds shares: each piece takes part of the key's left
+    rows and a copy of its right rows. Fewer than ``tasks`` keys can be that
+    large, so their list is safe to broadcast. Output columns are those of
     both sides; NULL keys match nothing.
     """
-    hot = (
-        right.where(F.col(right_key).isNotNull())
-        .groupBy(F.col(right_key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
-        .orderBy(F.col("_n").desc(), F.col("_hot_key"))
-        .limit(hot_keys)
-        .where(F.col("_n") >= min_rows)
-        .select("_hot_key", F.lit(True).alias("_hot"))
+    tasks = tasks or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lkey, rkey = F.col(f"`{left_key}`"), F.col(f"`{right_key}`")
+    n = F.count(F.lit(1))
+    made = left.groupBy(lkey.alias("_key")).agg(n.alias("_left")).join(
+        right.groupBy(rkey.alias("_key")).agg(n.alias("_right")), "_key"
+    ).select("_key", "_left", (F.col("_left") * F.col("_right")).alias("_made"))
+    shares = F.ceil(F.col("_made") * F.lit(tasks) / made.agg(F.sum("_made")).scalar())
+    large = F.broadcast(
+        made.select("_key", F.least(shares, "_left").cast("int").alias("_pieces")).where(F.col("_pieces") > 1)
     )
-    hot_list = F.broadcast(hot)  # at most hot_keys rows
-    lcols = left.columns
-    salted_left = (
-        left.join(hot_list, left[left_key] == hot_list["_hot_key"], "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in lcols]), F.lit(salts)))
-            .otherwise(F.lit(0)).cast("int"),
-        )
-        .select(*[F.col(f"`{c}`") for c in lcols], F.col(left_key).alias("_lk"), "_salt")
+    rows = [F.col(f"`{c}`") for c in left.columns]
+    pieces = F.coalesce("_pieces", F.lit(1))
+    one_piece = left.join(large, lkey == F.col("_key"), "left").select(
+        *rows, lkey.alias("_lk"), F.pmod(F.xxhash64(*rows), pieces).cast("int").alias("_piece")
     )
-    rcols = right.columns
-    salted_right = (
-        right.join(hot_list, right[right_key] == hot_list["_hot_key"], "left")
-        .withColumn(
-            "_rsalt",
-            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .select(*[F.col(f"`{c}`") for c in rcols], F.col(right_key).alias("_rk"), "_rsalt")
+    every_piece = right.join(large, rkey == F.col("_key"), "left").select(
+        *[F.col(f"`{c}`") for c in right.columns], rkey.alias("_rk"),
+        F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_copy"),
     )
-    joined = salted_left.join(
-        salted_right,
-        (salted_left["_lk"] == salted_right["_rk"]) & (salted_left["_salt"] == salted_right["_rsalt"]),
-        "left",
-    )
-    return joined.drop("_lk", "_salt", "_rk", "_rsalt")
+    joined = one_piece.join(every_piece, (F.col("_lk") == F.col("_rk")) & (F.col("_piece") == F.col("_copy")), "left")
+    return joined.drop("_lk", "_piece", "_rk", "_copy")

@@ -25,18 +25,6 @@ def merge_match_scrapes(match_records: DataFrame, columns: list[str] | None = No
     return latest(match_records.select(*cols), ["id"], "scraped_at").select(*cols)
 
 
-def upsert_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored current table after upserting a batch of scrapes by id.
-
-    A batch id not stored is inserted; a stored id is replaced by its latest
-    batch row only when that row is later than the stored one. Applying the
-    same batch again changes nothing.
-    """
-    cols = [f.name for f in schemas.MATCH_RECORDS.fields]
-    incoming = latest(batch, ["id"], "scraped_at").select(*cols)
-    return latest(stored.select(*cols).unionByName(incoming), ["id"], "scraped_at").select(*cols)
-
-
 def upsert_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Per id of stored or batch rows: 'inserted', 'replaced' or 'unchanged'."""
     cols = [f.name for f in schemas.MATCH_RECORDS.fields]
@@ -72,29 +60,38 @@ FROM current_matches"""
 BRONZE_STADIUMS_SQL = "SELECT team_id, stadium, capacity, image_link, location FROM stadium_rows"
 
 
-def upsert_match_table(lake, batch: DataFrame, layer: str = "bronze", table: str = "matches") -> dict:
-    """Upsert a batch of scrapes into a stored current match table, by id.
+def match_changes(lake, batch: DataFrame, layer: str = "bronze", table: str = "matches") -> tuple[DataFrame, dict]:
+    """What upserting a batch of scrapes by id changes in a stored current match table.
 
-    Only weeks holding an inserted or replaced row (old or new week) are
-    rewritten; the rows of those weeks are checkpointed first, so the
-    rewrite never reads the partitions it replaces. Returns how many ids
-    were inserted, replaced or left unchanged, and under ``weeks`` the
-    weeks rewritten. A rerun of the same batch changes no week and writes
-    nothing.
+    Returns the rows of every changed week (old or new week of an inserted or
+    replaced match) as they will be, and how many ids are inserted, replaced
+    or left unchanged, with the changed weeks under ``weeks``. Of unchanged
+    weeks only ids, weeks and scrape times are read.
     """
     stored = lake.read(layer, table, schemas.MATCH_RECORDS)
     changes = upsert_changes(stored, batch)
-    batch_weeks = latest(batch, ["id"], "scraped_at").select("id", F.col("week").alias("new_week"))
+    incoming = latest(batch, ["id"], "scraped_at").select(*schemas.MATCH_RECORDS.fieldNames())
     summary = {r["change"]: int(r["n"]) for r in changes.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
-    moved = changes.where(F.col("change") != F.lit("unchanged")).join(batch_weeks, "id", "left")
+    changed = changes.where(F.col("change") != F.lit("unchanged")).select("id", "old_week").checkpoint()
     week_rows = (
-        moved.select(F.explode(F.array_compact(F.array("old_week", "new_week"))).alias("w"))
-        .distinct().collect()
+        changed.join(incoming.select("id", "week"), "id")
+        .select(F.explode(F.array_compact(F.array("old_week", "week"))).alias("w")).distinct().collect()
     )  # at most one row per week reaches the driver
     weeks = sorted(int(r["w"]) for r in week_rows)
-    if weeks:
-        merged = upsert_matches(stored, batch).where(F.col("week").isin(weeks)).checkpoint()
-        lake.write_weekly(merged, layer, table, weeks)
-    out = {k: summary.get(k, 0) for k in ["inserted", "replaced", "unchanged"]}
-    out["weeks"] = weeks
-    return out
+    kept = lake.read(layer, table, schemas.MATCH_RECORDS, weeks).join(changed, "id", "left_anti")
+    rows = kept.unionByName(incoming.join(changed, "id", "left_semi").where(F.col("week").isin(weeks)))
+    return rows, {k: summary.get(k, 0) for k in ["inserted", "replaced", "unchanged"]} | {"weeks": weeks}
+
+
+def upsert_match_table(lake, batch: DataFrame, layer: str = "bronze", table: str = "matches") -> dict:
+    """Upsert a batch of scrapes into a stored current match table, by id.
+
+    Only changed weeks are rewritten; their rows are checkpointed first, so
+    the rewrite never reads the partitions it replaces. Returns the counts and
+    weeks of ``match_changes``. A rerun of the same batch changes no week and
+    writes nothing.
+    """
+    rows, changes = match_changes(lake, batch, layer, table)
+    if changes["weeks"]:
+        lake.write_weekly(rows.checkpoint(), layer, table, changes["weeks"])
+    return changes

@@ -3,8 +3,7 @@
 The surname join credits an event to every player row with exactly that
 last name, whatever the club, and an unmatched event keeps one row with
 NULL player columns. A very common surname makes one hot join key, so the
-join salts the most frequent surnames (``operators.skew``), spreading their
-events over many tasks; the club-limited variant (``club_limited_goals``)
+join splits every surname by its share of the output (``operators.skew``); the club-limited variant (``club_limited_goals``)
 joins on (surname, club) instead, which has no hot key.
 """
 
@@ -44,31 +43,49 @@ def cards(silver_cards: DataFrame, silver_players: DataFrame) -> DataFrame:
     )
 
 
-def club_limited_goals(current: DataFrame, silver_events_pos: DataFrame, silver_players: DataFrame) -> DataFrame:
-    """Goal and assist rows credited only to same-surname players of the match's clubs.
+EVENT_KEY = ["match_id", "cate", "pos"]
+
+
+def _club_credits(current: DataFrame, events: DataFrame, silver_players: DataFrame) -> DataFrame:
+    """The listing rows of each event's name at the match's clubs, with the event's key and week.
 
     Each event is paired with its match's distinct non-NULL clubs and joined
-    on (last name, club), an equi-join with no pairs inside a surname; events
-    with no candidate keep one row with NULL player columns.
+    on (last name, club), an equi-join with no pairs inside a surname.
     """
     clubs = current.select(
         F.col("id").alias("match_id"),
         F.array_distinct(F.array_compact(F.array("home", "away"))).alias("clubs"),
     )
-    key = ["match_id", "cate", "pos"]
-    e = silver_events_pos
-    per_club = e.join(clubs, "match_id").select(*key, "last_name", F.explode("clubs").alias("club_id"))
+    per_club = events.join(clubs, "match_id").select(*EVENT_KEY, "week", "last_name", F.explode("clubs").alias("club_id"))
     p = silver_players.select(
         F.col("team_id").alias("club_id"), F.col("last_name"),
         "player_id", "first_name", F.col("last_name").alias("player_last_name"),
         "club", "position", "nation", "img_url",
     )
-    credited = per_club.join(p, ["last_name", "club_id"]).select(*key, *PLAYER_COLS)
-    return e.join(credited, key, "left").select(
+    return per_club.join(p, ["last_name", "club_id"])
+
+
+def club_limited_goals(current: DataFrame, silver_events_pos: DataFrame, silver_players: DataFrame) -> DataFrame:
+    """Goal and assist rows credited only to same-surname players of the match's clubs.
+
+    Events with no candidate keep one row with NULL player columns.
+    """
+    credited = _club_credits(current, silver_events_pos, silver_players).select(*EVENT_KEY, *PLAYER_COLS)
+    return silver_events_pos.join(credited, EVENT_KEY, "left").select(
         *PLAYER_COLS, "match_id", "goal_minute", F.col("cate").alias("category"), "week",
     )
 
 
+def credited_players(current: DataFrame, events: DataFrame, silver_players: DataFrame) -> DataFrame:
+    """Each event once for every player it is credited to: ``player_id``, ``week``, ``category`` and the event's key.
+
+    A player listed several times counts once. Namesakes at the same club
+    cannot be told apart, so each of them is credited.
+    """
+    found = _club_credits(current, events, silver_players).select(*EVENT_KEY, "week", "player_id")
+    return found.where(F.col("player_id").isNotNull()).distinct().withColumnRenamed("cate", "category")
+
+
 # -- DuckDB statements of the gold tables (references for tests) --------------------
 
 

@@ -410,17 +410,18 @@ FROM t"""
 SUSPENSION_YELLOWS = 5
 
 
-def suspension_watch(gold_cards: DataFrame, yellows: int = SUSPENSION_YELLOWS) -> DataFrame:
-    """Cards per credited player and week with running totals, flagging weeks that earn a ban.
+def suspension_watch(cards: DataFrame, yellows: int = SUSPENSION_YELLOWS) -> DataFrame:
+    """Cards per player and week with running totals, flagging weeks that earn a ban.
+
+    ``cards`` has each card once for every player it is credited to (see
+    ``gold.credited_players``).
 
     A week earns a ban when the player sees a red card, or when the running
-    yellow total passes a multiple of ``yellows``. Rows with no credited
-    player are left out. The running totals are a window over one player's
+    yellow total passes a multiple of ``yellows``. The running totals are a window over one player's
     weeks (at most one row per week), so no group grows with the data.
     """
     per_week = (
-        gold_cards.where(F.col("player_id").isNotNull())
-        .groupBy("player_id", "week")
+        cards.groupBy("player_id", "week")
         .agg(
             F.count_if(F.col("category") == 1).alias("yellow"),
             F.count_if(F.col("category") == 0).alias("red"),
@@ -442,14 +443,16 @@ def suspension_watch(gold_cards: DataFrame, yellows: int = SUSPENSION_YELLOWS) -
     )
 
 
-def scorer_streaks(gold_goals_assists: DataFrame) -> DataFrame:
-    """Each credited scorer's longest run of consecutive rounds with a goal.
+def scorer_streaks(goals: DataFrame) -> DataFrame:
+    """Each scorer's longest run of consecutive rounds with a goal.
+
+    ``goals`` has each goal once for every player it is credited to.
 
     Rounds with a goal are numbered per player; within a run, round minus
     number is constant, so each run is one group. Ties go to the earliest run.
     """
     scored = (
-        gold_goals_assists.where(F.col("player_id").isNotNull() & (F.col("category") == 1))
+        goals.where(F.col("category") == 1)
         .select("player_id", "week").distinct()
     )
     order = Window.partitionBy("player_id").orderBy("week")
@@ -465,44 +468,3 @@ def scorer_streaks(gold_goals_assists: DataFrame) -> DataFrame:
         "player_id", (-F.col("b.neg")).cast("bigint").alias("longest_streak"),
         F.col("b.first_week").cast("int").alias("first_week"), F.col("b.last_week").cast("int").alias("last_week"),
     )
-
-
-def _gold_events_ctes() -> str:
-    from pitchlake.plans.gold import (
-        GOLD_CARDS_CTE, GOLD_GOALS_ASSISTS_CTE, SILVER_CARDS_CTE, SILVER_GOALS_ASSISTS_CTE,
-    )
-
-    return (f"{CURRENT_MATCHES_CTE}, {PLAYER_INFO_CTE}, {SILVER_GOALS_ASSISTS_CTE}, {SILVER_CARDS_CTE}, "
-            f"{GOLD_GOALS_ASSISTS_CTE}, {GOLD_CARDS_CTE}")
-
-
-SUSPENSION_WATCH_SQL = f"""WITH {_gold_events_ctes()},
-per_week AS (
-  SELECT player_id, week, count(*) FILTER (WHERE category = 1) AS yellow,
-         count(*) FILTER (WHERE category = 0) AS red
-  FROM gold_cards WHERE player_id IS NOT NULL GROUP BY player_id, week
-),
-totals AS (
-  SELECT *, CAST(sum(yellow) OVER w AS BIGINT) AS yellow_total, CAST(sum(red) OVER w AS BIGINT) AS red_total
-  FROM per_week
-  WINDOW w AS (PARTITION BY player_id ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-)
-SELECT player_id, CAST(week AS INTEGER) AS week, yellow, red, yellow_total, red_total,
-       red > 0 OR floor(yellow_total / {SUSPENSION_YELLOWS}) > floor((yellow_total - yellow) / {SUSPENSION_YELLOWS})
-         AS banned_next
-FROM totals"""
-
-SCORER_STREAKS_SQL = f"""WITH {_gold_events_ctes()},
-scored AS (SELECT DISTINCT player_id, week FROM gold_goals_assists
-           WHERE player_id IS NOT NULL AND category = 1),
-runs AS (
-  SELECT player_id, week - row_number() OVER (PARTITION BY player_id ORDER BY week) AS run, week FROM scored
-),
-lengths AS (
-  SELECT player_id, count(*) AS length, min(week) AS first_week, max(week) AS last_week
-  FROM runs GROUP BY player_id, run
-)
-SELECT player_id, CAST(length AS BIGINT) AS longest_streak, CAST(first_week AS INTEGER) AS first_week,
-       CAST(last_week AS INTEGER) AS last_week
-FROM (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY length DESC, first_week) AS rn FROM lengths)
-WHERE rn = 1"""

@@ -32,7 +32,7 @@ def goals_assists(current: DataFrame, keep_pos: bool = False) -> DataFrame:
     return out.select(*cols, "pos") if keep_pos else out.select(*cols)
 
 
-def cards(current: DataFrame) -> DataFrame:
+def cards(current: DataFrame, keep_pos: bool = False) -> DataFrame:
     """One row per yellow (cate 1) and red (cate 0) card."""
     out = flatten_tagged(
         current,
@@ -41,7 +41,8 @@ def cards(current: DataFrame) -> DataFrame:
         "cate",
         [F.col("id").alias("match_id"), F.col("week")],
     )
-    return out.select("match_id", "card_minute", "last_name", "cate", "week")
+    cols = ["match_id", "card_minute", "last_name", "cate", "week"]
+    return out.select(*cols, "pos") if keep_pos else out.select(*cols)
 
 
 def lineup_rows(current: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pitchlake.functions.ddl import schema as ddl_schema
 
@@ -61,7 +61,7 @@ class Lake:
 
     # -- reading ----------------------------------------------------------
     def exists(self, layer: str, table: str) -> bool:
-        return self._path_exists(self.path(layer, table))
+        return self.path_exists(self.path(layer, table))
 
     def read(self, layer: str, table: str, schema: StructType, weeks: list[int] | None = None) -> DataFrame:
         """A stored table with its declared schema; missing tables read as empty."""
@@ -118,11 +118,23 @@ class Lake:
             data_cols = [c for c in df.columns if c != "week"]
             empty = self.spark.createDataFrame([], df.select(*data_cols).schema)
             for w in [w for w, n in counts.items() if n == 0]:
-                if self._path_exists(f"{path}/week={w}"):  # a week that had rows before
+                if self.path_exists(f"{path}/week={w}"):  # a week that had rows before
                     empty.write.mode("overwrite").parquet(f"{path}/week={w}")
         log.info("wrote %s.%s: %d rows; by week: %s", layer, table, sum(counts.values()), counts)
         return counts
 
+    # -- tables stored in buckets of a key -----------------------------------
+    def read_buckets(self, layer: str, table: str, schema: StructType, buckets: list[int]) -> DataFrame:
+        """The rows of some buckets, with their ``bucket``; only the partitions of those buckets are read."""
+        stored = StructType([*schema.fields, StructField("bucket", IntegerType())])
+        return self.read(layer, table, stored).where(F.col("bucket").isin(buckets))
+
+    def write_buckets(self, df: DataFrame, layer: str, table: str) -> None:
+        """Replace every bucket that ``df`` has rows of."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
+            self.path(layer, table)
+        )
+
     def week_counts(self, layer: str, table: str, schema: StructType, weeks: list[int] | None = None) -> dict[int, int]:
         """Rows per week of a stored weekly table (at most one row per week reaches the driver)."""
         df = self.read(layer, table, schema, weeks)
@@ -147,9 +159,9 @@ class Lake:
         )
 
     def _commits_exist(self) -> bool:
-        return self._path_exists(f"{self.root}/_commits")
+        return self.path_exists(f"{self.root}/_commits")
 
-    def _path_exists(self, path: str) -> bool:
+    def path_exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(path)

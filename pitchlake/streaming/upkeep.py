@@ -2,13 +2,17 @@
 
 Every stream reads a folder of Parquet files with a declared schema, keeps
 its progress in a checkpoint folder, and applies each micro-batch with
-``foreachBatch`` as an idempotent upsert into lake tables: the stored table
-is the per-key state, a row older than the stored row of its key never
-replaces it, and replaying a batch after a restart changes nothing. State
-that has no week is stored in hash buckets of its key, so a batch rewrites
-only the buckets it touches; weekly tables rewrite only the weeks it
+``foreachBatch`` as an upsert into lake tables: the stored table is the
+per-key state, and a row older than the stored row of its key never replaces
+it. State that has no week is stored in hash buckets of its key, so a batch
+rewrites only the buckets it touches; weekly tables rewrite only the weeks it
 touches. Nothing is ever dropped for age, so late and corrected rows always
 count.
+
+A stream may stop at any point. Before a batch changes a table, the rows it
+will store and the weeks and buckets they belong to are written under the
+batch's number (``planned``). After a stop, the batch starts from that plan
+again, whatever it had changed by then, and repeats every write.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import Sources
 
 BUCKETS = 64
+PARTS = schemas.ddl_schema("kind string, number int")
 
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -46,28 +51,27 @@ def bucket_of(*cols: str) -> F.Column:
     return F.pmod(F.xxhash64(*cols), F.lit(BUCKETS)).cast("int")
 
 
-def merge_latest_in_buckets(lake: Lake, layer: str, table: str, schema: StructType, rows: DataFrame,
-                            key: list[str], order: str) -> list[int]:
-    """Keep the latest row per key of a bucketed state table; returns the buckets rewritten.
+def planned(lake: Lake, checkpoint: str, epoch: int, schema: StructType, plan) -> tuple[DataFrame, dict[str, list[int]]]:
+    """The rows that a batch stores, and the numbers of the weeks and buckets it replaces.
 
-    Only the buckets holding keys of ``rows`` are read, merged and
-    rewritten; the merged buckets are checkpointed before they replace the
-    partitions they were read from.
+    ``plan()`` gives both on the batch's first run; they are kept in the
+    stream's checkpoint folder and read from there on every further run.
     """
-    new = rows.withColumn("bucket", bucket_of(*key))
-    touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())  # at most BUCKETS
-    if not touched:
-        return []
-    stored = lake.read(layer, table, StructType(list(schema.fields)), None)
-    stored = stored.withColumn("bucket", bucket_of(*key)).where(F.col("bucket").isin(touched))
-    cols = [f.name for f in schema.fields]
-    merged = latest(stored.select(*cols).unionByName(new.select(*cols)), key, order)
-    merged = merged.select(*cols).withColumn("bucket", bucket_of(*key)).checkpoint()
-    (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(lake.path(layer, table))
-    )
-    return touched
+    folder = f"{checkpoint}/planned/{epoch}"
+    if not lake.path_exists(f"{folder}/parts/_SUCCESS"):
+        rows, parts = plan()
+        rows.write.mode("overwrite").parquet(f"{folder}/rows")
+        numbers = [(kind, n) for kind, found in parts.items() for n in found]
+        lake.spark.createDataFrame(numbers, PARTS).coalesce(1).write.mode("overwrite").parquet(f"{folder}/parts")
+    parts = {"week": [], "bucket": []}
+    for r in lake.spark.read.schema(PARTS).parquet(f"{folder}/parts").collect():  # one row per week and bucket
+        parts[r["kind"]].append(r["number"])
+    return lake.spark.read.schema(schema).parquet(f"{folder}/rows"), parts
+
+
+def distinct_numbers(df: DataFrame, column: str) -> list[int]:
+    """The distinct weeks or buckets of ``df``, few by nature, without NULL."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
 
 
 # -- current match table --------------------------------------------------------------
@@ -76,9 +80,15 @@ def current_matches_stream(spark: SparkSession, lake: Lake, source: str, checkpo
                            on_weeks=None) -> None:
     """Upsert scrapes arriving in ``source`` into the lake's current match table."""
     def apply(batch: DataFrame, epoch: int) -> None:
-        result = bronze.upsert_match_table(lake, batch)
-        if on_weeks is not None and result["weeks"]:
-            on_weeks(result["weeks"])
+        def plan():
+            rows, changes = bronze.match_changes(lake, batch)
+            return rows, {"week": changes["weeks"]}
+
+        rows, parts = planned(lake, checkpoint, epoch, schemas.MATCH_RECORDS, plan)
+        if parts["week"]:
+            lake.write_weekly(rows, "bronze", "matches", parts["week"])
+            if on_weeks is not None:
+                on_weeks(parts["week"])
 
     run_to_end(stream_folder(spark, source, schemas.MATCH_RECORDS), apply, checkpoint)
 
@@ -163,29 +173,30 @@ def match_pages_stream(spark: SparkSession, lake: Lake, source: str, checkpoint:
     from that state with the same assembly as the batch job.
     """
     cols = PART_STATE.fieldNames()
+    key = ["id", "part"]
+    is_card = F.col("part") == F.lit("card")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        parts = extract.match_parts(batch, ["fixture_list", "stats", "lineups", "recap"], "match_rows")
-        newest = latest(parts.select(*cols), ["id", "part"], "fetched_at").select(*cols).checkpoint()
-        touched_ids = newest.select("id").distinct()
-
-        def card_weeks():
-            cards = lake.read("stream_state", "match_parts", PART_STATE).where(F.col("part") == F.lit("card"))
-            return cards.select("id", "week")
-
-        # Weeks the touched matches are stored under now, before a later card may move them.
-        before = {r["week"] for r in card_weeks().join(touched_ids, "id", "left_semi").select("week").distinct().collect()}
-        if not merge_latest_in_buckets(lake, "stream_state", "match_parts", PART_STATE, newest,
-                                       ["id", "part"], "fetched_at"):
+        def plan():
+            parts = extract.match_parts(batch, ["fixture_list", "stats", "lineups", "recap"], "match_rows")
+            newest = latest(parts.select(*cols), key, "fetched_at").withColumn("bucket", bucket_of("id")).checkpoint()
+            buckets = distinct_numbers(newest, "bucket")
+            stored = lake.read_buckets("stream_state", "match_parts", PART_STATE, buckets)
+            merged = latest(stored.unionByName(newest), key, "fetched_at").select(*cols, "bucket").checkpoint()
+            # A later card may move a match, so its week before the batch counts as well.
+            cards = stored.where(is_card).select("id", "week").unionByName(merged.where(is_card).select("id", "week"))
+            return merged, {"week": distinct_numbers(cards.join(newest, "id", "left_semi"), "week"), "bucket": buckets}
+
+        rows, parts = planned(lake, checkpoint, epoch, PART_STATE, plan)
+        if not parts["bucket"]:
             return
-        state = lake.read("stream_state", "match_parts", PART_STATE)
-        weeks_of = card_weeks()
-        after = {r["week"] for r in weeks_of.join(touched_ids, "id", "left_semi").select("week").distinct().collect()}
-        weeks = sorted(w for w in before | after if w is not None)  # at most one row per week
-        if weeks:
-            ids = weeks_of.where(F.col("week").isin(weeks)).select("id")
-            rebuilt = extract.assemble_matches(state.join(ids, "id", "left_semi")).where(F.col("week").isin(weeks))
-            lake.write_weekly(rebuilt.checkpoint(), "bronze", "matches", weeks)
+        lake.write_buckets(rows.withColumn("bucket", bucket_of("id")), "stream_state", "match_parts")
+        if parts["week"]:
+            in_weeks = F.col("week").isin(parts["week"])
+            state = lake.read("stream_state", "match_parts", PART_STATE)
+            ids = state.where(is_card & in_weeks).select("id")
+            rebuilt = extract.assemble_matches(state.join(ids, "id", "left_semi")).where(in_weeks)
+            lake.write_weekly(rebuilt.checkpoint(), "bronze", "matches", parts["week"])
 
     run_to_end(stream_folder(spark, source, schemas.WEB_PAGES), apply, checkpoint)
     return lake.read("bronze", "matches", schemas.MATCH_RECORDS)
@@ -199,27 +210,19 @@ PROMPTS = schemas.ddl_schema("conv_id bigint, turn bigint, prompt string")
 
 def chat_prompts_stream(spark: SparkSession, lake: Lake, source: str, checkpoint: str) -> DataFrame:
     """Keep prompts of every user turn current as turns arrive, late ones included."""
+    bucket = bucket_of("conv_id")
+
     def apply(batch: DataFrame, epoch: int) -> None:
-        turns = batch.distinct().withColumn("bucket", bucket_of("conv_id"))
-        touched = sorted(r["bucket"] for r in turns.select("bucket").distinct().collect())
-        if not touched:
-            return
-        stored = lake.read("stream_state", "turns", TURN_STATE).withColumn("bucket", bucket_of("conv_id"))
-        merged = (
-            stored.where(F.col("bucket").isin(touched)).unionByName(turns).distinct().checkpoint()
-        )
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            lake.path("stream_state", "turns")
-        )
-        convs = turns.select("conv_id").distinct()
-        prompts = chat.chat_prompts(merged.drop("bucket").join(convs, "conv_id", "left_semi"))
-        kept = lake.read("marts", "chat_prompts", PROMPTS).withColumn("bucket", bucket_of("conv_id")).where(
-            F.col("bucket").isin(touched)
-        ).join(convs, "conv_id", "left_anti")
-        out = kept.drop("bucket").unionByName(prompts).withColumn("bucket", bucket_of("conv_id")).checkpoint()
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            lake.path("marts", "chat_prompts")
-        )
+        def plan():
+            turns = batch.withColumn("bucket", bucket)
+            buckets = distinct_numbers(turns, "bucket")
+            stored = lake.read_buckets("stream_state", "turns", TURN_STATE, buckets)
+            return stored.unionByName(turns).distinct(), {"bucket": buckets}
+
+        turns, parts = planned(lake, checkpoint, epoch, TURN_STATE, plan)
+        if parts["bucket"]:
+            lake.write_buckets(turns.withColumn("bucket", bucket), "stream_state", "turns")
+            lake.write_buckets(chat.chat_prompts(turns).withColumn("bucket", bucket), "marts", "chat_prompts")
 
     run_to_end(stream_folder(spark, source, schemas.CHAT_TURNS), apply, checkpoint)
     return lake.read("marts", "chat_prompts", PROMPTS)

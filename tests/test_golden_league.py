@@ -2,7 +2,7 @@ import tempfile
 
 import pytest
 
-from pitchlake import jobs
+from pitchlake import jobs, schemas
 from pitchlake.plans import bronze, gold, marts, silver
 from tests import golden
 
@@ -104,6 +104,25 @@ def test_salted_join_equals_plain_left_join(spark):
     events = [(f"e{i}", "Hot" if i % 3 else f"S{i % 25}") for i in range(60)] + [("en", None), ("ez", "Zed")]
     right = spark.createDataFrame(players, "player_id string, surname string")
     left = spark.createDataFrame(events, "event_id string, last_name string")
-    salted = salted_left_join(left, right, "last_name", "surname", salts=4, min_rows=2)
+    salted = salted_left_join(left, right, "last_name", "surname", tasks=4)
     plain = left.join(right, left["last_name"] == right["surname"], "left")
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_cards_and_streaks_count_each_player_of_the_match_once(spark):
+    # Made-up players: p1 is listed under both clubs of a match, p2 and p3 share a surname at different clubs.
+    listing = lambda club, player, name: (club, player, name, f"Club {club}", None, None, None, golden.T0)
+    players = [listing("1", "p1", "Ada Moss"), listing("2", "p1", "Ada Moss"), listing("1", "p2", "Bo Reed"),
+               listing("3", "p3", "Cy Reed")]
+    matches = [
+        golden.match("1", 1, "1", "2", "1 - 0", goals=[("Reed", "3'")], yellow=[("Moss", "9'"), ("Reed", "10'")]),
+        golden.match("2", 2, "2", "1", "0 - 2", goals=[("Reed", "3'"), ("Reed", "5'")], red=[("Reed", "80'")]),
+        golden.match("3", 4, "3", "4", "1 - 0", goals=[("Reed", "3'")], yellow=[("Reed", "8'"), ("Reed", "8'")]),
+    ]
+    tables = golden.frames(spark) | {"match_records": spark.createDataFrame(matches, schemas.MATCH_RECORDS),
+                                     "player_listings": spark.createDataFrame(players, schemas.PLAYER_LISTINGS)}
+    folder = golden.write_sources(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), tables)
+    assert sorted(map(tuple, jobs.suspension_watch(spark, folder).collect())) == [
+        ("p1", 1, 1, 0, 1, 0, False), ("p2", 1, 1, 0, 1, 0, False), ("p2", 2, 0, 1, 1, 1, True),
+        ("p3", 4, 2, 0, 2, 0, False)]
+    assert sorted(map(tuple, jobs.scorer_streaks(spark, folder).collect())) == [("p2", 2, 1, 2), ("p3", 1, 4, 4)]

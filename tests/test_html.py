@@ -136,8 +136,8 @@ def test_player_of_the_match_name_needs_both_parts():
     assert pp.recap_motm(first_only)["motm_name"] is None
 
 
-def test_early_stop_and_lookups_see_elements_added_later():
-    # Made-up page whose needed element comes after the first parse chunk.
+def test_page_checks_read_the_whole_page():
+    # Made-up page whose needed element comes late.
     filler = "<p>" + "x" * 9000 + "</p>"
     page = "<html><body>" + filler + '<div data-testid="playerHeadshot"><img src="/p/7.png"></div>' + filler
     assert pp.page_check(page, "recap") == {"usable": True}

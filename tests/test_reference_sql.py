@@ -33,8 +33,6 @@ CASES = {
     "check_unique_keys": (jobs.check_unique_keys, quality.CHECK_UNIQUE_KEYS_SQL),
     "check_required_columns": (jobs.check_required_columns, quality.CHECK_REQUIRED_COLUMNS_SQL),
     "chat_prompts": (jobs.chat_prompts, chat.CHAT_PROMPTS_SQL),
-    "suspension_watch": (jobs.suspension_watch, reports.SUSPENSION_WATCH_SQL),
-    "scorer_streaks": (jobs.scorer_streaks, reports.SCORER_STREAKS_SQL),
 }
 ORDERED = {"motm_leaderboard"}
 

@@ -4,12 +4,16 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from pitchlake import schemas
 from pitchlake.plans import bronze, chat, marts, silver
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import Sources
 from pitchlake.streaming import upkeep
 from tests import golden
+from tests.test_html import FIXTURES_PAGE
 
 
 def scratch():
@@ -57,3 +61,54 @@ def test_chat_prompt_stream_with_late_turn(spark):
         streamed = upkeep.chat_prompts_stream(spark, lake, folder, checkpoint)
     expected = chat.chat_prompts(spark.createDataFrame(rows, schemas.CHAT_TURNS))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
+
+
+class StoppingLake(Lake):
+    """A lake whose process ends after so many writes of a batch (None: never)."""
+
+    writes_left = None
+
+    def _stop(self, result):
+        if self.writes_left is not None:
+            self.writes_left -= 1
+            if self.writes_left == 0:
+                raise RuntimeError("stopped between two writes")
+        return result
+
+    def write_weekly(self, *args, **kwargs):
+        return self._stop(super().write_weekly(*args, **kwargs))
+
+    def write_buckets(self, *args, **kwargs):
+        return self._stop(super().write_buckets(*args, **kwargs))
+
+
+def run_with_stops(lake, start):
+    """Starts the stream again and again; each run gets one write further than the last, until one ends."""
+    for writes in range(1, 20):
+        lake.writes_left = writes
+        try:
+            return writes, start()
+        except StreamingQueryException:
+            pass
+    raise AssertionError("the stream never ended")
+
+
+def test_league_table_stream_stopped_after_each_write(spark):
+    src = Sources(spark, golden.write_sources(spark, scratch()))
+    lake, folder, checkpoint = StoppingLake(spark, scratch()), os.path.join(scratch(), "in"), os.path.join(scratch(), "ck")
+    start = lambda: upkeep.league_table_stream(spark, src, lake, folder, checkpoint)
+    for _ in arrivals(spark, golden.MATCHES, schemas.MATCH_RECORDS, folder, [range(len(golden.MATCHES))]):
+        runs, table = run_with_stops(lake, start)
+    assert runs > 3
+    assert [tuple(r)[:9] for r in table.collect()] == golden.LEAGUE_TABLE
+
+
+def test_page_stream_stopped_after_each_write_moves_matches_once(spark):
+    # Made-up fixture lists: the matches of round 1 are shown under round 2 a day later.
+    url = "https://www.footy-data.test/en/matches"
+    rows = [(url, FIXTURES_PAGE, 1, golden.T0), (url, FIXTURES_PAGE, 2, golden.T0 + dt.timedelta(days=1))]
+    lake, folder, checkpoint = StoppingLake(spark, scratch()), os.path.join(scratch(), "in"), os.path.join(scratch(), "ck")
+    for _ in arrivals(spark, rows, schemas.WEB_PAGES, folder, [[0], [1]]):
+        runs, matches = run_with_stops(lake, lambda: upkeep.match_pages_stream(spark, lake, folder, checkpoint))
+        assert runs > 2
+    assert sorted((r.id, r.week) for r in matches.collect()) == [("101", 2), ("102", 2)]
