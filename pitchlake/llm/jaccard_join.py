@@ -14,7 +14,8 @@ documents link when their intersection is at least ``percent`` of their union.
 4. Links join documents to clusters. Each shingle first offers one partner to
    all its documents, so a cluster of thousands of near copies is joined
    without its pairs; later rounds only compare documents of different
-   clusters, and the last one compares all pairs that are left.
+   clusters, and the last one compares all pairs that are left. Before that,
+   bitmaps of the sets rule out pairs that differ in too many shingles.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from pitchlake.operators.graph import connected_components
 PARTNERS = 4
 #: Part of the hash range in which shingles are counted first.
 FIRST_PART = 1 / 3
+#: The 64-bit columns of a set's bitmap. Each shingle flips one bit, so two sets differ in at least as many shingles as bits.
+BITMAP = ["bits_0", "bits_1", "bits_2", "bits_3"]
 
 
 def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -81,6 +84,19 @@ def profiles(text: Column, n: int) -> Column:
     return found(text)
 
 
+def bitmap(tokens: str) -> list[Column]:
+    """The columns of ``BITMAP`` for an array of shingles."""
+    flip = "if(shiftright(t, 6) & 3 = {k}, shiftleft(1L, cast(t & 63 as int)), 0L)"
+    return [F.expr(f"aggregate({tokens}, 0L, (bits, t) -> bits ^ {flip.format(k=k)})").alias(name)
+            for k, name in enumerate(BITMAP)]
+
+
+def _few_differ(differing: list[str], percent: int) -> Column:
+    """Whether sides a and b can link, given expressions whose set bits stand for shingles that only one of them has."""
+    need = f"({percent} * (size_a + size_b) + {99 + percent}) div {100 + percent}"
+    return F.expr(" + ".join(f"bit_count({d})" for d in differing) + f" <= n_shared_a + n_shared_b - 2 * ({need})")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets link."""
     left = sets.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("tokens").alias("tokens_a"))
@@ -131,7 +147,7 @@ def similar_classes(docs: DataFrame, n: int = 5, percent: int = 75, id_column: s
     room = missing + 1 - (F.col("size") - F.size("found"))
     sets = checkpointed(whole.select("id", "size").join(ordered, "id").where(room > 0).select(
         "id", "size", F.col("found.token").alias("tokens"), room.cast("int").alias("room")))
-    prefix = sets.select("id", "size", F.slice("tokens", 1, F.col("room")).alias("prefix"), F.size("tokens").alias("n_shared"))
+    prefix = sets.select("id", "size", F.slice("tokens", 1, F.col("room")).alias("prefix"), F.size("tokens").alias("n_shared"), *bitmap("tokens"))
     return _clustered(rows, key, classes, sets, prefix, percent, rounds, id_column)
 
 
@@ -140,7 +156,8 @@ def _clustered(rows, key, classes, sets, prefix, percent, rounds, id_column) ->
     group = ["size", "n_shared", "print"]
     keyed = prefix.withColumn("print", F.xxhash64("prefix"))
     groups = checkpointed(keyed.groupBy(*group).agg(F.min("id").alias("group"), F.first("prefix").alias("prefix")))
-    members = checkpointed(keyed.select("id", *group).join(groups.select("group", *group), group).select("id", "group", "size"))
+    members = checkpointed(keyed.select("id", *group, *BITMAP).join(groups.select("group", *group), group)
+                           .select("id", "group", "size", "n_shared", *BITMAP))
     postings = checkpointed(groups.select("group", "size", "n_shared", F.posexplode("prefix").alias("at", "token")))
     clusters = members.select("id", F.col("id").alias("cluster"))
     fits = lambda a, b: (100 * F.least(a, b) >= percent * F.greatest(a, b))
@@ -167,22 +184,24 @@ def _clustered(rows, key, classes, sets, prefix, percent, rounds, id_column) ->
 
 
 def _pairs_left(members: DataFrame, postings: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of documents in different clusters whose groups pass the prefix, size and position filters."""
+    """All pairs (a, b) of documents in different clusters that pass the prefix, size, position and bitmap filters."""
     owned = checkpointed(members.join(clusters, "id"))
-    spread = owned.groupBy("group").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
+    # Of a group's bitmaps, the bits that all members have and those that any has.
+    masks = [f(b).alias(f"{name}_{b}") for b in BITMAP for name, f in (("all", F.bit_and), ("any", F.bit_or))]
+    spread = owned.groupBy("group").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"), *masks)
     open_ = postings.join(spread, "group")
     mixed = open_.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l < h").select("token")
     side = open_.join(mixed, "token", "left_semi")
-    a = side.select("token", *[F.col(c).alias(f"{c}_a") for c in ("group", "size", "n_shared", "at", "low", "high")])
-    b = side.select("token", *[F.col(c).alias(f"{c}_b") for c in ("group", "size", "n_shared", "at", "low", "high")])
+    a, b = (side.select("token", *[F.col(c).alias(f"{c}_{x}") for c in side.columns if c != "token"]) for x in "ab")
     need = F.expr(f"({percent} * (size_a + size_b) + {99 + percent}) div {100 + percent}")
     rest = F.least(F.col("n_shared_a") - F.col("at_a"), F.col("n_shared_b") - F.col("at_b"))
     apart = ~((F.col("low_a") == F.col("high_a")) & (F.col("low_b") == F.col("high_b")) & (F.col("low_a") == F.col("low_b")))
     near = (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    groups = a.join(b, "token").where((F.col("group_a") < F.col("group_b")) & apart & near & (rest >= need)).select(
+    few = _few_differ([f"(all_{m}_a & ~any_{m}_b) | (all_{m}_b & ~any_{m}_a)" for m in BITMAP], percent)
+    groups = a.join(b, "token").where((F.col("group_a") < F.col("group_b")) & apart & near & (rest >= need) & few).select(
         F.col("group_a"), F.col("group_b")).distinct()
     own = spread.where("low < high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
-    left = owned.select(F.col("group").alias("group_a"), F.col("id").alias("a"), F.col("cluster").alias("cluster_a"))
-    right = owned.select(F.col("group").alias("group_b"), F.col("id").alias("b"), F.col("cluster").alias("cluster_b"))
+    left, right = (owned.select(*[F.col(c).alias(f"{c}_{x}") for c in owned.columns]) for x in "ab")
+    few = _few_differ([f"{m}_a ^ {m}_b" for m in BITMAP], percent)
     return groups.unionByName(own).join(left, "group_a").join(right, "group_b").where(
-        "a <> b and cluster_a <> cluster_b").select("a", "b")
+        F.expr("id_a <> id_b and cluster_a <> cluster_b") & few).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
