@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pitchlake import schemas
 from pitchlake.plans import bronze, chat, extract, gold, marts, notebook, quality, refresh, reports, silver
 from pitchlake.sources import files, warehouse
-from pitchlake.sources.lake import Lake, default_work_dir
+from pitchlake.sources.lake import Lake, default_work_dir, observed
 from pitchlake.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -305,9 +305,15 @@ def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return Sources(spark, source_dir).web_pages
 
 
-def stats_tab_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Goal, assist and card lists of every match from its latest stats tab."""
-    return extract.stats_tab_events(_pages(spark, source_dir))
+def stats_tab_events(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Goal, assist and card lists of every match from its latest stats tab.
+
+    The stored table ``match_events`` also has ``skipped``, each match's number of malformed items.
+    """
+    lake = job_lake(spark, source_dir, "stats_tab_events", lake_root)
+    events = extract.stats_tab_events(_pages(spark, source_dir), with_skipped=True)
+    lake.write_table(events, "bronze", "match_events")
+    return lake.read("bronze", "match_events", events.schema).drop("skipped")
 
 
 def lineup_tab_players(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -351,7 +357,7 @@ def bronze_match_records(spark: SparkSession, source_dir: str, lake_root: str |
     pages_seen = Observation("bronze_match_pages")
     lake.write_weekly(extract.bronze_match_records(_pages(spark, source_dir), observation=pages_seen),
                       "bronze", "matches")
-    log.info("bronze match pages: %s", pages_seen.get)
+    log.info("bronze match pages: %s", observed(pages_seen))
     return lake.read("bronze", "matches", schemas.MATCH_RECORDS)
 
 
@@ -365,7 +371,9 @@ def bronze_player_info(spark: SparkSession, source_dir: str, lake_root: str | No
 def bronze_teams(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Bronze club table built from fetched club pages."""
     lake = job_lake(spark, source_dir, "bronze_teams", lake_root)
-    lake.write_table(extract.bronze_teams(_pages(spark, source_dir)), "bronze", "teams")
+    pages_seen = Observation("club_pages")
+    lake.write_table(extract.bronze_teams(_pages(spark, source_dir), observation=pages_seen), "bronze", "teams")
+    log.info("club pages without a name or link: %s", observed(pages_seen))
     return lake.read("bronze", "teams", schemas.TEAM_PROFILES)
 
 

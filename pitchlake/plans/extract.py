@@ -125,7 +125,8 @@ def match_parts(pages: DataFrame, kinds: list[str], parser: str = "match_rows",
     wanted = pages.where(conds).select(
         "url", "html", "week", "fetched_at", page_kind(F.col("url"), site).alias("kind"),
     )
-    parsed = parse_pages(wanted, parser, ["url", "week", "fetched_at", "kind"], arg="kind", many=True)
+    parsed = parse_pages(wanted, parser, ["url", "week", "fetched_at", "kind"], arg="kind", many=True,
+                         failed={"part": "none", "usable": False})
     if observation is not None:
         metrics = []
         for k in kinds:
@@ -268,16 +269,21 @@ def club_pages(pages: DataFrame, site: str = SITE) -> DataFrame:
     return cur.withColumn("team_id", path_segment_from_end(F.col("url"), 2))
 
 
-def bronze_teams(pages: DataFrame, site: str = SITE) -> DataFrame:
-    """The bronze club table; pages lacking a name or link give no row."""
-    return club_pages(pages, site).where(F.col("name").isNotNull() & F.col("link").isNotNull()).select(
-        "team_id", "name", "link", "est"
-    )
+def bronze_teams(pages: DataFrame, site: str = SITE, observation=None) -> DataFrame:
+    """The bronze club table; pages lacking a name or link give no row.
+
+    An ``Observation`` counts those pages as ``dropped``.
+    """
+    clubs = club_pages(pages, site)
+    complete = F.col("name").isNotNull() & F.col("link").isNotNull()
+    if observation is not None:
+        clubs = clubs.observe(observation, F.count_if(~complete).alias("dropped"))
+    return clubs.where(complete).select("team_id", "name", "link", "est")
 
 
 def html_select(pages: DataFrame) -> DataFrame:
     """Title, first heading and navigation link texts of every fetched page."""
-    return parse_pages(pages, "page_outline", ["url", "fetched_at"])
+    return parse_pages(pages, "page_outline", ["url", "fetched_at"], failed={})
 
 
 def page_reject_counts(pages: DataFrame, site: str = SITE) -> DataFrame:
@@ -285,7 +291,7 @@ def page_reject_counts(pages: DataFrame, site: str = SITE) -> DataFrame:
     kinds = with_kind(pages, site).select("kind", "html", is_blank(F.col("html")).alias("blank"))
     checked = parse_pages(
         kinds.where(~F.col("blank") & F.col("kind").isin(list(REQUIRED_ELEMENT))),
-        "page_check", ["kind"], arg="kind",
+        "page_check", ["kind"], arg="kind", failed={"usable": False},
     )
     unusable = checked.groupBy("kind").agg(F.count_if(~F.col("usable")).alias("unusable"))
     totals = kinds.groupBy("kind").agg(

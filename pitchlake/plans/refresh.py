@@ -174,7 +174,7 @@ def weekly_refresh(
     """Rebuild the requested weeks of the weekly tables, or the whole tables when ``weeks`` is None.
 
     With a ``run_id`` the run is resumable: each table's weeks are recorded
-    in the lake's commit log once written, and a rerun with the same id
+    in the lake's commit log as soon as it is written, and a rerun with the same id
     skips tables already committed for every requested week and redoes the
     rest. Returns (table_name, week, rows) for every table and week.
 
@@ -199,6 +199,15 @@ def weekly_refresh(
         dim_builds = dimension_builds(lake, src, dims)
     frames = weekly_frames(lake, src, weeks)
     results: dict[str, dict[int, int]] = {}
+
+    def write_and_commit(name: str, layer: str, table: str) -> dict[int, int]:
+        counts = lake.write_weekly(frames[name](), layer, table, weeks)
+        if run_id is not None:
+            lake.commit(run_id, name, counts)
+        if after_commit is not None:
+            after_commit(name)
+        return counts
+
     for level in (0, 1, 2):
         # Tables of one layer read only layers below it, so they are written concurrently.
         jobs = {name: build for name, build in dim_builds.items() if LAYER_LEVEL[name.split("_")[0]] == level}
@@ -208,17 +217,9 @@ def weekly_refresh(
             if weeks and set(weeks) <= set(done.get(name, {})):
                 results[name] = {w: done[name][w] for w in weeks}
                 continue
-            jobs[name] = (lambda f=frames[name], la=layer, t=table: lake.write_weekly(f(), la, t, weeks))
+            jobs[name] = (lambda n=name, la=layer, t=table: write_and_commit(n, la, t))
         written = run_concurrently(jobs)
-        new = {}
-        for name in [t[0] for t in wanted if t[0] in written]:
-            results[name] = written[name] if weeks is None else {w: written[name].get(w, 0) for w in weeks}
-            new[name] = results[name]
-        if run_id is not None and new:
-            lake.commit_many(run_id, new)
-        if after_commit is not None:
-            for name in new:
-                after_commit(name)
+        results.update({t[0]: written[t[0]] for t in wanted if t[0] in written})
     if dim_builds and run_id is not None:
         lake.commit(run_id, "dimensions", {0: 0})
     rows = [(name, w, n) for name, per_week in results.items() for w, n in sorted(per_week.items())]

@@ -12,13 +12,16 @@ week, and no single task writes a whole week. A requested week that now has no r
 cleared by overwriting its partition with an empty file, which Spark does
 itself; the library never deletes paths. After each table is written, a
 row per (table, week) is appended to the commit log ``<root>/_commits``,
-which lets an interrupted refresh skip what it already finished.
+which lets an interrupted refresh skip what it already finished. A week's new
+files are put in place once the whole write has succeeded, so a write that
+stops leaves every week as it was.
 """
 
 from __future__ import annotations
 
 import logging
 import tempfile
+import threading
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +58,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log_lock = threading.Lock()
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -79,7 +83,7 @@ class Lake:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance").write.mode("overwrite").parquet(
             self.path(layer, table)
         )
-        got = _metrics(obs)
+        got = observed(obs)
         rows = int(got["rows"]) if got is not None else self.read(layer, table, df.schema).count()
         log.info("wrote %s.%s: %d rows, columns %s", layer, table, rows, df.columns)
         return rows
@@ -106,7 +110,7 @@ class Lake:
             .partitionBy("week")
             .parquet(path)
         )
-        got = _metrics(obs)
+        got = observed(obs)
         if weeks is None:
             counts = self.week_counts(layer, table, df.schema)
         elif got is None:  # recount the input itself; the stored weeks may still be stale
@@ -147,9 +151,10 @@ class Lake:
     def commit_many(self, run_id: str, tables: dict[str, dict[int, int]]) -> None:
         """Record finished (table, week) pairs in one append to the commit log."""
         rows = [(run_id, t, int(w), int(n)) for t, counts in tables.items() for w, n in sorted(counts.items())]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_commits"
-        )
+        with self._log_lock:  # two appends to one folder at a time would remove each other's files
+            self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+                f"{self.root}/_commits"
+            )
 
     def committed(self, run_id: str) -> DataFrame:
         if not self._commits_exist():
@@ -168,7 +173,7 @@ class Lake:
         return p.getFileSystem(conf).exists(p)
 
 
-def _metrics(obs: Observation) -> dict | None:
+def observed(obs: Observation) -> dict | None:
     """Metrics observed on a write, or None when the optimizer removed the observed
     plan (an input known to be empty), in which case callers count what was stored."""
     try:

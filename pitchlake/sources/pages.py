@@ -137,15 +137,16 @@ def _ship_parsers() -> None:
 
 
 def parse_pages(pages: DataFrame, parser: str, keep: list[str], arg: str | None = None,
-                many: bool = False) -> DataFrame:
+                many: bool = False, failed: dict | None = None) -> DataFrame:
     """Run one extractor over every row: ``keep`` columns plus its output fields.
 
     With ``arg``, that column's value is passed to the extractor after the page.
     With ``many``, the extractor returns a list of rows per page (possibly
     empty) and each comes out with the page's ``keep`` columns.
 
-    A page whose extraction raises yields NULL outputs instead of failing
-    the task, so one bad page never fails the job.
+    A page whose extraction raises never fails the job. It gives the one row
+    ``failed`` or, without that, no row, so that an older good fetch of the
+    same page counts.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -176,9 +177,10 @@ def parse_pages(pages: DataFrame, parser: str, keep: list[str], arg: str | None
             for i, (page, extra) in enumerate(zip(pages_html, args)):
                 try:
                     got = extract(page, *extra)
+                    found = got if many else [got]
                 except Exception:
-                    got = [] if many else {}
-                for r in (got if many else [got]):
+                    found = [] if failed is None else [failed]
+                for r in found:
                     results.append(r)
                     source_rows.append(i)
             take = pa.array(source_rows, type=pa.int64())
