@@ -2,26 +2,27 @@
 
 Min-label propagation with pointer jumping: each round every node takes the
 smallest label among itself, its neighbours and its label's own label. A
-round is a few joins and one aggregation, all partitioned by node id, and
+round is two joins and one aggregation, all partitioned by node id, and
 the number of rounds grows with the graph's diameter only logarithmically
-thanks to the jump. Each round's labels are checkpointed to the session's
-checkpoint folder, which cuts the lineage so a lost executor never replays
-earlier rounds and the plan stays small.
+thanks to the jump. Each round's labels are written as a Parquet table in the
+session's shared folder: a lost executor never replays earlier rounds, the
+plan stays small, and the next round reads small labels in a few tasks.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.sources.lake import default_work_dir
+
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("connected_components needs spark.checkpoint.dir (a shared folder)")
-        sc.setCheckpointDir(configured)
+def _stored(df: DataFrame) -> DataFrame:
+    path = f"{default_work_dir(df.sparkSession)}/graph-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -32,15 +33,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     until no label changes; ``max_rounds`` only guards against a runaway
     job and raises rather than return unfinished labels.
     """
-    _ensure_checkpoint_dir(nodes)
-    e = (
+    e = _stored(
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint()
     )
-    labels = nodes.select("v", F.col("v").alias("label")).distinct().checkpoint()
+    labels = _stored(nodes.select("v", F.col("v").alias("label")).distinct())
     for _ in range(max_rounds):
         from_neighbours = e.join(labels, e["src"] == labels["v"]).select(
             e["dst"].alias("v"), labels["label"]
@@ -48,13 +47,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         jumped = labels.alias("a").join(labels.alias("b"), F.col("a.label") == F.col("b.v")).select(
             F.col("a.v").alias("v"), F.col("b.label").alias("label")
         )
-        new = (
-            labels.unionByName(from_neighbours).unionByName(jumped)
-            .groupBy("v").agg(F.min("label").alias("label"))
-            .checkpoint()
+        new = _stored(
+            labels.withColumn("old", F.col("label"))
+            .unionByName(from_neighbours.unionByName(jumped), allowMissingColumns=True)
+            .groupBy("v").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
-        changed = new.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label"))
-        labels = new
-        if changed.isEmpty():
+        labels = new.select("v", "label")
+        if new.where("label <> old").isEmpty():
             return labels
     raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
