@@ -1,7 +1,9 @@
 """From raw documents to training shards in five stages.
 
 Each stage takes the documents that its predecessor kept and returns the ones
-it keeps, with the same columns; the last one adds the shard and the slot.
+it keeps, with the same columns. Mixing adds each document's place in the mixed
+sequence; sharding deals the documents out by it and puts shard and slot in its
+stead.
 ``run`` writes every stage's result as Parquet in the folder that
 ``spark.checkpoint.dir`` names and reads it again for the next stage.
 """
@@ -17,6 +19,8 @@ from pitchlake.llm import decontamination, jaccard_join, mixing, sharding, toxic
 from pitchlake.llm.common import attach, read_table, shared_folder
 from pitchlake.llm.queries import TOXIC_FROM
 
+SHARDS = 16
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out the documents whose toxicity score reaches the limit."""
@@ -38,15 +42,19 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Stores the documents in an order that mixes their sources to the target weights."""
-    placed = mixing.mix_sources(docs).select("doc_id", F.struct("slot", "place").alias("_order"))
-    return attach(docs, placed, "doc_id").sort("_order").drop("_order")
+    """Adds ``mixed_place``, whose order mixes the sources to the target weights, and stores the documents in it.
+
+    A block has as many rows as there are shards, so that each shard gets one row of it.
+    """
+    placed = mixing.mix_sources(docs, block_rows=SHARDS)
+    place = (F.col("slot") * SHARDS + F.col("place")).alias("mixed_place")
+    return attach(docs, placed.select("doc_id", place), "doc_id").sort("mixed_place")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds the shard and slot of each document."""
-    placed = sharding.assign_shards(docs, shards=16)
-    return attach(docs.drop("shard", "slot"), placed.select("doc_id", "shard", "slot"), "doc_id")
+    """Adds the shard and slot of each document; the slots of every shard follow the mixed sequence."""
+    placed = sharding.assign_shards(docs, SHARDS, id_column="mixed_place", order="mixed_place")
+    return docs.drop("shard", "slot").join(placed.select("mixed_place", "shard", "slot"), "mixed_place").drop("mixed_place")
 
 
 STAGES = [
