@@ -124,7 +124,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     confirmed clean (for calibration only) and unlabelled, those with the
     smallest hashes of their ids. The share of toxic texts comes from all of
     ``labels``; null labels are left out, and of several for one id the
-    highest counts.
+    highest counts. If fewer texts are unlabelled than confirmed toxic, or
+    none, a sample of all texts takes their place, used without its labels.
     """
     known = (labels.where(col(id_column).isNotNull() & col(toxic).isNotNull())
              .groupBy(col(id_column).alias("id")).agg(F.max(col(toxic)).cast("int").alias("kind")))
@@ -142,12 +143,15 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
 
     texts = docs.select(col(id_column).alias("id"), col(text).alias("text")).join(
         F.broadcast(chosen.distinct()), "id")  # 3 * max_texts rows at most
-    table = texts.select("kind", "id", indexes("text").alias("words")).toArrow().sort_by([("kind", "ascending"), ("id", "ascending")])
+    table = texts.select("kind", "id", F.xxhash64("id").alias("hash"), indexes("text").alias("words")).toArrow().sort_by([("kind", "ascending"), ("id", "ascending")])
     kind = table["kind"].to_numpy()
     words = table["words"].combine_chunks()
     rows = np.split(words.flatten().to_numpy(), np.cumsum(pc.list_value_length(words).to_numpy())[:-1]) if len(kind) else []
     by_kind = {k: [r for r, own in zip(rows, kind, strict=True) if own == k] for k in (1, 0, -1)}
-    return calibrated(fit(by_kind[1], by_kind[-1], prior), by_kind[1], by_kind[0])
+    unlabelled = by_kind[-1]
+    if len(unlabelled) < len(by_kind[1]):  # the smallest hashes of all texts are among those of each kind
+        unlabelled = [rows[i] for i in np.argsort(table["hash"].to_numpy(), kind="stable")[:max_texts]]
+    return calibrated(fit(by_kind[1], unlabelled, prior), by_kind[1], by_kind[0])
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:

@@ -127,16 +127,26 @@ def test_shards_hold_the_mixture(docs, none, texts):
     assert sharding.assign_shards(none, shards=4).count() == 0
 
 
-def test_toxicity_on_held_out_texts(spark):
+@pytest.fixture(scope="module")
+def rated(spark):
     rng = random.Random(2)
     plain = [f"w{i}" for i in range(300)]
     rows = []
     for i in range(1500):  # made-up words; "bad" ones stand for abuse
         toxic = i % 5 == 0
         rows.append((i, " ".join(rng.choices(plain, k=40) + (rng.choices(["badone", "badtwo", "badthree"], k=2) if toxic else [])), int(toxic)))
-    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train(table.drop("toxic"), table.where("doc_id % 3 = 0").select("doc_id", "toxic"))
-    scored = table.where("doc_id % 3 > 0").withColumn("score", toxicity.toxicity_score(model, F.col("text"))).collect()
+    return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+
+
+def test_toxicity_on_held_out_texts(rated):
+    model = toxicity.train(rated.drop("toxic"), rated.where("doc_id % 3 = 0").select("doc_id", "toxic"))
+    scored = rated.where("doc_id % 3 > 0").withColumn("score", toxicity.toxicity_score(model, F.col("text"))).collect()
+    assert sum((r.score >= 0.7) == bool(r.toxic) for r in scored) >= 0.97 * len(scored)
+
+
+def test_toxicity_when_every_text_has_a_label(rated):
+    model = toxicity.train(rated.drop("toxic"), rated.select("doc_id", "toxic"))
+    scored = rated.withColumn("score", toxicity.toxicity_score(model, F.col("text"))).collect()
     assert sum((r.score >= 0.7) == bool(r.toxic) for r in scored) >= 0.97 * len(scored)
 
 
