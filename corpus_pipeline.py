@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm import decontamination, jaccard_join, mixing, sharding, toxicity
-from pitchlake.llm.common import attach, read_table, shared_folder
+from pitchlake.llm.common import checkpointed, read_table, shared_folder
 from pitchlake.llm.queries import TOXIC_FROM
 
 SHARDS = 16
@@ -28,17 +28,37 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.toxicity_score(model, F.col("text")) < TOXIC_FROM)
 
 
+def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, and the column that tells its rows apart.
+
+    That is the id, unless ids are null or repeated. Then it is ``_row``, a new
+    column that numbers the rows in the order of their ids, those without last.
+    """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs, "doc_id"
+    ordered = docs.sort(F.col("doc_id").asc_nulls_last(), "text")
+    return checkpointed(ordered.withColumn("_row", F.monotonically_increasing_id())), "_row"
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies, and only one row of each id."""
-    found = jaccard_join.similar_classes(docs)
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Documents without an id come after all others, and different texts that
+    share an id are documents of their own. Rows that repeat both id and text
+    count once.
+    """
+    docs, key = with_key(docs)
+    found = jaccard_join.similar_classes(docs, id_column=key)
+    kept = docs.join(found.where(F.col(key) == F.col("component_id")).select(key), key, "left_semi")
+    return kept if key == "doc_id" else kept.drop(key).dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out the documents that hold a 10-word passage of a benchmark item."""
-    found = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    docs, key = with_key(docs)
+    found = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"), id_column=key)
+    return docs.join(found.where("contaminated").select(key), key, "left_anti").drop("_row")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +66,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A block has as many rows as there are shards, so that each shard gets one row of it.
     """
-    placed = mixing.mix_sources(docs, block_rows=SHARDS)
+    docs, key = with_key(docs)
+    placed = mixing.mix_sources(docs, block_rows=SHARDS, id_column=key)
     place = (F.col("slot") * SHARDS + F.col("place")).alias("mixed_place")
-    return attach(docs, placed.select("doc_id", place), "doc_id").sort("mixed_place")
+    return docs.join(placed.select(key, place), key).drop("_row").sort("mixed_place")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,3 +24,21 @@ def test_each_shard_follows_the_target_weights(spark):
         for end in (35, 70, 140):  # all sources still have rows there
             part = Counter(s for _, s in own[:end])
             assert all(abs(part[s] - end * w / sum(weights.values())) <= 1 for s, w in weights.items())
+
+
+def test_null_and_shared_ids_lose_no_text(spark, tmp_path):
+    texts = {c: " ".join(f"{c}{i}" for i in range(40)) for c in "abcdef"}
+    rows = [(1, "a"), (2, "b"), (2, "a"), (2, "c"), (2, "c"), (None, "d"), (None, "e"), (None, "e"), (None, "b"), (3, "f")]
+    docs = spark.createDataFrame([(i, texts[c], "s") for i, c in rows] + [(4, "", "s"), (4, "", "s")], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    name = {t: c for c, t in texts.items()} | {"": ""}
+    found = lambda df: sorted((str(r.doc_id), name[r.text]) for r in df.collect())
+    first = [("1", "a"), ("2", "b"), ("2", "c"), ("3", "f"), ("4", ""), ("None", "d"), ("None", "e")]
+    assert kept.columns == docs.columns and found(kept) == first
+    # A benchmark item in one text leaves the others with the same id, or without one, in place.
+    spark.createDataFrame([(1, texts["c"]), (2, texts["e"])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, kept, str(tmp_path))
+    left = [x for x in first if x[1] not in ("c", "e")]
+    assert clean.columns == docs.columns and found(clean) == left
+    mixed = corpus_pipeline.shard(spark, corpus_pipeline.mix(spark, clean, ""), "")
+    assert found(mixed) == left
