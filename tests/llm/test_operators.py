@@ -115,6 +115,20 @@ def test_mixing_places_every_row(docs, none, texts):
     assert mixing.mix_sources(none).count() == 0
 
 
+@pytest.mark.parametrize("given", [False, True])
+def test_mixing_with_more_sources_than_the_driver_schedules(spark, given):
+    rows = {"big": 900, "mid": 400, None: 16} | {f"host{i}": 4 for i in range(40)}  # square roots: 30, 20, 4 and 40 times 2
+    weights = {s: int(n**0.5) for s, n in rows.items()} if given else None
+    sources = [s for s, n in rows.items() for _ in range(n)]
+    table = spark.createDataFrame(list(enumerate(sources)), "doc_id long, source string")
+    found = mixing.mix_sources(table, weights, block_rows=2, max_sources=10).collect()
+    assert sorted((r.doc_id, r.source) for r in found) == list(enumerate(sources))
+    assert len({(r.slot, r.place) for r in found}) == len(found)
+    first = [r.source for r in sorted(found, key=lambda r: (r.slot, r.place))][:134]  # as many rows as the weights add up to
+    assert abs(first.count("big") - 30) <= 2 and abs(first.count("mid") - 20) <= 2
+    assert {first.count(f"host{i}") for i in range(40)} <= {1, 2, 3}
+
+
 def test_shards_hold_the_mixture(docs, none, texts):
     rows = sharding.assign_shards(docs, shards=4).collect()
     assert sorted(r.doc_id for r in rows) == sorted(texts)
