@@ -38,8 +38,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
 
     The second table has ``row``, ``start`` (word, from 0), ``length``,
     ``items`` and ``exact``. With ``slack`` above 0 it also has the places
-    where the two rarest words of a passage are up to so many words nearer or
-    farther than in the passage, with ``exact`` false.
+    where the two rarest words of a passage are at most so many words nearer or
+    farther than in the passage but the words around differ, with ``exact`` false.
     """
     runs = checkpointed(passages(items, window, item_id, item_text))
     vocabulary = runs.select(F.explode("words").alias("word")).distinct()
@@ -61,36 +61,40 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     postings = index.where("around is not null").select("row", "position", "word", "near").join(anchors, "word")
     starts = postings.withColumn("start", F.col("position") - F.col("offset"))
     first = starts.where("rank = 1").select("row", "passage", "start", "position", "near")
-    second = starts.where("rank = 2").select("row", "passage", F.col("start").alias("start_2"))
+    # Each second word offers the starts within reach, so that no pairs of places are formed.
+    reach = F.explode(F.sequence(F.col("start") - slack, F.col("start") + slack))
+    second = starts.where("rank = 2").select("row", "passage", F.col("start").alias("own"), reach.alias("start")).groupBy(
+        "row", "passage", "start").agg(F.max(F.col("own") == F.col("start")).alias("agree"))
     single = first.join(runs.where(F.size("words") == 1).select("passage"), "passage", "left_semi")
-    agree = first.join(second.withColumnRenamed("start_2", "start"), ["row", "passage", "start"], "left_semi")
+    placed = first.join(second, ["row", "passage", "start"]).unionByName(single.withColumn("agree", F.lit(True)))
     begin = F.col("start") - F.greatest(F.col("position") - window + 1, F.lit(0)) + 1
     same = F.when((F.col("start") >= 0), F.slice("near", F.greatest(begin, F.lit(1)), F.size("words")) == F.col("words"))
-    found = agree.unionByName(single).join(runs, "passage").where(same).select(
-        "row", "start", F.size("words").alias("length"), "items", F.lit(True).alias("exact"))
-    if slack:
-        apart = F.abs(F.col("start") - F.col("start_2"))
-        close = first.join(second, ["row", "passage"]).where((apart > 0) & (apart <= slack)).join(runs, "passage").select(
-            "row", F.greatest("start", F.lit(0)).alias("start"), F.size("words").alias("length"), "items", F.lit(False).alias("exact"))
-        found = found.unionByName(close.distinct())
+    found = placed.join(runs, "passage").select(
+        "row", F.greatest("start", F.lit(0)).alias("start"), F.size("words").alias("length"), "items",
+        (F.col("agree") & F.coalesce(same, F.lit(False))).alias("exact"))
+    found = found if slack else found.where("exact")
     return index.where("coalesce(position, 0) = 0").drop("position", "word", "around", "near"), found
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = 10, id_column: str = "doc_id", text: str = "text",
+def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 0, id_column: str = "doc_id", text: str = "text",
                   item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Per row: its id, ``n_words``, ``n_hit`` (words inside passages), ``items`` (sorted ids) and ``contaminated``.
+    """Per row: its id, ``n_words``, ``n_hit`` (words inside passages), ``items`` (sorted ids), ``near_items`` and ``contaminated``.
 
+    ``near_items`` are the other items of which a passage is found only nearly,
+    as ``slack`` allows; they don't count as contamination.
     Null texts have no words; items without words match nothing; repeated rows
     are judged each. An empty benchmark finds nothing.
     """
     docs = docs.select(col(id_column).alias("id"), col(text).alias("text"))
-    rows, found = find_passages(docs, items, window, item_id=item_id, item_text=item_text)
+    rows, found = find_passages(docs, items, window, slack, item_id=item_id, item_text=item_text)
     # Passages that overlap or touch form spans; their lengths add up to the words hit.
     before = Window.partitionBy("row").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
-    new = F.greatest(end - F.greatest(F.coalesce(F.max(end).over(before), F.lit(0)), "start"), F.lit(0))
-    hits = found.withColumn("new", new).groupBy("row").agg(
-        F.sum("new").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    new = F.greatest(end - F.greatest(F.coalesce(F.max(F.when(F.col("exact"), end)).over(before), F.lit(0)), "start"), F.lit(0))
+    named = lambda which: F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(which, F.col("items"))))))
+    hits = found.withColumn("new", F.when(F.col("exact"), new)).groupBy("row").agg(
+        F.sum("new").alias("n_hit"), named(F.col("exact")).alias("items"), named(~F.col("exact")).alias("near"))
     return rows.join(hits, "row", "left").select(
         F.col("id").alias(id_column), F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"))
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce(F.array_except("near", "items"), F.array().cast("array<string>")).alias("near_items"), F.col("n_hit").isNotNull().alias("contaminated"))

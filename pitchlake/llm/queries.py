@@ -39,11 +39,12 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Words of each document inside 10-word passages of benchmark items, and a digest of the items found."""
+    """Words of each document inside 10-word passages of benchmark items, a digest of the items found, and how many are only near."""
     found = decontamination.contamination(
-        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), window=10)
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), window=10, slack=2)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
+                        F.size("near_items").cast("long").alias("n_near_items"))
 
 
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

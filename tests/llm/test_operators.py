@@ -82,10 +82,25 @@ def test_contamination(spark, docs, none, texts):
     found = decontamination.contamination(docs, table).withColumn("digest", F.sha2(F.array_join("items", ",").cast("binary"), 256))
     found = found.withColumn("n_items", F.size("items"))
     assert by_id(found, "n_words", "n_hit", "n_items", "digest") == brute.passages(texts, items)
+    exact = ("doc_id", "n_words", "n_hit", "items", "contaminated")
+    with_near = decontamination.contamination(docs, table, slack=2)
+    assert by_id(with_near, *exact) == by_id(found, *exact)
     assert decontamination.contamination(none, table).count() == 0
     assert decontamination.contamination(docs, table.limit(0)).where("contaminated").count() == 0
 
 
+def test_contamination_finds_changed_passages_nearby(spark):
+    common = [f"c{i}" for i in range(8)]
+    passage = ["rare", *common, "scarce"]
+    texts = [passage, [*passage[:4], "other", *passage[5:]], [*passage[:4], "more", *passage[4:]], [*passage[:4], *["far"] * 5, *passage[4:]],
+             common[::-1] * 9, ["rare"]]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(passage))], "item_id string, text string")
+    found = by_id(decontamination.contamination(table, items, slack=2), "n_hit", "items", "near_items", "contaminated")
+    clean, near = (0, [], [], False), (0, [], ["a"], False)
+    assert found == {0: (10, ["a"], [], True), 1: near, 2: near, 3: clean, 4: clean, 5: clean}
+
+
 def test_repetition_rules(docs, texts):
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     assert by_id(repetition.repetition_rules(docs), *columns) == {i: brute.repetition(t) for i, t in texts.items()}
