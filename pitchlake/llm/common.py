@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Text handled at once inside a task. Larger batches only cost memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 #: Most values (numbers or short strings) of a table that is sent to every executor.
 BROADCAST_VALUES = 4_000_000
 

@@ -40,11 +40,13 @@ BITMAP = ["bits_0", "bits_1", "bits_2", "bits_3"]
 def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     """For every text, the sorted hashes of its distinct shingles; a shorter text is one shingle."""
     w = split_words(column)
-    runs = sequence_hash(w.hash, n)
+    first, hashes = w.first, w.hash
+    del w  # a very long text's words take as much memory as the text
     out = []
-    for a, b in zip(w.first[:-1], w.first[1:], strict=True):
-        found = runs[a : b - n + 1] if b - a >= n else sequence_hash(w.hash[a:b], b - a) if b > a else runs[:0]
-        out.append(np.unique(found))
+    for a, b in zip(first[:-1], first[1:], strict=True):
+        found = sequence_hash(hashes[a:b], min(n, b - a)) if b > a else hashes[:0].copy()
+        found.sort()
+        out.append(found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found)
     return out
 
 
@@ -188,7 +190,9 @@ def _pairs_left(members: DataFrame, postings: DataFrame, clusters: DataFrame, pe
     owned = checkpointed(members.join(clusters, "id"))
     # Of a group's bitmaps, the bits that all members have and those that any has.
     masks = [f(b).alias(f"{name}_{b}") for b in BITMAP for name, f in (("all", F.bit_and), ("any", F.bit_or))]
-    spread = owned.groupBy("group").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"), *masks)
+    # A group's members have equal sizes, so the group tells whether they can share enough with each other.
+    enough = F.expr(f"n_shared >= (2 * {percent} * size + {99 + percent}) div {100 + percent}")
+    spread = owned.groupBy("group").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"), F.max(enough).alias("enough"), *masks)
     open_ = postings.join(spread, "group")
     mixed = open_.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l < h").select("token")
     side = open_.join(mixed, "token", "left_semi")
@@ -200,7 +204,7 @@ def _pairs_left(members: DataFrame, postings: DataFrame, clusters: DataFrame, pe
     few = _few_differ([f"(all_{m}_a & ~any_{m}_b) | (all_{m}_b & ~any_{m}_a)" for m in BITMAP], percent)
     groups = a.join(b, "token").where((F.col("group_a") < F.col("group_b")) & apart & near & (rest >= need) & few).select(
         F.col("group_a"), F.col("group_b")).distinct()
-    own = spread.where("low < high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
+    own = spread.where("low < high and enough").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
     left, right = (owned.select(*[F.col(c).alias(f"{c}_{x}") for c in owned.columns]) for x in "ab")
     few = _few_differ([f"{m}_a ^ {m}_b" for m in BITMAP], percent)
     return groups.unionByName(own).join(left, "group_a").join(right, "group_b").where(

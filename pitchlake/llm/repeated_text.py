@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.llm.common import checkpointed, col, slices
-from pitchlake.llm.words import P_INVERSE, mix, powers, range_hash, running_sums, text_bytes
+from pitchlake.llm.words import P_INVERSE, PART, mix, powers, range_hash, running_sums, text_bytes
 
 PIECE = 32
 
@@ -39,9 +39,24 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - done)], values[width - done :])
 
 
-def find_anchors(column: pa.Array, size: int) -> tuple[np.ndarray, ...]:
-    """Text number, byte position, hash, and hash of the surroundings of every anchor."""
+def find_anchors(column: pa.Array, size: int, part: int = PART) -> tuple[np.ndarray, ...]:
+    """Text number, byte position, hash, and hash of the surroundings of every anchor.
+
+    An anchor depends on fewer than ``size`` bytes at either side of it, so long texts are read
+    ``part`` bytes at a time with those around them.
+    """
     raw, bounds = text_bytes(column)
+    found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2]
+    for lo in range(0, len(raw), part):
+        a, b = max(lo - size, 0), min(lo + part + size, len(raw))
+        own, at, *hashes = _anchors_within(raw[a:b], np.clip(bounds, a, b) - a, size)
+        here = (at + a >= lo) & (at + a < lo + part)
+        found.append((own[here], at[here] + a - bounds[own[here]], *(h[here] for h in hashes)))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _anchors_within(raw: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The same for texts that all fit, with positions in ``raw``."""
     if len(raw) < size:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
     sums = running_sums(raw)
@@ -49,14 +64,14 @@ def find_anchors(column: pa.Array, size: int) -> tuple[np.ndarray, ...]:
     hashes = mix((sums[PIECE:] - sums[:-PIECE]) * powers(P_INVERSE, len(sums))[:n])
     width = size - PIECE + 1
     least = sliding(hashes, width, np.minimum)  # of the string that starts at each byte
-    text = np.repeat(np.arange(len(column)), np.diff(bounds))
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     least[text[: len(least)] != text[size - 1 :]] = 0  # not all in one text
     pad = np.zeros(width - 1, np.uint64)
     at = np.flatnonzero(sliding(np.concatenate([pad, least, pad]), width, np.maximum) == hashes)
     own = text[at]
     start, end = reach(at, bounds[own], bounds[own + 1], size)
     around = mix(range_hash(sums, start, end) + (at - start).astype(np.uint64))
-    return own, at - bounds[own], hashes[at], around
+    return own, at, hashes[at], around
 
 
 def reach(at: np.ndarray, first: np.ndarray, last: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.common import col, slices
-from pitchlake.llm.words import range_hash, running_sums, sequence_hash, split_words
+from pitchlake.llm.words import range_counts, range_hashes, sequence_hash, split_words
 
 #: Most of a text's word characters that repeated n-word sequences may cover, by n.
 NGRAM_LIMITS = {5: 0.25, 6: 0.24, 7: 0.23, 8: 0.22, 9: 0.21, 10: 0.20}
@@ -55,13 +55,11 @@ def repeats(hashes: np.ndarray, first_too: bool = False) -> np.ndarray:
 def measure(column: pa.Array) -> list[tuple]:
     """The fields of ``FIELDS`` for every text."""
     w = split_words(column, lower=False)
-    starts_char = (w.raw & 0xC0) != 0x80  # each code point has one byte that isn't a continuation
-    chars_to = np.concatenate([[0], np.cumsum(starts_char)])
-    word_chars = chars_to[w.end] - chars_to[w.start]
+    starts_char = (np.arange(256) & 0xC0) != 0x80  # each code point has one byte that isn't a continuation
+    word_chars = range_counts(w.raw, starts_char, w.start, w.end)
     symbol = np.zeros(256, dtype=bool)
     symbol[list(SYMBOLS)] = True
-    symbols_to = np.concatenate([[0], np.cumsum(symbol[w.raw])])
-    sums = running_sums(w.raw)
+    symbols = range_counts(w.raw, symbol, w.bounds[:-1], w.bounds[1:])
     breaks = np.flatnonzero(w.raw == 10)
     out = []
     for i in range(len(column)):
@@ -73,7 +71,7 @@ def measure(column: pa.Array) -> list[tuple]:
         line_start, line_end = np.concatenate([[lo], inner + 1]), np.concatenate([inner, [hi]])
         words_before = np.searchsorted(w.start, np.stack([line_start, line_end]))
         full = words_before[1] > words_before[0]
-        again = repeats(range_hash(sums, line_start[full], line_end[full]))
+        again = repeats(range_hashes(w.raw, line_start[full], line_end[full]))
         chars_before = np.concatenate([[0], np.cumsum(sizes)])
         spans = words_before[:, full][:, again] - a
         in_lines = int((chars_before[spans[1]] - chars_before[spans[0]]).sum())
@@ -81,7 +79,7 @@ def measure(column: pa.Array) -> list[tuple]:
         n_repeat = int(covered(n, windows, 3).sum()) if n else 0
         shares = [int(sizes[covered(n, repeats(sequence_hash(hashes, k)), k)].sum()) / total if total else 0.0
                   for k in NGRAM_LIMITS]
-        n_symbols = int(symbols_to[hi] - symbols_to[lo])
+        n_symbols = int(symbols[i])
         line_share = in_lines / total if total else 0.0
         failed = n < MIN_WORDS or 100 * n_repeat > 50 * n
         kept = (not failed and line_share <= LINE_LIMIT and n_symbols <= SYMBOL_LIMIT * n
