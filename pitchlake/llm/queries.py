@@ -13,13 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm import (
-    decontamination, jaccard_join, line_dedup, mixing, repeated_text, repetition, sharding, token_counts, toxicity, url_filter)
+    centroids, decontamination, filter_audit, jaccard_join, line_dedup, mixing, packing, repeated_text, repetition, sharding,
+    token_counts, toxicity, url_filter)
 from pitchlake.llm.common import read_table
 
 #: Verdicts for addresses whose host and start of the path are known.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 #: Scores from which a text counts as toxic.
 TOXIC_FROM = 0.7
+#: Conditions under which a text fails a quality filter, by the filter's letter.
+QUALITY_FILTERS = {
+    "A": "size(words) < 100",  # short
+    "B": "100 * size(array_distinct(words)) < 80 * size(words)",  # few different words
+    "C": "100 * regexp_count(text, '[A-Z]') > 10 * length(text)",  # many capitals
+    "D": "text rlike '[#$%&*|]'",  # symbols
+}
+#: The id that ends a document inside a packed sequence.
+END_OF_DOCUMENT = 1
 
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,3 +91,21 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     placed = sharding.assign_shards(read_table(spark, source_dir, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order in which they can run."""
+    docs, labels = (read_table(spark, source_dir, t) for t in ("documents", "labels"))
+    return filter_audit.filter_audit(docs, labels, QUALITY_FILTERS, repeats="E")
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for each embedding, after three rounds."""
+    return centroids.centroid_clusters(read_table(spark, source_dir, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(read_table(spark, source_dir, "documents"), tokenizer, END_OF_DOCUMENT, size=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
