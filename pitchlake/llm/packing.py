@@ -10,9 +10,10 @@ padding.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +25,49 @@ from pitchlake.llm.common import col, slices
 
 #: Bytes of text in a group, about.
 GROUP_BYTES = 8 << 20
-#: A space between two characters other than white space always starts a token of a byte-level vocabulary.
-SAFE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-#: Most parts of texts whose tokens a worker keeps for the next batch.
-KNOWN_PARTS = 1 << 18
+#: How byte-level vocabularies part a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def letters() -> dict[str, int]:
+    """The letter that stands for each byte in the file of a byte-level vocabulary: visible ones for themselves, the rest from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
-    from tokenizers import Tokenizer
+def _encoder(path: str) -> Callable[[str], list[int]]:
+    """The ids of a text by the tokenizer file at ``path``, without added special tokens.
 
-    return Tokenizer.from_file(path), {}
+    Byte-level files whose merges are in the order of their ids mean the same to
+    tiktoken, which takes a fifth of the time.
+    """
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    model, added = spec["model"], spec["added_tokens"]
+    merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model.get("merges", [])]
+    ids = [model["vocab"][m] for m in merged]
+    words = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    plain = ids and ids == sorted(ids) and not any([spec["normalizer"], spec["truncation"], *(model.get(k) for k in (
+        "ignore_merges", "dropout", "continuing_subword_prefix", "end_of_word_suffix"))]) and words.items() <= (spec["pre_tokenizer"] or {}).items()
+    if plain and not any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip")):
+        import tiktoken
+
+        special = {t["content"]: t["id"] for t in added}
+        byte = letters()
+        ranks = {bytes(map(byte.__getitem__, piece)): i for piece, i in model["vocab"].items() if piece not in special}
+        encoding = tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        return partial(encoding.encode, allowed_special="all")
+    from tokenizers import Tokenizer
 
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
-def token_ids(texts: list[str | None], path: str) -> list[bytes]:
-    """The ids of each text as unsigned 32-bit numbers, by the byte-level tokenizer at ``path``; a null text has none.
 
-    Texts are cut at safe spaces, and each distinct part is encoded once.
-    """
-    tokenizer, known = _tokenizer(path)
-    parts = [SAFE_SPACE.split(t) if t else [] for t in texts]
-    new = list({p for own in parts for p in own if p not in known})
-    if len(known) + len(new) > KNOWN_PARTS:
-        known.clear()
-        new = list({p for own in parts for p in own})
-    for part, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-        known[part] = np.array(found.ids, "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, own)) for own in parts]
+def token_ids(text: str | None, path: str) -> bytes:
+    """The ids of a text as unsigned 32-bit numbers; a null text has none."""
+    return np.array(_encoder(path)(text) if text else [], "<u4").tobytes()
 
 
 def first_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -115,10 +131,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, size: int = 2048,
                    group_bytes: int = GROUP_BYTES, seed: int = 0) -> DataFrame:
     """Per piece of a document: its place in the document and in a sequence, and its ``ids`` (unsigned 32-bit, little-endian).
 
-    A document is the ids that the byte-level tokenizer file ``tokenizer``
-    gives, without added special tokens, and then ``end``. ``start`` counts the
-    document's ids before the piece, ``offset`` those before it in its sequence,
-    ``doc_tokens`` all of the document. Sequences have at most ``size`` ids, and
+    A document is the ids that the tokenizer file ``tokenizer`` gives, without
+    added special tokens, and then ``end``. ``start`` counts the document's ids
+    before the piece, ``offset`` those before it in its sequence, ``doc_tokens``
+    all of the document. Sequences have at most ``size`` ids, and
     only documents longer than that, or in the emptiest sequence of a group,
     are cut. Null and empty texts are ``end`` alone; repeated rows are packed each;
     an empty table gives no rows.
@@ -128,7 +144,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, size: int = 2048,
 
     @F.arrow_udf("binary")
     def tokens(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + stop for part in slices(texts) for ids in token_ids(part.to_pylist(), path)], pa.binary())
+        return pa.array([token_ids(text, path) + stop for part in slices(texts) for text in part.to_pylist()], pa.binary())
 
     def packed(key: tuple, table: pa.Table) -> pa.Table:
         lengths = pc.binary_length(table["tokens"]).to_numpy() // 4

@@ -138,3 +138,15 @@ def test_packed_documents_round_trip(spark, group_bytes):
         full = [full[0] + ends, full[1] + (ends if ends.bit_count() == 1 else size)]
     assert full[0] >= (0.9 if group_bytes == 3000 else 0.98) * full[1]
     assert packing.pack_documents(table.limit(0), path, end=1).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_the_tokenizer(name):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    tokenizer = Tokenizer.from_file(path)
+    rng = random.Random(7)
+    pieces = [*" \n\t\r\x1c\x85\xa0'sdlve19.,éß日<|>#", "　", "é", "<|endoftext|>"]
+    for text in ["".join(rng.choices(pieces, k=rng.randint(1, 40))) for _ in range(2000)] + ["a" * 5_000, " " * 5_000 + "x"]:
+        assert packing.token_ids(text, path) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
