@@ -12,11 +12,14 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pitchlake import schemas
-from pitchlake.plans import bronze, chat, extract, gold, marts, notebook, quality, refresh, reports, silver
+from pitchlake.plans import (
+    bronze, chat, credits, extract, faults, forecast, gold, history, marts, notebook, quality, refresh, reports, silver, subjects)
+from pitchlake.operators.union import concat_batches
 from pitchlake.sources import files, warehouse
 from pitchlake.sources.lake import Lake, default_work_dir, observed
 from pitchlake.sources.tables import Sources
@@ -178,15 +181,42 @@ def player_statistics(spark: SparkSession, source_dir: str, lake_root: str | Non
     return lake.read("marts", "statistic_player", schemas.PLAYER_STATISTICS)
 
 
+def build_marts(lake: Lake) -> dict[str, DataFrame]:
+    """Both marts from the gold tables stored in ``lake``, replacing earlier ones; no other layer is read."""
+    g = refresh.gold_tables(lake)
+    refresh.run_concurrently({
+        "league_table": lambda: lake.write_table(marts.league_table(g["match_score"], g["team_info"]), "marts", "league_table"),
+        "statistic_player": lambda: lake.write_table(marts.player_statistics(g["goals_assists"], g["cards"]), "marts", "statistic_player"),
+    })
+    return {"league_table": lake.read("marts", "league_table", schemas.LEAGUE_TABLE),
+            "statistic_player": lake.read("marts", "statistic_player", schemas.PLAYER_STATISTICS)}
+
+
+def pages_to_marts(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The whole season from fetched pages: all lake layers, then both marts; returns the league table.
+
+    Every layer is built from the stored one below it. ``reports/page_rejects``
+    counts blank and unusable pages by kind, ``reports/rows_written`` the rows
+    of each weekly table and week. Matches without a week form a week of their own.
+    """
+    lake = job_lake(spark, source_dir, "pages_to_marts", lake_root)
+    pages = _pages(spark, source_dir)
+    found = SimpleNamespace(
+        match_records=extract.bronze_match_records(pages), player_listings=extract.bronze_player_info(pages),
+        team_profiles=extract.bronze_teams(pages), stadium_rows=Sources(spark, source_dir).stadium_rows)
+    rejects = extract.page_reject_counts(pages)
+    lake.write_table(rejects, "reports", "page_rejects")
+    lake.write_table(refresh.weekly_refresh(spark, found, lake), "reports", "rows_written")
+    return build_marts(lake)["league_table"].orderBy(*marts.table_order())
+
+
 # -- reports over the marts, computed straight from the source tables ----------------
 
 def _statistics(src: Sources) -> DataFrame:
     """The player statistics, not stored."""
     current = _current(src, ["week", "goals", "assists", "yellow_cards", "red_cards"])
     players = silver.player_info(src.player_listings)
-    return marts.player_statistics(
-        gold.goals_assists(silver.goals_assists(current), players), gold.cards(silver.cards(current), players)
-    )
+    return marts.statistics_by_surname(silver.goals_assists(current), silver.cards(current), players)
 
 
 def _match_scores(src: Sources) -> DataFrame:
@@ -401,6 +431,19 @@ def chat_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
     return chat.chat_prompts(Sources(spark, source_dir).chat_turns)
 
 
+# -- stored squads ------------------------------------------------------------------------
+
+def append_squads(spark: SparkSession, path: str, batches: list[DataFrame]) -> DataFrame:
+    """Adds newly scraped squads to the player CSV at ``path``; returns the whole CSV.
+
+    Batches are stacked by column name, whatever their column order. Files already stored are not touched.
+    """
+    rows = concat_batches(batches)
+    if rows is not None:
+        files.append_csv(rows.select(*schemas.SQUAD_ROWS.fieldNames()), path)
+    return files.read_csv_parts(spark, path, schemas.SQUAD_ROWS)
+
+
 # -- refresh runs ---------------------------------------------------------------------
 
 def weekly_refresh(spark: SparkSession, source_dir: str, lake_root: str | None = None,
@@ -527,15 +570,8 @@ def query_marts(spark: SparkSession, source_dir: str, sql: str = SCORERS_WITH_CL
                 args: dict | None = None, lake_root: str | None = None) -> DataFrame:
     """Caller-written SQL over the two marts, registered as ``league_table`` and ``statistic_player``."""
     lake = _weekly(spark, source_dir, lake_root, "query_marts", list(refresh.WEEKLY_NAMES), ["gold_team_info"])
-    g = refresh.gold_tables(lake)
-    lake.write_table(marts.league_table(g["match_score"], g["team_info"]), "marts", "league_table")
-    lake.write_table(marts.player_statistics(g["goals_assists"], g["cards"]), "marts", "statistic_player")
     return marts.query_marts(
-        spark, sql,
-        {
-            "league_table": lake.read("marts", "league_table", schemas.LEAGUE_TABLE),
-            "statistic_player": lake.read("marts", "statistic_player", schemas.PLAYER_STATISTICS),
-        },
+        spark, sql, build_marts(lake),
         {"min_goals": 1} if args is None and sql is SCORERS_WITH_CLUB_SQL else args,
     )
 
@@ -566,3 +602,44 @@ def referee_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def venue_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Matches and attendance figures per venue, from match information tabs."""
     return extract.venue_attendance(_pages(spark, source_dir))
+
+
+# -- credits, history, forecasts and faults of match records ----------------------------
+
+def resolve_event_players(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Every goal, assist and card with the lineup player it names; unresolved ones also go to a table of their own."""
+    lake = job_lake(spark, source_dir, "resolve_event_players", lake_root)
+    src = Sources(spark, source_dir)
+    current = _current(src, ["week", *credits.EVENT_KINDS, "startings", "subs"])
+    events = credits.resolve_event_players(current, src.player_listings)
+    lake.write_table(events, "gold", "event_players")
+    found = lake.read("gold", "event_players", events.schema)
+    unresolved = lake.write_table(found.where("player_id is null"), "gold", "unresolved_events")
+    log.info("events without a single player: %d", unresolved)
+    return found
+
+
+def match_history(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Every version of each match with the time in which it was current, stored as ``match_history``."""
+    lake = job_lake(spark, source_dir, "match_history", lake_root)
+    versions = history.match_history(Sources(spark, source_dir).match_records)
+    lake.write_table(versions, "bronze", "match_history")
+    return lake.read("bronze", "match_history", versions.schema)
+
+
+def fixture_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected goals and outcome chances of every match still to be played."""
+    return forecast.fixture_forecast(_current(Sources(spark, source_dir), ["week", "home", "away", "score"]))
+
+
+def match_record_faults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current match records that contradict themselves or the club and player lists."""
+    src = Sources(spark, source_dir)
+    current = _current(src, ["week", "home", "away", "score", "goals", "startings", "subs", "motm"])
+    return faults.match_record_faults(current, src.team_profiles, src.player_listings)
+
+
+def chat_question_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clubs and players that each chat question names."""
+    src = Sources(spark, source_dir)
+    return subjects.question_subjects(src.chat_turns, src.team_profiles, src.player_listings)

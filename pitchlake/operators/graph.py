@@ -11,18 +11,10 @@ plan stays small, and the next round reads small labels in a few tasks.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.sources.lake import default_work_dir
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    path = f"{default_work_dir(df.sparkSession)}/graph-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from pitchlake.sources.lake import stored
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -33,13 +25,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     until no label changes; ``max_rounds`` only guards against a runaway
     job and raises rather than return unfinished labels.
     """
-    e = _stored(
+    e = stored(
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
-    labels = _stored(nodes.select("v", F.col("v").alias("label")).distinct())
+    labels = stored(nodes.select("v", F.col("v").alias("label")).distinct())
     for _ in range(max_rounds):
         from_neighbours = e.join(labels, e["src"] == labels["v"]).select(
             e["dst"].alias("v"), labels["label"]
@@ -47,7 +39,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         jumped = labels.alias("a").join(labels.alias("b"), F.col("a.label") == F.col("b.v")).select(
             F.col("a.v").alias("v"), F.col("b.label").alias("label")
         )
-        new = _stored(
+        new = stored(
             labels.withColumn("old", F.col("label"))
             .unionByName(from_neighbours.unionByName(jumped), allowMissingColumns=True)
             .groupBy("v").agg(F.min("label").alias("label"), F.max("old").alias("old"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import schemas
 from pitchlake.operators.dedupe import latest
+from pitchlake.sources.lake import in_weeks, week_order
 
 
 def merge_match_scrapes(match_records: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -72,14 +73,15 @@ def match_changes(lake, batch: DataFrame, layer: str = "bronze", table: str = "m
     changes = upsert_changes(stored, batch)
     incoming = latest(batch, ["id"], "scraped_at").select(*schemas.MATCH_RECORDS.fieldNames())
     summary = {r["change"]: int(r["n"]) for r in changes.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
-    changed = changes.where(F.col("change") != F.lit("unchanged")).select("id", "old_week").checkpoint()
+    changed = changes.where(F.col("change") != F.lit("unchanged")).checkpoint()
     week_rows = (
         changed.join(incoming.select("id", "week"), "id")
-        .select(F.explode(F.array_compact(F.array("old_week", "week"))).alias("w")).distinct().collect()
+        .select(F.explode(F.when(F.col("change") == F.lit("replaced"), F.array("old_week", "week")).otherwise(F.array("week"))).alias("w"))
+        .distinct().collect()
     )  # at most one row per week reaches the driver
-    weeks = sorted(int(r["w"]) for r in week_rows)
+    weeks = sorted((r["w"] for r in week_rows), key=week_order)
     kept = lake.read(layer, table, schemas.MATCH_RECORDS, weeks).join(changed, "id", "left_anti")
-    rows = kept.unionByName(incoming.join(changed, "id", "left_semi").where(F.col("week").isin(weeks)))
+    rows = kept.unionByName(incoming.join(changed, "id", "left_semi").where(in_weeks(weeks)))
     return rows, {k: summary.get(k, 0) for k in ["inserted", "replaced", "unchanged"]} | {"weeks": weeks}
 
 

@@ -153,6 +153,22 @@ def player_statistics(gold_goals_assists: DataFrame, gold_cards: DataFrame) -> D
     )
 
 
+def statistics_by_surname(silver_goals_assists: DataFrame, silver_cards: DataFrame, silver_players: DataFrame) -> DataFrame:
+    """The player statistics from silver events, counted per surname before they meet the players.
+
+    Every player of a surname is credited with all its events, so their number
+    is enough: no event is paired with a player, however common the surname.
+    """
+    players = silver_players.withColumnRenamed("last_name", "player_last_name").groupBy(*ATTRS).agg(F.count(F.lit(1)).alias("_listings"))
+
+    def totals(events: DataFrame, one: str, zero: str) -> DataFrame:
+        per_name = events.groupBy("last_name").agg(F.count_if(F.col("cate") == 1).alias(one), F.count_if(F.col("cate") == 0).alias(zero))
+        return players.join(per_name, players["player_last_name"] == per_name["last_name"]).select(
+            *ATTRS, *[(F.col(c) * F.col("_listings")).alias(c) for c in (one, zero)])
+
+    return _join_totals(totals(silver_goals_assists, "goals", "assists"), totals(silver_cards, "yellow_cards", "red_cards"))
+
+
 def _join_totals(goals: DataFrame, cards: DataFrame) -> DataFrame:
     g = goals.alias("g")
     c = cards.alias("c")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake import schemas
 from pitchlake.plans import bronze, gold, silver
-from pitchlake.sources.lake import Lake
+from pitchlake.sources.lake import Lake, week_order
 from pitchlake.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -184,7 +184,7 @@ def weekly_refresh(
     """
     if weeks is None and run_id is not None:
         raise ValueError("a resumable run needs its weeks")
-    weeks = None if weeks is None else sorted(set(weeks))
+    weeks = None if weeks is None else sorted(set(weeks), key=week_order)
     wanted = [t for t in WEEKLY_TABLES if tables is None or t[0] in tables]
     done: dict[str, dict[int, int]] = {}
     if run_id is not None:
@@ -222,7 +222,7 @@ def weekly_refresh(
         results.update({t[0]: written[t[0]] for t in wanted if t[0] in written})
     if dim_builds and run_id is not None:
         lake.commit(run_id, "dimensions", {0: 0})
-    rows = [(name, w, n) for name, per_week in results.items() for w, n in sorted(per_week.items())]
+    rows = [(name, w, n) for name, per_week in results.items() for w, n in sorted(per_week.items(), key=lambda x: week_order(x[0]))]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 

@@ -91,6 +91,8 @@ PLAYER_STATISTICS = ddl_schema(
     "yellow_cards bigint, red_cards bigint"
 )
 
+SQUAD_ROWS = ddl_schema("team_id string, name string, club string, position string, nation string, img_url string")
+
 # -- notebook exports ----------------------------------------------------------------
 
 FIXTURE_LIST = ddl_schema(

@@ -22,8 +22,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import threading
+import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -52,6 +53,27 @@ def default_work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a Parquet table in the shared folder and read from there.
+
+    A lost executor never replays what led to it, and the plans that follow stay small.
+    """
+    path = f"{default_work_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_weeks(weeks: list[int | None]) -> Column:
+    """A filter for rows whose week is one of ``weeks``; None stands for rows without a week."""
+    found = F.col("week").isin([w for w in weeks if w is not None])
+    return found | F.col("week").isNull() if None in weeks else found
+
+
+def week_order(week: int | None) -> tuple[bool, int]:
+    """Sorts weeks by number, rows without one last."""
+    return week is None, week or 0
+
+
 class Lake:
     """Read and write the layered tables under one root."""
 
@@ -73,7 +95,7 @@ class Lake:
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(self.path(layer, table)).select(*schema.fieldNames())
         if weeks is not None:
-            df = df.where(F.col("week").isin(list(weeks)))
+            df = df.where(in_weeks(weeks))
         return df
 
     # -- writing ----------------------------------------------------------
@@ -96,12 +118,12 @@ class Lake:
         """
         path = self.path(layer, table)
         if weeks is not None:
-            weeks = sorted(set(weeks))
-            df = df.where(F.col("week").isin(weeks))
+            weeks = sorted(set(weeks), key=week_order)
+            df = df.where(in_weeks(weeks))
         obs = Observation(f"{layer}.{table}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         if weeks is not None:
-            metrics += [F.count_if(F.col("week") == F.lit(w)).alias(f"w{w}") for w in weeks]
+            metrics += [F.count_if(F.col("week").eqNullSafe(F.lit(w))).alias(f"w{w}") for w in weeks]
         (
             df.observe(obs, *metrics)
             .hint("rebalance", "week")
@@ -122,8 +144,9 @@ class Lake:
             data_cols = [c for c in df.columns if c != "week"]
             empty = self.spark.createDataFrame([], df.select(*data_cols).schema)
             for w in [w for w, n in counts.items() if n == 0]:
-                if self.path_exists(f"{path}/week={w}"):  # a week that had rows before
-                    empty.write.mode("overwrite").parquet(f"{path}/week={w}")
+                part = f"{path}/week={'__HIVE_DEFAULT_PARTITION__' if w is None else w}"
+                if self.path_exists(part):  # a week that had rows before
+                    empty.write.mode("overwrite").parquet(part)
         log.info("wrote %s.%s: %d rows; by week: %s", layer, table, sum(counts.values()), counts)
         return counts
 
@@ -150,7 +173,7 @@ class Lake:
 
     def commit_many(self, run_id: str, tables: dict[str, dict[int, int]]) -> None:
         """Record finished (table, week) pairs in one append to the commit log."""
-        rows = [(run_id, t, int(w), int(n)) for t, counts in tables.items() for w, n in sorted(counts.items())]
+        rows = [(run_id, t, w, int(n)) for t, counts in tables.items() for w, n in counts.items()]
         with self._log_lock:  # two appends to one folder at a time would remove each other's files
             self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
                 f"{self.root}/_commits"

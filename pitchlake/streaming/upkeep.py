@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from pitchlake import schemas
 from pitchlake.operators.dedupe import latest
 from pitchlake.plans import bronze, chat, extract, marts, refresh
-from pitchlake.sources.lake import Lake
+from pitchlake.sources.lake import Lake, in_weeks, week_order
 from pitchlake.sources.tables import Sources
 
 BUCKETS = 64
@@ -70,8 +70,8 @@ def planned(lake: Lake, checkpoint: str, epoch: int, schema: StructType, plan) -
 
 
 def distinct_numbers(df: DataFrame, column: str) -> list[int]:
-    """The distinct weeks or buckets of ``df``, few by nature, without NULL."""
-    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
+    """The distinct weeks or buckets of ``df``, few by nature; None stands for rows without one."""
+    return sorted((r[0] for r in df.select(column).distinct().collect()), key=week_order)
 
 
 # -- current match table --------------------------------------------------------------
@@ -192,10 +192,10 @@ def match_pages_stream(spark: SparkSession, lake: Lake, source: str, checkpoint:
             return
         lake.write_buckets(rows.withColumn("bucket", bucket_of("id")), "stream_state", "match_parts")
         if parts["week"]:
-            in_weeks = F.col("week").isin(parts["week"])
+            touched = in_weeks(parts["week"])
             state = lake.read("stream_state", "match_parts", PART_STATE)
-            ids = state.where(is_card & in_weeks).select("id")
-            rebuilt = extract.assemble_matches(state.join(ids, "id", "left_semi")).where(in_weeks)
+            ids = state.where(is_card & touched).select("id")
+            rebuilt = extract.assemble_matches(state.join(ids, "id", "left_semi")).where(touched)
             lake.write_weekly(rebuilt.checkpoint(), "bronze", "matches", parts["week"])
 
     run_to_end(stream_folder(spark, source, schemas.WEB_PAGES), apply, checkpoint)
