@@ -28,17 +28,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.toxicity_score(model, F.col("text")) < TOXIC_FROM)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it while ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs``, and the column that tells its rows apart.
 
-    That is the id, unless ids are null or repeated. Then it is ``_row``, a new
+    That is the id, unless ids are null or repeated. Then it is a new
     column that numbers the rows in the order of their ids, those without last.
     """
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if rows == ids:
         return docs, "doc_id"
     ordered = docs.sort(F.col("doc_id").asc_nulls_last(), "text")
-    return checkpointed(ordered.withColumn("_row", F.monotonically_increasing_id())), "_row"
+    key = free_name(docs, "_row")
+    return checkpointed(ordered.withColumn(key, F.monotonically_increasing_id())), key
+
+
+def without_key(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` without the column that ``with_key`` added, if it did."""
+    return docs if key == "doc_id" else docs.drop(key)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,24 +72,29 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Leaves out the documents that hold a 10-word passage of a benchmark item."""
     docs, key = with_key(docs)
     found = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"), id_column=key)
-    return docs.join(found.where("contaminated").select(key), key, "left_anti").drop("_row")
+    return without_key(docs.join(found.where("contaminated").select(key), key, "left_anti"), key)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds ``mixed_place``, whose order mixes the sources to the target weights, and stores the documents in it.
+    """Adds ``mixed_place`` as the last column, whose order mixes the sources to the target weights, and stores the documents in it.
 
     A block has as many rows as there are shards, so that each shard gets one row of it.
     """
     docs, key = with_key(docs)
     placed = mixing.mix_sources(docs, block_rows=SHARDS, id_column=key)
-    place = (F.col("slot") * SHARDS + F.col("place")).alias("mixed_place")
-    return docs.join(placed.select(key, place), key).drop("_row").sort("mixed_place")
+    name = free_name(docs, "mixed_place")
+    place = (F.col("slot") * SHARDS + F.col("place")).alias(name)
+    return without_key(docs.join(placed.select(key, place), key), key).sort(name)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds the shard and slot of each document; the slots of every shard follow the mixed sequence."""
-    placed = sharding.assign_shards(docs, SHARDS, id_column="mixed_place", order="mixed_place")
-    return docs.drop("shard", "slot").join(placed.select("mixed_place", "shard", "slot"), "mixed_place").drop("mixed_place")
+    """Adds the shard and slot of each document; the slots of every shard follow the mixed sequence.
+
+    The last column of ``docs`` is the place in that sequence. Columns that are already named ``shard`` or ``slot`` are replaced.
+    """
+    place = docs.columns[-1]
+    placed = sharding.assign_shards(docs, SHARDS, id_column=place, order=place)
+    return docs.drop("shard", "slot").join(placed.select(place, "shard", "slot"), place).drop(place)
 
 
 STAGES = [

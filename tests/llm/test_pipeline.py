@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline on small tables made up for the tests."""
 
+import random
 from collections import Counter
 
 import corpus_pipeline
@@ -42,3 +43,26 @@ def test_null_and_shared_ids_lose_no_text(spark, tmp_path):
     assert clean.columns == docs.columns and found(clean) == left
     mixed = corpus_pipeline.shard(spark, corpus_pipeline.mix(spark, clean, ""), "")
     assert found(mixed) == left
+
+
+def test_columns_with_the_names_of_added_ones_stay(spark):
+    rows = [(i // 2, f"text {i}", "ab"[i % 2], i, i, -1) for i in range(40)]  # ids occur twice
+    docs = spark.createDataFrame(rows, SCHEMA + ", mixed_place int, _row int, slot int")
+    found = corpus_pipeline.shard(spark, corpus_pipeline.mix(spark, docs, ""), "")
+    assert sorted(found.columns) == sorted([*docs.columns, "shard"])
+    assert sorted((r.doc_id, r.text, r.mixed_place, r._row) for r in found.collect()) == sorted((i, t, m, n) for i, t, _, m, n, _ in rows)
+    assert sorted((r.shard, r.slot) for r in found.collect()) == [(i, s) for i in range(16) for s in range(3 if i < 8 else 2)]
+
+
+def test_the_whole_pipeline(spark, tmp_path):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(900)]
+    text = lambda *more: " ".join(rng.choices(words, k=50) + list(more))
+    texts = [text() for _ in range(1200)] + [text("badone", "badtwo") for _ in range(300)]  # made-up words stand for abuse
+    texts += [texts[3] + " more", None, ""]
+    spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in enumerate(texts)], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 1, int(i >= 1200)) for i in range(0, 1500, 3)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("b", texts[5])], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert found == set(range(1200)) - {5} | {1501, 1502}
