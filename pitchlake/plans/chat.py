@@ -20,10 +20,10 @@ def chat_prompts(turns: DataFrame, chunk: int = 64) -> DataFrame:
     The prompt text of a conversation of n turns is inherently quadratic in
     n, so a very long conversation must not be built by one task. Turns are
     cut into chunks of ``chunk`` consecutive turn numbers: each chunk's lines
-    are joined once, a running window over the (n / chunk) chunk blocks of a
-    conversation gives the text before each chunk, and the prompts are then
-    assembled per (conversation, chunk), spreading a long conversation over
-    many tasks. No pairs of turns are ever formed.
+    are joined once and sent to the later chunks of the conversation, which
+    join what they get. Everything but the numbers of a conversation's chunks
+    is dealt out by (conversation, chunk), so a long conversation is spread
+    over many tasks. No pairs of turns are ever formed.
     """
     t = turns.distinct().select(
         "conv_id", "turn", "role", F.coalesce(F.col("text"), F.lit("")).alias("text"),
@@ -32,10 +32,15 @@ def chat_prompts(turns: DataFrame, chunk: int = 64) -> DataFrame:
     blocks = t.groupBy("conv_id", "chunk").agg(
         F.array_join(F.array_sort(F.collect_list(F.struct("turn", "line"))).getField("line"), "\n").alias("block")
     )
-    earlier = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.collect_list("block").over(earlier)
-    prefixes = blocks.select(
-        "conv_id", "chunk", F.when(F.size(before) > 0, F.array_join(before, "\n")).alias("before")
+    keys = blocks.select("conv_id", "chunk")
+    chunks = keys.groupBy("conv_id").agg(F.collect_list("chunk").alias("chunks"))
+    later = keys.join(chunks, "conv_id").select(
+        "conv_id", "chunk", F.explode(F.filter("chunks", lambda c: c > F.col("chunk"))).alias("later")
+    )
+    prefixes = blocks.join(later, ["conv_id", "chunk"]).select(
+        "conv_id", F.col("later").alias("chunk"), F.struct(F.col("chunk").alias("at"), "block").alias("part")
+    ).groupBy("conv_id", "chunk").agg(
+        F.array_join(F.array_sort(F.collect_list("part")).getField("block"), "\n").alias("before")
     )
     upto = Window.partitionBy("conv_id", "chunk").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     within = t.select(
