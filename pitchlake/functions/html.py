@@ -69,14 +69,13 @@ class Node:
             self._by_tag = index
         return self._by_tag.get(tag, ())
 
-    def find_all(self, tag=None, cls=None, attrs=None, class_exact=None, class_regex=None):
-        return [n for n in self._candidates(tag) if _matches(n, tag, cls, attrs, class_exact, class_regex)]
+    def find_all(self, tag=None, **rules) -> list["Node"]:
+        """All descendants that match; see ``_matches`` for the rules."""
+        return [n for n in self._candidates(tag) if _matches(n, tag, **rules)]
 
-    def find(self, tag=None, cls=None, attrs=None, class_exact=None, class_regex=None):
-        for n in self._candidates(tag):
-            if _matches(n, tag, cls, attrs, class_exact, class_regex):
-                return n
-        return None
+    def find(self, tag=None, **rules) -> "Node | None":
+        """The first descendant that matches."""
+        return next((n for n in self._candidates(tag) if _matches(n, tag, **rules)), None)
 
     def text(self) -> str:
         parts: list[str] = []
@@ -91,16 +90,18 @@ class Node:
                 stack.extend(reversed(item.children))
         return "".join(parts)
 
-    def closest(self, tag=None, cls=None, attrs=None):
+    def closest(self, tag=None, **rules) -> "Node | None":
+        """The nearest ancestor that matches."""
         p = self.parent
         while p is not None:
-            if _matches(p, tag, cls, attrs, None, None):
+            if _matches(p, tag, **rules):
                 return p
             p = p.parent
         return None
 
 
-def _matches(node: Node, tag, cls, attrs, class_exact, class_regex) -> bool:
+def _matches(node: Node, tag=None, cls=None, attrs=None, class_exact=None, class_regex=None, inside=None, having=None) -> bool:
+    """Whether an element has this tag, class and attributes, an ancestor like ``inside`` and a descendant like ``having``."""
     if tag is not None and node.tag != tag:
         return False
     if cls is not None and cls not in node.classes():
@@ -115,7 +116,9 @@ def _matches(node: Node, tag, cls, attrs, class_exact, class_regex) -> bool:
         for k, v in attrs.items():
             if node.attrs.get(k) != v:
                 return False
-    return True
+    if inside is not None and node.closest(**inside) is None:
+        return False
+    return having is None or node.find(**having) is not None
 
 
 class _TreeBuilder(HTMLParser):
@@ -166,10 +169,3 @@ def parse(html: str | None) -> Node:
             pass
     return builder.root
 
-
-def split_last_space(label: str) -> tuple[str, str] | None:
-    """Split a ``name minute`` label at its last space; None without a space."""
-    parts = label.rsplit(" ", 1)
-    if len(parts) != 2:
-        return None
-    return parts[0], parts[1]

@@ -6,31 +6,40 @@ with the right columns, and no job ever depends on schema inference.
 
 from __future__ import annotations
 
-from pitchlake.functions.ddl import schema as ddl_schema
+from pyspark.sql.types import (
+    ArrayType, DataType, DoubleType, IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampType,
+)
 
-EVENT = "struct<minute:string,name:string>"
-EVENTS = f"array<{EVENT}>"
+STRING, INT, BIGINT, DOUBLE, TIMESTAMP = StringType(), IntegerType(), LongType(), DoubleType(), TimestampType()
+STRINGS, TEXT_MAP = ArrayType(STRING), MapType(STRING, STRING)
 
-MATCH_RECORDS = ddl_schema(
-    "id string, date string, home string, away string, score string, "
-    f"goals {EVENTS}, assists {EVENTS}, yellow_cards {EVENTS}, red_cards {EVENTS}, "
-    "startings array<string>, subs array<string>, motm string, week int, scraped_at timestamp"
-)
 
-PLAYER_LISTINGS = ddl_schema(
-    "team_id string, player_id string, name string, club string, position string, "
-    "nation string, img_url string, scraped_at timestamp"
-)
+def columns(**types: DataType) -> StructType:
+    """A schema of nullable columns."""
+    return StructType([StructField(name, kind) for name, kind in types.items()])
+
 
-TEAM_PROFILES = ddl_schema("team_id string, name string, link string, est string")
+def strings(names: str) -> dict[str, DataType]:
+    """String columns of these names, separated by spaces."""
+    return dict.fromkeys(names.split(), STRING)
 
-STADIUM_ROWS = ddl_schema(
-    "team_id bigint, stadium string, capacity double, image_link string, location string"
+
+EVENTS = ArrayType(columns(minute=STRING, name=STRING))
+
+MATCH_RECORDS = columns(
+    **strings("id date home away score"), goals=EVENTS, assists=EVENTS, yellow_cards=EVENTS, red_cards=EVENTS,
+    startings=STRINGS, subs=STRINGS, motm=STRING, week=INT, scraped_at=TIMESTAMP,
 )
 
-WEB_PAGES = ddl_schema("url string, html string, week int, fetched_at timestamp")
+PLAYER_LISTINGS = columns(**strings("team_id player_id name club position nation img_url"), scraped_at=TIMESTAMP)
+
+TEAM_PROFILES = columns(**strings("team_id name link est"))
 
-CHAT_TURNS = ddl_schema("conv_id bigint, turn bigint, role string, text string")
+STADIUM_ROWS = columns(team_id=BIGINT, stadium=STRING, capacity=DOUBLE, image_link=STRING, location=STRING)
+
+WEB_PAGES = columns(url=STRING, html=STRING, week=INT, fetched_at=TIMESTAMP)
+
+CHAT_TURNS = columns(conv_id=BIGINT, turn=BIGINT, role=STRING, text=STRING)
 
 SOURCES = {
     "match_records": MATCH_RECORDS,
@@ -47,67 +56,47 @@ BRONZE_TEAMS = TEAM_PROFILES
 BRONZE_STADIUMS = STADIUM_ROWS
 BRONZE_PLAYERS = PLAYER_LISTINGS
 
-SILVER_GOALS_ASSISTS = ddl_schema(
-    "match_id string, goal_minute string, last_name string, cate int, week int"
-)
-SILVER_CARDS = ddl_schema(
-    "match_id string, card_minute string, last_name string, cate int, week int"
-)
-APPEARANCE = ddl_schema(
-    "player_id string, match_id string, flag int, team_id string, name string, club string, "
-    "position string, nation string, img_url string, week int"
+SILVER_GOALS_ASSISTS = columns(**strings("match_id goal_minute last_name"), cate=INT, week=INT)
+SILVER_CARDS = columns(**strings("match_id card_minute last_name"), cate=INT, week=INT)
+APPEARANCE = columns(
+    player_id=STRING, match_id=STRING, flag=INT, **strings("team_id name club position nation img_url"), week=INT,
 )
-PLAYER_INFO = ddl_schema(
-    "team_id string, player_id string, name string, club string, position string, "
-    "nation string, img_url string, scraped_at timestamp, first_name string, last_name string"
+PLAYER_INFO = columns(
+    **strings("team_id player_id name club position nation img_url"), scraped_at=TIMESTAMP, first_name=STRING, last_name=STRING,
 )
-MATCH_SCORE = ddl_schema(
-    "match_id string, home_name string, away_name string, home_score int, away_score int, "
-    "name string, club string, nation string, position string, week int"
+MATCH_SCORE = columns(
+    **strings("match_id home_name away_name"), home_score=INT, away_score=INT,
+    **strings("name club nation position"), week=INT,
 )
-TEAM_INFO = ddl_schema(
-    "team_id bigint, stadium string, capacity double, image_link string, location string, "
-    "name string, link string, est string"
+TEAM_INFO = columns(
+    team_id=BIGINT, stadium=STRING, capacity=DOUBLE, **strings("image_link location name link est"),
 )
-GOLD_GOALS_ASSISTS = ddl_schema(
-    "player_id string, first_name string, player_last_name string, club string, "
-    "position string, nation string, img_url string, match_id string, goal_minute string, "
-    "category int, week int"
+GOLD_GOALS_ASSISTS = columns(
+    **strings("player_id first_name player_last_name club position nation img_url match_id goal_minute"),
+    category=INT, week=INT,
 )
-GOLD_CARDS = ddl_schema(
-    "player_id string, first_name string, player_last_name string, club string, "
-    "position string, nation string, img_url string, match_id string, minute string, "
-    "category int, week int"
+GOLD_CARDS = columns(
+    **strings("player_id first_name player_last_name club position nation img_url match_id minute"),
+    category=INT, week=INT,
 )
 
-LEAGUE_TABLE = ddl_schema(
-    "team string, played bigint, won bigint, drawn bigint, lost bigint, gs bigint, ga bigint, "
-    "gd bigint, points bigint, stadium string, capacity double, location string, link string, "
-    "est string"
+LEAGUE_TABLE = columns(
+    team=STRING, played=BIGINT, won=BIGINT, drawn=BIGINT, lost=BIGINT, gs=BIGINT, ga=BIGINT, gd=BIGINT,
+    points=BIGINT, stadium=STRING, capacity=DOUBLE, **strings("location link est"),
 )
-PLAYER_STATISTICS = ddl_schema(
-    "player_id string, first_name string, player_last_name string, club string, "
-    "position string, nation string, link_img_player string, goals bigint, assists bigint, "
-    "yellow_cards bigint, red_cards bigint"
+PLAYER_STATISTICS = columns(
+    **strings("player_id first_name player_last_name club position nation link_img_player"), goals=BIGINT,
+    assists=BIGINT, yellow_cards=BIGINT, red_cards=BIGINT,
 )
 
-SQUAD_ROWS = ddl_schema("team_id string, name string, club string, position string, nation string, img_url string")
+SQUAD_ROWS = columns(**strings("team_id name club position nation img_url"))
 
 # -- notebook exports ----------------------------------------------------------------
 
-FIXTURE_LIST = ddl_schema(
-    "id string, date string, home string, away string, score string, link string, week int"
-)
-PLAYER_BIOS = ddl_schema(
-    "player_id string, name string, club string, position string, nation string, img_url string, "
-    "dob string, preferred_foot string, number string"
-)
-_PLAYER = "struct<id:string,img:string>"
-_SIDE = (
-    "struct<name:string,goals:array<string>,assists:array<string>,yellow_cards:array<string>,"
-    f"starting:array<{_PLAYER}>,subs:array<{_PLAYER}>>"
-)
-NOTEBOOK_MATCH = ddl_schema(
-    f"match_id string, home {_SIDE}, away {_SIDE}, home_stats map<string,string>, "
-    "away_stats map<string,string>, details map<string,string>, motm string"
+FIXTURE_LIST = columns(**strings("id date home away score link"), week=INT)
+PLAYER_BIOS = columns(**strings("player_id name club position nation img_url dob preferred_foot number"))
+PLAYERS = ArrayType(columns(id=STRING, img=STRING))
+SIDE = columns(name=STRING, goals=STRINGS, assists=STRINGS, yellow_cards=STRINGS, starting=PLAYERS, subs=PLAYERS)
+NOTEBOOK_MATCH = columns(
+    match_id=STRING, home=SIDE, away=SIDE, home_stats=TEXT_MAP, away_stats=TEXT_MAP, details=TEXT_MAP, motm=STRING,
 )

@@ -28,11 +28,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from pitchlake.functions.ddl import schema as ddl_schema
+from pitchlake.schemas import BIGINT, INT, STRING, columns
 
 log = logging.getLogger(__name__)
 
-COMMIT_SCHEMA = ddl_schema("run_id string, table_name string, week int, rows bigint")
+COMMIT_SCHEMA = columns(run_id=STRING, table_name=STRING, week=INT, rows=BIGINT)
 
 
 def default_work_dir(spark: SparkSession) -> str:

@@ -2,13 +2,13 @@
 
 ``web_pages(url, html, week, fetched_at)`` holds raw fetches. Page kinds are
 told apart by URL with JVM-side expressions, so filters on kind run before
-any Python. Parsing is one ``mapInArrow`` pass per page kind; the tree
-builder and the extractors are shipped to the Python workers by value, and
-every parser output has a declared Spark schema.
+any Python. One ``mapInArrow`` pass picks the elements that
+``page_elements.PAGES`` names; all else is left to DataFrame functions.
 
 At scale the HTML column is by far the widest, so the jobs parse first (a
 narrow, per-partition step) and only then shuffle the small extracted rows
-to pick the latest fetch per page; the HTML itself is never shuffled.
+to pick the latest fetch per page. HTML is shuffled only where an input has
+fewer partitions than the cluster has cores (``spread``).
 """
 
 from __future__ import annotations
@@ -16,63 +16,14 @@ from __future__ import annotations
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from pitchlake.functions.ddl import schema as ddl_schema
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 from pitchlake.functions import html as html_module
-from pitchlake.functions import page_parsers
+from pitchlake.functions import page_elements
+from pitchlake.functions.page_elements import PAGES, Field
 
 SITE = "https://www.footy-data.test"
 
-EVENT = "struct<minute:string,name:string>"
-SRC_ARRAYS = "array<array<string>>"
-
-# Output schema of each extractor in ``page_parsers`` (fields it returns).
-PARSER_SCHEMAS = {
-    "fixture_cards": (
-        "cards array<struct<href:string,date:string,home_src:string,away_src:string,"
-        "score:string,home_short:string,away_short:string>>, usable boolean"
-    ),
-    "stats_events": (
-        f"goals array<{EVENT}>, assists array<{EVENT}>, yellow_cards array<{EVENT}>, "
-        f"red_cards array<{EVENT}>, skipped int, "
-        "home_goal_texts array<string>, away_goal_texts array<string>, "
-        "home_assist_texts array<string>, away_assist_texts array<string>, "
-        "home_yellow_texts array<string>, away_yellow_texts array<string>, "
-        "team_stats array<struct<stat:string,home_value:string,away_value:string>>, "
-        "usable boolean"
-    ),
-    "lineup_players": f"starting_blocks {SRC_ARRAYS}, sub_blocks {SRC_ARRAYS}, usable boolean",
-    "recap_motm": "motm_src string, motm_name string, usable boolean",
-    "recap_headshot": "motm_src string, usable boolean",
-    "match_details": "details array<struct<detail:string,value:string>>, usable boolean",
-    "squad_rows": (
-        "rows array<struct<name:string,club:string,position:string,nation:string,"
-        "img_src:string,profile_href:string>>, usable boolean"
-    ),
-    "club_profile": "name string, link string, est string, stadium string, usable boolean",
-    "player_profile": "number string, preferred_foot string, dob string, usable boolean",
-    "page_outline": "title string, h1 string, nav_links array<string>",
-    "page_check": "usable boolean",
-    "notebook_rows": (
-        "part string, href string, date string, home_src string, away_src string, score string, "
-        "home_short string, away_short string, "
-        "home_goal_texts array<string>, away_goal_texts array<string>, "
-        "home_assist_texts array<string>, away_assist_texts array<string>, "
-        "home_yellow_texts array<string>, away_yellow_texts array<string>, "
-        "team_stats array<struct<stat:string,home_value:string,away_value:string>>, "
-        f"starting_blocks {SRC_ARRAYS}, sub_blocks {SRC_ARRAYS}, motm_src string, "
-        "details array<struct<detail:string,value:string>>, usable boolean"
-    ),
-    "match_rows": (
-        "part string, href string, date string, home_src string, away_src string, score string, "
-        f"goals array<{EVENT}>, assists array<{EVENT}>, yellow_cards array<{EVENT}>, "
-        f"red_cards array<{EVENT}>, starting_blocks {SRC_ARRAYS}, sub_blocks {SRC_ARRAYS}, motm_src string, "
-        "details array<struct<detail:string,value:string>>, usable boolean"
-    ),
-}
-
 MATCH_TABS = {"stats": "stats", "lineups": "lineups", "recap": "recap", "match+info": "match_info"}
 
 
@@ -131,71 +82,57 @@ def pages_of_kind(pages: DataFrame, kind: str, site: str = SITE, non_blank: bool
     return out
 
 
-def _ship_parsers() -> None:
-    cloudpickle.register_pickle_by_value(html_module)
-    cloudpickle.register_pickle_by_value(page_parsers)
+def elements_type(kind: str) -> StructType:
+    """The type of the values picked from a page of ``kind``."""
+
+    def of(field: Field) -> DataType:
+        return ArrayType(StringType()) if field.every else StringType()
 
+    return StructType([
+        StructField(name, of(what) if isinstance(what, Field)
+                    else ArrayType(StructType([StructField(f, of(field)) for f, field in what.fields.items()])))
+        for name, what in PAGES[kind].items()
+    ])
 
-def parse_pages(pages: DataFrame, parser: str, keep: list[str], arg: str | None = None,
-                many: bool = False, failed: dict | None = None) -> DataFrame:
-    """Run one extractor over every row: ``keep`` columns plus its output fields.
 
-    With ``arg``, that column's value is passed to the extractor after the page.
-    With ``many``, the extractor returns a list of rows per page (possibly
-    empty) and each comes out with the page's ``keep`` columns.
+def page_elements_of(pages: DataFrame, kinds: list[str], keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of every page, ``usable``, and a struct of its elements for each of ``kinds``.
 
-    A page whose extraction raises never fails the job. It gives the one row
-    ``failed`` or, without that, no row, so that an older good fetch of the
-    same page counts.
+    ``pages`` has a column ``kind``; structs of other kinds are NULL. ``usable``
+    tells whether the page holds what its kind needs. A page that cannot be
+    read never fails the job: it has no elements and is not usable.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    parsed_schema = ddl_schema(PARSER_SCHEMAS[parser])
-    in_schema = pages.select(*keep).schema
-    out_schema = StructType(list(in_schema.fields) + list(parsed_schema.fields))
+    out_schema = StructType([*pages.select(*keep).schema.fields, StructField("usable", BooleanType()),
+                             *[StructField(k, elements_type(k)) for k in kinds]])
     arrow_schema = to_arrow_schema(out_schema)
-    out_fields = [f.name for f in parsed_schema.fields]
-    _ship_parsers()
-    extract = getattr(page_parsers, parser)
+    cloudpickle.register_pickle_by_value(html_module)
+    cloudpickle.register_pickle_by_value(page_elements)
+    elements = page_elements.elements
 
-    def slices(batches, rows=256):
-        # Parse trees and extracted rows live only for a slice of pages at a time.
-        for batch in batches:
-            for start in range(0, batch.num_rows, rows):
-                yield batch.slice(start, rows)
+    def read(page, kind):
+        try:
+            return elements(page, kind, kind in kinds)
+        except Exception:
+            return None, False
 
-    def run(batches):
+    def run(batches, rows=256):
         import pyarrow as pa
 
-        for batch in slices(batches):
-            pages_html = batch.column(batch.schema.get_field_index("html")).to_pylist()
-            if arg is None:
-                args = [()] * len(pages_html)
-            else:
-                args = [(a,) for a in batch.column(batch.schema.get_field_index("_arg")).to_pylist()]
-            results, source_rows = [], []
-            for i, (page, extra) in enumerate(zip(pages_html, args)):
-                try:
-                    got = extract(page, *extra)
-                    found = got if many else [got]
-                except Exception:
-                    found = [] if failed is None else [failed]
-                for r in found:
-                    results.append(r)
-                    source_rows.append(i)
-            take = pa.array(source_rows, type=pa.int64())
-            columns = []
-            for name in keep:
-                col = batch.column(batch.schema.get_field_index(name)).take(take)
-                columns.append(col.cast(arrow_schema.field(name).type))
-            for name in out_fields:
-                columns.append(
-                    pa.array([r.get(name) for r in results], type=arrow_schema.field(name).type)
-                )
-            yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
-
-    inputs = pages.select(*keep, "html", *([] if arg is None else [F.col(arg).alias("_arg")]))
-    return spread(inputs).mapInArrow(run, out_schema)
+        for whole in batches:
+            for start in range(0, whole.num_rows, rows):  # the trees of few pages at a time
+                batch = whole.slice(start, rows)
+                page_kinds = batch.column("_kind").to_pylist()
+                found = [read(page, kind) for page, kind in zip(batch.column("_html").to_pylist(), page_kinds, strict=True)]
+                columns = [batch.column(c).cast(arrow_schema.field(c).type) for c in keep]
+                columns.append(pa.array([usable for _, usable in found], pa.bool_()))
+                for k in kinds:
+                    own = [values if kind == k else None for (values, _), kind in zip(found, page_kinds, strict=True)]
+                    columns.append(pa.array(own, arrow_schema.field(k).type))
+                yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+
+    return spread(pages.select(*keep, F.col("html").alias("_html"), F.col("kind").alias("_kind"))).mapInArrow(run, out_schema)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -209,4 +146,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-

@@ -19,16 +19,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from pitchlake import schemas
 from pitchlake.operators.dedupe import latest
 from pitchlake.plans import bronze, chat, extract, marts, refresh
+from pitchlake.schemas import BIGINT, EVENTS, INT, STRING, STRINGS, TIMESTAMP, columns, strings
 from pitchlake.sources.lake import Lake, in_weeks, week_order
 from pitchlake.sources.tables import Sources
 
 BUCKETS = 64
-PARTS = schemas.ddl_schema("kind string, number int")
+PARTS = columns(kind=STRING, number=INT)
 
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -93,13 +94,12 @@ def current_matches_stream(spark: SparkSession, lake: Lake, source: str, checkpo
     run_to_end(stream_folder(spark, source, schemas.MATCH_RECORDS), apply, checkpoint)
 
 
-TEAM_WEEK = schemas.ddl_schema(
-    "team string, week int, played bigint, won bigint, drawn bigint, lost bigint, gs bigint, ga bigint"
+TEAM_WEEK = columns(
+    team=STRING, week=INT, played=BIGINT, won=BIGINT, drawn=BIGINT, lost=BIGINT, gs=BIGINT, ga=BIGINT,
 )
-_ATTRS = "player_id string, first_name string, player_last_name string, club string, position string, " \
-    "nation string, img_url string, week int"
-GOAL_WEEK = schemas.ddl_schema(_ATTRS + ", goals bigint, assists bigint")
-CARD_WEEK = schemas.ddl_schema(_ATTRS + ", yellow_cards bigint, red_cards bigint")
+PLAYER_WEEK = {**strings("player_id first_name player_last_name club position nation img_url"), "week": INT}
+GOAL_WEEK = columns(**PLAYER_WEEK, goals=BIGINT, assists=BIGINT)
+CARD_WEEK = columns(**PLAYER_WEEK, yellow_cards=BIGINT, red_cards=BIGINT)
 
 
 def league_table_stream(spark: SparkSession, src: Sources, lake: Lake, source: str, checkpoint: str) -> DataFrame:
@@ -156,11 +156,11 @@ def player_statistics_stream(spark: SparkSession, src: Sources, lake: Lake, sour
 
 # -- match table from fetched pages ---------------------------------------------------
 
-PART_STATE = schemas.ddl_schema(
-    "id string, part string, fetched_at timestamp, week int, href string, date string, home_src string, "
-    f"away_src string, score string, goals {schemas.EVENTS}, assists {schemas.EVENTS}, "
-    f"yellow_cards {schemas.EVENTS}, red_cards {schemas.EVENTS}, starting_blocks array<array<string>>, "
-    "sub_blocks array<array<string>>, motm_src string"
+PART_STATE = columns(
+    id=STRING, part=STRING, fetched_at=TIMESTAMP, week=INT,
+    **strings("href date home_src away_src score"), goals=EVENTS, assists=EVENTS,
+    yellow_cards=EVENTS, red_cards=EVENTS, starting_blocks=ArrayType(STRINGS),
+    sub_blocks=ArrayType(STRINGS), motm_src=STRING,
 )
 
 
@@ -178,7 +178,7 @@ def match_pages_stream(spark: SparkSession, lake: Lake, source: str, checkpoint:
 
     def apply(batch: DataFrame, epoch: int) -> None:
         def plan():
-            parts = extract.match_parts(batch, ["fixture_list", "stats", "lineups", "recap"], "match_rows")
+            parts = extract.match_parts(batch, ["fixture_list", "stats", "lineups", "recap"])
             newest = latest(parts.select(*cols), key, "fetched_at").withColumn("bucket", bucket_of("id")).checkpoint()
             buckets = distinct_numbers(newest, "bucket")
             stored = lake.read_buckets("stream_state", "match_parts", PART_STATE, buckets)
@@ -205,7 +205,7 @@ def match_pages_stream(spark: SparkSession, lake: Lake, source: str, checkpoint:
 # -- chat prompts ---------------------------------------------------------------------
 
 TURN_STATE = schemas.CHAT_TURNS
-PROMPTS = schemas.ddl_schema("conv_id bigint, turn bigint, prompt string")
+PROMPTS = columns(conv_id=BIGINT, turn=BIGINT, prompt=STRING)
 
 
 def chat_prompts_stream(spark: SparkSession, lake: Lake, source: str, checkpoint: str) -> DataFrame:

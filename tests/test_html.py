@@ -1,7 +1,13 @@
 """Extraction from hand-written pages; every page here is made up for the test."""
 
-from pitchlake.functions import page_parsers as pp
+import datetime as dt
+
+from pitchlake import schemas
 from pitchlake.functions.html import parse
+from pitchlake.functions.page_elements import elements
+from pitchlake.plans import extract
+
+SITE = "https://www.footy-data.test"
 
 FIXTURES_PAGE = """
 <div class="match-list__day-matches">
@@ -61,61 +67,79 @@ def test_broken_markup_never_fails():
     assert parse("").find("title") is None
 
 
+def found(page, kind):
+    return elements(page, kind)[0]
+
+
 def test_outline_of_blank_and_normal_pages():
-    assert pp.page_outline("") == {"title": None, "h1": None, "nav_links": []}
-    out = pp.page_outline("<title> T </title><nav><a>x</a><nav><a>y</a></nav></nav>")
+    assert found("", "outline") == {"title": None, "h1": None, "nav_links": []}
+    out = found("<title> T </title><a>outside</a><nav><a>x</a><nav><a>y</a></nav></nav>", "outline")
     assert out == {"title": "T", "h1": None, "nav_links": ["x", "y"]}
 
 
 def test_fixture_cards():
-    cards = pp.fixture_cards(FIXTURES_PAGE)["cards"]
+    cards = found(FIXTURES_PAGE, "fixture_list")["cards"]
     assert cards[0] == {
-        "href": "/en/match/101/alder-vs-birch", "date": "Sat 16 Aug", "home_src": "/badges/1.svg",
-        "away_src": "/badges/2.svg", "score": "2 - 1", "home_short": "Alder", "away_short": None,
+        "href": "/en/match/101/alder-vs-birch", "date": "Sat 16 Aug", "badges": ["/badges/1.svg", "/badges/2.svg"],
+        "score": "2 - 1", "short_names": ["Alder"],
     }
-    assert cards[1]["home_src"] is None and cards[1]["away_src"] is None and cards[1]["score"] is None
+    assert cards[1]["badges"] == ["/badges/3.svg"] and cards[1]["score"] is None
 
 
-def test_stats_events_skip_malformed_items():
-    out = pp.stats_events(STATS_PAGE)
-    assert out["goals"] == [{"minute": "12'", "name": "Silva"}]
-    assert out["assists"] == [{"minute": "12'", "name": "Rio"}]
-    assert out["yellow_cards"] == [{"minute": "30'", "name": "van Dam"}]
-    assert out["skipped"] == 2
-    assert out["team_stats"] == [{"stat": "Shots", "home_value": "6", "away_value": "2"}]
+def test_elements_of_the_stats_tab():
+    out = found(STATS_PAGE, "stats")
+    assert out["home_goals"] == [{"label": "Silva12'", "name": "Silva", "minute": "12'"}, {"label": "x13'", "name": None, "minute": "13'"}]
+    assert out["home_assists"] == [{"label": "Rio 12' (Assist)"}]
+    assert out["away_yellow_cards"] == [{"label": "van Dam 30'"}, {"label": "Broken"}]
+    assert (out["stat_names"], out["home_values"], out["away_values"]) == (["Shots", "Shots", "Corners"], ["5", "6"], ["1", "2"])
 
 
-def test_lineups_and_motm():
-    out = pp.lineup_players(LINEUPS_PAGE)
-    assert out["starting_blocks"] == [["/p/40x40/10.png"], ["/p/40x40/30.png"]]
-    assert out["sub_blocks"] == [["/p/40x40/21.png"]]
-    assert pp.recap_motm('<div data-testid="playerHeadshot"><img src="/p/9.png"></div>')["motm_src"] == "/p/9.png"
-    assert pp.recap_motm("<div></div>") == {"motm_src": None, "motm_name": None, "usable": False}
+def test_lineups_and_player_of_the_match():
+    out = found(LINEUPS_PAGE, "lineups")
+    assert out["formations"] == [{"players": ["/p/40x40/10.png", None]}, {"players": ["/p/40x40/30.png"]}]
+    assert out["squads"] == [{"players": ["/p/40x40/21.png"]}]
+    assert found('<div data-testid="playerHeadshot"><img src="/p/9.png"></div>', "recap")["motm_src"] == "/p/9.png"
+    assert found("<div></div>", "recap") == {"motm_src": None, "first_name": None, "last_name": None}
 
 
 def test_club_and_profile_pages():
-    club = pp.club_profile('<h1 class="club-profile-header__title">A &#39;B&#39;</h1>'
-                           '<div class="analytics-link"><a href="https://a.test/?x=1">s</a></div>'
-                           '<p class="club-profile-bio__metadata-value">1947</p>')
-    assert (club["name"], club["link"], club["est"], club["stadium"]) == ("A 'B'", "https://a.test/?x=1", "1947", None)
-    prof = pp.player_profile('<p class="player-profile-header__shirt-number">9</p>'
-                             '<p class="player-profile-bio__item-value">Left</p>')
-    assert (prof["number"], prof["preferred_foot"], prof["dob"]) == ("9", None, None)
+    club = found('<h1 class="club-profile-header__title">A &#39;B&#39;</h1>'
+                 '<div class="analytics-link"><a href="https://a.test/?x=1">s</a></div>'
+                 '<p class="club-profile-bio__metadata-value">1947</p>', "club")
+    assert club == {"name": "A 'B'", "link": "https://a.test/?x=1", "facts": ["1947"]}
+    profile = found('<p class="player-profile-header__shirt-number">9</p>'
+                    '<p class="player-profile-bio__item-value">Left</p>', "profile")
+    assert profile == {"number": "9", "facts": ["Left"]}
 
 
-def test_spark_extraction_of_rendered_pages(spark):
-    import datetime as dt
+def match_pages(spark, *tabs):
+    t = dt.datetime(2025, 8, 16)
+    return spark.createDataFrame([(f"{SITE}/en/match/7/a-vs-b?tab={tab}", html, None, t) for tab, html in tabs], schemas.WEB_PAGES)
 
-    from pitchlake.plans import extract
-    from pitchlake import schemas
 
+def test_labels_are_split_and_malformed_items_counted(spark):
+    odd = STATS_PAGE + """<ul data-testid="awayTeamGoals"><li>
+      <span data-testid="scoreboardEventAssists">\u00a0De la\u2003Cruz 90' +2 (Assist) \u00a0</span>
+      <span data-testid="scoreboardEventAssists">(Assist)</span></li></ul>"""
+    (row,) = extract.stats_tab_events(match_pages(spark, ("stats", odd)), with_skipped=True).collect()
+    assert [tuple(g) for g in row.goals] == [("12'", "Silva")]
+    assert [tuple(a) for a in row.assists] == [("12'", "Rio"), ("+2", "De la\u2003Cruz 90'")]
+    assert [tuple(c) for c in row.yellow_cards] == [("30'", "van Dam")] and row.red_cards == []
+    assert row.skipped == 3  # a goal without a name, and an assist and a card without a minute
+
+
+def test_a_repeated_statistic_keeps_its_last_pair(spark):
+    rows = extract.extract_team_stats(match_pages(spark, ("stats", STATS_PAGE))).collect()
+    assert [tuple(r) for r in rows] == [("7", "Shots", "6", "2")]
+
+
+def test_spark_extraction_of_rendered_pages(spark):
     t = dt.datetime(2025, 8, 16)
-    site = "https://www.footy-data.test"
     pages = spark.createDataFrame([
-        (f"{site}/en/matches", FIXTURES_PAGE, 1, t),
-        (f"{site}/en/match/101/alder-vs-birch?tab=stats", STATS_PAGE, None, t),
-        (f"{site}/en/match/101/alder-vs-birch?tab=stats", "", None, t + dt.timedelta(days=1)),
-        (f"{site}/en/match/101/alder-vs-birch?tab=lineups", LINEUPS_PAGE, None, t),
+        (f"{SITE}/en/matches", FIXTURES_PAGE, 1, t),
+        (f"{SITE}/en/match/101/alder-vs-birch?tab=stats", STATS_PAGE, None, t),
+        (f"{SITE}/en/match/101/alder-vs-birch?tab=stats", "", None, t + dt.timedelta(days=1)),
+        (f"{SITE}/en/match/101/alder-vs-birch?tab=lineups", LINEUPS_PAGE, None, t),
     ], schemas.WEB_PAGES)
     rows = {r.id: r for r in extract.bronze_match_records(pages).collect()}
     m = rows["101"]
@@ -127,19 +151,19 @@ def test_spark_extraction_of_rendered_pages(spark):
     assert counts["stats"] == (2, 1, 0)
 
 
-def test_player_of_the_match_name_needs_both_parts():
+def test_player_of_the_match_name_needs_both_parts(spark):
     page = ('<div data-testid="playerHeadshot"><img src="/p/9.png"></div>'
             '<span class="motm__player-name--first-name">Ana</span>'
             '<span class="motm__player-name--last-name"> Silva </span>')
-    assert pp.recap_motm(page)["motm_name"] == "Ana Silva"
     first_only = page.split('<span class="motm__player-name--last-name">')[0]
-    assert pp.recap_motm(first_only)["motm_name"] is None
+    for html, name in [(page, "Ana Silva"), (first_only, None)]:
+        assert [tuple(r) for r in extract.recap_motm_names(match_pages(spark, ("recap", html))).collect()] == [("7", "9", name)]
 
 
 def test_page_checks_read_the_whole_page():
     # Made-up page whose needed element comes late.
     filler = "<p>" + "x" * 9000 + "</p>"
     page = "<html><body>" + filler + '<div data-testid="playerHeadshot"><img src="/p/7.png"></div>' + filler
-    assert pp.page_check(page, "recap") == {"usable": True}
-    assert pp.recap_headshot(page)["motm_src"] == "/p/7.png"
-    assert pp.page_check(filler * 3, "recap") == {"usable": False}
+    assert elements(page, "recap", wanted=False) == (None, True)
+    assert found(page, "recap")["motm_src"] == "/p/7.png"
+    assert elements(filler * 3, "recap", wanted=False) == (None, False)

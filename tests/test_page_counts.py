@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import Observation
 
 from pitchlake import jobs, schemas
-from pitchlake.functions import page_parsers
+from pitchlake.functions import page_elements
 from pitchlake.plans import extract
 from pitchlake.sources.lake import Lake
 
@@ -49,14 +49,14 @@ def test_skipped_items_are_stored_for_each_match(spark):
 
 
 def test_a_page_that_cannot_be_parsed_gives_way_to_an_older_one(spark, monkeypatch):
-    parse = page_parsers.stats_events
+    elements = page_elements.elements
 
-    def fails_on_broken_pages(page):
+    def fails_on_broken_pages(page, *kind):
         if "broken" in page:
             raise ValueError(page)
-        return parse(page)
+        return elements(page, *kind)
 
-    monkeypatch.setattr(page_parsers, "stats_events", fails_on_broken_pages)
+    monkeypatch.setattr(page_elements, "elements", fails_on_broken_pages)
     table = pages(spark, ("match/7/a-vs-b?tab=stats", stats("Silva 12'"), EARLY), ("match/7/a-vs-b?tab=stats", "broken", LATE))
     (row,) = extract.stats_tab_events(table).collect()
     assert [c.name for c in row.yellow_cards] == ["Silva"]

@@ -37,7 +37,7 @@ def test_pages_to_marts(spark, source, tmp_path):
     lake = Lake(spark, str(tmp_path))
     again = jobs.build_marts(lake)
     assert rows(again["league_table"]) == rows(expected)
-    written = lake.read("reports", "rows_written", schemas.ddl_schema("table_name string, week int, rows bigint"))
+    written = lake.read("reports", "rows_written", schemas.columns(table_name=schemas.STRING, week=schemas.INT, rows=schemas.BIGINT))
     assert written.where("table_name = 'gold_match_score'").agg(F.sum("rows")).first()[0] == matches.count()
     assert written.where("table_name = 'bronze_matches' and week is null").first().rows == matches.where("week is null").count()
 
