@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pitchlake import schemas
 from pitchlake.plans import (
-    bronze, chat, credits, extract, faults, forecast, gold, history, marts, notebook, quality, refresh, reports, silver, subjects)
+    bronze, chat, comebacks, credits, extract, faults, forecast, gold, history, marts, notebook, quality, refresh, reports, silver, subjects)
 from pitchlake.operators.union import concat_batches
 from pitchlake.sources import files, warehouse
-from pitchlake.sources.lake import Lake, default_work_dir, observed
+from pitchlake.sources.lake import Lake, default_work_dir, observed, stored
 from pitchlake.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -482,6 +482,13 @@ def load_match_json(spark: SparkSession, path: str) -> DataFrame:
     return files.read_json_array(spark, path, schemas.MATCH_RECORDS)
 
 
+def import_week_files(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
+    """The bronze match table from a season stored as one file ``week_<number>.parquet`` per week; replaces what the table held."""
+    kept = schemas.StructType([f for f in schemas.MATCH_RECORDS.fields if f.name != "scraped_at"])
+    lake.write_weekly(files.read_week_files(spark, folder, kept), "bronze", "matches")
+    return lake.read("bronze", "matches", kept)
+
+
 # -- notebook exports ---------------------------------------------------------------
 
 def notebook_fixture_list(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -643,3 +650,18 @@ def chat_question_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clubs and players that each chat question names."""
     src = Sources(spark, source_dir)
     return subjects.question_subjects(src.chat_turns, src.team_profiles, src.player_listings)
+
+
+def chat_question_forms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What users ask, with questions that differ only in the club or player named counted as one."""
+    src = Sources(spark, source_dir)
+    return subjects.question_forms(src.chat_turns, src.team_profiles, src.player_listings)
+
+
+def comeback_table(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Points that every club dropped after leading and gained after trailing; the running scores are stored as ``goal_scores``."""
+    lake = job_lake(spark, source_dir, "comeback_table", lake_root)
+    matches = stored(comebacks.told_matches(_current(Sources(spark, source_dir), ["home", "away", "score", "goals"])))
+    goals = comebacks.running_scores(matches)
+    lake.write_table(goals, "gold", "goal_scores")
+    return comebacks.comeback_table(matches, lake.read("gold", "goal_scores", goals.schema))

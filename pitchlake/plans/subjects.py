@@ -7,7 +7,7 @@ join on equal text, whatever their numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.names import folded
@@ -25,6 +25,26 @@ def subject_names(teams: DataFrame, listings: DataFrame) -> DataFrame:
     return names.withColumn("pieces", F.size(F.regexp_extract_all("name", F.lit(PIECES), F.lit(0))))
 
 
+def _questions(turns: DataFrame) -> DataFrame:
+    """(conv_id, turn, p): every user turn once, as the pieces of its folded text."""
+    asked = turns.where("role = 'user' and text is not null").select("conv_id", "turn", "text").dropDuplicates(["conv_id", "turn"])
+    return asked.select("conv_id", "turn", F.regexp_extract_all(F.coalesce(folded(F.col("text")), F.lit("")), F.lit(PIECES), F.lit(0)).alias("p"))
+
+
+def _possible_names(names: DataFrame) -> Column:
+    """Of the pieces ``p`` of a question, every run that can be a name: where it starts, its pieces ``n`` and its text."""
+    lengths = sorted(r[0] for r in names.select("pieces").distinct().collect()) or [1]  # one number for each length of a name
+    word = lambda piece: F.coalesce(piece.rlike(IS_WORD), F.lit(False))
+
+    def run(at, n):
+        apart = ~word(F.get("p", at - 1)) & ~word(F.get("p", at + n))  # words are never neighbours, but a name can start with a sign
+        text = F.array_join(F.slice("p", at + 1, n), "")
+        return F.when((F.get("p", at) != " ") & (at + n <= F.size("p")) & apart, F.struct(at.alias("at"), n.alias("n"), text.alias("name")))
+
+    sizes = F.array(*map(F.lit, lengths))
+    return F.array_compact(F.flatten(F.transform("p", lambda _, at: F.transform(sizes, lambda n: run(at, n)))))
+
+
 def question_subjects(turns: DataFrame, teams: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per user turn and club or player whose name it holds, with no letter or digit right beside the name.
 
@@ -32,19 +52,32 @@ def question_subjects(turns: DataFrame, teams: DataFrame, listings: DataFrame) -
     and so do all subjects that share a name.
     """
     names = subject_names(teams, listings)
-    lengths = sorted(r[0] for r in names.select("pieces").distinct().collect())  # one number for each length of a name
-    if not lengths:
-        lengths = [1]
-    questions = turns.where("role = 'user' and text is not null").select("conv_id", "turn", folded(F.col("text")).alias("text")).distinct()
-    pieces = questions.select("conv_id", "turn", F.regexp_extract_all("text", F.lit(PIECES), F.lit(0)).alias("p"))
-    word = lambda piece: F.coalesce(piece.rlike(IS_WORD), F.lit(False))
+    texts = F.array_distinct(F.transform(_possible_names(names), lambda r: r["name"]))
+    found = _questions(turns).select("conv_id", "turn", F.explode(texts).alias("name"))
+    return found.join(names, "name").select("conv_id", "turn", "kind", "subject_id").distinct()
 
-    def run(at, n):
-        """The text of ``n`` pieces from ``at``, or NULL if it can't be a name."""
-        apart = ~word(F.get("p", at - 1)) & ~word(F.get("p", at + n))  # words are never neighbours, but a name can start with a sign
-        return F.when((F.get("p", at) != " ") & (at + n <= F.size("p")) & apart, F.array_join(F.slice("p", at + 1, n), ""))
 
-    sizes = F.array(*map(F.lit, lengths))
-    runs = F.flatten(F.transform("p", lambda _, at: F.transform(sizes, lambda n: run(at, n))))
-    found = pieces.select("conv_id", "turn", F.explode(F.array_distinct(F.array_compact(runs))).alias("name"))
-    return found.join(names, "name").select("conv_id", "turn", "kind", "subject_id").distinct()
+def question_forms(turns: DataFrame, teams: DataFrame, listings: DataFrame) -> DataFrame:
+    """Questions counted by their form: the folded text with {club} or {player} for every name.
+
+    From left to right, the longest name at a place counts, and reading goes on after it. A name that
+    a club and a player share is a club's.
+    """
+    names = subject_names(teams, listings)
+    questions = _questions(turns)
+    runs = questions.select("conv_id", "turn", F.inline(_possible_names(names)))
+    # Sorted, the longest name at a place comes first, and a club before a player.
+    name = F.struct("at", (-F.col("n")).alias("minus_n"), "kind")
+    found = runs.join(names.select("name", "kind").distinct(), "name").groupBy("conv_id", "turn").agg(F.array_sort(F.collect_list(name)).alias("names"))
+
+    def replaced(done: Column, name: Column) -> Column:
+        between = F.array_join(F.slice("p", done["next"] + 1, name["at"] - done["next"]), "")
+        text = F.concat(done["text"], between, F.lit("{"), name["kind"], F.lit("}"))
+        after = F.struct((name["at"] - name["minus_n"]).alias("next"), text.alias("text"))
+        return F.when(name["at"] >= done["next"], after).otherwise(done)
+
+    start = F.struct(F.lit(0).alias("next"), F.lit("").alias("text"))
+    rest = lambda done: F.concat(done["text"], F.array_join(F.slice("p", done["next"] + 1, F.size("p")), ""))
+    form = F.aggregate(F.coalesce("names", F.array()), start, replaced, rest)
+    return questions.join(found, ["conv_id", "turn"], "left").select(form.alias("form"), "conv_id").groupBy("form").agg(
+        F.count("*").alias("questions"), F.count_distinct("conv_id").alias("conversations"))

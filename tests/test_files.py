@@ -2,9 +2,14 @@ import datetime as dt
 import os
 import tempfile
 
-from pitchlake import schemas
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from pitchlake import jobs, schemas
 from pitchlake.operators.union import concat_batches
 from pitchlake.sources import files
+from pitchlake.sources.lake import Lake
 
 
 def scratch():
@@ -70,3 +75,34 @@ def test_csv_keeps_empty_strings_apart_from_nulls(spark):
     files.write_csv_file(df, path)
     back, malformed = files.read_csv(spark, path, df.schema)
     assert malformed == 0 and sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_week_files_with_null_types(spark):
+    # Made-up weeks: in the second nothing has been played, in the third a goal has no name.
+    folder, lake = scratch(), Lake(spark, scratch())
+    event = lambda name: pa.list_(pa.struct([("minute", pa.string()), ("name", name)]))
+    texts, nothing = pa.list_(pa.string()), pa.list_(pa.null())
+    weeks = {
+        1: {"id": (["1", "2"], pa.string()), "motm": ([" x ", None], pa.string()), "subs": ([["b", "a"], None], texts),
+            "goals": ([[{"minute": "1'", "name": "z"}], []], event(pa.string()))},
+        2: {"id": (["3", "4"], pa.string()), "motm": ([None, None], pa.null()), "subs": ([[], None], nothing), "goals": ([[], None], nothing)},
+        10: {"id": (["5", "6"], pa.string()), "motm": ([None, None], pa.null()), "subs": ([None, None], pa.null()),
+             "goals": ([[{"minute": "1'", "name": None}, None], None], event(pa.null()))},
+    }
+    for number, columns in weeks.items():
+        others = {f: ([None, None], pa.null()) for f in schemas.MATCH_RECORDS.fieldNames() if f not in {*columns, "week", "scraped_at"}}
+        pq.write_table(pa.table({n: pa.array(*v) for n, v in {**columns, **others}.items()}), f"{folder}/week_{number}.parquet")
+    for _ in range(2):  # a second import doubles nothing
+        found = jobs.import_week_files(spark, folder, lake)
+        assert found.columns == [c for c in schemas.MATCH_RECORDS.fieldNames() if c != "scraped_at"]
+        rows = [(r.id, r.week, r.motm, r.subs, None if r.goals is None else [g and tuple(g) for g in r.goals]) for r in found.sort("id").collect()]
+        assert rows == [("1", 1, " x ", ["b", "a"], [("1'", "z")]), ("2", 1, None, None, []), ("3", 2, None, [], []), ("4", 2, None, None, None),
+                        ("5", 10, None, None, [("1'", None), None]), ("6", 10, None, None, None)]
+
+
+def test_week_files_never_lose_values_of_another_type(spark):
+    folder = scratch()
+    pq.write_table(pa.table({"id": ["1"], "subs": pa.array([7], pa.int32())}), f"{folder}/week_1.parquet")
+    wanted = schemas.columns(id=schemas.STRING, subs=schemas.STRINGS, week=schemas.INT)
+    with pytest.raises(Exception, match="a number where array<string> is declared"):
+        files.read_week_files(spark, folder, wanted).collect()

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake import jobs, schemas
-from pitchlake.plans import bronze, credits, faults, forecast, history, subjects
+from pitchlake.plans import bronze, comebacks, credits, faults, forecast, history, subjects
 from tests.golden import T0, match
 
 
@@ -135,3 +135,31 @@ def test_squads_are_appended_to_the_stored_csv(spark, tmp_path):
     found = jobs.append_squads(spark, path, batches)
     assert sorted(map(repr, (tuple(r) for r in found.collect()))) == sorted(map(repr, rows + rows[:5]))
     assert all((tmp_path / "players" / name).read_bytes() == data for name, data in before.items())
+
+
+def test_points_dropped_and_gained(spark):
+    # (number of home goals, minutes): A leads and is beaten by B, B comes back to draw with C, D and A stay without goals.
+    current = records(spark, [
+        match("1", 1, "A", "B", "1 - 2", goals=[("x", "45'"), ("y", "46'"), ("y", "45+2'")]),
+        match("2", 1, "B", "C", "1 - 1", goals=[("x", "90+1'"), ("y", "90'")]),
+        match("3", 1, "D", "A", "0 - 0"),
+        match("4", 1, "C", "A", "1 - 1", goals=[("x", None), ("y", "HT")]),  # no minutes: the order of the list
+        match("5", 2, "A", "B", "2 - 0", goals=[("x", "1'")]),  # a goal is missing
+        match("6", 2, "A", "A", "1 - 0", goals=[("x", "1'")]), match("7", 2, "A", None, "1 - 0", goals=[("x", "1'")]), match("8", 2, "A", "B", "15:00")])
+    matches = comebacks.told_matches(current)
+    goals = comebacks.running_scores(matches)
+    assert [tuple(r) for r in goals.where("match_id = 1").sort("number").select("minute", "team_id", "home_score", "away_score").collect()] == [
+        ("45'", "A", 1, 0), ("45+2'", "B", 1, 1), ("46'", "B", 1, 2)]
+    assert sorted(tuple(r) for r in comebacks.comeback_table(matches, goals).collect()) == [
+        ("A", 3, 1, 3, 2, 1), ("B", 2, 1, 0, 2, 4), ("C", 2, 2, 4, 0, 0), ("D", 1, 0, 0, 0, 0)]
+
+
+def test_questions_by_form(spark):
+    teams = spark.createDataFrame([("1", "Old Town", None, None), ("2", "Old Town FC", None, None), ("3", "Moor", None, None)], schemas.TEAM_PROFILES)
+    players = listed(spark, ("a", "Ada Moor"), ("b", "Moor"), ("c", "Town FC Ada"), ("d", None))
+    asked = ["Compare  Old Town FC and Ada Moor", "compare OLD TOWN and \u00c1da Moor ", "Moor?", "Moors and old townfc", " ", "Old Town FC Ada Moor!"]
+    turns = [(c, t, "user", text) for c, t, text in [(1, 1, asked[0]), (1, 1, asked[0]), (1, 3, asked[1]), (2, 1, asked[1]), *((3, i, q) for i, q in enumerate(asked[2:]))]]
+    turns += [(4, 1, "assistant", "Moor?"), (4, 2, "user", None)]
+    found = subjects.question_forms(spark.createDataFrame(turns, schemas.CHAT_TURNS), teams, players)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("", 1, 1), ("compare {club} and {player}", 3, 2), ("moors and old townfc", 1, 1), ("{club} {player}!", 1, 1), ("{club}?", 1, 1)]
