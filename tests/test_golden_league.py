@@ -1,6 +1,7 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchlake import jobs, schemas
 from pitchlake.plans import bronze, gold, marts, silver
@@ -109,6 +110,20 @@ def test_salted_join_equals_plain_left_join(spark):
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
 
 
+def test_rows_of_a_common_surname_are_made_after_the_last_shuffle(spark):
+    # Made-up rows: 1,300 players and 700 cards in two weeks share a surname, so each side has several blocks.
+    players = spark.range(1300).selectExpr("concat('p', id) player_id", "'Ada' first_name", "'Hot' last_name", "'C' club",
+                                           "'Defender' position", "'N' nation", "'i' img_url")
+    cards = spark.range(1400).selectExpr("concat('m', id) match_id", "'5' card_minute", "if(id % 700 = 0, null, 'Hot') last_name",
+                                         "1 cate", "cast(id % 2 as int) week")
+    credited = gold.cards(cards, players)
+    assert credited.groupBy("week").agg(F.count("player_id").alias("n"), F.count_distinct("player_id", "match_id").alias("d"),
+                                        F.count("*").alias("rows")).sort("week").collect() == [
+        (0, 698 * 1300, 698 * 1300, 698 * 1300 + 2), (1, 700 * 1300, 700 * 1300, 700 * 1300)]
+    plan = credited._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[:plan.index("Repartition")]
+
+
 def test_cards_and_streaks_count_each_player_of_the_match_once(spark):
     # Made-up players: p1 is listed under both clubs of a match, p2 and p3 share a surname at different clubs.
     listing = lambda club, player, name: (club, player, name, f"Club {club}", None, None, None, golden.T0)
