@@ -57,17 +57,22 @@ def _strengths(sides: DataFrame, mean: float) -> DataFrame:
         F.lit(0.0).alias("slope"), zeros.alias("steps"), zeros.alias("changes"))
 
 
+def _met(rows: DataFrame, strengths: DataFrame, key: str) -> DataFrame:
+    """An inner join on ``key`` that never broadcasts: every round would send all strengths through the driver again."""
+    return rows.hint("merge").join(strengths.hint("merge"), key)
+
+
 def _moved(state: DataFrame, sides: DataFrame, take: np.ndarray) -> DataFrame:
     """The strengths after a step, each with its expected goals ``at_home`` and ``away`` before the factors exp(m + g) and exp(m)."""
     moved = state.withColumn("move", _weighted(F.concat("steps", "changes", F.array("slope")), take)).withColumn("z", F.col("z") + F.col("move"))
     values = moved.select("key", (F.col("z") * F.col("unit")).alias("x"))
-    joined = sides.join(values.select(F.col("key").alias("attack"), F.col("x").alias("a")), "attack").join(
-        values.select(F.col("key").alias("defence"), F.col("x").alias("d")), "defence")
+    joined = _met(_met(sides, values.select(F.col("key").alias("attack"), F.col("x").alias("a")), "attack"),
+                  values.select(F.col("key").alias("defence"), F.col("x").alias("d")), "defence")
     expected = F.col("n") * F.exp(F.col("a") - F.col("d"))
     part = lambda key: F.struct(F.col(key).alias("key"), (expected * F.col("home")).alias("at_home"), (expected * (1 - F.col("home"))).alias("away"))
     sums = joined.select(F.inline(F.array(part("attack"), part("defence")))).groupBy("key").agg(F.sum("at_home").alias("at_home"), F.sum("away").alias("away"))
     pushed = F.slice(F.concat(F.array("move"), "steps"), 1, MEMORY)
-    return moved.join(sums, "key").select("key", "goals", "unit", "z", "slope", pushed.alias("steps"), "changes", "at_home", "away")
+    return _met(moved, sums, "key").select("key", "goals", "unit", "z", "slope", pushed.alias("steps"), "changes", "at_home", "away")
 
 
 def shared_factors(at_home: float, away: float, home_goals: float, away_goals: float) -> tuple[float, float]:

@@ -163,3 +163,11 @@ def test_questions_by_form(spark):
     found = subjects.question_forms(spark.createDataFrame(turns, schemas.CHAT_TURNS), teams, players)
     assert sorted(tuple(r) for r in found.collect()) == [
         ("", 1, 1), ("compare {club} and {player}", 3, 2), ("moors and old townfc", 1, 1), ("{club} {player}!", 1, 1), ("{club}?", 1, 1)]
+
+
+def test_a_round_of_the_fit_sends_no_strengths_through_the_driver(spark):
+    results = spark.createDataFrame([("1", "a", "b", "2 - 1"), ("2", "b", "a", "0 - 0")], "id string, home string, away string, score string")
+    sides = forecast.scored_sides(results)
+    moved = forecast._moved(forecast._strengths(sides, 0.75), sides, np.zeros(2 * forecast.MEMORY + 1))
+    assert moved.count() == 4
+    assert "Broadcast" not in moved._jdf.queryExecution().executedPlan().toString()
