@@ -124,6 +124,17 @@ def test_rows_of_a_common_surname_are_made_after_the_last_shuffle(spark):
     assert "Join" not in plan[:plan.index("Repartition")]
 
 
+def test_goals_of_a_common_surname_meet_its_players_after_the_last_shuffle(spark):
+    # Made-up rows: 600 players and 550 goals of one week share a surname.
+    players = spark.range(600).selectExpr("concat('p', id) player_id", "'Ada' first_name", "'Hot' last_name", "'C' club",
+                                          "'Forward' position", "'N' nation", "'i' img_url")
+    goals = spark.range(550).selectExpr("concat('m', id) match_id", "'5' goal_minute", "'Hot' last_name", "1 cate", "3 week")
+    credited = gold.goals_assists(goals, players)
+    assert credited.select("player_id", "match_id").distinct().count() == credited.count() == 550 * 600
+    plan = credited._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[:plan.index("Repartition")]
+
+
 def test_cards_and_streaks_count_each_player_of_the_match_once(spark):
     # Made-up players: p1 is listed under both clubs of a match, p2 and p3 share a surname at different clubs.
     listing = lambda club, player, name: (club, player, name, f"Club {club}", None, None, None, golden.T0)
