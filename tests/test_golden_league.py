@@ -1,10 +1,12 @@
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from pitchlake import jobs, schemas
 from pitchlake.plans import bronze, gold, marts, silver
+from pitchlake.sources.lake import Lake
 from tests import golden
 
 
@@ -135,6 +137,17 @@ def test_goals_of_a_common_surname_meet_its_players_after_the_last_shuffle(spark
     assert "Join" not in plan[:plan.index("Repartition")]
 
 
+def test_goals_of_a_common_surname_take_little_space(spark):
+    # Made-up rows: 1,200 players and 601 goals of one week share a surname.
+    players = spark.range(1200).selectExpr("concat('p', id) player_id", "'Ada' first_name", "'Hot' last_name", "'C' club",
+                                           "'Forward' position", "'N' nation", "'i' img_url")
+    goals = spark.range(601).selectExpr("concat('m', id) match_id", "string(id % 90) goal_minute", "'Hot' last_name", "1 cate", "3 week")
+    lake = Lake(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert lake.write_weekly(gold.goals_assists(goals, players), "gold", "goals_assists", dealt=True) == {3: 601 * 1200}
+    stored = sum(f.stat().st_size for f in Path(lake.root).rglob("*.parquet"))
+    assert stored < 0.15 * 601 * 1200, stored
+
+
 def test_cards_and_streaks_count_each_player_of_the_match_once(spark):
     # Made-up players: p1 is listed under both clubs of a match, p2 and p3 share a surname at different clubs.
     listing = lambda club, player, name: (club, player, name, f"Club {club}", None, None, None, golden.T0)
