@@ -47,6 +47,25 @@ def test_json_array_round_trip_keeps_null_and_empty_lists(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_many_tasks_read_one_json_array(spark):
+    # Made-up rows: dates and names hold what also stands between records.
+    dates = [None, "", "\n,{\n", "]", "[{", "é\\n \r"]
+    rows = [(f"{i:03}", dates[i % 6], "a", None, "1 - 0", [{"minute": "3'", "name": "\n}\n,{\n"}] * (i % 4), [], None, [],
+             ["p"] * (i % 9), None, None, i % 38 + 1, dt.datetime(2025, 9, 1, 12, 30, 15, i)) for i in range(400)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for n, size in ((400, 997), (400, 20011), (1, 50), (0, 50)):
+        path = os.path.join(scratch(), "array_json")
+        files.write_json_array(spark.createDataFrame(rows[:n], schemas.MATCH_RECORDS), path, order=["id"])
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+        try:
+            back = files.read_json_array(spark, path, schemas.MATCH_RECORDS, files.RECORD_SEP)
+            assert n < 400 or back.rdd.getNumPartitions() > 4
+            assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == [tuple(r) for r in spark.createDataFrame(
+                rows[:n], schemas.MATCH_RECORDS).collect()]
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_flattened_copy_uses_dotted_names(spark):
     df = spark.createDataFrame([("m", ("A", ["g"]))], "match_id string, home struct<name:string,goals:array<string>>")
     assert files.flatten_columns(df).columns == ["match_id", "home.name", "home.goals"]
