@@ -3,8 +3,9 @@
 The surname join credits an event to every player row with exactly that
 last name, whatever the club, and an unmatched event keeps one row with
 NULL player columns. A very common surname makes far more rows than it has
-events or players, so the join deals out blocks of both and pairs them where
-the week is written (``operators.skew``); the club-limited variant (``club_limited_goals``)
+events or players, so both tables are stored in groups: a list of events beside
+the list of players credited with all of them (``operators.skew``). ``Lake.read`` gives their
+rows. The club-limited variant (``club_limited_goals``)
 joins on (surname, club) instead, which has no hot key.
 """
 
@@ -13,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.operators.skew import salted_left_join
-
+from pitchlake.operators.skew import grouped_left_join, paired_rows
 from pitchlake.plans.silver import (
     CURRENT_MATCHES_CTE, PLAYER_INFO_CTE, SILVER_APPEARANCE_CTE, SILVER_CARDS_CTE,
     SILVER_GOALS_ASSISTS_CTE, SILVER_MATCH_SCORE_CTE, SILVER_TEAM_INFO_CTE,
 )
+from pitchlake.schemas import CREDITED_PLAYER
 
-PLAYER_COLS = ["player_id", "first_name", "player_last_name", "club", "position", "nation", "img_url"]
+PLAYER_COLS = list(CREDITED_PLAYER)
 
 
 def _players(silver_players: DataFrame) -> DataFrame:
@@ -30,18 +31,32 @@ def _players(silver_players: DataFrame) -> DataFrame:
     )
 
 
+def _credit_groups(events: DataFrame, silver_players: DataFrame, minute: str) -> DataFrame:
+    listed = events.select("match_id", minute, F.col("cate").alias("category"), "last_name", "week")
+    return grouped_left_join(listed, _players(silver_players), "last_name", "player_last_name", ("events", "players"),
+                             by="week", keep=["match_id", minute, "category"])
+
+
+def goal_groups(silver_events: DataFrame, silver_players: DataFrame) -> DataFrame:
+    """``goals_assists`` in groups of one week, as it is stored."""
+    return _credit_groups(silver_events, silver_players, "goal_minute")
+
+
+def card_groups(silver_cards: DataFrame, silver_players: DataFrame) -> DataFrame:
+    """``cards`` in groups of one week, as it is stored."""
+    return _credit_groups(silver_cards.withColumnRenamed("card_minute", "minute"), silver_players, "minute")
+
+
 def goals_assists(silver_events: DataFrame, silver_players: DataFrame) -> DataFrame:
     """Goal and assist rows left-joined to players on exact last name."""
-    joined = salted_left_join(silver_events, _players(silver_players), "last_name", "player_last_name", by="week")
-    return joined.select(*PLAYER_COLS, "match_id", "goal_minute", F.col("cate").alias("category"), "week")
+    rows = paired_rows(goal_groups(silver_events, silver_players), "events", "players")
+    return rows.select(*PLAYER_COLS, "match_id", "goal_minute", "category", "week")
 
 
 def cards(silver_cards: DataFrame, silver_players: DataFrame) -> DataFrame:
     """Card rows left-joined to players on exact last name; ``card_minute`` becomes ``minute``."""
-    joined = salted_left_join(silver_cards, _players(silver_players), "last_name", "player_last_name", by="week")
-    return joined.select(
-        *PLAYER_COLS, "match_id", F.col("card_minute").alias("minute"), F.col("cate").alias("category"), "week"
-    )
+    rows = paired_rows(card_groups(silver_cards, silver_players), "events", "players")
+    return rows.select(*PLAYER_COLS, "match_id", "minute", "category", "week")
 
 
 EVENT_KEY = ["match_id", "cate", "pos"]

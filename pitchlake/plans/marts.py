@@ -123,17 +123,22 @@ def _event_totals(events: DataFrame, one: str, zero: str) -> DataFrame:
     )
 
 
-def player_week_totals(events: DataFrame, one: str, zero: str) -> DataFrame:
-    """Per player attribute set and week: counts of category 1 (``one``) and 0 (``zero``)."""
-    named = events.where(F.col("first_name").isNotNull() | F.col("player_last_name").isNotNull())
-    return named.groupBy(*ATTRS, "week").agg(
-        F.count_if(F.col("category") == 1).alias(one),
-        F.count_if(F.col("category") == 0).alias(zero),
-    )
+def credit_totals(groups: DataFrame, one: str, zero: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per player attribute set (and ``by``): counts of category 1 (``one``) and 0 (``zero``), from stored groups.
+
+    A group's events are counted once for all its players, so no event is paired with a player.
+    """
+    def events_of(category: int) -> Column:
+        return F.size(F.filter("events", lambda e: e["category"] == category))
+
+    players = groups.select(*by, events_of(1).alias(one), events_of(0).alias(zero), F.explode("players").alias("_player")).select(
+        *by, "_player.*", one, zero)
+    named = players.where(F.col("first_name").isNotNull() | F.col("player_last_name").isNotNull())
+    return named.groupBy(*ATTRS, *by).agg(F.sum(one).alias(one), F.sum(zero).alias(zero))
 
 
 def player_statistics_from_weeks(goal_weeks: DataFrame, card_weeks: DataFrame) -> DataFrame:
-    """The player statistics mart from per-week totals (``player_week_totals``)."""
+    """The player statistics mart from per-week totals (``credit_totals`` by week)."""
     def summed(df: DataFrame, one: str, zero: str) -> DataFrame:
         # Attribute sets group NULLs together, like the mart's grouping.
         return df.groupBy(*ATTRS).agg(F.sum(one).cast("bigint").alias(one), F.sum(zero).cast("bigint").alias(zero))
@@ -153,6 +158,11 @@ def player_statistics(gold_goals_assists: DataFrame, gold_cards: DataFrame) -> D
     )
 
 
+def statistics_from_groups(goals: DataFrame, cards: DataFrame) -> DataFrame:
+    """``player_statistics`` from the groups in which the gold tables are stored."""
+    return _join_totals(credit_totals(goals, "goals", "assists"), credit_totals(cards, "yellow_cards", "red_cards"))
+
+
 def statistics_by_surname(silver_goals_assists: DataFrame, silver_cards: DataFrame, silver_players: DataFrame) -> DataFrame:
     """The player statistics from silver events, counted per surname before they meet the players.
 

@@ -138,12 +138,12 @@ def player_statistics_stream(spark: SparkSession, src: Sources, lake: Lake, sour
 
     def publish(weeks: list[int]) -> None:
         refresh.weekly_refresh(spark, src, lake, weeks, tables=chain, build_dims=False)
-        g = refresh.gold_tables(lake, weeks)
+        goals, cards = refresh.credit_groups(lake, weeks)
         refresh.run_concurrently({
             "goals": lambda: lake.write_weekly(
-                marts.player_week_totals(g["goals_assists"], "goals", "assists"), "marts", "goal_weeks", weeks),
+                marts.credit_totals(goals, "goals", "assists", ("week",)), "marts", "goal_weeks", weeks),
             "cards": lambda: lake.write_weekly(
-                marts.player_week_totals(g["cards"], "yellow_cards", "red_cards"), "marts", "card_weeks", weeks),
+                marts.credit_totals(cards, "yellow_cards", "red_cards", ("week",)), "marts", "card_weeks", weeks),
         })
         stats = marts.player_statistics_from_weeks(
             lake.read("marts", "goal_weeks", GOAL_WEEK), lake.read("marts", "card_weeks", CARD_WEEK)

@@ -148,6 +148,33 @@ def test_goals_of_a_common_surname_take_little_space(spark):
     assert stored < 0.15 * 601 * 1200, stored
 
 
+def test_credited_goals_are_stored_as_events_beside_players(spark):
+    # Made-up rows: 1,500 players share the surname of 1,500 goals in one match; another goal is nobody's.
+    hot = [("9", f"p{i}", "Ada Hot", "Club 9", "Forward", "N", "i", golden.T0) for i in range(1500)]
+    match = golden.match("1", 1, "1", "2", "1 - 0", goals=[("Hot", f"{i}'") for i in range(1500)] + [("Nobody", "5'")])
+    tables = golden.frames(spark) | {"match_records": spark.createDataFrame([match], schemas.MATCH_RECORDS),
+                                     "player_listings": spark.createDataFrame(hot, schemas.PLAYER_LISTINGS)}
+    folder, root = golden.write_sources(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), tables), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stats = jobs.player_statistics(spark, folder, lake_root=root)
+    assert stats.agg(F.count("*"), F.min("goals"), F.max("goals")).first() == (1500, 1500, 1500)
+    goals = Lake(spark, root).read("gold", "goals_assists", schemas.GOLD_GOALS_ASSISTS)
+    assert goals.agg(F.count("*"), F.count("player_id"), F.count_distinct("goal_minute", "player_id")).first() == (1500**2 + 1, 1500**2, 1500**2)
+    assert sum(f.stat().st_size for f in Path(f"{root}/gold/goals_assists").rglob("*.parquet")) < 20 * 3000
+
+
+def test_rows_stored_one_by_one_are_read_beside_groups(spark):
+    players = spark.createDataFrame([("p1", "Ada", "Moss", "C", "Forward", "N", "i")], "player_id string, first_name string, last_name string, club string, position string, nation string, img_url string")
+    events = lambda week: spark.createDataFrame([("m1", "5'", "Moss", 1, week), ("m1", "6'", "Nobody", 0, week)], schemas.SILVER_GOALS_ASSISTS)
+    lake = Lake(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert lake.write_weekly(gold.goals_assists(events(1), players), "gold", "goals_assists", [1]) == {1: 2}
+    assert lake.write_weekly(gold.goal_groups(events(2), players), "gold", "goals_assists", [2, 3]) == {2: 2, 3: 0}
+    rows = lake.read("gold", "goals_assists", schemas.GOLD_GOALS_ASSISTS).select("player_id", "goal_minute", "category", "week").collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted(
+        [r for week in (1, 2) for r in (("p1", "5'", 1, week), (None, "6'", 0, week))], key=repr)
+    stats = marts.credit_totals(lake.read_groups("gold", "goals_assists"), "goals", "assists").select("player_id", "goals", "assists")
+    assert stats.collect() == [("p1", 2, 0)]
+
+
 def test_cards_and_streaks_count_each_player_of_the_match_once(spark):
     # Made-up players: p1 is listed under both clubs of a match, p2 and p3 share a surname at different clubs.
     listing = lambda club, player, name: (club, player, name, f"Club {club}", None, None, None, golden.T0)
