@@ -123,27 +123,33 @@ def _event_totals(events: DataFrame, one: str, zero: str) -> DataFrame:
     )
 
 
-def credit_totals(groups: DataFrame, one: str, zero: str, by: tuple[str, ...] = ()) -> DataFrame:
-    """Per player attribute set (and ``by``): counts of category 1 (``one``) and 0 (``zero``), from stored groups.
+def credit_counts(groups: DataFrame, one: str, zero: str) -> DataFrame:
+    """(players, week, ``one``, ``zero``): events of category 1 and 0 in each stored group, with the players credited with all of them."""
+    def events_of(category: int) -> Column:
+        return F.size(F.filter("events", lambda e: e["category"] == category)).cast("bigint")
+
+    return groups.where("players is not null").select("players", "week", events_of(1).alias(one), events_of(0).alias(zero))
+
+
+def player_totals(counts: DataFrame, one: str, zero: str) -> DataFrame:
+    """Per player attribute set: the sums over all lists that hold it, from ``credit_counts``.
 
-    A group's events are counted once for all its players, so no event is paired with a player.
+    A list that comes several times, as it does in every week, is summed before its players are parted.
     """
-    def events_of(category: int) -> Column:
-        return F.size(F.filter("events", lambda e: e["category"] == category))
+    sums = [F.sum(c).cast("bigint").alias(c) for c in (one, zero)]
+    players = counts.groupBy("players").agg(*sums).select(F.explode("players").alias("_player"), one, zero).select("_player.*", one, zero)
+    # Attribute sets group NULLs together, like the mart's grouping.
+    return players.where(F.col("first_name").isNotNull() | F.col("player_last_name").isNotNull()).groupBy(*ATTRS).agg(*sums)
 
-    players = groups.select(*by, events_of(1).alias(one), events_of(0).alias(zero), F.explode("players").alias("_player")).select(
-        *by, "_player.*", one, zero)
-    named = players.where(F.col("first_name").isNotNull() | F.col("player_last_name").isNotNull())
-    return named.groupBy(*ATTRS, *by).agg(F.sum(one).alias(one), F.sum(zero).alias(zero))
 
+def credit_totals(groups: DataFrame, one: str, zero: str) -> DataFrame:
+    """Per player attribute set: counts of category 1 (``one``) and 0 (``zero``), from stored groups."""
+    return player_totals(credit_counts(groups, one, zero), one, zero)
 
-def player_statistics_from_weeks(goal_weeks: DataFrame, card_weeks: DataFrame) -> DataFrame:
-    """The player statistics mart from per-week totals (``credit_totals`` by week)."""
-    def summed(df: DataFrame, one: str, zero: str) -> DataFrame:
-        # Attribute sets group NULLs together, like the mart's grouping.
-        return df.groupBy(*ATTRS).agg(F.sum(one).cast("bigint").alias(one), F.sum(zero).cast("bigint").alias(zero))
 
-    return _join_totals(summed(goal_weeks, "goals", "assists"), summed(card_weeks, "yellow_cards", "red_cards"))
+def player_statistics_from_weeks(goal_weeks: DataFrame, card_weeks: DataFrame) -> DataFrame:
+    """The player statistics mart from per-week counts (``credit_counts``)."""
+    return _join_totals(player_totals(goal_weeks, "goals", "assists"), player_totals(card_weeks, "yellow_cards", "red_cards"))
 
 
 def player_statistics(gold_goals_assists: DataFrame, gold_cards: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, StructType
 from pitchlake import schemas
 from pitchlake.operators.dedupe import latest
 from pitchlake.plans import bronze, chat, extract, marts, refresh
-from pitchlake.schemas import BIGINT, EVENTS, INT, STRING, STRINGS, TIMESTAMP, columns, strings
+from pitchlake.schemas import BIGINT, CREDITED_PLAYER, EVENTS, INT, STRING, STRINGS, TIMESTAMP, columns, strings
 from pitchlake.sources.lake import Lake, in_weeks, week_order
 from pitchlake.sources.tables import Sources
 
@@ -97,9 +97,13 @@ def current_matches_stream(spark: SparkSession, lake: Lake, source: str, checkpo
 TEAM_WEEK = columns(
     team=STRING, week=INT, played=BIGINT, won=BIGINT, drawn=BIGINT, lost=BIGINT, gs=BIGINT, ga=BIGINT,
 )
-PLAYER_WEEK = {**strings("player_id first_name player_last_name club position nation img_url"), "week": INT}
-GOAL_WEEK = columns(**PLAYER_WEEK, goals=BIGINT, assists=BIGINT)
-CARD_WEEK = columns(**PLAYER_WEEK, yellow_cards=BIGINT, red_cards=BIGINT)
+PLAYER_WEEK = {**CREDITED_PLAYER, "players": ArrayType(columns(**CREDITED_PLAYER)), "week": INT}
+
+
+def week_counts(lake: Lake, table: str, one: str, zero: str) -> DataFrame:
+    """The stored counts per week and list of players; those that were stored player by player come as lists of one."""
+    stored = lake.read("marts", table, columns(**PLAYER_WEEK, **{one: BIGINT, zero: BIGINT}))
+    return stored.select(F.coalesce("players", F.array(F.struct(*CREDITED_PLAYER))).alias("players"), "week", one, zero)
 
 
 def league_table_stream(spark: SparkSession, src: Sources, lake: Lake, source: str, checkpoint: str) -> DataFrame:
@@ -131,7 +135,8 @@ def player_statistics_stream(spark: SparkSession, src: Sources, lake: Lake, sour
     """Keep the player statistics mart current as scrapes arrive; returns the published mart.
 
     As for the league table, only the touched weeks' events and per-week
-    player totals are rebuilt; the mart sums the stored weekly totals.
+    counts are rebuilt; the mart sums the stored weekly counts. These are kept
+    per list of players with the same surname, not for every player and week.
     """
     refresh.build_dimensions(lake, src, ["silver_player_info"])
     chain = ["silver_goals_assists", "silver_cards", "gold_goals_assists", "gold_cards"]
@@ -141,12 +146,12 @@ def player_statistics_stream(spark: SparkSession, src: Sources, lake: Lake, sour
         goals, cards = refresh.credit_groups(lake, weeks)
         refresh.run_concurrently({
             "goals": lambda: lake.write_weekly(
-                marts.credit_totals(goals, "goals", "assists", ("week",)), "marts", "goal_weeks", weeks),
+                marts.credit_counts(goals, "goals", "assists"), "marts", "goal_weeks", weeks, dealt=True),
             "cards": lambda: lake.write_weekly(
-                marts.credit_totals(cards, "yellow_cards", "red_cards", ("week",)), "marts", "card_weeks", weeks),
+                marts.credit_counts(cards, "yellow_cards", "red_cards"), "marts", "card_weeks", weeks, dealt=True),
         })
         stats = marts.player_statistics_from_weeks(
-            lake.read("marts", "goal_weeks", GOAL_WEEK), lake.read("marts", "card_weeks", CARD_WEEK)
+            week_counts(lake, "goal_weeks", "goals", "assists"), week_counts(lake, "card_weeks", "yellow_cards", "red_cards")
         )
         lake.write_table(stats, "marts", "statistic_player")
 

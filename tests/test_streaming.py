@@ -51,6 +51,27 @@ def test_league_table_stream_takes_late_corrections(spark):
     assert (alder.won, alder.drawn) == (0, 1)
 
 
+def test_player_statistics_stream_keeps_counts_per_surname(spark):
+    # Made-up players who share a surname, and a correction that takes a goal away.
+    listings = [("1", f"p{i}", f"N{i} Moss", "Alder", None, None, None, golden.T0) for i in range(300)]
+    rows = [golden.match(str(w), w, "1", "2", "1 - 0", goals=[("Moss", "3'")], yellow=[("Moss", "9'")]) for w in range(1, 5)]
+    corrected = list(golden.match("4", 4, "1", "2", "0 - 0"))
+    corrected[-1] = golden.T0 + dt.timedelta(days=3)
+    rows.append(tuple(corrected))
+    tables = golden.frames(spark) | {"player_listings": spark.createDataFrame(listings, schemas.PLAYER_LISTINGS)}
+    src, lake = Sources(spark, golden.write_sources(spark, scratch(), tables)), Lake(spark, scratch())
+    # Counts of week 30 as they were stored before, player by player.
+    stored = "'p7' player_id, 'N7' first_name, 'Moss' player_last_name, 'Alder' club, '' position, '' nation, '' img_url, 30 week"
+    lake.write_weekly(spark.sql(f"select {stored}, 5L goals, 1L assists"), "marts", "goal_weeks", [30])
+    folder, checkpoint = os.path.join(scratch(), "in"), os.path.join(scratch(), "ck")
+    for _ in arrivals(spark, rows, schemas.MATCH_RECORDS, folder, [[4, 0], [1, 2, 3]]):
+        streamed = upkeep.player_statistics_stream(spark, src, lake, folder, checkpoint)
+    found = sorted((r.player_id, r.goals, r.assists, r.yellow_cards, r.red_cards) for r in streamed.collect())
+    assert found == sorted([(f"p{i}", 3, 0, 3, 0) for i in range(300)] + [("p7", 5, 1, 3, 0)])
+    # One row for all of them in each week, not one for each.
+    assert spark.read.parquet(lake.path("marts", "card_weeks")).count() == 3
+
+
 def test_chat_prompt_stream_with_late_turn(spark):
     # Made-up chat turns; turn 2 arrives after turn 3 and changes its prompt.
     rows = [(1, 1, "user", "hi"), (1, 3, "user", "again"), (1, 2, "assistant", "hello"), (2, 1, "user", "x"),
