@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from pitchlake import schemas
 from pitchlake.operators.dedupe import latest
+from pitchlake.operators.skew import TASKS_PER_CORE
 from pitchlake.plans import bronze, chat, extract, marts, refresh
 from pitchlake.schemas import BIGINT, CREDITED_PLAYER, EVENTS, INT, STRING, STRINGS, TIMESTAMP, columns, strings
 from pitchlake.sources.lake import Lake, in_weeks, week_order
@@ -183,7 +184,9 @@ def match_pages_stream(spark: SparkSession, lake: Lake, source: str, checkpoint:
 
     def apply(batch: DataFrame, epoch: int) -> None:
         def plan():
-            parts = extract.match_parts(batch, ["fixture_list", "stats", "lineups", "recap"])
+            # However many cores there are, a file is read by no more tasks than it has row groups: too few to parse its pages.
+            pages = batch.repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+            parts = extract.match_parts(pages, ["fixture_list", "stats", "lineups", "recap"])
             newest = latest(parts.select(*cols), key, "fetched_at").withColumn("bucket", bucket_of("id")).checkpoint()
             buckets = distinct_numbers(newest, "bucket")
             stored = lake.read_buckets("stream_state", "match_parts", PART_STATE, buckets)

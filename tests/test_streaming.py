@@ -6,9 +6,10 @@ import tempfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pitchlake import schemas
-from pitchlake.plans import bronze, chat, marts, silver
+from pitchlake.plans import bronze, chat, extract, marts, silver
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import Sources
 from pitchlake.streaming import upkeep
@@ -133,3 +134,19 @@ def test_page_stream_stopped_after_each_write_moves_matches_once(spark):
         runs, matches = run_with_stops(lake, lambda: upkeep.match_pages_stream(spark, lake, folder, checkpoint))
         assert runs > 2
     assert sorted((r.id, r.week) for r in matches.collect()) == [("101", 2), ("102", 2)]
+
+
+def test_page_stream_parses_one_file_in_many_tasks(spark, monkeypatch):
+    tasks, match_parts = [], extract.match_parts
+
+    def counted(pages, kinds):
+        tasks.append(pages.select(F.spark_partition_id()).distinct().count())
+        return match_parts(pages, kinds)
+
+    monkeypatch.setattr(extract, "match_parts", counted)
+    # The same made-up page, fetched many times.
+    pages = [("https://www.footy-data.test/en/matches?week=1", FIXTURES_PAGE, 1, golden.T0 + dt.timedelta(hours=h)) for h in range(60)]
+    folder = os.path.join(scratch(), "in")
+    for _ in arrivals(spark, pages, schemas.WEB_PAGES, folder, [range(60)]):
+        upkeep.match_pages_stream(spark, Lake(spark, scratch()), folder, os.path.join(scratch(), "ck"))
+    assert len(tasks) == 1 and tasks[0] >= spark.sparkContext.defaultParallelism
